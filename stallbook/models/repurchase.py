@@ -4,8 +4,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.session import materialise
@@ -40,15 +39,28 @@ def _snapshots(orders: DataFrame, cut_off: date) -> DataFrame:
     )
 
 
-def _with_features(snapshots: DataFrame) -> DataFrame:
+def _features() -> dict[str, Column]:
     history = ("recency_days", "tenure_days", "visits", "visits_in_year", "visits_in_quarter")
     features = {f"log_{name}": F.log1p(name) for name in history}
     # A silence means more, the more visits would have fallen into it at the customer's own pace.
     features["visits_missed"] = F.log1p(F.expr("recency_days * visits / tenure_days"))
     features["years_silent"] = F.col("recency_days") / 365
     features["same_season"] = (F.pmod("quarters_back", 4) == 0).cast("double")
+    return features
+
+
+def _fit(training: DataFrame) -> Column:
+    """The fitted probability as a plain expression; a constant if there is nothing to tell apart."""
+    examples, returned = training.agg(F.count("*"), F.count_if("ordered_again")).first()
+    if returned in (0, examples):
+        return F.lit((returned + 1) / (examples + 2))
+    features = _features()
+    labelled = training.withColumns(features | {"label": F.col("ordered_again").cast("double")})
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return assembler.transform(snapshots.withColumns(features)).drop(*features)
+    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(assembler.transform(labelled))
+    terms = zip(features.values(), model.coefficients.toArray().tolist())
+    log_odds = model.intercept + sum(feature * weight for feature, weight in terms)
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def score_repurchase(orders: DataFrame, cut_off: date) -> DataFrame:
@@ -57,20 +69,10 @@ def score_repurchase(orders: DataFrame, cut_off: date) -> DataFrame:
     Features and training labels all end before the cut-off. ``ordered_again`` shows what really
     happened after it, as far as ``orders`` tell, so that the model can be judged.
     """
-    snapshots = materialise(_with_features(_snapshots(orders, cut_off)))
-    training = snapshots.filter(F.col("quarters_back") > 0).select(
-        "features", F.col("ordered_again").cast("double").alias("label")
-    )
-    examples, returned = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    snapshots = materialise(_snapshots(orders, cut_off))
+    probability = _fit(snapshots.filter(F.col("quarters_back") > 0)).alias("probability")
     current = snapshots.filter(F.col("quarters_back") == 0)
-    if 0 < returned < examples:
-        model = LogisticRegression(regParam=0.001, tol=1e-4).fit(training)
-        current = model.transform(current)
-        probability = vector_to_array("probability")[1]
-    else:
-        probability = F.lit((returned + 1) / (examples + 2))
-    shown = ("customer_id", "count_order", "recency_days", "ordered_again")
-    return current.select(*shown, probability.alias("probability"))
+    return current.select("customer_id", "count_order", "recency_days", "ordered_again", probability)
 
 
 def repurchase_scores(
