@@ -1,4 +1,7 @@
-"""Which customer accounts, of the sources and of the warehouse, stand for the same person."""
+"""Which customer accounts, of the sources and of the warehouse, stand for the same person.
+
+The queries read the sources from ``folder``, and the warehouse too unless it is given apart.
+"""
 
 from functools import reduce
 
@@ -10,25 +13,28 @@ from stallbook.operators.components import connected_components
 from stallbook.operators.joins import lookup_join
 from stallbook.operators.near_texts import within_one_edit
 from stallbook.sources.feeds import FEEDS
-from stallbook.sources.reader import read_tables
-from stallbook.sources.tables import D_CUSTOMER, EXT_CUSTOMERS
+from stallbook.sources.reader import read_table, read_tables
+from stallbook.sources.tables import EXT_CUSTOMERS
 from stallbook.warehouse.entities import CUSTOMER
+from stallbook.warehouse.star import read_dimension
 
 # Where accounts come from. A person is named after their account in the first of these.
-ORIGINS = {"warehouse": D_CUSTOMER, "external": EXT_CUSTOMERS}
+ORIGINS = ("warehouse", "external")
 
 
-def source_customer_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+def source_customer_crosswalk(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """The warehouse id behind each source's customer ids, which the load does not keep."""
     tables = [t for feed in FEEDS for t in feed.tables if "customer_email" in t.columns]
-    customers, *sources = read_tables(spark, folder, D_CUSTOMER, *tables)
+    customers = read_dimension(spark, warehouse or folder, CUSTOMER)
     mentions = (
         rows.select(
             F.lit(table.name).alias("source_table"),
             F.col("customer_id").alias("source_customer_id"),
             *CUSTOMER.key,
         )
-        for table, rows in zip(tables, sources)
+        for table, rows in zip(tables, read_tables(spark, folder, *tables))
     )
     accounts = (
         reduce(DataFrame.unionByName, mentions)
@@ -69,9 +75,12 @@ def probable_matches(external: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def external_customer_matches(spark: SparkSession, folder: str) -> DataFrame:
+def external_customer_matches(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """Warehouse customers who are probably a customer of the acquired site under another email."""
-    return probable_matches(*read_tables(spark, folder, EXT_CUSTOMERS, D_CUSTOMER))
+    customers = read_dimension(spark, warehouse or folder, CUSTOMER)
+    return probable_matches(read_table(spark, folder, EXT_CUSTOMERS), customers)
 
 
 def group_into_persons(rows: DataFrame) -> DataFrame:
@@ -112,13 +121,16 @@ def group_into_persons(rows: DataFrame) -> DataFrame:
     )
 
 
-def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def customer_identity_clusters(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """Every account of the warehouse and of the acquired site, with the person it belongs to."""
+    customers = read_dimension(spark, warehouse or folder, CUSTOMER)
     sides = (
         rows.withColumn("account", F.struct(F.lit(position).alias("origin"), "customer_id"))
         .filter(F.col("customer_id").isNotNull())
         .select("account", "customer_name", "customer_birthday", "customer_email")
-        for position, rows in enumerate(read_tables(spark, folder, *ORIGINS.values()))
+        for position, rows in enumerate([customers, read_table(spark, folder, EXT_CUSTOMERS)])
     )
     origins = F.lit(list(ORIGINS))
     return group_into_persons(reduce(DataFrame.unionByName, sides)).select(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stallbook.functions.keys import folded
 from stallbook.functions.periods import stamp
 from stallbook.operators.joins import lookup_join
-from stallbook.sources.reader import read_table
-from stallbook.sources.tables import D_PRODUCT
+from stallbook.warehouse.entities import PRODUCT
+from stallbook.warehouse.star import read_dimension
 
 # A word's evidence is doubted as if this many more products had it, all of other categories.
 DOUBT = 2
@@ -62,7 +62,7 @@ def product_category_imputation(
     spark: SparkSession, folder: str, cut_off: datetime = datetime(2024, 1, 1)
 ) -> DataFrame:
     """Suggest a category for products that have none, and for all stamped from ``cut_off`` on."""
-    products = read_table(spark, folder, D_PRODUCT).withColumn("label", folded("product_type"))
+    products = read_dimension(spark, folder, PRODUCT).withColumn("label", folded("product_type"))
     learn_from = F.col("label").isNotNull() & (F.col("load_dttm") < stamp(cut_off))
     predicted = predict_categories(products.filter(learn_from), products.filter(~learn_from))
     return predicted.select("product_id", F.col("label").alias("known_type"), "predicted_type")

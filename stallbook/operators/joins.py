@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 # A million rows of a few numbers each take some tens of megabytes on every executor.
 BROADCAST_ROWS = 1_000_000
 
+DIGEST = "_digest"
+
+
+def with_digest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add a hash of ``key``. It is only ever compared along with the key, so collisions are safe."""
+    return rows.withColumn(DIGEST, F.xxhash64(*key))
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
@@ -20,12 +27,7 @@ def lookup_join(
     shuffle back. It also spares most comparisons of long text keys. A lookup that proves small is
     still broadcast.
     """
-    digest = F.xxhash64(*key)
-    return (
-        rows.withColumn("_digest", digest)
-        .join(lookup.withColumn("_digest", digest), ["_digest", *key], how)
-        .drop("_digest")
-    )
+    return with_digest(rows, key).join(with_digest(lookup, key), [DIGEST, *key], how).drop(DIGEST)
 
 
 def broadcast_if_few(rows: DataFrame, counted: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.keys import any_of, is_complete
 from stallbook.functions.periods import stamp
 from stallbook.operators.ids import issue_ids
-from stallbook.operators.joins import lookup_join
+from stallbook.operators.joins import DIGEST, lookup_join, with_digest
 
 
 class OnMatch(StrEnum):
@@ -80,9 +80,12 @@ def merge(
         | {"load_dttm": F.when(restamped, stamp(run_time)).otherwise(F.col("load_dttm"))}
     )
 
-    known_keys = (stored if whole else paired).select(*key).distinct()
-    inserted = issue_ids(winners.join(known_keys, key, "left_anti"), key, rule.id, last_id)
-    inserted = inserted.withColumns(
+    # An outer join, because Spark would move an anti join below the choice of winners, to where a
+    # hot key still has all its rows. This way both branches also share one shuffle of the winners.
+    known = with_digest((stored if whole else paired).select(*key), key).groupBy(DIGEST, *key).count()
+    newcomers = with_digest(winners, key).join(known, [DIGEST, *key], "left")
+    newcomers = issue_ids(newcomers.filter(F.col("count").isNull()), key, rule.id, last_id)
+    inserted = newcomers.withColumns(
         {name: best[name] for name in carried}
         | {"load_dttm": stamp(run_time)}
         | {"inserted": F.lit(True), "matched": F.lit(False), "changed": F.lit(False)}

@@ -1,5 +1,6 @@
 """The audits in DuckDB SQL, against which the tests check the Spark jobs."""
 
+from stallbook.reports.sql import EARLIER_CUSTOMER_REPORT, WATERMARK
 from stallbook.sources.feeds import FEEDS
 from stallbook.sources.sql import STAGED_ORDERS
 from stallbook.warehouse.sql import (
@@ -128,3 +129,26 @@ select strftime(order_created_date, '%Y-%m') as report_period, outcome, count(*)
 from outcomes
 group by all
 """
+
+ORDER_ACCOUNTING = f"""
+with placed as (
+    select strftime(f.order_created_date, '%Y-%m') as period,
+        case
+            when last_stamp is null then 'orphan'
+            when last_stamp > {WATERMARK} then 'unaccounted'
+            when r.count_order is null then 'refused'
+            else 'reported'
+        end as place
+    from f_order f
+    left join ({FLAT_ORDERS}) o using (order_id)
+    left join ({EARLIER_CUSTOMER_REPORT}) r
+        on r.customer_id = o.customer_id and r.report_period = o.report_period
+)
+select period as report_period, count(*) as warehouse_orders,
+    count(*) filter (place = 'reported') as reported_orders,
+    count(*) filter (place = 'refused') as refused_orders,
+    count(*) filter (place = 'orphan') as orphan_orders,
+    count(*) filter (place = 'unaccounted') as unaccounted_orders
+from placed
+group by period
+"""

@@ -1,13 +1,16 @@
-"""Whether the warehouse keeps the rules that nothing enforces, and agrees with its sources."""
+"""Whether the warehouse keeps the rules that nothing enforces, and agrees with sources and report."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.defaults import LAST_REFRESH
 from stallbook.functions.keys import is_complete
 from stallbook.functions.periods import completion_days, month_number, period_of_month
 from stallbook.functions.status import STATUSES, is_done, order_state
+from stallbook.reports.customer import CustomerReport
+from stallbook.session import scratch_location
 from stallbook.sources.feeds import combine_feeds, read_feeds
 from stallbook.warehouse.entities import (
     CRAFTSMAN,
@@ -89,6 +92,44 @@ def reconcile(source_orders: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def source_warehouse_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare the four sources with the given warehouse, month by month."""
-    return reconcile(combine_feeds(read_feeds(spark, folder)), Star.read(spark, folder))
+def source_warehouse_reconciliation(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
+    """Compare the four sources, month by month, with ``warehouse`` or the star beside them."""
+    star = Star.read(spark, warehouse or folder)
+    return reconcile(combine_feeds(read_feeds(spark, folder)), star)
+
+
+def account_for_orders(star: Star, report: CustomerReport) -> DataFrame:
+    """Per month, where the warehouse's orders are: in the report, in its quarantine, or orphaned.
+
+    ``unaccounted_orders`` is what remains. It is 0 throughout for a report that is up to date.
+    """
+    orphan = ~is_complete(STAMP_NAMES[dimension] for dimension in DIMENSIONS)
+    tallies = [
+        star.flatten("left")
+        .groupBy(month_number().alias("month"))
+        .agg(F.count("*").alias("warehouse_orders"), F.count_if(orphan).alias("orphan_orders"))
+        .withColumn("report_period", period_of_month()),
+        report.rows().selectExpr("report_period", "count_order as reported_orders"),
+        report.quarantine().selectExpr("report_period", "count_order as refused_orders"),
+    ]
+    counts = ("warehouse_orders", "reported_orders", "refused_orders", "orphan_orders")
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
+        .groupBy("report_period")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+        .withColumn("unaccounted_orders", F.expr(" - ".join(counts)))
+    )
+
+
+def report_order_reconciliation(
+    spark: SparkSession, folder: str, report: str | None = None
+) -> DataFrame:
+    """Hold a stored customer report against the warehouse, to see in which months it is behind.
+
+    Without a ``report`` location, the report is first built as the last refresh left it.
+    """
+    star = Star.read(spark, folder)
+    stored = CustomerReport.open(spark, report or scratch_location(spark, "customer-report"))
+    return account_for_orders(star, stored if report else stored.refresh(star, as_of=LAST_REFRESH))

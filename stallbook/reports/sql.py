@@ -93,6 +93,13 @@ from ({FLAT_ORDERS})
 where last_stamp > {WATERMARK}
 """
 
+REREAD_ORDERS = f"""
+select order_id, customer_id, customer_name, customer_address, customer_birthday, customer_email,
+    product_id, product_price, product_type, diff_order_date, order_status, report_period
+from ({FLAT_ORDERS})
+qualify max(last_stamp) over (partition by customer_id) > {WATERMARK}
+"""
+
 REFRESHED_CUSTOMER_REPORT = f"""
 select *, customer_id in (select customer_id from ({CHANGED_ORDERS})) as recomputed
 from ({CUSTOMER_REPORT})

@@ -18,12 +18,16 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.periods import report_period
 from stallbook.sources.tables import Table
 
 MONTH_COLUMN = "stored_month"
 
 
+def stored_month(table: Table) -> Column:
+    """The partition in which a row of ``table`` is stored, such as 202402."""
+    return F.year(table.month_of) * 100 + F.month(table.month_of)
+
+
 class ConcurrentPublish(RuntimeError):
     """Another job published to the same location first."""
 
@@ -52,7 +56,7 @@ class Store:
             name: [Part(**part) for part in parts] for name, parts in entry["tables"].items()
         }
 
-    def read(self, table: Table, months: list[str] | None = None) -> DataFrame:
+    def read(self, table: Table, months: list[int] | None = None) -> DataFrame:
         """The current rows of ``table``; with ``months``, at least those of these months."""
         return self._combine(table, self._parts.get(table.name, []), months)
 
@@ -125,6 +129,19 @@ class Store:
         self.version = entry["id"]
         return self
 
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The folders that none of the latest versions needs, for a retention job to dispose of.
+
+        Ask only while no job is writing here: its folders are unused until it publishes.
+        """
+        used = set()
+        for version in range(max(self.version - keep_versions, 0) + 1, self.version + 1):
+            for parts in Store(self.spark, self.location, version)._parts.values():
+                used.update(path for part in parts for path in (part.path, part.replaces))
+        found = self._files.globStatus(self._path(f"{self.location}/*/{'[0-9a-f]' * 32}")) or []
+        folders = (status.getPath().toString() for status in found)
+        return [path for path in folders if path.removeprefix(f"{self.location}/") not in used]
+
     def _entry_path(self, version: int):
         return self._path(f"{self.location}/log/{version:010d}.json")
 
@@ -147,7 +164,7 @@ class Store:
         path = f"{table.name}/{uuid.uuid4().hex}"
         if table.month_of:
             # Few files for each month, while a month that is too large for one task is split.
-            rows = rows.withColumn(MONTH_COLUMN, F.trunc(table.month_of, "month"))
+            rows = rows.withColumn(MONTH_COLUMN, stored_month(table))
             rows = rows.hint("rebalance", MONTH_COLUMN)
         # Measured in the writing stage, where a task that is run again is not counted again.
         observation = Observation()
@@ -156,14 +173,14 @@ class Store:
         rows = table.conform(rows)
         writer = rows.write
         if table.month_of:
-            rows = rows.withColumn(MONTH_COLUMN, report_period(table.month_of))
+            rows = rows.withColumn(MONTH_COLUMN, stored_month(table))
             writer = rows.write.partitionBy(MONTH_COLUMN)
         writer.parquet(f"{self.location}/{path}")
         measured = observation.get
         return Part(path, measured["rows"], path), measured
 
-    def _scan(self, table: Table, path: str, months: list[str] | None = None) -> DataFrame:
-        schema = f"{table.ddl}, {MONTH_COLUMN} string" if table.month_of else table.ddl
+    def _scan(self, table: Table, path: str, months: list[int] | None = None) -> DataFrame:
+        schema = f"{table.ddl}, {MONTH_COLUMN} int" if table.month_of else table.ddl
         rows = self.spark.read.schema(schema).parquet(self._path(self.location, path).toString())
         if months is not None and table.month_of:
             # Borrowed files are not partitioned, and show a null month.
@@ -171,13 +188,13 @@ class Store:
         return rows.drop(MONTH_COLUMN)
 
     def _replaced_keys(
-        self, table: Table, parts: list[Part], months: list[str] | None = None
+        self, table: Table, parts: list[Part], months: list[int] | None = None
     ) -> DataFrame:
         keys = (self._scan(table, part.replaces, months).select(*table.key) for part in parts)
         return reduce(DataFrame.unionByName, keys)
 
     def _combine(
-        self, table: Table, parts: list[Part], months: list[str] | None = None
+        self, table: Table, parts: list[Part], months: list[int] | None = None
     ) -> DataFrame:
         """The rows of ``parts`` that no later one of them replaces."""
         current = []

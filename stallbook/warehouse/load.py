@@ -1,5 +1,6 @@
 """The stored warehouse and its load: stage, merge the dimensions, look up ids, merge the facts."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
@@ -9,12 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
-from stallbook.functions.periods import report_period
 from stallbook.operators.merge import OnMatch, merge
 from stallbook.session import concurrently
 from stallbook.sources.feeds import FEEDS, STAGED_ORDERS, Feed, read_staged
 from stallbook.sources.reader import table_path
-from stallbook.sources.store import Store
+from stallbook.sources.store import Store, stored_month
 from stallbook.warehouse.entities import (
     DIMENSIONS,
     ENTITIES,
@@ -24,7 +24,7 @@ from stallbook.warehouse.entities import (
     Entity,
 )
 from stallbook.warehouse.lookup import REFUSED_ORDERS, candidate_facts, refused_orders
-from stallbook.warehouse.star import Star
+from stallbook.warehouse.star import SETTLED_VERSION, Star
 
 # What a load records about each table that it merges.
 LOAD_COUNTS = (
@@ -100,7 +100,7 @@ class Warehouse:
     @property
     def unfinished(self) -> bool:
         """Whether a load has staged its rows and not yet published its facts."""
-        return "load" in self.state
+        return SETTLED_VERSION in self.state
 
     @property
     def latest_stamp(self) -> datetime:
@@ -121,40 +121,52 @@ class Warehouse:
 
     def star(self, entities: Sequence[Entity] = ENTITIES) -> Star:
         """The tables as the latest finished load left them."""
-        store = self.store
-        if self.unfinished:
-            store = Store(self.spark, store.location, self.state["load"]["started_from"])
-        return Star({e: store.read(e.stored).drop(*e.notes) for e in entities})
+        return Star.from_store(self.store, entities)
+
+    def quarantine(self) -> DataFrame:
+        """The staged rows that were kept out of the facts, each with all of its reasons."""
+        return self.store.read(REFUSED_ORDERS)
+
+    def load_log(self) -> DataFrame:
+        """What every finished load did to each table."""
+        counts = ", ".join(f"{name} bigint" for name in LOAD_COUNTS)
+        log = self.store.log(
+            "load struct<version bigint, run_time timestamp_ntz, staged_rows bigint, "
+            f"tables array<struct<table_name string, {counts}>>>"
+        )
+        return (
+            log.filter(F.col("id") == F.col("load.version"))
+            .select("load.*")
+            .select("version", "run_time", "staged_rows", F.inline("tables"))
+        )
 
     def load(
         self, staged: DataFrame, run_time: datetime, on_match: OnMatch = OnMatch.RESTAMP
     ) -> "Warehouse":
-        """Merge ``staged`` rows into all four tables, after finishing a load that was stopped."""
-        self.finish_load()
-        self.start_load(staged, run_time, on_match)
-        return self.finish_load()
+        """Merge ``staged`` rows into all four tables."""
+        return self.start_load(staged, run_time, on_match).finish_load()
 
     def start_load(
-        self,
-        staged: DataFrame,
-        run_time: datetime,
-        on_match: OnMatch = OnMatch.RESTAMP,
-        dimensions: Sequence[Entity] = DIMENSIONS,
-    ) -> None:
-        """The first half of a load: publish staged rows, quarantine and merged ``dimensions``."""
-        if self.unfinished:
-            raise RuntimeError(f"{self.store.location} has an unfinished load")
+        self, staged: DataFrame, run_time: datetime, on_match: OnMatch = OnMatch.RESTAMP
+    ) -> "Warehouse":
+        """The first half of a load: publish the staged rows, the quarantine and the dimensions.
+
+        An earlier load that was stopped is finished first.
+        """
+        self.finish_load()
         keys = {d.name: d.key for d in DIMENSIONS} | {ORDER.name: STAGED_ORDER_KEY}
         # Written, not cached: five jobs read their own few columns of it, and so does a restart.
         measured = self.store.replace(
             STAGED_ORDERS,
-            staged,
-            months=F.collect_set(report_period()),
-            **{name: F.count_if(~is_complete(key)) for name, key in keys.items()},
+            staged.withColumns(
+                {f"no_{name}": ~is_complete(key) for name, key in keys.items()}
+                | {"month": stored_month(ORDER.stored)}
+            ),
+            months=F.collect_set("month"),
+            **{name: F.count_if(f"no_{name}") for name in keys},
         )
-        self.record_stamp(run_time)
+        self.state[SETTLED_VERSION] = self.store.version
         self.state["load"] = {
-            "started_from": self.store.version,
             "run_time": run_time.isoformat(),
             "on_match": on_match,
             "staged_rows": measured["rows"],
@@ -162,82 +174,81 @@ class Warehouse:
             "rejected": {name: measured[name] for name in keys},
         }
         staged = self.store.read(STAGED_ORDERS)
-        versions = staged.withColumnRenamed("order_created_date", VALUES_DATE)
-        # Other loads see the sources whole, and so all that is wrong with them now.
-        quarantine = self.store.add if on_match is OnMatch.ADVANCE_ONLY else self.store.replace
+        # Other loads see the sources whole, and with them all that is wrong there now.
+        set_aside = self.store.add if on_match is OnMatch.ADVANCE_ONLY else self.store.replace
         _, *self.state["load"]["tables"] = concurrently(
             self.spark,
-            partial(quarantine, REFUSED_ORDERS, refused_orders(staged)),
-            *(partial(self._merge, dimension, versions) for dimension in dimensions),
+            partial(set_aside, REFUSED_ORDERS, refused_orders(staged)),
+            *(partial(self._load_table, dimension, staged) for dimension in DIMENSIONS),
         )
         self.store.publish()
+        return self
 
-    def finish_load(self, merge_facts: bool = True) -> "Warehouse":
+    def finish_load(self) -> "Warehouse":
         """The second half of a load: merge and publish the facts. Does nothing if none is open."""
-        if not self.unfinished:
-            return self
-        if merge_facts:
-            dimensions = Star({d: self.store.read(d.stored) for d in DIMENSIONS})
-            candidates = candidate_facts(self.store.read(STAGED_ORDERS), dimensions)
-            self.state["load"]["tables"].append(self._merge(ORDER, candidates))
-        self.state["finished_load"] = self.state.pop("load") | {"version": self.store.version + 1}
-        self.store.publish()
+        if self.unfinished:
+            load = self.state["load"]
+            load["tables"].append(self._load_table(ORDER, self.store.read(STAGED_ORDERS)))
+            load["version"] = self.store.version + 1
+            del self.state[SETTLED_VERSION]
+            self.store.publish()
         return self
 
-    def load_log(self) -> DataFrame:
-        """What every finished load did to each table."""
-        counts = ", ".join(f"{name} bigint" for name in LOAD_COUNTS)
-        log = self.store.log(
-            "finished_load struct<version bigint, run_time timestamp_ntz, staged_rows bigint, "
-            f"tables array<struct<table_name string, {counts}>>>"
-        )
-        return (
-            log.filter(F.col("id") == F.col("finished_load.version"))
-            .select("finished_load.*")
-            .select("version", "run_time", "staged_rows", F.inline("tables"))
-        )
-
-    def compact(self) -> None:
-        """Fold what small loads have added into one part per table, for the fastest reading."""
-        concurrently(self.spark, *(partial(self.store.compact, e.stored) for e in ENTITIES))
-        self.store.publish()
-
-    def _merge(self, entity: Entity, incoming: DataFrame) -> dict[str, Any]:
-        """Merge into one table and return the :data:`LOAD_COUNTS`.
+    def upsert(
+        self,
+        entity: Entity,
+        staged: DataFrame,
+        run_time: datetime,
+        on_match: OnMatch = OnMatch.RESTAMP,
+        months: list[int] | None = None,
+    ) -> dict[str, int]:
+        """Merge rows in the staging layout into one table, without publishing, and count them.
 
-        A load that restamps much of the warehouse rewrites it. Any other reads only the months
-        that it has orders for, and writes only the rows that it inserts or alters.
+        The table is rewritten whole. Given the ``months`` in which the staged orders were created,
+        only those are read instead, and only the rows that are inserted or altered are written.
         """
-        load = self.state["load"]
-        on_match = OnMatch(load["on_match"])
-        whole = self.store.borrows(entity.stored) or (
-            on_match is OnMatch.RESTAMP
-            and 2 * load["staged_rows"] >= self.state["rows"][ORDER.name]
-        )
+        if entity is ORDER:
+            dimensions = Star({d: self.store.read(d.stored) for d in DIMENSIONS})
+            incoming = candidate_facts(staged, dimensions)
+        else:
+            incoming = staged.withColumnRenamed("order_created_date", VALUES_DATE)
         merged = merge(
-            self.store.read(entity.stored, None if whole else load["months"]),
+            self.store.read(entity.stored, months),
             incoming,
             entity,
             on_match=on_match,
-            run_time=datetime.fromisoformat(load["run_time"]),
+            run_time=run_time,
             last_id=self.last_id(entity),
-            whole=whole,
+            whole=months is None,
         )
         flags = {f"rows_{flag}": F.count_if(flag) for flag in ("inserted", "matched", "changed")}
-        write = self.store.replace if whole else self.store.add
+        write = self.store.replace if months is None else self.store.add
         measured = write(entity.stored, merged, last_id=F.max(entity.id), **flags)
 
-        rows_before = self.state["rows"][entity.name]
-        self.state["rows"][entity.name] += measured["rows_inserted"]
-        if measured["rows_inserted"]:
+        counts = {name: measured[name] for name in flags}
+        counts["rows_before"] = self.state["rows"][entity.name]
+        counts["rows_after"] = counts["rows_before"] + counts["rows_inserted"]
+        self.state["rows"][entity.name] = counts["rows_after"]
+        if counts["rows_inserted"]:
             self.state["last_id"][entity.name] = measured["last_id"]
-        return {
-            "table_name": entity.table.name,
-            "rows_before": rows_before,
-            **{name: measured[name] for name in flags},
-            "rows_rejected": load["rejected"][entity.name],
-            "rows_after": self.state["rows"][entity.name],
-        }
+        self.record_stamp(run_time)
+        return counts
+
+    def compact(self) -> None:
+        """Fold what small loads have added into one part per table, for the fastest reading."""
+        concurrently(self.spark, *(partial(self.store.compact, e.stored) for e in ENTITIES))
+        self.store.publish()
+
+    def _load_table(self, entity: Entity, staged: DataFrame) -> dict[str, Any]:
+        """One table's share of the open load. Only a load that restamps much of it rewrites it."""
+        load = self.state["load"]
+        on_match = OnMatch(load["on_match"])
+        large = 2 * load["staged_rows"] >= self.state["rows"][ORDER.name]
+        whole = self.store.borrows(entity.stored) or (large and on_match is OnMatch.RESTAMP)
+        run_time = datetime.fromisoformat(load["run_time"])
+        counts = self.upsert(entity, staged, run_time, on_match, None if whole else load["months"])
+        rejected = load["rejected"][entity.name]
+        return {"table_name": entity.table.name, "rows_rejected": rejected, **counts}
 
 
 def load_sources(
@@ -253,4 +264,9 @@ def load_sources(
     Nothing is ever deleted, and repeating a load changes nothing. Reports pick up what is stamped
     after their watermark, so new data needs a ``run_time`` later than that of earlier loads.
     """
-    return Warehouse.open(spark, location).load(read_staged(spark, sources, feeds), run_time, on_match)
+    warehouse = Warehouse.open(spark, location)
+    if run_time < warehouse.latest_stamp:
+        logging.getLogger(__name__).warning(
+            "%s has rows stamped after %s; reports may have to be rebuilt.", location, run_time
+        )
+    return warehouse.load(read_staged(spark, sources, feeds), run_time, on_match)

@@ -6,7 +6,7 @@ the shared scratch folder, and returns rows read back from there.
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from stallbook.defaults import RUN_TIME
 from stallbook.functions.periods import stamp
 from stallbook.operators.merge import OnMatch
-from stallbook.session import scratch_location
-from stallbook.sources.feeds import EXTERNAL, STAGED_ORDERS, read_staged
+from stallbook.session import concurrently, scratch_location
+from stallbook.sources.feeds import EXTERNAL, STAGED_ORDERS, combine_feeds, read_feeds, read_staged
 from stallbook.sources.store import Store
 from stallbook.sources.tables import STAGING_COLUMNS
 from stallbook.warehouse.entities import (
@@ -114,39 +114,45 @@ def external_source_onboarding(
     return warehouse.load_log().select("table_name", *LOAD_COUNTS)
 
 
-def _upsert_dimension(
-    spark: SparkSession, folder: str, location: str | None, dimension: Entity
-) -> DataFrame:
-    warehouse = adopted(spark, folder, location, [dimension])
-    prior = warehouse.known_id(dimension).alias("prior_id")
-    warehouse.start_load(read_staged(spark, folder), RUN_TIME, dimensions=[dimension])
-    warehouse.finish_load(merge_facts=False)
-    return warehouse.star([dimension])[dimension].select(prior, "*")
+def _upsert(spark: SparkSession, folder: str, location: str | None, entity: Entity) -> DataFrame:
+    """Merge the sources into one given table, and quarantine the rows that cannot be placed.
+
+    Repeats cannot change which row wins, so the merge takes its few columns straight from the
+    sources, and only the quarantined rows are made distinct.
+    """
+    warehouse = adopted(spark, folder, location, ENTITIES if entity is ORDER else [entity])
+    prior_id = warehouse.known_id(entity).alias("prior_id")
+    orders = combine_feeds(read_feeds(spark, folder))
+    quarantines = {REFUSED_ORDERS: refused_orders(orders)}
+    if entity is ORDER:
+        quarantines[UNMATCHED_ORDERS] = unmatched_orders(orders, warehouse.star(DIMENSIONS))
+    concurrently(
+        spark,
+        partial(warehouse.upsert, entity, orders, RUN_TIME),
+        *(partial(warehouse.store.replace, t, rows.distinct()) for t, rows in quarantines.items()),
+    )
+    warehouse.store.publish()
+    return warehouse.star([entity])[entity].select(prior_id, "*")
 
 
 def upsert_craftsman(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The craftsman dimension after merging the staged rows by name and email."""
-    return _upsert_dimension(spark, folder, location, CRAFTSMAN)
+    return _upsert(spark, folder, location, CRAFTSMAN)
 
 
 def upsert_product(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The product dimension after merging the staged rows by name, description and price."""
-    return _upsert_dimension(spark, folder, location, PRODUCT)
+    return _upsert(spark, folder, location, PRODUCT)
 
 
 def upsert_customer(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The customer dimension after merging the staged rows by name and email."""
-    return _upsert_dimension(spark, folder, location, CUSTOMER)
+    return _upsert(spark, folder, location, CUSTOMER)
 
 
 def upsert_order(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The facts after merging those staged orders that the dimensions, as given, already know."""
-    warehouse = adopted(spark, folder, location)
-    prior = warehouse.known_id(ORDER).alias("prior_order_id")
-    warehouse.start_load(read_staged(spark, folder), RUN_TIME, dimensions=[])
-    unmatched = unmatched_orders(warehouse.store.read(STAGED_ORDERS), warehouse.star(DIMENSIONS))
-    warehouse.store.replace(UNMATCHED_ORDERS, unmatched)
-    return warehouse.finish_load().star([ORDER])[ORDER].select(prior, "*")
+    return _upsert(spark, folder, location, ORDER).withColumnRenamed("prior_id", "prior_order_id")
 
 
 def fact_candidates(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:

@@ -197,3 +197,23 @@ select order_id, customer_id, customer_name, customer_address, customer_birthday
     diff_order_date, order_status, report_period
 from ({FLAT_ORDERS})
 """
+
+ADDRESS_HISTORY = f"""
+with days as (
+    select {KEYS["customer"]}, order_created_date as day, max(customer_address) as customer_address
+    from ({STAGED_ORDERS})
+    where {filled(KEYS["customer"] + ", order_created_date, customer_address")}
+    group by all
+),
+stays as (
+    select *,
+        row_number() over (partition by {KEYS["customer"]} order by day)
+            - row_number() over (partition by {KEYS["customer"]}, customer_address order by day) as stay
+    from days
+)
+select {KEYS["customer"]}, (row_number() over w)::int as address_no, customer_address,
+    min(day) as valid_from, lead(min(day)) over w - 1 as valid_to
+from stays
+group by {KEYS["customer"]}, customer_address, stay
+window w as (partition by {KEYS["customer"]} order by min(day))
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.periods import completion_days, month_number, report_period, stamp
 from stallbook.sources.reader import read_tables
+from stallbook.sources.store import Store
 from stallbook.sources.tables import CUSTOMER_COLUMNS
 from stallbook.warehouse.entities import (
     CRAFTSMAN,
@@ -28,6 +29,9 @@ STAMP_NAMES = {
     PRODUCT: "products_load_dttm",
 }
 
+# While a load is unfinished, this entry of the warehouse's state names the version to read.
+SETTLED_VERSION = "settled_version"
+
 
 @dataclass(frozen=True)
 class Star:
@@ -39,9 +43,19 @@ class Star:
     def read(
         cls, spark: SparkSession, folder: str, entities: Sequence[Entity] = ENTITIES
     ) -> "Star":
-        """The star, or some of its tables, from a folder of Parquet tables."""
+        """The star, or some of its tables, from a stored warehouse or a folder of Parquet tables."""
+        store = Store(spark, folder)
+        if store.version:
+            return cls.from_store(store, entities)
         return cls(dict(zip(entities, read_tables(spark, folder, *(e.table for e in entities)))))
 
+    @classmethod
+    def from_store(cls, store: Store, entities: Sequence[Entity] = ENTITIES) -> "Star":
+        """The star of a stored warehouse, without the first half of a load that is unfinished."""
+        if SETTLED_VERSION in store.state:
+            store = Store(store.spark, store.location, store.state[SETTLED_VERSION])
+        return cls({entity: store.read(entity.stored).drop(*entity.notes) for entity in entities})
+
     def __getitem__(self, entity: Entity) -> DataFrame:
         return self.tables[entity]
 
@@ -106,6 +120,11 @@ class Star:
         )
 
 
+def read_dimension(spark: SparkSession, folder: str, dimension: Entity) -> DataFrame:
+    """One dimension of the warehouse in ``folder``."""
+    return Star.read(spark, folder, [dimension])[dimension]
+
+
 def read_orders(
     spark: SparkSession, folder: str, *dimensions: Entity, how: str = "inner"
 ) -> DataFrame:
