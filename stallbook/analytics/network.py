@@ -10,9 +10,6 @@ from stallbook.operators.pagerank import pagerank
 from stallbook.session import materialise
 from stallbook.warehouse.star import read_orders
 
-# The weight that each customer divides among their craftsmen.
-CUSTOMER_WEIGHT = 1_000_000
-
 
 def _dated_orders(spark: SparkSession, folder: str) -> DataFrame:
     orders = read_orders(spark, folder).filter(F.col("order_created_date").isNotNull())
@@ -38,19 +35,27 @@ def craftsman_network_rank(
 
 
 def loyal_ties(orders: DataFrame, min_days: int = 2) -> DataFrame:
-    """Customers with the craftsmen from whom they ordered on ``min_days`` days or more.
+    """Customers with the craftsmen they keep buying from, and on how many ``days`` they did.
 
-    Every customer has the same weight to divide, in proportion to those days. A wholesale buyer
-    who returns to everybody therefore does not tie the whole marketplace together.
+    That takes ``min_days`` days, and more than chance explains. By chance, a customer's visits fall
+    on craftsmen in proportion to how many buyers each has, and the luckiest of n craftsmen gets
+    about sqrt(2 ln n) standard deviations more. A wholesale buyer who returns to everybody is thus
+    loyal to hardly anyone, and does not tie the whole marketplace together.
     """
-    days = (
-        orders.groupBy("customer_id", "craftsman_id")
-        .agg(F.count_distinct("order_created_date").alias("days"))
-        .filter(F.col("days") >= min_days)
+    visits = materialise(
+        orders.groupBy("customer_id", "craftsman_id").agg(
+            F.count_distinct("order_created_date").alias("days")
+        )
+    )
+    customers = visits.groupBy("customer_id").agg(
+        F.sum("days").alias("all_days"), F.count("*").alias("craftsmen")
     )
-    totals = days.groupBy("customer_id").agg(F.sum("days").alias("all_days"))
-    weight = F.ceil(CUSTOMER_WEIGHT * F.col("days") / F.col("all_days")).alias("weight")
-    return lookup_join(days, totals, ["customer_id"]).select("customer_id", "craftsman_id", weight)
+    craftsmen = visits.groupBy("craftsman_id").agg(F.count("*").alias("buyers"))
+    repeated = visits.filter(F.col("days") >= min_days)
+    ties = lookup_join(lookup_join(repeated, customers, ["customer_id"]), craftsmen, ["craftsman_id"])
+    by_chance = F.col("all_days") * (F.col("buyers") / visits.agg(F.count("*")).scalar())
+    by_luck = by_chance + F.sqrt(2 * F.log("craftsmen") * by_chance)
+    return ties.filter(F.col("days") > by_luck).select("customer_id", "craftsman_id", "days")
 
 
 def buyer_communities(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Segments of customers who spread their orders over the categories alike."""
 
+from collections.abc import Callable
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from stallbook.warehouse.star import read_orders
 FITTED_CATEGORIES = 64
 
 
-def _sum_over(entries: str, term) -> Column:
+def _sum_over(entries: str, term: Callable[[Column, Column], Column]) -> Column:
     """The sum of ``term(key, value)`` over a map."""
     terms = F.map_values(F.transform_values(entries, term))
     return F.aggregate(terms, F.lit(0.0), lambda total, value: total + value)
@@ -58,14 +60,15 @@ def segment_customers(orders: DataFrame, k: int = 8, seed: int = 1) -> DataFrame
 def _assign_segments(profiles: DataFrame, k: int, seed: int) -> DataFrame:
     buyers = profiles.select(F.explode("profile")).groupBy("key").count()
     common = buyers.orderBy(F.desc("count"), "key").limit(FITTED_CATEGORIES).collect()
-    if not common:
-        return profiles.withColumn("segment", F.lit(0))
     shares = [F.zeroifnull(F.col("profile")[row["key"]]) for row in common]
-    columns = {f"share_{n}": share for n, share in enumerate([*shares, 1 - sum(shares)])}
-    assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
-    points = materialise(assembler.transform(profiles.withColumns(columns)).drop(*columns))
+    point = F.array(*shares, F.lit(1.0) - sum(shares))
+    least, greatest = profiles.agg(F.min(point), F.max(point)).first()
+    if least == greatest:
+        # k-means needs two different points.
+        return profiles.withColumn("segment", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector(point))
     model = KMeans(k=k, seed=seed, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    return materialise(model.transform(points).drop("features"))
 
 
 def customer_interest_segments(spark: SparkSession, folder: str) -> DataFrame:

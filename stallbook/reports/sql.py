@@ -64,7 +64,7 @@ def customer_report(orders: str) -> str:
     """The customer report over some flat ``orders``."""
     return f"""
     select * exclude (
-            money, prices, mean_cents,
+            money, prices, types, mean_cents,
             no_period, customer_incomplete, no_price, no_category, too_large, refused
         ),
         money::decimal(15, 2) as customer_money_pay,

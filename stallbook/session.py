@@ -18,12 +18,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams accept rows however late, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A load or a refresh generates more code than the default keeps, and streams repeat them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -50,21 +51,27 @@ def checkpoint_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="stallbook-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="stallbook-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
-    """A new, unused location in the shared folder, for a job that was not told where to write."""
-    return f"{checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A new location in the shared folder, below the one folder that this application uses."""
+    application = f"stallbook-{spark.sparkContext.applicationId}"
+    return f"{checkpoint_folder(spark)}/{application}/{label}-{uuid.uuid4().hex}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    They are written as a table, whose true size Spark then knows. A ``checkpoint()`` would inherit
+    the size estimate of its plan, which the joins of a loop multiply until planning itself stalls.
+    """
+    spark = rows.sparkSession
+    path = scratch_location(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -3,12 +3,13 @@
 import math
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from stallbook.sources.feeds import FEEDS
@@ -26,12 +27,17 @@ ARROW_TYPES = {
 }
 
 
-def deliver(folder: Path | str, table: Table, rows: Iterable[Mapping]) -> None:
-    """Add a file to a table's folder. Columns that a row lacks are null; others are ignored."""
+def arrow_table(table: Table, rows: Iterable[Mapping]) -> pa.Table:
+    """``rows`` in the layout of ``table``: missing columns are null, and others are ignored."""
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in table.columns.items()})
+    return pa.Table.from_pylist(list(rows), schema)
+
+
+def deliver(folder: Path | str, table: Table, rows: Iterable[Mapping]) -> None:
+    """Add a file to a table's folder."""
     target = Path(folder, f"{table.name}.parquet")
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), target / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(arrow_table(table, rows), target / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path, rows: Mapping[Table, Iterable[Mapping]]) -> str:
@@ -61,6 +67,12 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) for row in rows.select(*columns or "*").collect())
 
 
+def stated_results(cases: Mapping[Callable, str]):
+    """Run a test once for each query and the SQL statement of its result."""
+    names = [query.__name__ for query in cases]
+    return pytest.mark.parametrize(("query", "statement"), list(cases.items()), ids=names)
+
+
 def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     """Compare, in any order, on the columns that ``sql`` states; doubles to nine digits."""
     stated = connection.sql(sql)
@@ -80,3 +92,10 @@ def _same_value(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9)
     return type(one) is type(other) and one == other
+
+
+def assert_unique(rows: DataFrame, column: str) -> None:
+    """No value of ``column`` is null or stands on two rows."""
+    values = bag(rows, column)
+    assert (None,) not in values
+    assert set(values.values()) <= {1}
