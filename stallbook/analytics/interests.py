@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup_join
 from stallbook.reports.customer_months import report_rows
+from stallbook.session import materialise
 from stallbook.warehouse.entities import CUSTOMER, PRODUCT
 from stallbook.warehouse.star import Star, read_orders
 
@@ -24,7 +25,7 @@ def category_shares(orders: DataFrame) -> DataFrame:
 
 def customer_category_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's share of a customer's orders, and its lift over the marketplace's share."""
-    shares = category_shares(read_orders(spark, folder, PRODUCT))
+    shares = materialise(category_shares(read_orders(spark, folder, PRODUCT)))
     categories = shares.groupBy("product_type").agg(F.sum("count_order").alias("of_category"))
     market_share = F.col("of_category") / categories.agg(F.sum("of_category")).scalar()
     market = categories.select("product_type", market_share.alias("market_share"))
@@ -65,16 +66,19 @@ def age_band_interests(spark: SparkSession, folder: str) -> DataFrame:
     """Orders by the buyer's decade of age and by category; a null in either marks a subtotal."""
     age = _completed_years("customer_birthday", "order_created_date")
     band = F.when(age.between(0, 99), F.floor(age / 10) * 10).otherwise(UNKNOWN_AGE_BAND)
-    return (
-        read_orders(spark, folder, PRODUCT, CUSTOMER)
+    # Summed per customer first, so that the subtotals have fewer rows to go through.
+    per_customer = (
+        # Customers are not joined last: Spark splits no hot key that the next step groups by.
+        read_orders(spark, folder, CUSTOMER, PRODUCT)
         .filter(F.col("product_type").isNotNull())
-        # Summed per customer first, so that the cube has fewer rows to take fourfold.
         .groupBy("customer_id", band.cast("int").alias("age_band"), "product_type")
         .agg(F.count("*").alias("orders"), F.sum("product_price").alias("money"))
-        .cube("age_band", "product_type")
-        .agg(
-            F.sum("orders").alias("count_order"),
-            F.count_distinct("customer_id").alias("count_customer"),
-            F.sum("money").alias("sales_money"),
-        )
     )
+    figures = (
+        F.zeroifnull(F.sum("orders")).alias("count_order"),
+        F.count_distinct("customer_id").alias("count_customer"),
+        F.sum("money").alias("sales_money"),
+    )
+    both = ["age_band", "product_type"]
+    breakdown = per_customer.groupingSets([both, ["age_band"], ["product_type"]], *both)
+    return breakdown.agg(*figures).unionByName(per_customer.agg(*figures), allowMissingColumns=True)

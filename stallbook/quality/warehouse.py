@@ -1,6 +1,7 @@
 """Whether the warehouse keeps the rules that nothing enforces, and agrees with sources and report."""
 
 from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,43 +25,53 @@ from stallbook.warehouse.entities import (
 from stallbook.warehouse.star import STAMP_NAMES, Star
 
 
-def _audit_table(entity: Entity, rows: DataFrame, **faults: Column) -> DataFrame:
-    """Count the rows with a null key, a repeated key, or one of ``faults``, in one aggregation."""
-    per_key = rows.groupBy(*entity.key).agg(
-        F.count("*").alias("copies"), *(F.count_if(test).alias(n) for n, test in faults.items())
+def _is_orphan() -> Column:
+    """Whether an order that was left joined to its three dimensions lacks one of them."""
+    return ~is_complete(STAMP_NAMES[dimension] for dimension in DIMENSIONS)
+
+
+def _faults_per_key(star: Star, entity: Entity, **faults: Column) -> DataFrame:
+    """For each natural key, its ``checked_rows`` and how many of them fail each check."""
+    rows, complete = F.count("*"), is_complete(entity.key)
+    return (
+        star[entity]
+        .groupBy(*entity.key)
+        .agg(
+            rows.alias("checked_rows"),
+            F.when(~complete, rows).alias("null_key"),
+            F.when(complete & (rows > 1), rows).alias("repeated_key"),
+            *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+        )
     )
-    copies, complete = F.col("copies"), is_complete(entity.key)
-    counted = {
-        "checked_rows": copies,
-        "null_key": F.when(~complete, copies),
-        "repeated_key": F.when(complete & (copies > 1), copies),
-        **{name: F.col(name) for name in faults},
-    }
-    totals = per_key.agg(
-        F.lit(entity.table.name).alias("table_name"),
-        *(F.coalesce(F.sum(amount), F.lit(0)).alias(name) for name, amount in counted.items()),
+
+
+def _totals(entity: Entity, per_key: DataFrame) -> DataFrame:
+    counts = (name for name in per_key.columns if name not in entity.key)
+    totals = per_key.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+    return totals.unpivot("checked_rows", None, "check_name", "failed_rows").select(
+        F.lit(entity.table.name).alias("table_name"), "check_name", "checked_rows", "failed_rows"
     )
-    checks = totals.unpivot(["table_name", "checked_rows"], None, "check_name", "failed_rows")
-    return checks.select("table_name", "check_name", "checked_rows", "failed_rows")
 
 
 def audit_star(star: Star) -> DataFrame:
     """One row per table and check, with the number of rows that fail it."""
     status = F.col("order_status")
-    audits = [
-        _audit_table(CRAFTSMAN, star[CRAFTSMAN]),
-        _audit_table(CUSTOMER, star[CUSTOMER]),
-        _audit_table(PRODUCT, star[PRODUCT], price_not_positive=F.col("product_price") <= 0),
-        _audit_table(
-            ORDER,
-            star.flatten("left"),
-            orphan=~is_complete(STAMP_NAMES[dimension] for dimension in DIMENSIONS),
-            unknown_status=status.isNull() | ~status.isin(*STATUSES),
-            done_without_date=is_done() & F.col("order_completion_date").isNull(),
-            completed_before_created=completion_days() < 0,
-        ),
-    ]
-    return reduce(DataFrame.unionByName, audits)
+    facts = _faults_per_key(
+        star,
+        ORDER,
+        unknown_status=status.isNull() | ~status.isin(*STATUSES),
+        done_without_date=is_done() & F.col("order_completion_date").isNull(),
+        completed_before_created=completion_days() < 0,
+    )
+    orphans = F.when(_is_orphan(), F.col("checked_rows")).alias("orphan")
+    linked = star.with_orders(facts).orders_with(*DIMENSIONS, how="left")
+    per_key = {
+        CRAFTSMAN: _faults_per_key(star, CRAFTSMAN),
+        CUSTOMER: _faults_per_key(star, CUSTOMER),
+        PRODUCT: _faults_per_key(star, PRODUCT, price_not_positive=F.col("product_price") <= 0),
+        ORDER: linked.select(*facts.columns, orphans),
+    }
+    return reduce(DataFrame.unionByName, starmap(_totals, per_key.items()))
 
 
 def warehouse_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,12 +116,14 @@ def account_for_orders(star: Star, report: CustomerReport) -> DataFrame:
 
     ``unaccounted_orders`` is what remains. It is 0 throughout for a report that is up to date.
     """
-    orphan = ~is_complete(STAMP_NAMES[dimension] for dimension in DIMENSIONS)
     tallies = [
         star.flatten("left")
         .groupBy(month_number().alias("month"))
-        .agg(F.count("*").alias("warehouse_orders"), F.count_if(orphan).alias("orphan_orders"))
-        .withColumn("report_period", period_of_month()),
+        .agg(
+            period_of_month().alias("report_period"),
+            F.count("*").alias("warehouse_orders"),
+            F.count_if(_is_orphan()).alias("orphan_orders"),
+        ),
         report.rows().selectExpr("report_period", "count_order as reported_orders"),
         report.quarantine().selectExpr("report_period", "count_order as refused_orders"),
     ]

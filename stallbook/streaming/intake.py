@@ -12,22 +12,30 @@ from stallbook.sources.store import Store
 from stallbook.sources.tables import EXT_CUSTOMERS, EXT_ORDERS, SRC2_OFFERS, SRC2_ORDERS
 from stallbook.streaming.runner import Pace, add_to, start_stream, stream_table
 
-# Over how many state partitions the orders of one offer are spread. It is part of the stored
-# state, so it must not change while a checkpoint is in use.
-OFFER_SPREAD = 8
+# Over how many state partitions the copies of one row, and the orders of one offer, are spread.
+# It is part of the stored state, so it must not change while a checkpoint is in use.
+SPREAD = 8
 
 
-def _first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row once. The state holds a SHA-256 digest of a row, not its long texts."""
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*rows.columns)), 256))
-    return rows.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+def _first_arrivals(rows: DataFrame, spread: int) -> DataFrame:
+    """Each distinct row of a file stream once.
+
+    The state holds a SHA-256 digest of a row, not its long texts. A stream combines nothing before
+    its shuffle, so copies are first thinned out under a salt, and at most ``spread`` of them meet.
+    """
+    marks = {
+        "digest": F.unhex(F.sha2(F.to_json(F.struct(*rows.columns)), 256)),
+        "salt": F.pmod("_metadata.row_index", F.lit(spread)),
+    }
+    thinned = rows.withColumns(marks).dropDuplicates(["digest", "salt"])
+    return thinned.dropDuplicates(["digest"]).drop(*marks)
 
 
 def start_external_intake(
-    spark: SparkSession, sources: str, location: str, pace: Pace = Pace()
+    spark: SparkSession, sources: str, location: str, pace: Pace = Pace(), spread: int = SPREAD
 ) -> StreamingQuery:
     """Stage the acquired site's orders with their customers, each once however often it is sent."""
-    orders = _first_arrivals(stream_table(spark, sources, EXT_ORDERS, pace).drop("id"))
+    orders = _first_arrivals(stream_table(spark, sources, EXT_ORDERS, pace).drop("id"), spread)
 
     def stage_batch(batch: DataFrame, store: Store) -> None:
         data = {EXT_ORDERS: batch, EXT_CUSTOMERS: read_table(spark, sources, EXT_CUSTOMERS)}
@@ -38,11 +46,7 @@ def start_external_intake(
 
 
 def start_two_table_intake(
-    spark: SparkSession,
-    sources: str,
-    location: str,
-    pace: Pace = Pace(),
-    spread: int = OFFER_SPREAD,
+    spark: SparkSession, sources: str, location: str, pace: Pace = Pace(), spread: int = SPREAD
 ) -> StreamingQuery:
     """Stage each distinct pair of an order and its offer, whichever of the two arrives first.
 
@@ -51,7 +55,7 @@ def start_two_table_intake(
     """
     key = TWO_TABLE.lookups[0].key
     orders, offers = (
-        _first_arrivals(stream_table(spark, sources, table, pace).filter(is_complete(key)))
+        _first_arrivals(stream_table(spark, sources, table, pace).filter(is_complete(key)), spread)
         for table in (SRC2_ORDERS, SRC2_OFFERS)
     )
     orders = orders.withColumn("salt", F.pmod(F.hash(*orders.columns), F.lit(spread)))
