@@ -97,7 +97,7 @@ def overdue_orders(
 
 
 def approx_completion_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated quantiles of the days to completion per category and month, for delivery promises."""
+    """Estimated quantiles of days to completion per category and month, for delivery promises."""
     estimates = F.percentile_approx("days", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         read_orders(spark, folder, PRODUCT)

@@ -54,7 +54,8 @@ def probable_matches(external: DataFrame, customers: DataFrame) -> DataFrame:
     """
 
     def named(rows: DataFrame) -> DataFrame:
-        rows = rows.select("customer_id", "customer_birthday", folded("customer_name").alias("name"))
+        name = folded("customer_name").alias("name")
+        rows = rows.select("customer_id", "customer_birthday", name)
         return rows.filter(is_complete(rows.columns))
 
     known_keys = customers.select(*CUSTOMER.key).distinct()

@@ -13,7 +13,7 @@ UNKNOWN_AGE_BAND = -1
 
 
 def category_shares(orders: DataFrame) -> DataFrame:
-    """Orders per customer and known category, and their share of all such orders of the customer."""
+    """Orders per customer and known category, and their share of the customer's total."""
     of_customer = F.sum("count_order").over(Window.partitionBy("customer_id"))
     return (
         orders.filter(F.col("product_type").isNotNull())

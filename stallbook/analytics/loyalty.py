@@ -29,8 +29,8 @@ def assign_tiers(report: DataFrame) -> DataFrame:
             F.count("*").alias("active_months"),
         )
     )
-    amounts = customers.groupBy("money").count()
-    ranked = total_before(amounts, [], [F.desc("money")], F.col("count"), "ahead")
+    amounts = customers.groupBy(F.lit("all").alias("league"), "money").count()
+    ranked = total_before(amounts, ["league"], [F.desc("money")], F.col("count"), "ahead")
     ahead, everyone = F.col("ahead"), customers.agg(F.count("*")).scalar()
     reached = (F.when(100 * ahead < share * everyone, tier) for tier, share in TIERS.items())
     return customers.join(ranked, "money").select(

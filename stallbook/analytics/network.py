@@ -19,7 +19,7 @@ def _dated_orders(spark: SparkSession, folder: str) -> DataFrame:
 def craftsman_network_rank(
     spark: SparkSession, folder: str, iterations: int = 15, damping: float = 0.85
 ) -> DataFrame:
-    """PageRank of craftsmen, where a customer's move from one to the next is a link between them."""
+    """PageRank of craftsmen, where a customer's move from one to the next links the two."""
     orders = _dated_orders(spark, folder)
     in_order = ["order_created_date", "order_id"]
     moves = materialise(
@@ -51,8 +51,8 @@ def loyal_ties(orders: DataFrame, min_days: int = 2) -> DataFrame:
         F.sum("days").alias("all_days"), F.count("*").alias("craftsmen")
     )
     craftsmen = visits.groupBy("craftsman_id").agg(F.count("*").alias("buyers"))
-    repeated = visits.filter(F.col("days") >= min_days)
-    ties = lookup_join(lookup_join(repeated, customers, ["customer_id"]), craftsmen, ["craftsman_id"])
+    ties = lookup_join(visits.filter(F.col("days") >= min_days), customers, ["customer_id"])
+    ties = lookup_join(ties, craftsmen, ["craftsman_id"])
     by_chance = F.col("all_days") * (F.col("buyers") / visits.agg(F.count("*")).scalar())
     by_luck = by_chance + F.sqrt(2 * F.log("craftsmen") * by_chance)
     return ties.filter(F.col("days") > by_luck).select("customer_id", "craftsman_id", "days")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from stallbook.functions.keys import is_complete
 from stallbook.functions.periods import month_number, period_of_month
 from stallbook.operators.cooccurrence import top_related
-from stallbook.operators.joins import lookup_join
 from stallbook.operators.ordered import top_k
 from stallbook.operators.shelves import best_unowned
 from stallbook.session import materialise, shuffle_partitions
@@ -99,7 +98,7 @@ def products_bought_together(
 
 
 def basket_rules(baskets: DataFrame, one_in: int = 500, min_confidence: float = 0.1) -> DataFrame:
-    """Rules from the sets of ``items`` that stand in one in ``one_in`` baskets, and in two at least."""
+    """Rules from the sets of ``items`` found in one in ``one_in`` baskets, and in two at least."""
     baskets = materialise(baskets)
     count = baskets.count()
     needed = max(2, math.ceil(count / one_in))

@@ -37,7 +37,7 @@ def summarise_buyers(orders: DataFrame) -> DataFrame:
 
 
 def buyer_reach(summaries: DataFrame, months: int = 12) -> DataFrame:
-    """Buyers of each month and of the ``months`` up to it, by merging sketches; no order is read."""
+    """Buyers of each month and of the ``months`` up to it, from the sketches alone."""
     own_month = F.col("age") == 0
     return (
         summaries.withColumn("age", F.explode(F.lit(list(range(months)))))

@@ -90,7 +90,9 @@ PERSONS = f"""
 with recursive mentions as (
     select {{'side': side, 'id': customer_id}} as account, customer_birthday as birthday,
         {_folded("customer_name")} as name, {_folded("customer_email")} as email
-    from (select 1 as side, * from d_customer union all by name select 2 as side, * from ext_customers)
+    from (
+        select 1 as side, * from d_customer union all by name select 2 as side, * from ext_customers
+    )
     where customer_id is not null
 ),
 links as (
@@ -218,7 +220,8 @@ group by month
 CATEGORY_AFFINITY = """
 select customer_id, product_type, count(*) as count_order,
     count(*) / sum(count(*)) over (partition by customer_id) as customer_share,
-    customer_share / (sum(count(*)) over (partition by product_type) / sum(count(*)) over ()) as lift
+    customer_share / (sum(count(*)) over (partition by product_type) / sum(count(*)) over ())
+        as lift
 from f_order join d_product using (product_id)
 where product_type is not null
 group by customer_id, product_type
@@ -335,7 +338,8 @@ recent as (
 ),
 offers as (
     select customer_id, first(product_id order by sold desc, product_id) as offer_product_id
-    from favourites join recent using (product_type) anti join orders using (customer_id, product_id)
+    from favourites join recent using (product_type)
+    anti join orders using (customer_id, product_id)
     group by customer_id
 )
 select customer_id, customer_email, count_order, last_order_date,
@@ -356,8 +360,9 @@ select day::date as backlog_date, product_type, count(*) as open_orders,
 from ({_DATED_ORDERS})
 join generate_series(date '2024-01-01', date '2024-12-31', interval 1 day) days(day)
     on day >= order_created_date
-where has_product
-    and coalesce(day < order_completion_date, order_status in ('created', 'in progress', 'delivery'))
+where has_product and coalesce(
+    day < order_completion_date, order_status in ('created', 'in progress', 'delivery')
+)
 group by all
 """
 
@@ -402,7 +407,7 @@ group by all
 """
 
 ORDERS_PER_KEY = " union all ".join(
-    f"select '{kind}' as key_kind, {kind}_id as key_id, count(*) as orders from f_order group by all"
+    f"select '{kind}' as key_kind, {kind}_id as key_id, count(*) from f_order group by all"
     for kind in ("customer", "craftsman", "product")
 )
 

@@ -57,7 +57,7 @@ def predict_days(finished: DataFrame, orders: DataFrame, passes: int = 2) -> Dat
 def completion_days_forecast(
     spark: SparkSession, folder: str, cut_off: date = date(2024, 7, 1)
 ) -> DataFrame:
-    """Predicted and actual days of the orders from ``cut_off`` on, learned from those done before."""
+    """Predicted and actual days of orders from ``cut_off`` on, learned from those done before."""
     days = F.when(completion_days() >= 0, completion_days())
     orders = read_orders(spark, folder, PRODUCT, how="left").withColumn("days", days)
     finished = orders.filter(days.isNotNull() & (F.col("order_completion_date") < cut_off))

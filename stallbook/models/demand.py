@@ -16,7 +16,7 @@ PRIOR_ORDERS = 200
 
 
 def forecast_demand(history: DataFrame, first_month: int, horizon: int) -> DataFrame:
-    """Forecast ``horizon`` months from ``first_month``, given earlier ``orders`` per type and month.
+    """Forecast ``horizon`` months from ``first_month``, given earlier monthly ``orders``.
 
     A category's level is its monthly mean over the last twelve months, or as many as there are.
     That is multiplied by how the month in question stood to the level at the same point of earlier

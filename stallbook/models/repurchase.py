@@ -50,7 +50,7 @@ def _features() -> dict[str, Column]:
 
 
 def _fit(training: DataFrame) -> Column:
-    """The fitted probability as a plain expression; a constant if there is nothing to tell apart."""
+    """The fitted probability as a plain expression; a constant if all outcomes are alike."""
     examples, returned = training.agg(F.count("*"), F.count_if("ordered_again")).first()
     if returned in (0, examples):
         return F.lit((returned + 1) / (examples + 2))
@@ -72,7 +72,8 @@ def score_repurchase(orders: DataFrame, cut_off: date) -> DataFrame:
     snapshots = materialise(_snapshots(orders, cut_off))
     probability = _fit(snapshots.filter(F.col("quarters_back") > 0)).alias("probability")
     current = snapshots.filter(F.col("quarters_back") == 0)
-    return current.select("customer_id", "count_order", "recency_days", "ordered_again", probability)
+    shown = ("customer_id", "count_order", "recency_days", "ordered_again")
+    return current.select(*shown, probability)
 
 
 def repurchase_scores(

@@ -28,11 +28,11 @@ def segment_customers(orders: DataFrame, k: int = 8, seed: int = 1) -> DataFrame
 
     ``squared_distance`` is taken over all categories, to the plain mean of the segment's profiles.
     """
-    entries = F.array_sort(F.collect_list(F.struct("product_type", "customer_share")))
+    profile = F.map_from_entries(F.collect_list(F.struct("product_type", "customer_share")))
     profiles = materialise(
         category_shares(orders)
         .groupBy("customer_id")
-        .agg(F.sum("count_order").alias("count_order"), F.map_from_entries(entries).alias("profile"))
+        .agg(F.sum("count_order").alias("count_order"), profile.alias("profile"))
     )
     segmented = _assign_segments(profiles, k, seed)
     sizes = segmented.groupBy("segment").count()

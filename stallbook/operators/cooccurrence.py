@@ -42,37 +42,46 @@ def top_related(
         .filter(F.col("baskets") >= min_common)
     )
 
-    ordinary = contents.filter(~F.col("basket").isin(giants)).join(items, "item", "left_semi")
-    pairs = _ordinary_pairs(ordinary, min_common - len(giants))
-    if len(giants) >= min_common:
-        further = _giant_only_pairs(items, len(giants), min_common, k).withColumn("count", F.lit(0))
-        both = pairs.unionByName(further)
-        pairs = both.groupBy("item", "related").agg(F.max("count").alias("count"))
+    def best(pairs: DataFrame) -> DataFrame:
+        return top_k(pairs, ["item"], [F.desc("common"), "related"], k, "rank")
 
+    ordinary = contents.filter(~F.col("basket").isin(giants)).join(items, "item", "left_semi")
+    pairs = _measure(_ordinary_pairs(ordinary, min_common - len(giants)), items, min_common)
+    both_ways = "stack(2, item, related, related, item) as (item, related)"
+    found = best(pairs.selectExpr(both_ways, "common", "jaccard"))
+    if len(giants) < min_common:
+        return found
+    further = _giant_only_pairs(items, len(giants), min_common, k).withColumn("count", F.lit(0))
+    # A pair that also has ordinary baskets is understated here. If it belongs on a list at all,
+    # it has already been found with its true figures, which are the greater.
+    both = found.drop("rank").unionByName(_measure(further, items, min_common))
+    truest = (F.max(name).alias(name) for name in ("common", "jaccard"))
+    return best(both.groupBy("item", "related").agg(*truest))
+
+
+def _measure(pairs: DataFrame, items: DataFrame, min_common: int) -> DataFrame:
+    """Add the shared giant baskets to each pair's ``count``, and keep the pairs with enough."""
     common = F.col("count") + F.bit_count(F.col("mask").bitwiseAND(F.col("related_mask")))
     either = F.col("baskets") + F.col("related_baskets") - common
-    counted = (
+    return (
         pairs.join(items, "item")
         .join(items.toDF("related", "related_baskets", "related_mask"), "related")
         .filter(common >= min_common)
         .select("item", "related", common.alias("common"), (common / either).alias("jaccard"))
     )
-    return top_k(counted, ["item"], [F.desc("common"), "related"], k, "rank")
 
 
 def _ordinary_pairs(contents: DataFrame, at_least: int) -> DataFrame:
-    """In how many baskets two items meet. Each pair is counted once and returned both ways."""
+    """In how many baskets an item meets a greater one."""
     blocks = _blocks(contents, F.col("item"))
-    met = _meet(blocks, blocks, F.col("block") <= F.col("other_block"))
     one, other = F.col("member"), F.col("other")
-    counted = (
-        met.filter((F.col("block") < F.col("other_block")) | (one < other))
-        .groupBy(F.least(one, other).alias("member"), F.greatest(one, other).alias("other"))
+    return (
+        _meet(blocks, blocks, F.col("block") <= F.col("other_block"))
+        .filter((F.col("block") < F.col("other_block")) | (one < other))
+        .groupBy(F.least(one, other).alias("item"), F.greatest(one, other).alias("related"))
         .count()
         .filter(F.col("count") >= at_least)
     )
-    ways = [F.struct(a.alias("item"), b.alias("related")) for a, b in ((one, other), (other, one))]
-    return counted.select(F.inline(F.array(*ways)), "count")
 
 
 def _giant_only_pairs(items: DataFrame, giants: int, min_common: int, k: int) -> DataFrame:

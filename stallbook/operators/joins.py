@@ -12,7 +12,7 @@ DIGEST = "_digest"
 
 
 def with_digest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add a hash of ``key``. It is only ever compared along with the key, so collisions are safe."""
+    """Add a hash of ``key``. The keys are always compared as well, so collisions do no harm."""
     return rows.withColumn(DIGEST, F.xxhash64(*key))
 
 
@@ -37,3 +37,15 @@ def broadcast_if_few(rows: DataFrame, counted: int) -> DataFrame:
     side of the join before it learns better. Beyond the bound the choice is left to Spark.
     """
     return F.broadcast(rows) if counted <= BROADCAST_ROWS else rows
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, key: Sequence[str], counted: int) -> DataFrame:
+    """Thin out ``rows`` ahead of a join to the at most ``counted`` rows of ``wanted``.
+
+    Only the digests of the wanted keys are broadcast, eight bytes each however long the keys are.
+    Every row with a wanted key passes. If those are too many to broadcast, so does every other.
+    """
+    if counted > BROADCAST_ROWS:
+        return rows
+    digests = with_digest(wanted, key).select(DIGEST).distinct()
+    return rows.join(F.broadcast(digests), F.xxhash64(*key) == F.col(DIGEST), "left_semi")

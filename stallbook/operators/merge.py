@@ -82,7 +82,7 @@ def merge(
 
     # An outer join, because Spark would move an anti join below the choice of winners, to where a
     # hot key still has all its rows. This way both branches also share one shuffle of the winners.
-    known = with_digest((stored if whole else paired).select(*key), key).groupBy(DIGEST, *key).count()
+    known = with_digest(stored if whole else paired, key).groupBy(DIGEST, *key).count()
     newcomers = with_digest(winners, key).join(known, [DIGEST, *key], "left")
     newcomers = issue_ids(newcomers.filter(F.col("count").isNull()), key, rule.id, last_id)
     inserted = newcomers.withColumns(

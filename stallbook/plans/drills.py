@@ -56,7 +56,8 @@ def customer_report_restart(
     published = []
 
     def take_stock(stage: str) -> None:
-        published.append(CustomerReport.open(spark, location).rows().withColumn("stage", F.lit(stage)))
+        rows = CustomerReport.open(spark, location).rows()
+        published.append(rows.withColumn("stage", F.lit(stage)))
 
     CustomerReport.open(spark, location).refresh(star, as_of=LAST_REFRESH)
     take_stock("first_run")

@@ -18,7 +18,8 @@ COLUMN_PROFILES = " union all ".join(
     f"""
     select '{table.name}' as table_name, '{name}' as column_name, count(*) as row_count,
         count(*) - count({name}) as null_count,
-        {f"count(*) filter (trim({name}, ' ') = '')" if kind == "string" else "null"} as blank_count,
+        {f"count(*) filter (trim({name}, ' ') = '')" if kind == "string" else "null"}
+            as blank_count,
         {f"max(length({name}))" if kind == "string" else "null"} as max_length,
         count(distinct {name}) as distinct_values
     from {table.name}

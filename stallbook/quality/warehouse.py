@@ -1,4 +1,4 @@
-"""Whether the warehouse keeps the rules that nothing enforces, and agrees with sources and report."""
+"""Whether the warehouse keeps its unenforced rules, and agrees with sources and report."""
 
 from functools import partial, reduce
 from itertools import starmap

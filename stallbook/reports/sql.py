@@ -51,7 +51,7 @@ def _customer_months(orders: str) -> str:
             or customer_email is null as customer_incomplete,
         prices = 0 as no_price,
         types = 0 as no_category,
-        coalesce(abs(money) >= 10000000000000 or abs(mean_cents) >= 10000000000, false) as too_large,
+        coalesce(abs(money) >= {10**13} or abs(mean_cents) >= {10**10}, false) as too_large,
         no_period or customer_incomplete or no_price or no_category or too_large as refused
     from months
     left join ({_commonest("product_type", "customer_id, report_period")})

@@ -12,7 +12,9 @@ overwritten or deleted, and every earlier version stays readable.
 
 import json
 import uuid
+from collections.abc import Callable
 from functools import reduce
+from operator import eq
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,6 +24,8 @@ from stallbook.sources.tables import Table
 
 MONTH_COLUMN = "stored_month"
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 def stored_month(table: Table) -> Column:
     """The partition in which a row of ``table`` is stored, such as 202402."""
@@ -56,9 +60,14 @@ class Store:
             name: [Part(**part) for part in parts] for name, parts in entry["tables"].items()
         }
 
-    def read(self, table: Table, months: list[int] | None = None) -> DataFrame:
-        """The current rows of ``table``; with ``months``, at least those of these months."""
-        return self._combine(table, self._parts.get(table.name, []), months)
+    def read(
+        self, table: Table, months: list[int] | None = None, only: RowFilter | None = None
+    ) -> DataFrame:
+        """The current rows of ``table``; with ``months``, at least those of these months.
+
+        ``only`` is applied straight after the scan, before replaced rows are looked for.
+        """
+        return self._combine(table, self._parts.get(table.name, []), months, only)
 
     def read_last_write(self, table: Table) -> DataFrame:
         """The rows of the latest :meth:`replace` or :meth:`add` alone."""
@@ -194,15 +203,22 @@ class Store:
         return reduce(DataFrame.unionByName, keys)
 
     def _combine(
-        self, table: Table, parts: list[Part], months: list[int] | None = None
+        self,
+        table: Table,
+        parts: list[Part],
+        months: list[int] | None = None,
+        only: RowFilter | None = None,
     ) -> DataFrame:
         """The rows of ``parts`` that no later one of them replaces."""
         current = []
         for position, part in enumerate(parts, start=1):
             rows = self._scan(table, part.path, months)
+            if only:
+                rows = only(rows)
             if table.key and parts[position:]:
                 replaced = self._replaced_keys(table, parts[position:], months)
-                same_key = [rows[name].eqNullSafe(replaced[name]) for name in table.key]
+                equal = eq if set(table.key) <= set(table.required) else F.equal_null
+                same_key = [equal(rows[name], replaced[name]) for name in table.key]
                 rows = rows.join(replaced, same_key, "left_anti")
             current.append(rows)
         return reduce(DataFrame.unionByName, current) if current else table.empty(self.spark)

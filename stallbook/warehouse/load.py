@@ -4,12 +4,13 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
+from stallbook.operators.joins import sieve
 from stallbook.operators.merge import OnMatch, merge
 from stallbook.session import concurrently
 from stallbook.sources.feeds import FEEDS, STAGED_ORDERS, Feed, read_staged
@@ -37,6 +38,13 @@ LOAD_COUNTS = (
 )
 
 
+class Extent(NamedTuple):
+    """How many rows are staged, and in which months their orders were created."""
+
+    rows: int
+    months: list[int]
+
+
 class Warehouse:
     """The star at one location. An unused location is an empty warehouse.
 
@@ -73,7 +81,7 @@ class Warehouse:
         warehouse = cls.open(spark, location)
         if warehouse.store.version:
             raise ValueError(f"{location} already holds a warehouse")
-        star = Star.read(spark, folder, entities)
+        star = Star.from_files(spark, folder, entities)
         summaries = (
             star[entity].agg(
                 F.lit(entity.name).alias("entity"),
@@ -200,34 +208,37 @@ class Warehouse:
         staged: DataFrame,
         run_time: datetime,
         on_match: OnMatch = OnMatch.RESTAMP,
-        months: list[int] | None = None,
+        extent: Extent | None = None,
     ) -> dict[str, int]:
         """Merge rows in the staging layout into one table, without publishing, and count them.
 
-        The table is rewritten whole. Given the ``months`` in which the staged orders were created,
-        only those are read instead, and only the rows that are inserted or altered are written.
+        The table is rewritten whole. Given the ``extent`` of the staged rows, only stored rows that
+        they may match are joined instead, and only rows that are inserted or altered are written.
         """
+        whole = extent is None
         if entity is ORDER:
-            dimensions = Star({d: self.store.read(d.stored) for d in DIMENSIONS})
+            dimensions = Star({d: self._stored_rows(d, staged, extent) for d in DIMENSIONS})
             incoming = candidate_facts(staged, dimensions)
+            if not whole:
+                incoming = materialise(incoming)
         else:
             incoming = staged.withColumnRenamed("order_created_date", VALUES_DATE)
         merged = merge(
-            self.store.read(entity.stored, months),
+            self._stored_rows(entity, incoming, extent),
             incoming,
             entity,
             on_match=on_match,
             run_time=run_time,
             last_id=self.last_id(entity),
-            whole=months is None,
+            whole=whole,
         )
         flags = {f"rows_{flag}": F.count_if(flag) for flag in ("inserted", "matched", "changed")}
-        write = self.store.replace if months is None else self.store.add
+        write = self.store.replace if whole else self.store.add
         measured = write(entity.stored, merged, last_id=F.max(entity.id), **flags)
 
-        counts = {name: measured[name] for name in flags}
-        counts["rows_before"] = self.state["rows"][entity.name]
-        counts["rows_after"] = counts["rows_before"] + counts["rows_inserted"]
+        before = self.state["rows"][entity.name]
+        counts = {name: measured[name] for name in flags} | {"rows_before": before}
+        counts["rows_after"] = measured["rows"] if whole else before + counts["rows_inserted"]
         self.state["rows"][entity.name] = counts["rows_after"]
         if counts["rows_inserted"]:
             self.state["last_id"][entity.name] = measured["last_id"]
@@ -239,14 +250,21 @@ class Warehouse:
         concurrently(self.spark, *(partial(self.store.compact, e.stored) for e in ENTITIES))
         self.store.publish()
 
+    def _stored_rows(self, entity: Entity, incoming: DataFrame, extent: Extent | None) -> DataFrame:
+        if extent is None:
+            return self.store.read(entity.stored)
+        may_match = partial(sieve, wanted=incoming, key=entity.key, counted=extent.rows)
+        return self.store.read(entity.stored, extent.months, may_match)
+
     def _load_table(self, entity: Entity, staged: DataFrame) -> dict[str, Any]:
         """One table's share of the open load. Only a load that restamps much of it rewrites it."""
         load = self.state["load"]
-        on_match = OnMatch(load["on_match"])
-        large = 2 * load["staged_rows"] >= self.state["rows"][ORDER.name]
-        whole = self.store.borrows(entity.stored) or (large and on_match is OnMatch.RESTAMP)
-        run_time = datetime.fromisoformat(load["run_time"])
-        counts = self.upsert(entity, staged, run_time, on_match, None if whole else load["months"])
+        run_time, on_match = datetime.fromisoformat(load["run_time"]), OnMatch(load["on_match"])
+        extent = Extent(load["staged_rows"], load["months"])
+        facts = self.state["rows"][ORDER.name]
+        restamps_much = on_match is OnMatch.RESTAMP and 2 * extent.rows >= facts
+        whole = restamps_much or not facts or self.store.borrows(entity.stored)
+        counts = self.upsert(entity, staged, run_time, on_match, None if whole else extent)
         rejected = load["rejected"][entity.name]
         return {"table_name": entity.table.name, "rows_rejected": rejected, **counts}
 

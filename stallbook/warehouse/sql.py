@@ -174,7 +174,7 @@ qualify customer_id <> kept_id
 
 
 def flat_orders(prefix: str = "") -> str:
-    """Facts with their three dimension rows, and as ``last_stamp`` the latest of the four stamps."""
+    """Facts with their three dimension rows, and the latest of their stamps as ``last_stamp``."""
     return f"""
     select * exclude (load_dttm),
         (order_completion_date - order_created_date)::int as diff_order_date,
@@ -208,7 +208,8 @@ with days as (
 stays as (
     select *,
         row_number() over (partition by {KEYS["customer"]} order by day)
-            - row_number() over (partition by {KEYS["customer"]}, customer_address order by day) as stay
+            - row_number() over (partition by {KEYS["customer"]}, customer_address order by day)
+            as stay
     from days
 )
 select {KEYS["customer"]}, (row_number() over w)::int as address_no, customer_address,

@@ -43,10 +43,15 @@ class Star:
     def read(
         cls, spark: SparkSession, folder: str, entities: Sequence[Entity] = ENTITIES
     ) -> "Star":
-        """The star, or some of its tables, from a stored warehouse or a folder of Parquet tables."""
+        """The star, or some of its tables, from a stored warehouse or a folder of tables."""
         store = Store(spark, folder)
         if store.version:
             return cls.from_store(store, entities)
+        return cls.from_files(spark, folder, entities)
+
+    @classmethod
+    def from_files(cls, spark: SparkSession, folder: str, entities: Sequence[Entity]) -> "Star":
+        """Plain Parquet tables, each checked against its declaration."""
         return cls(dict(zip(entities, read_tables(spark, folder, *(e.table for e in entities)))))
 
     @classmethod

@@ -33,11 +33,12 @@ def arrow_table(table: Table, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), schema)
 
 
-def deliver(folder: Path | str, table: Table, rows: Iterable[Mapping]) -> None:
+def deliver(folder: Path | str, table: Table, rows: Iterable[Mapping]) -> Path:
     """Add a file to a table's folder."""
-    target = Path(folder, f"{table.name}.parquet")
-    target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), target / f"{uuid.uuid4().hex}.parquet")
+    file = Path(folder, f"{table.name}.parquet", f"{uuid.uuid4().hex}.parquet")
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table, rows), file)
+    return file
 
 
 def write_tables(folder: Path, rows: Mapping[Table, Iterable[Mapping]]) -> str:

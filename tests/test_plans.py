@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook.operators import joins
-from stallbook.operators.joins import lookup_join
+from stallbook.operators.joins import lookup_join, sieve
 from stallbook.operators.merge import OnMatch, merge
 from stallbook.operators.ordered import top_k
 from stallbook.reports.customer_months import report_rows
@@ -74,14 +74,16 @@ def skewed_facts(spark):
 
 
 def largest_partition(rows) -> int:
-    sizes = rows.groupBy(F.spark_partition_id()).count()
-    return max(row["count"] for row in sizes.collect())
+    """The most rows in one task, with all their columns computed, as when they are written."""
+    tasks = rows.groupBy(F.spark_partition_id())
+    sizes = tasks.agg(F.count("*").alias("rows"), F.max(F.hash(*rows.columns)))
+    return max(row["rows"] for row in sizes.collect())
 
 
 def test_a_lookup_in_a_grouped_table_splits_the_hot_key(skewed_facts):
     totals = skewed_facts.groupBy("customer_id").agg(F.max("order_id").alias("latest"))
-    plain = skewed_facts.join(totals, "customer_id").filter("order_id <= latest")
-    split = lookup_join(skewed_facts, totals, ["customer_id"]).filter("order_id <= latest")
+    plain = skewed_facts.join(totals, "customer_id")
+    split = lookup_join(skewed_facts, totals, ["customer_id"])
     assert largest_partition(plain) >= 20_000
     assert largest_partition(split) < 6_000
 
@@ -91,8 +93,8 @@ def test_a_merge_splits_a_natural_key_that_a_third_of_both_sides_share(skewed_fa
     merged = merge(
         skewed_facts, incoming, ORDER, on_match=OnMatch.RESTAMP, run_time=DAY_1, last_id=60_000
     )
-    assert merged.count() == 60_000
-    assert largest_partition(merged.filter("order_status = 'done'")) < 6_000
+    assert merged.filter("order_status = 'done'").count() == 60_000
+    assert largest_partition(merged) < 6_000
 
 
 def test_copies_on_both_sides_of_a_lookup_do_not_multiply(spark, tmp_path):
@@ -121,6 +123,13 @@ def test_changed_ids_are_broadcast_only_while_they_are_few(star, monkeypatch):
     assert orders.count() == 1
 
 
+def test_a_sieve_needs_no_shuffle_and_lets_everything_through_beyond_its_bound(skewed_facts):
+    wanted = skewed_facts.filter("order_id in (1, 2)")
+    sieved = sieve(skewed_facts, wanted, ORDER.key, counted=2)
+    assert "SortMergeJoin" not in plan_of(sieved) and sieved.count() == 2
+    assert sieve(skewed_facts, wanted, ORDER.key, joins.BROADCAST_ROWS + 1) is skewed_facts
+
+
 def test_stored_facts_are_read_by_month(spark, location):
     rows = [sent(month, created=date(2024, month, 1)) for month in (1, 2, 3)]
     warehouse = Warehouse.open(spark, location).load(staged(spark, *rows), DAY_1)

@@ -1,5 +1,6 @@
 """Streams must end as one batch job would, however rows arrive and wherever they are stopped."""
 
+import os
 import random
 from pathlib import Path
 
@@ -129,6 +130,13 @@ def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path, location
     assert (store.version, store.read(totals.DAILY_SALES).first().count_order) == (3, 3)
 
 
+def test_a_file_that_arrives_with_an_old_date_still_counts(spark, tmp_path, location):
+    deliver(tmp_path, tables.SRC1_WIDE, [sent(1)])
+    totals.stream_order_status(spark, str(tmp_path), location)
+    os.utime(deliver(tmp_path, tables.SRC1_WIDE, [sent(2)]), (0, 0))
+    assert totals.stream_order_status(spark, str(tmp_path), location).count() == 2
+
+
 def test_a_stream_refuses_files_of_another_layout(spark, tmp_path):
     deliver(tmp_path, tables.Table("src1_wide", {"order_id": "string"}), [])
     with pytest.raises(SchemaMismatch):
