@@ -60,6 +60,18 @@ class Store:
             name: [Part(**part) for part in parts] for name, parts in entry["tables"].items()
         }
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str, version: int | None = None) -> "Store":
+        """For readers, to whom a mistyped location must not look like one with empty tables."""
+        store = cls(spark, location, version)
+        if not store.version:
+            raise FileNotFoundError(f"Nothing has been published at {location}")
+        return store
+
+    def holds(self, table: Table) -> bool:
+        """Whether ``table`` has been written here, with or without rows."""
+        return table.name in self._parts
+
     def read(
         self, table: Table, months: list[int] | None = None, only: RowFilter | None = None
     ) -> DataFrame:
@@ -212,6 +224,8 @@ class Store:
         """The rows of ``parts`` that no later one of them replaces."""
         current = []
         for position, part in enumerate(parts, start=1):
+            if not part.rows:
+                continue
             rows = self._scan(table, part.path, months)
             if only:
                 rows = only(rows)

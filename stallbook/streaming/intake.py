@@ -1,66 +1,87 @@
-"""Staging the distinct orders of a source while its files keep arriving."""
+"""Staging the distinct orders of a source while its files keep arriving.
+
+No row is ever too late, so a stream could never evict any of its state, and it would keep all rows
+of one key in one partition. What has arrived is therefore kept in stored tables, and each batch is
+matched against them by ordinary joins, whose hot keys Spark splits.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.functions.keys import is_complete
-from stallbook.session import scratch_location
+from stallbook.operators.joins import sieve
+from stallbook.session import cached, concurrently, scratch_location
 from stallbook.sources.feeds import EXTERNAL, STAGED_ORDERS, TWO_TABLE
 from stallbook.sources.reader import read_table
 from stallbook.sources.store import Store
-from stallbook.sources.tables import EXT_CUSTOMERS, EXT_ORDERS, SRC2_OFFERS, SRC2_ORDERS
-from stallbook.streaming.runner import Pace, add_to, start_stream, stream_table
+from stallbook.sources.tables import EXT_CUSTOMERS, EXT_ORDERS, SRC2_OFFERS, SRC2_ORDERS, Table
+from stallbook.streaming.runner import Pace, start_stream, stream_table
 
-# Over how many state partitions the copies of one row, and the orders of one offer, are spread.
-# It is part of the stored state, so it must not change while a checkpoint is in use.
-SPREAD = 8
+FINGERPRINT = "fingerprint"
 
 
-def _first_arrivals(rows: DataFrame, spread: int) -> DataFrame:
-    """Each distinct row of a file stream once.
+def _add_unseen(store: Store, table: Table, rows: DataFrame) -> int:
+    """Append those of ``rows`` that ``table`` lacks, each once, and return their number.
 
-    The state holds a SHA-256 digest of a row, not its long texts. A stream combines nothing before
-    its shuffle, so copies are first thinned out under a salt, and at most ``spread`` of them meet.
+    Every row is stored with its SHA-256 digest, so later batches read one column, not its texts.
     """
-    marks = {
-        "digest": F.unhex(F.sha2(F.to_json(F.struct(*rows.columns)), 256)),
-        "salt": F.pmod("_metadata.row_index", F.lit(spread)),
-    }
-    thinned = rows.withColumns(marks).dropDuplicates(["digest", "salt"])
-    return thinned.dropDuplicates(["digest"]).drop(*marks)
+    stored = Table(table.name, table.columns | {FINGERPRINT: "binary"})
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    rows = rows.select(*table.columns).distinct().withColumn(FINGERPRINT, digest)
+    if not store.holds(stored):
+        return store.add(stored, rows)["rows"]
+    with cached(rows):
+        seen = sieve(store.read(stored).select(FINGERPRINT), rows, [FINGERPRINT], rows.count())
+        return store.add(stored, rows.join(seen, FINGERPRINT, "left_anti"))["rows"]
 
 
 def start_external_intake(
-    spark: SparkSession, sources: str, location: str, pace: Pace = Pace(), spread: int = SPREAD
+    spark: SparkSession, sources: str, location: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Stage the acquired site's orders with their customers, each once however often it is sent."""
-    orders = _first_arrivals(stream_table(spark, sources, EXT_ORDERS, pace).drop("id"), spread)
 
     def stage_batch(batch: DataFrame, store: Store) -> None:
         data = {EXT_ORDERS: batch, EXT_CUSTOMERS: read_table(spark, sources, EXT_CUSTOMERS)}
-        store.add(STAGED_ORDERS, EXTERNAL.normalise(data, keep_repeats=False))
+        _add_unseen(store, STAGED_ORDERS, EXTERNAL.normalise(data, keep_repeats=False))
         store.publish()
 
-    return start_stream(orders, location, pace, stage_batch)
+    return start_stream(stream_table(spark, sources, EXT_ORDERS, pace), location, pace, stage_batch)
 
 
 def start_two_table_intake(
-    spark: SparkSession, sources: str, location: str, pace: Pace = Pace(), spread: int = SPREAD
+    spark: SparkSession, sources: str, location: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Stage each distinct pair of an order and its offer, whichever of the two arrives first.
 
-    A join of two streams keeps each key in one partition, and nothing splits it at run time. So
-    orders are salted over ``spread`` partitions, and every offer is sent to all of them.
+    A batch pairs its new orders with all offers, and its new offers with the earlier orders. Both
+    sides are kept free of repeats, so no pair can come about twice.
     """
     key = TWO_TABLE.lookups[0].key
+
+    def stage_batch(batch: DataFrame, store: Store) -> None:
+        earlier_orders = store.read(SRC2_ORDERS)
+        order_count, offer_count = concurrently(
+            spark,
+            partial(_add_unseen, store, SRC2_ORDERS, batch.filter("is_order")),
+            partial(_add_unseen, store, SRC2_OFFERS, batch.filter("not is_order")),
+        )
+        new_orders, new_offers = map(store.read_last_write, (SRC2_ORDERS, SRC2_OFFERS))
+        all_offers = sieve(store.read(SRC2_OFFERS), new_orders, key, order_count)
+        earlier_orders = sieve(earlier_orders, new_offers, key, offer_count)
+        of_new_orders = TWO_TABLE.normalise({SRC2_ORDERS: new_orders, SRC2_OFFERS: all_offers})
+        of_new_offers = TWO_TABLE.normalise({SRC2_ORDERS: earlier_orders, SRC2_OFFERS: new_offers})
+        store.add(STAGED_ORDERS, of_new_orders.unionByName(of_new_offers))
+        store.publish()
+
     orders, offers = (
-        _first_arrivals(stream_table(spark, sources, table, pace).filter(is_complete(key)), spread)
-        for table in (SRC2_ORDERS, SRC2_OFFERS)
+        stream_table(spark, sources, table, pace).withColumn("is_order", F.lit(is_order))
+        for table, is_order in ((SRC2_ORDERS, True), (SRC2_OFFERS, False))
     )
-    orders = orders.withColumn("salt", F.pmod(F.hash(*orders.columns), F.lit(spread)))
-    offers = offers.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    return start_stream(orders.join(offers, [*key, "salt"]), location, pace, add_to(STAGED_ORDERS))
+    arrivals = orders.unionByName(offers, allowMissingColumns=True).filter(is_complete(key))
+    return start_stream(arrivals, location, pace, stage_batch)
 
 
 def stream_external_intake(

@@ -88,6 +88,29 @@ def test_issued_ids_outlast_later_batches_and_refused_rows_add_up(spark, tmp_pat
     assert bag(Warehouse.open(spark, location).quarantine(), "order_id") == {(2,): 1, (3,): 1}
 
 
+def test_an_order_waits_for_its_offer_and_pairs_with_later_versions_too(spark, tmp_path, location):
+    inbox = write_tables(tmp_path, {tables.SRC2_ORDERS: [sent(1), sent(1)]})
+    assert intake.stream_two_table_source(spark, inbox, location).isEmpty()
+    deliver(inbox, tables.SRC2_OFFERS, [sent()])
+    assert intake.stream_two_table_source(spark, inbox, location).count() == 1
+
+    deliver(inbox, tables.SRC2_ORDERS, [sent(1), sent(2)])
+    deliver(inbox, tables.SRC2_OFFERS, [sent(), sent(product_type=None)])
+    staged = intake.stream_two_table_source(spark, inbox, location)
+    pairs = [(1, "soap"), (1, None), (2, "soap"), (2, None)]
+    assert bag(staged, "order_id", "product_type") == dict.fromkeys(pairs, 1)
+
+
+def test_rows_that_differ_only_in_where_a_null_stands_are_all_staged(spark, tmp_path, location):
+    texts = [("x", None), (None, "x"), ("x", ""), ("", "x")]
+    rows = [sent(product_name=name, product_description=detail) for name, detail in texts]
+    inbox = write_tables(tmp_path, {tables.EXT_ORDERS: rows[:1]})
+    intake.stream_external_intake(spark, inbox, location)
+    deliver(inbox, tables.EXT_ORDERS, rows)
+    staged = intake.stream_external_intake(spark, inbox, location)
+    assert bag(staged, "product_name", "product_description") == dict.fromkeys(texts, 1)
+
+
 def test_a_later_fact_frees_its_month_from_quarantine(spark, tmp_path, location):
     rows = {
         tables.D_CRAFTSMAN: [craftsman()],
