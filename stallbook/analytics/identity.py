@@ -53,24 +53,16 @@ def probable_matches(external: DataFrame, customers: DataFrame) -> DataFrame:
     External rows that the load already matches by exact name and email are left out.
     """
 
-    def named(rows: DataFrame) -> DataFrame:
-        name = folded("customer_name").alias("name")
-        rows = rows.select("customer_id", "customer_birthday", name)
+    def named(rows: DataFrame, origin: str) -> DataFrame:
+        account = F.col("customer_id").alias(f"{origin}_customer_id")
+        rows = rows.select(account, "customer_birthday", folded("customer_name").alias("name"))
         return rows.filter(is_complete(rows.columns))
 
     known_keys = customers.select(*CUSTOMER.key).distinct()
-    strangers = named(lookup_join(external, known_keys, CUSTOMER.key, "left_anti")).distinct()
-    known = named(customers)
+    strangers = lookup_join(external, known_keys, CUSTOMER.key, "left_anti")
+    sides = named(strangers, "external").distinct(), named(customers, "warehouse")
     return (
-        within_one_edit(strangers, known, "customer_birthday", "name")
-        .join(
-            strangers.toDF("external_customer_id", "customer_birthday", "left_text"),
-            ["customer_birthday", "left_text"],
-        )
-        .join(
-            known.toDF("warehouse_customer_id", "customer_birthday", "right_text"),
-            ["customer_birthday", "right_text"],
-        )
+        within_one_edit(*sides, "customer_birthday", "name")
         .groupBy("external_customer_id", "warehouse_customer_id")
         .agg(F.min("edits").alias("name_edits"))
     )

@@ -5,22 +5,32 @@ from pyspark.sql import functions as F
 
 
 def within_one_edit(left: DataFrame, right: DataFrame, block: str, text: str) -> DataFrame:
-    """All distinct (``block``, ``left_text``, ``right_text``, ``edits``) with at most one edit.
+    """Join the rows of one ``block`` whose ``text`` is at most one edit apart.
+
+    The result has ``block``, ``left_text``, ``right_text``, the other columns of both sides, whose
+    names must differ, and the number of ``edits``.
 
     Two texts are that close only if they become equal when at most one code point is dropped from
     each. Every text is therefore filed under itself and under each such shortening, and only texts
     filed together are compared. The work follows the number of near matches, not the square of a
-    block's size, so a placeholder value that fills a huge block does no harm.
+    block's size, so a placeholder value that fills a huge block does no harm. The index holds
+    digests alone, and its rows stay narrow however long a text is.
     """
-    candidates = _shortenings(left, block, text, "left_text").join(
-        _shortenings(right, block, text, "right_text"), ["shortened", block]
+    pairs = (
+        _shortenings(left, block, text, "left_digest")
+        .join(_shortenings(right, block, text, "right_digest"), ["shortened", block])
+        .drop("shortened")
+        .distinct()
     )
-    edits = F.levenshtein("left_text", "right_text", threshold=1).alias("edits")
-    compared = candidates.select(block, "left_text", "right_text", edits)
-    return compared.filter(F.col("edits") >= 0).distinct()
+    for side, rows in (("left", left), ("right", right)):
+        digest = f"{side}_digest"
+        rows = rows.withColumn(digest, F.xxhash64(text)).withColumnRenamed(text, f"{side}_text")
+        pairs = pairs.join(rows, [block, digest]).drop(digest)
+    edits = F.levenshtein("left_text", "right_text", threshold=1)
+    return pairs.withColumn("edits", edits).filter(F.col("edits") >= 0)
 
 
-def _shortenings(rows: DataFrame, block: str, text: str, name: str) -> DataFrame:
+def _shortenings(rows: DataFrame, block: str, text: str, digest: str) -> DataFrame:
     value, position = F.col(text), F.col("position")
     # The position after the end drops nothing; of equal neighbours it is enough to drop the last.
     beyond_end = position > F.length(value)
@@ -29,7 +39,8 @@ def _shortenings(rows: DataFrame, block: str, text: str, name: str) -> DataFrame
     return (
         rows.select(block, text)
         .distinct()
+        .withColumn(digest, F.xxhash64(value))
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(value) + 1)))
         .filter(beyond_end | ends_run)
-        .select(F.xxhash64(shortened).alias("shortened"), block, value.alias(name))
+        .select(F.xxhash64(shortened).alias("shortened"), block, digest)
     )
