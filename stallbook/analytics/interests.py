@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup_join
+from stallbook.reports.customer import read_customer_report
 from stallbook.reports.customer_months import report_rows
 from stallbook.session import materialise
 from stallbook.warehouse.entities import CUSTOMER, PRODUCT
@@ -47,9 +48,12 @@ def category_shifts(report: DataFrame) -> DataFrame:
     )
 
 
-def favourite_category_shifts(spark: SparkSession, folder: str) -> DataFrame:
-    """The moves of customers' favourite categories in the report of the given warehouse."""
-    return category_shifts(report_rows(Star.read(spark, folder)))
+def favourite_category_shifts(
+    spark: SparkSession, folder: str, report: str | None = None
+) -> DataFrame:
+    """The moves of favourite categories, in a stored ``report`` or else in the given warehouse."""
+    rows = read_customer_report(spark, report) if report else report_rows(Star.read(spark, folder))
+    return category_shifts(rows)
 
 
 def _completed_years(birthday: str, day: str) -> Column:

@@ -9,6 +9,7 @@ from stallbook.functions.money import price_or_zero
 from stallbook.functions.periods import month_number, period_of_month
 from stallbook.functions.status import is_done
 from stallbook.operators.ordered import total_before
+from stallbook.reports.customer import read_customer_report
 from stallbook.reports.customer_months import report_rows
 from stallbook.session import materialise
 from stallbook.warehouse.entities import ORDER, PRODUCT
@@ -38,8 +39,16 @@ def assign_tiers(report: DataFrame) -> DataFrame:
     )
 
 
-def loyalty_tiers(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
-    """Each customer's tier, by what the customer report shows them to have spent in ``year``."""
+def loyalty_tiers(
+    spark: SparkSession, folder: str, year: int = 2024, report: str | None = None
+) -> DataFrame:
+    """Each customer's tier, by what the customer report shows them to have spent in ``year``.
+
+    Without the location of a stored ``report``, the year's rows are computed from the warehouse.
+    """
+    if report:
+        in_year = F.col("report_period").startswith(f"{year}-")
+        return assign_tiers(read_customer_report(spark, report).filter(in_year))
     star = Star.read(spark, folder)
     in_year = F.col("order_created_date").between(date(year, 1, 1), date(year, 12, 31))
     return assign_tiers(report_rows(star.with_orders(star[ORDER].filter(in_year))))

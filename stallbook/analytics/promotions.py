@@ -49,6 +49,7 @@ def best_sellers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """How each price of a repriced article sold. An article is a name and a description."""
     star = Star.read(spark, folder, [ORDER, PRODUCT])
+    # The window holds a row per price, however often the article was ordered or listed.
     article = Window.partitionBy("product_name", "product_description")
     in_order = article.orderBy("first_order_date", "product_price")
     return (

@@ -3,12 +3,14 @@
 import argparse
 import inspect
 import pkgutil
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import create_views
 from stallbook.operators.merge import OnMatch
 from stallbook.plans.scheduled import load_and_refresh
 from stallbook.reports.customer import CustomerReport
@@ -101,13 +103,26 @@ def unused(spark: SparkSession, location: str, keep_versions: int) -> None:
     print(*Store(spark, location).unused_folders(keep_versions), sep="\n")
 
 
-def query(spark: SparkSession, name: str, data: str, output: str | None) -> None:
+def query(
+    spark: SparkSession, name: str, data: str, using: Sequence[str], output: str | None
+) -> None:
     """Run an audit, an analysis or a model."""
-    rows = pkgutil.resolve_name(f"stallbook.{name}")(spark, data)
+    function = pkgutil.resolve_name(f"stallbook.{name}")
+    _deliver(function(spark, data, **keyword_arguments(function, using)), output)
+
+
+def sql(spark: SparkSession, locations: Sequence[str], statement: str, output: str | None) -> None:
+    """Run Spark SQL over stored tables, for instance to export one as plain Parquet."""
+    for location in locations:
+        create_views(spark, location)
+    _deliver(spark.sql(statement), output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.show()
+        rows.show(truncate=80)
 
 
 def _show_last_run(report: IncrementalReport) -> None:
@@ -120,7 +135,20 @@ def moment(text: str) -> datetime:
     return parsed.astimezone(UTC).replace(tzinfo=None) if parsed.tzinfo else parsed
 
 
-COMMANDS = (adopt, load, refresh, marketplace, run, stream, repair, compact, unused, query)
+def keyword_arguments(function: Callable, settings: Sequence[str]) -> dict[str, Any]:
+    """``name=value`` texts as arguments, each of the type that ``function`` declares for it."""
+    parsers = {int: int, float: float, date: date.fromisoformat, datetime: moment}
+    parameters = inspect.signature(function).parameters
+    arguments = {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if name not in parameters:
+            raise ValueError(f"{function.__name__} has no parameter {name!r}")
+        arguments[name] = parsers.get(parameters[name].annotation, str)(text)
+    return arguments
+
+
+COMMANDS = (adopt, load, refresh, marketplace, run, stream, repair, compact, unused, query, sql)
 
 # A command takes one option for each of its parameters. Those without a default are required.
 OPTIONS = {
@@ -140,6 +168,9 @@ OPTIONS = {
     "kind": {"choices": ["warehouse", *REPORTS]},
     "keep_versions": {"type": int, "default": 10},
     "name": {"help": "function below the package, e.g. analytics.loyalty.loyalty_tiers"},
+    "using": {"nargs": "+", "default": [], "help": "parameters of the function, e.g. year=2023"},
+    "locations": {"nargs": "+", "help": "locations whose tables the statement may name"},
+    "statement": {"help": "e.g. 'describe customer_report'"},
     "output": {"default": None, "help": "new folder for the result; else the first rows are shown"},
 }
 

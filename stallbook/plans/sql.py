@@ -8,7 +8,7 @@ from stallbook.reports.sql import (
     customer_report,
     run_counts,
 )
-from stallbook.warehouse.sql import RUN_TIME, TABLES, after_load, flat_orders
+from stallbook.warehouse.sql import MERGED_CUSTOMERS, RUN_TIME, TABLES, after_load, flat_orders
 
 # Without the columns that hold ids which the load issues.
 REPORT_AFTER_LOAD = after_load(f"""
@@ -18,6 +18,18 @@ select if(customer_id in (select customer_id from d_customer), customer_id, null
 from ({customer_report(flat_orders("new_"))})
 """)
 
+REPORT_AFTER_REPAIR = f"""
+with merged as ({MERGED_CUSTOMERS}),
+new_d_craftsman as (from d_craftsman),
+new_d_product as (from d_product),
+new_d_customer as (from d_customer anti join merged on customer_id = removed_id),
+new_f_order as (
+    select f.* replace (coalesce(kept_id, customer_id) as customer_id)
+    from f_order f left join merged on customer_id = removed_id
+)
+select * from ({customer_report(flat_orders("new_"))})
+"""
+
 _CATCH_UP_BOUNDS = ("1900-01-01", "2024-10-01", "2024-11-01", "2024-12-01", "9999-12-31")
 
 CATCH_UP_COUNTS = " union all ".join(

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
+from stallbook.operators.joins import lookup_join
 from stallbook.session import concurrently
-from stallbook.sources.feeds import EXTERNAL, FEEDS, Lookup, read_feeds
+from stallbook.sources.feeds import EXTERNAL, FEEDS, Feed, Lookup, read_feeds
 from stallbook.sources.reader import table_path
 from stallbook.sources.tables import Table
-from stallbook.warehouse.entities import ENTITIES
+from stallbook.warehouse.entities import ENTITIES, ORDER
 
 # The standard SQL names of the column types that the tables declare.
 SQL_TYPE_NAMES = {
@@ -43,24 +44,22 @@ def schema_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def profile_columns(rows: DataFrame, table: Table) -> DataFrame:
     """Nulls, blanks, longest text and estimated distinct values of each column, in one pass."""
 
-    def profile(name: str, kind: str) -> Column:
-        blanks, longest = F.lit(None), F.lit(None)
-        if kind == "string":
-            blanks, longest = F.count_if(F.trim(name) == ""), F.max(F.length(name))
+    def profile(name: str, kind: str) -> str:
+        blanks = f"count_if(trim({name}) = '')" if kind == "string" else "null"
+        longest = f"max(length({name}))" if kind == "string" else "null"
         # The sketch takes no dates and ignores empty text, so it is fed a hash of the value.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        sketch = F.hll_sketch_agg(hashed, SKETCH_PRECISION)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            blanks.cast("bigint").alias("blank_count"),
-            longest.cast("int").alias("max_length"),
-            F.hll_sketch_estimate(sketch).alias("distinct_values"),
-        )
-
-    profiles = F.array(*(profile(name, kind) for name, kind in table.columns.items()))
-    summary = rows.agg(profiles.alias("profiles"))
+        hashed = f"if({name} is null, null, xxhash64({name}))"
+        return f"""struct(
+            '{name}' as column_name,
+            count(*) as row_count,
+            count(*) - count({name}) as null_count,
+            cast({blanks} as bigint) as blank_count,
+            cast({longest} as int) as max_length,
+            hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_PRECISION})) as distinct_values
+        )"""
+
+    profiles = ", ".join(profile(name, kind) for name, kind in table.columns.items())
+    summary = rows.selectExpr(f"array({profiles}) as profiles")
     return summary.select(F.lit(table.name).alias("table_name"), F.inline("profiles"))
 
 
@@ -105,3 +104,27 @@ def source_join_audit(spark: SparkSession, folder: str) -> DataFrame:
         for lookup in feed.lookups
     )
     return reduce(DataFrame.unionByName, audits)
+
+
+def source_orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The source orders that point to no lookup row, for the source to repair.
+
+    One row per distinct order and ``lookup_table`` that lacks it; ``source_rows`` tells how often
+    it was sent. Where ``lost`` is true, the order is never staged and so reaches no quarantine.
+    """
+    feeds = [feed for feed in FEEDS if feed.lookups]
+    data = read_feeds(spark, folder, feeds)
+
+    def orphans(feed: Feed, lookup: Lookup) -> DataFrame:
+        keys = data[lookup.table].select(*lookup.key).distinct()
+        return lookup_join(data[feed.orders], keys, lookup.key, "left_anti").select(
+            F.lit(feed.name).alias("source_name"),
+            F.lit(lookup.table.name).alias("lookup_table"),
+            "order_id",
+            *ORDER.key,
+            F.lit(not lookup.optional).alias("lost"),
+        )
+
+    found = (orphans(feed, lookup) for feed in feeds for lookup in feed.lookups)
+    rows = reduce(DataFrame.unionByName, found)
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("source_rows"))

@@ -29,6 +29,13 @@ COLUMN_PROFILES = " union all ".join(
     for name, kind in table.columns.items()
 )
 
+_LOOKUPS = (
+    ("source2", "src2_orders_customers", "src2_masters_products", "product_id, craftsman_id"),
+    ("source3", "src3_orders", "src3_craftsmen", "craftsman_id"),
+    ("source3", "src3_orders", "src3_customers", "customer_id"),
+    ("external", "ext_products_orders", "ext_customers", "customer_id"),
+)
+
 LOOKUP_AUDITS = " union all ".join(
     f"""
     select '{lookup}' as lookup_table,
@@ -45,12 +52,17 @@ LOOKUP_AUDITS = " union all ".join(
             as repeated_keys,
         (select count(*) from {lookup} anti join {orders} using ({key})) as unused_lookup_rows
     """
-    for orders, lookup, key in (
-        ("src2_orders_customers", "src2_masters_products", "product_id, craftsman_id"),
-        ("src3_orders", "src3_craftsmen", "craftsman_id"),
-        ("src3_orders", "src3_customers", "customer_id"),
-        ("ext_products_orders", "ext_customers", "customer_id"),
-    )
+    for _, orders, lookup, key in _LOOKUPS
+)
+
+ORPHAN_ORDERS = " union all ".join(
+    f"""
+    select '{source}' as source_name, '{lookup}' as lookup_table, order_id, {KEYS["order"]},
+        {source != "external"} as lost, count(*) as source_rows
+    from {orders} anti join {lookup} using ({key})
+    group by all
+    """
+    for source, orders, lookup, key in _LOOKUPS
 )
 
 DIMENSION_CONFLICTS = f"with staged as ({STAGED_ORDERS})" + " union all ".join(

@@ -11,7 +11,7 @@ class Table:
 
     ``required`` columns refuse nulls on writing. Rows added to a stored table replace the earlier
     rows that share their ``key``; without a key they are appended. ``month_of`` names the date
-    column by whose month the files are partitioned.
+    column by whose month the files are partitioned. SQL's ``describe`` shows the ``comments``.
     """
 
     name: str
@@ -19,11 +19,13 @@ class Table:
     required: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     month_of: str | None = None
+    comments: dict[str, str] = field(default_factory=dict, repr=False)
 
     @property
     def ddl(self) -> str:
         """The schema in the form that Spark's readers take."""
-        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
+        notes = {name: f" comment {text!r}" for name, text in self.comments.items()}
+        return ", ".join(f"{n} {kind}{notes.get(n, '')}" for n, kind in self.columns.items())
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows, in a form that the optimizer knows to be empty."""

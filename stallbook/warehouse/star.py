@@ -33,6 +33,13 @@ STAMP_NAMES = {
 SETTLED_VERSION = "settled_version"
 
 
+def settled(store: Store) -> Store:
+    """``store`` without the first half of a load that is unfinished."""
+    if SETTLED_VERSION in store.state:
+        return Store(store.spark, store.location, store.state[SETTLED_VERSION])
+    return store
+
+
 @dataclass(frozen=True)
 class Star:
     """Order facts and their dimensions; ``star[CUSTOMER]`` is the customer dimension."""
@@ -56,9 +63,8 @@ class Star:
 
     @classmethod
     def from_store(cls, store: Store, entities: Sequence[Entity] = ENTITIES) -> "Star":
-        """The star of a stored warehouse, without the first half of a load that is unfinished."""
-        if SETTLED_VERSION in store.state:
-            store = Store(store.spark, store.location, store.state[SETTLED_VERSION])
+        """The star of a stored warehouse, as its latest finished load left it."""
+        store = settled(store)
         return cls({entity: store.read(entity.stored).drop(*entity.notes) for entity in entities})
 
     def __getitem__(self, entity: Entity) -> DataFrame:

@@ -1,10 +1,11 @@
 """The commands, in the order in which a team would use them."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
-from stallbook.cli import main, moment
+from stallbook.analytics.fulfilment import overdue_orders
+from stallbook.cli import keyword_arguments, main, moment
 from stallbook.reports.customer import CustomerReport
 from stallbook.reports.customer_months import report_rows
 from stallbook.reports.sales import MARKETPLACE_REPORT, CraftsmanReport
@@ -50,6 +51,21 @@ def test_the_other_reports_and_a_stream(spark, small_sample, tmp_path):
     assert not Store(spark, f"{tmp_path}/daily").read(DAILY_SALES).isEmpty()
 
 
+def test_a_stored_table_is_exported_with_sql(spark, small_sample, tmp_path, location):
+    run(f"marketplace --warehouse {small_sample} --report {location}")
+    line = f"sql --locations {location} --output {tmp_path}/export --statement"
+    main([*line.split(), "select * from marketplace_report"])
+    exported = spark.read.parquet(f"{tmp_path}/export")
+    assert bag(exported) == bag(Store(spark, location).read(MARKETPLACE_REPORT))
+
+
+def test_parameters_of_a_query_take_their_declared_types():
+    given = keyword_arguments(overdue_orders, ["today=2024-05-01", "min_finished=2"])
+    assert given == {"today": date(2024, 5, 1), "min_finished": 2}
+    with pytest.raises(ValueError, match="no parameter 'tomorrow'"):
+        keyword_arguments(overdue_orders, ["tomorrow=2024-05-02"])
+
+
 def test_a_time_with_a_zone_is_taken_to_utc():
     assert moment("2025-01-21T03:00+03:00") == moment("2025-01-21") == datetime(2025, 1, 21)
 

@@ -24,6 +24,7 @@ HISTORY = [
 @stated_results(
     {
         scheduled.sources_to_customer_report: sql.REPORT_AFTER_LOAD,
+        scheduled.customer_report_after_repair: sql.REPORT_AFTER_REPAIR,
         scheduled.customer_report_catch_up: sql.CATCH_UP_COUNTS,
         drills.customer_report_restart: sql.RESTARTED_REPORT_TOTALS,
         drills.warehouse_load_restart: sql.RESTARTED_LOAD_COUNTS,
@@ -113,6 +114,7 @@ def test_a_customer_removed_by_a_repair_leaves_report_and_quarantine(refresh):
     report = refresh([*facts[:3], *moved])
     assert bag(report.rows(), "customer_id", "count_order") == {(1, 2): 1, (1, 1): 2}
     assert bag(report.quarantine(), "customer_id") == {(1,): 1}
+    assert set(bag(report.log(), "id", "report_rows")) == {(1, 4), (2, 3)}
 
 
 def test_a_stopped_refresh_moves_neither_rows_nor_watermarks(spark, location, refresh):
