@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
-from stallbook.operators.joins import lookup_join
+from stallbook.session import materialise
 from stallbook.sources.feeds import combine_feeds, read_feeds, read_staged, stage
 from stallbook.warehouse.entities import DIMENSIONS, STAGED_ORDER_KEY, Entity
 
@@ -54,8 +54,10 @@ def order_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     # Few keys repeat. Their hashes are found first, so that only those wide rows go through the
     # distinct counts; keys that merely share a hash are told apart there.
     repeated = keyed.groupBy("key_hash").count().filter(F.col("count") > 1)
+    # Stored, so that Spark knows their size before it would begin to shuffle the wide rows.
+    repeated = materialise(repeated.select("key_hash"))
     return (
-        stage(lookup_join(keyed, repeated, ["key_hash"]))
+        stage(keyed.join(repeated, "key_hash", "left_semi"))
         .groupBy(*STAGED_ORDER_KEY)
         .agg(
             F.count("*").alias("staged_rows"),

@@ -18,13 +18,18 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams accept rows however late, so their state must be able to outgrow the heap.
+    # Orders are not sorted for a join whose other side is measured to fit in memory, partition by
+    # partition.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Order tracking accepts rows however late, so its state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A load or a refresh generates more code than the default keeps, and streams repeat them.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # With a class loader for each session, every stream would compile all that code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -18,7 +18,7 @@ from stallbook.sources.feeds import EXTERNAL, STAGED_ORDERS, TWO_TABLE
 from stallbook.sources.reader import read_table
 from stallbook.sources.store import Store
 from stallbook.sources.tables import EXT_CUSTOMERS, EXT_ORDERS, SRC2_OFFERS, SRC2_ORDERS, Table
-from stallbook.streaming.runner import Pace, start_stream, stream_table
+from stallbook.streaming.runner import Pace, rows_of, start_stream, stream_table, stream_tables
 
 FINGERPRINT = "fingerprint"
 
@@ -65,8 +65,8 @@ def start_two_table_intake(
         earlier_orders = store.read(SRC2_ORDERS)
         order_count, offer_count = concurrently(
             spark,
-            partial(_add_unseen, store, SRC2_ORDERS, batch.filter("is_order")),
-            partial(_add_unseen, store, SRC2_OFFERS, batch.filter("not is_order")),
+            partial(_add_unseen, store, SRC2_ORDERS, rows_of(batch, SRC2_ORDERS)),
+            partial(_add_unseen, store, SRC2_OFFERS, rows_of(batch, SRC2_OFFERS)),
         )
         new_orders, new_offers = map(store.read_last_write, (SRC2_ORDERS, SRC2_OFFERS))
         all_offers = sieve(store.read(SRC2_OFFERS), new_orders, key, order_count)
@@ -76,11 +76,7 @@ def start_two_table_intake(
         store.add(STAGED_ORDERS, of_new_orders.unionByName(of_new_offers))
         store.publish()
 
-    orders, offers = (
-        stream_table(spark, sources, table, pace).withColumn("is_order", F.lit(is_order))
-        for table, is_order in ((SRC2_ORDERS, True), (SRC2_OFFERS, False))
-    )
-    arrivals = orders.unionByName(offers, allowMissingColumns=True).filter(is_complete(key))
+    arrivals = stream_tables(spark, sources, TWO_TABLE.tables, pace).filter(is_complete(key))
     return start_stream(arrivals, location, pace, stage_batch)
 
 

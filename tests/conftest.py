@@ -19,7 +19,8 @@ def sample_folder(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        # A task that fails is tried a second time, as on a cluster.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs never repay the time that the JVM's optimising compiler takes.
         "spark.driver.extraJavaOptions": (

@@ -16,6 +16,7 @@ from stallbook.reports.customer_months import report_rows
 from stallbook.reports.delta import Delta, all_at
 from stallbook.sources import tables
 from stallbook.sources.feeds import read_staged
+from stallbook.streaming.intake import stream_two_table_source
 from stallbook.warehouse.entities import ORDER
 from stallbook.warehouse.load import Warehouse
 from stallbook.warehouse.star import Star
@@ -97,6 +98,14 @@ def test_a_merge_splits_a_natural_key_that_a_third_of_both_sides_share(skewed_fa
     assert largest_partition(merged) < 6_000
 
 
+def test_a_stream_splits_an_offer_that_has_a_third_of_the_orders(spark, tmp_path):
+    orders = [sent(number, product_id=number if number % 3 else 0) for number in range(30_000)]
+    inbox = write_tables(tmp_path, dict.fromkeys([tables.SRC2_ORDERS, tables.SRC2_OFFERS], orders))
+    files = stream_two_table_source(spark, inbox).groupBy(F.input_file_name()).count()
+    written = [row["count"] for row in files.collect()]
+    assert sum(written) == 30_000 and max(written) < 3_000
+
+
 def test_copies_on_both_sides_of_a_lookup_do_not_multiply(spark, tmp_path):
     copies = dict.fromkeys([tables.SRC2_ORDERS, tables.SRC2_OFFERS], [sent()] * 50_000)
     rows = read_staged(spark, write_tables(tmp_path, copies))

@@ -8,6 +8,8 @@ from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from stallbook.session import checkpoint_folder
 from stallbook.sources.store import ConcurrentPublish, Store
@@ -65,6 +67,19 @@ def test_a_null_in_a_required_column_fails_the_write(spark, location):
         Store(spark, location).replace(STOCK, stock(spark, {1: None}))
 
 
+def test_a_task_that_dies_while_writing_is_neither_stored_nor_counted_twice(spark, location):
+    def die_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("staged loss of a task")
+
+    rows = spark.range(40_000, numPartitions=2).selectExpr("id as item", "2L as amount")
+    store = Store(spark, location)
+    measured = store.replace(STOCK, rows.mapInArrow(die_at_the_end, STOCK.ddl), all=F.sum("amount"))
+    assert measured == {"rows": 40_000, "all": 80_000}
+    assert store.read(STOCK).count() == 40_000
+
+
 def test_many_additions_and_removals_agree_with_a_dictionary(spark, location):
     chance = random.Random(1)
     expected = dict.fromkeys([None, *range(400)], 0)

@@ -144,6 +144,21 @@ def test_a_running_stream_waits_for_its_first_file(spark, tmp_path, location):
     assert bag(totals.order_statuses(spark, location)) == {(1, "delivery", None, 2, 2): 1}
 
 
+def test_a_running_load_sees_lookup_rows_that_came_after_its_start(spark, tmp_path, location):
+    inbox = write_tables(tmp_path / "inbox", {tables.SRC3_CRAFTSMEN: [craftsman()]})
+    stream = warehouse.start_warehouse_load(spark, inbox, location, Pace("1 second"))
+    try:
+        stream.processAllAvailable()
+        for table in (tables.SRC3_CUSTOMERS, tables.SRC3_ORDERS):
+            file = deliver(tmp_path, table, [sent()])
+            file.rename(Path(inbox, file.relative_to(tmp_path)))
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert Warehouse.open(spark, location).star().flatten().count() == 1
+
+
 def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path, location):
     deliver(tmp_path, tables.D_PRODUCT, [product()])
     for number in range(3):
