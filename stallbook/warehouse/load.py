@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.keys import is_complete
 from stallbook.operators.joins import sieve
 from stallbook.operators.merge import OnMatch, merge
-from stallbook.session import concurrently, materialise
+from stallbook.session import concurrently
 from stallbook.sources.feeds import FEEDS, STAGED_ORDERS, Feed, read_staged
 from stallbook.sources.reader import table_path
 from stallbook.sources.store import Store, stored_month
@@ -24,7 +24,13 @@ from stallbook.warehouse.entities import (
     VALUES_DATE,
     Entity,
 )
-from stallbook.warehouse.lookup import REFUSED_ORDERS, candidate_facts, refused_orders
+from stallbook.warehouse.lookup import (
+    CANDIDATE_FACTS,
+    REFUSED_ORDERS,
+    candidate_facts,
+    look_up,
+    refused_orders,
+)
 from stallbook.warehouse.star import SETTLED_VERSION, Star
 
 # What a load records about each table that it merges.
@@ -205,24 +211,19 @@ class Warehouse:
     def upsert(
         self,
         entity: Entity,
-        staged: DataFrame,
+        incoming: DataFrame,
         run_time: datetime,
         on_match: OnMatch = OnMatch.RESTAMP,
         extent: Extent | None = None,
     ) -> dict[str, int]:
-        """Merge rows in the staging layout into one table, without publishing, and count them.
+        """Merge staged rows into a dimension, or candidates into the facts, without publishing.
 
         The table is rewritten whole. Given the ``extent`` of the staged rows, only stored rows that
         they may match are joined instead, and only rows that are inserted or altered are written.
         """
         whole = extent is None
-        if entity is ORDER:
-            dimensions = Star({d: self._stored_rows(d, staged, extent) for d in DIMENSIONS})
-            incoming = candidate_facts(staged, dimensions)
-            if not whole:
-                incoming = materialise(incoming)
-        else:
-            incoming = staged.withColumnRenamed("order_created_date", VALUES_DATE)
+        if entity is not ORDER:
+            incoming = incoming.withColumnRenamed("order_created_date", VALUES_DATE)
         merged = merge(
             self._stored_rows(entity, incoming, extent),
             incoming,
@@ -256,6 +257,15 @@ class Warehouse:
         may_match = partial(sieve, wanted=incoming, key=entity.key, counted=extent.rows)
         return self.store.read(entity.stored, extent.months, may_match)
 
+    def _candidates(self, staged: DataFrame, extent: Extent | None) -> DataFrame:
+        dimensions = Star({d: self._stored_rows(d, staged, extent) for d in DIMENSIONS})
+        candidates = candidate_facts(look_up(staged, dimensions))
+        if extent is None:
+            return candidates
+        # Looked up once, since every stored part is sieved through them before they are merged.
+        self.store.replace(CANDIDATE_FACTS, candidates)
+        return self.store.read(CANDIDATE_FACTS)
+
     def _load_table(self, entity: Entity, staged: DataFrame) -> dict[str, Any]:
         """One table's share of the open load. Only a load that restamps much of it rewrites it."""
         load = self.state["load"]
@@ -264,7 +274,9 @@ class Warehouse:
         facts = self.state["rows"][ORDER.name]
         restamps_much = on_match is OnMatch.RESTAMP and 2 * extent.rows >= facts
         whole = restamps_much or not facts or self.store.borrows(entity.stored)
-        counts = self.upsert(entity, staged, run_time, on_match, None if whole else extent)
+        within = None if whole else extent
+        incoming = self._candidates(staged, within) if entity is ORDER else staged
+        counts = self.upsert(entity, incoming, run_time, on_match, within)
         rejected = load["rejected"][entity.name]
         return {"table_name": entity.table.name, "rows_rejected": rejected, **counts}
 
@@ -283,8 +295,11 @@ def load_sources(
     after their watermark, so new data needs a ``run_time`` later than that of earlier loads.
     """
     warehouse = Warehouse.open(spark, location)
-    if run_time < warehouse.latest_stamp:
+    backdated = run_time <= warehouse.latest_stamp
+    warehouse.load(read_staged(spark, sources, feeds), run_time, on_match)
+    loaded = warehouse.state["load"]["tables"]
+    if backdated and any(table["rows_inserted"] or table["rows_changed"] for table in loaded):
         logging.getLogger(__name__).warning(
-            "%s has rows stamped after %s; reports may have to be rebuilt.", location, run_time
+            "%s already had rows stamped %s or later; rebuild its reports.", location, run_time
         )
-    return warehouse.load(read_staged(spark, sources, feeds), run_time, on_match)
+    return warehouse

@@ -22,6 +22,12 @@ REFUSED_ORDERS = Table(
 UNMATCHED_ORDERS = Table(
     "unmatched_orders", STAGING_COLUMNS | {f"unknown_{d.name}": "boolean" for d in DIMENSIONS}
 )
+CANDIDATE_FACTS = Table(
+    "candidate_facts", {name: ORDER.table.columns[name] for name in (*ORDER.key, *ORDER.values)}
+)
+
+# Staged rows bear their source's ids, so the warehouse's need other names.
+_FOUND = {dimension: f"found_{dimension.id}" for dimension in DIMENSIONS}
 
 
 def refused_orders(staged: DataFrame) -> DataFrame:
@@ -29,31 +35,34 @@ def refused_orders(staged: DataFrame) -> DataFrame:
     return _flagged(staged, {reason: ~is_complete(key) for reason, key in NULL_KEY_REASONS.items()})
 
 
-def candidate_facts(staged: DataFrame, star: Star) -> DataFrame:
-    """Warehouse ids, dates and status of each staged row that is found in all three dimensions."""
-    return _look_up(staged, star, "inner").select(
-        *(F.col(f"found_{d.id}").alias(d.id) for d in (PRODUCT, CRAFTSMAN, CUSTOMER)),
-        "order_created_date",
-        *ORDER.values,
-    )
-
-
-def unmatched_orders(staged: DataFrame, star: Star) -> DataFrame:
-    """The staged rows that :func:`candidate_facts` leaves out, with the dimensions they miss."""
-    reasons = {f"unknown_{d.name}": F.col(f"found_{d.id}").isNull() for d in DIMENSIONS}
-    return _flagged(_look_up(staged, star, "left"), reasons)
-
+def look_up(staged: DataFrame, star: Star) -> DataFrame:
+    """Each staged row with the id found for it in each dimension, or null.
 
-def _look_up(staged: DataFrame, star: Star, how: str) -> DataFrame:
-    """Where several dimension rows share a key, the smallest id counts: no order is multiplied."""
+    Where several dimension rows share a key, the smallest id counts: no order is multiplied.
+    """
     # Products go first, so that their long descriptions take part in one join only.
     for dimension in (PRODUCT, CRAFTSMAN, CUSTOMER):
-        first_id = F.min(dimension.id).alias(f"found_{dimension.id}")
+        first_id = F.min(dimension.id).alias(_FOUND[dimension])
         ids = star[dimension].groupBy(*dimension.key).agg(first_id)
-        staged = lookup_join(staged, ids, dimension.key, how)
+        staged = lookup_join(staged, ids, dimension.key, "left")
     return staged
 
 
+def candidate_facts(looked_up: DataFrame) -> DataFrame:
+    """Warehouse ids, dates and status of each row that was found in all three dimensions."""
+    return (
+        looked_up.dropna(subset=list(_FOUND.values()))
+        .withColumns({dimension.id: F.col(found) for dimension, found in _FOUND.items()})
+        .select(*CANDIDATE_FACTS.columns)
+    )
+
+
+def unmatched_orders(looked_up: DataFrame) -> DataFrame:
+    """The rows that :func:`candidate_facts` leaves out, with the dimensions that they miss."""
+    reasons = {f"unknown_{d.name}": F.col(found).isNull() for d, found in _FOUND.items()}
+    return _flagged(looked_up, reasons)
+
+
 def _flagged(rows: DataFrame, reasons: dict[str, Column]) -> DataFrame:
     flags = [condition.alias(reason) for reason, condition in reasons.items()]
     return rows.filter(any_of(reasons.values())).select(*STAGING_COLUMNS, *flags)

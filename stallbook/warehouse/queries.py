@@ -5,7 +5,7 @@ the shared scratch folder, and returns rows read back from there.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from stallbook.defaults import RUN_TIME
 from stallbook.functions.periods import stamp
 from stallbook.operators.merge import OnMatch
-from stallbook.session import concurrently, scratch_location
-from stallbook.sources.feeds import EXTERNAL, STAGED_ORDERS, combine_feeds, read_feeds, read_staged
+from stallbook.session import concurrently, materialise, scratch_location
+from stallbook.sources.feeds import EXTERNAL, FEEDS, combine_feeds, read_feeds, read_staged
 from stallbook.sources.store import Store
-from stallbook.sources.tables import STAGING_COLUMNS
+from stallbook.sources.tables import STAGING_COLUMNS, Table
 from stallbook.warehouse.entities import (
     CRAFTSMAN,
     CUSTOMER,
@@ -32,6 +32,7 @@ from stallbook.warehouse.lookup import (
     REFUSED_ORDERS,
     UNMATCHED_ORDERS,
     candidate_facts,
+    look_up,
     refused_orders,
     unmatched_orders,
 )
@@ -96,6 +97,22 @@ def warehouse_initial_load(
     return described_orders(warehouse.star()).drop("load_dttm")
 
 
+def warehouse_load_successive(
+    spark: SparkSession, folder: str, location: str | None = None
+) -> DataFrame:
+    """Build a warehouse from the own sources, then add the acquired site; describe every fact.
+
+    The second load writes only the rows that it inserts or advances, and the warehouse ends as
+    one load of all four sources would leave it.
+    """
+    location = location or scratch_location(spark, "warehouse")
+    own = [feed for feed in FEEDS if feed is not EXTERNAL]
+    load_sources(spark, folder, location, RUN_TIME, feeds=own)
+    next_day = RUN_TIME + timedelta(days=1)
+    warehouse = load_sources(spark, folder, location, next_day, OnMatch.ADVANCE_ONLY, [EXTERNAL])
+    return described_orders(warehouse.star())
+
+
 def warehouse_load_changes_only(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> DataFrame:
@@ -114,56 +131,63 @@ def external_source_onboarding(
     return warehouse.load_log().select("table_name", *LOAD_COUNTS)
 
 
-def _upsert(spark: SparkSession, folder: str, location: str | None, entity: Entity) -> DataFrame:
-    """Merge the sources into one given table, and quarantine the rows that cannot be placed.
+def _upsert(
+    warehouse: Warehouse, entity: Entity, incoming: DataFrame, quarantines: dict[Table, DataFrame]
+) -> DataFrame:
+    """Merge rows into one table, and publish it with the rows that could not be placed.
 
-    Repeats cannot change which row wins, so the merge takes its few columns straight from the
-    sources, and only the quarantined rows are made distinct.
+    Repeats cannot change which row wins, so only the quarantined rows are made distinct.
     """
-    warehouse = adopted(spark, folder, location, ENTITIES if entity is ORDER else [entity])
     prior_id = warehouse.known_id(entity).alias("prior_id")
-    orders = combine_feeds(read_feeds(spark, folder))
-    quarantines = {REFUSED_ORDERS: refused_orders(orders)}
-    if entity is ORDER:
-        quarantines[UNMATCHED_ORDERS] = unmatched_orders(orders, warehouse.star(DIMENSIONS))
     concurrently(
-        spark,
-        partial(warehouse.upsert, entity, orders, RUN_TIME),
+        warehouse.spark,
+        partial(warehouse.upsert, entity, incoming, RUN_TIME),
         *(partial(warehouse.store.replace, t, rows.distinct()) for t, rows in quarantines.items()),
     )
     warehouse.store.publish()
     return warehouse.star([entity])[entity].select(prior_id, "*")
 
 
+def _upsert_dimension(
+    spark: SparkSession, folder: str, location: str | None, dimension: Entity
+) -> DataFrame:
+    orders = combine_feeds(read_feeds(spark, folder))
+    warehouse = adopted(spark, folder, location, [dimension])
+    return _upsert(warehouse, dimension, orders, {REFUSED_ORDERS: refused_orders(orders)})
+
+
 def upsert_craftsman(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The craftsman dimension after merging the staged rows by name and email."""
-    return _upsert(spark, folder, location, CRAFTSMAN)
+    return _upsert_dimension(spark, folder, location, CRAFTSMAN)
 
 
 def upsert_product(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The product dimension after merging the staged rows by name, description and price."""
-    return _upsert(spark, folder, location, PRODUCT)
+    return _upsert_dimension(spark, folder, location, PRODUCT)
 
 
 def upsert_customer(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The customer dimension after merging the staged rows by name and email."""
-    return _upsert(spark, folder, location, CUSTOMER)
+    return _upsert_dimension(spark, folder, location, CUSTOMER)
 
 
 def upsert_order(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The facts after merging those staged orders that the dimensions, as given, already know."""
-    return _upsert(spark, folder, location, ORDER).withColumnRenamed("prior_id", "prior_order_id")
+    orders = combine_feeds(read_feeds(spark, folder))
+    warehouse = adopted(spark, folder, location)
+    found = materialise(look_up(orders, warehouse.star(DIMENSIONS)))
+    quarantines = {REFUSED_ORDERS: refused_orders(found), UNMATCHED_ORDERS: unmatched_orders(found)}
+    facts = _upsert(warehouse, ORDER, candidate_facts(found), quarantines)
+    return facts.withColumnRenamed("prior_id", "prior_order_id")
 
 
 def fact_candidates(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Staged orders under the ids of the given dimensions; those not found go to a quarantine."""
-    dimensions = Star.read(spark, folder, DIMENSIONS)
+    found = materialise(look_up(read_staged(spark, folder), Star.read(spark, folder, DIMENSIONS)))
     store = Store(spark, location or scratch_location(spark, "staging"))
-    store.replace(STAGED_ORDERS, read_staged(spark, folder))
-    staged = store.read(STAGED_ORDERS)
-    store.replace(UNMATCHED_ORDERS, unmatched_orders(staged, dimensions))
+    store.replace(UNMATCHED_ORDERS, unmatched_orders(found))
     store.publish()
-    return candidate_facts(staged, dimensions)
+    return candidate_facts(found)
 
 
 def staged_rows_quarantine(

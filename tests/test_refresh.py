@@ -6,7 +6,7 @@ import pytest
 
 from stallbook.plans import drills, scheduled, sql
 from stallbook.quality.warehouse import account_for_orders
-from stallbook.reports.changes import compare_reports
+from stallbook.reports.changes import changes_of_last_run, compare_reports
 from stallbook.reports.customer import CustomerReport
 from stallbook.reports.delta import NEVER_READ, all_at
 from stallbook.reports.load_dates import LoadDateLog
@@ -117,6 +117,18 @@ def test_a_customer_removed_by_a_repair_leaves_report_and_quarantine(refresh):
     assert set(bag(report.log(), "id", "report_rows")) == {(1, 4), (2, 3)}
 
 
+def test_consumers_learn_what_the_last_run_changed(spark, location, refresh):
+    def changes():
+        return bag(changes_of_last_run(spark, location), "customer_id", "change")
+
+    refresh(HISTORY)
+    assert changes() == {(1, "inserted"): 3, (2, "inserted"): 1}
+    refresh([*HISTORY, fact(5, load_dttm=DAY_2)])
+    assert changes() == {(1, "updated"): 1}
+    refresh(HISTORY[:3], rebuild=True)
+    assert changes() == {(1, "updated"): 1, (2, "removed"): 1}
+
+
 def test_a_stopped_refresh_moves_neither_rows_nor_watermarks(spark, location, refresh):
     before = bag(refresh(HISTORY).rows())
     facts = [*HISTORY, fact(5, customer_id=3, load_dttm=DAY_2)]

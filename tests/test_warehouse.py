@@ -22,6 +22,7 @@ from tests.support import (
     assert_unique,
     bag,
     connect,
+    deliver,
     stated_results,
     write_tables,
 )
@@ -41,6 +42,7 @@ def assert_ids_are_kept_and_issued_above(rows, prior_column: str, column: str) -
 @stated_results(
     {
         queries.warehouse_initial_load: sql.INITIALLY_LOADED_ORDERS,
+        queries.warehouse_load_successive: sql.INITIALLY_LOADED_ORDERS,
         queries.warehouse_load_changes_only: sql.CHANGED_VALUES,
         queries.external_source_onboarding: sql.ONBOARDING_COUNTS,
         queries.staged_rows_quarantine: sql.REFUSED_ORDERS,
@@ -88,6 +90,15 @@ def test_a_repeated_load_changes_nothing(spark, awkward, location, on_match, aga
     assert contents(load_sources(spark, awkward, location, again_at, on_match)) == first
 
 
+def test_new_rows_under_an_old_stamp_raise_a_warning(spark, tmp_path, location, caplog):
+    sources = write_tables(tmp_path / "sources", {tables.SRC1_WIDE: [sent(1)]})
+    load_sources(spark, sources, location, DAY_1)
+    assert "rebuild its reports" not in caplog.text
+    deliver(sources, tables.SRC1_WIDE, [sent(2, product_id=2)])
+    load_sources(spark, sources, location, DAY_1)
+    assert "rebuild its reports" in caplog.text
+
+
 def test_the_latest_address_and_the_furthest_status_win(spark, location):
     rows = [
         sent(1, created=date(2024, 1, 1), customer_address="z, but earlier"),
