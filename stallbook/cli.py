@@ -178,6 +178,9 @@ OPTIONS = {
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all :data:`COMMANDS`."""
     parser = argparse.ArgumentParser(prog="stallbook", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], help="key=value, in place of a recommended setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         options = commands.add_parser(command.__name__, help=command.__doc__)
@@ -192,4 +195,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
-    command(build_session(f"stallbook {command.__name__}"), **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    command(build_session(f"stallbook {command.__name__}", settings), **options)

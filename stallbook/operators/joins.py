@@ -47,5 +47,5 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: Sequence[str], counted: int)
     """
     if counted > BROADCAST_ROWS:
         return rows
-    digests = with_digest(wanted, key).select(DIGEST).distinct()
+    digests = with_digest(wanted, key).select(DIGEST)
     return rows.join(F.broadcast(digests), F.xxhash64(*key) == F.col(DIGEST), "left_semi")

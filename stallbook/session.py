@@ -26,6 +26,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The counts taken while writing come back as events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # A load or a refresh generates more code than the default keeps, and streams repeat them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # With a class loader for each session, every stream would compile all that code anew.

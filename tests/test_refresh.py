@@ -1,6 +1,8 @@
 """Incremental refreshes: whom they recompute, what they keep, and how they recover."""
 
+import random
 from datetime import date, datetime
+from itertools import pairwise
 
 import pytest
 
@@ -10,9 +12,29 @@ from stallbook.reports.changes import changes_of_last_run, compare_reports
 from stallbook.reports.customer import CustomerReport
 from stallbook.reports.delta import NEVER_READ, all_at
 from stallbook.reports.load_dates import LoadDateLog
-from stallbook.warehouse.entities import CUSTOMER, ORDER
-from tests.rows import DAY_1, DAY_2, DAY_3, craftsman, customer, fact, product, star_of
-from tests.support import assert_matches_sql, assert_unique, bag, stated_results
+from stallbook.reports.sales import CraftsmanReport
+from stallbook.reports.sql import CRAFTSMAN_REPORT, CUSTOMER_REPORT
+from stallbook.warehouse.entities import CUSTOMER, ENTITIES, ORDER
+from stallbook.warehouse.star import Star
+from tests.rows import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    awkward_tables,
+    craftsman,
+    customer,
+    fact,
+    product,
+    star_of,
+)
+from tests.support import (
+    assert_matches_sql,
+    assert_unique,
+    bag,
+    connect,
+    stated_results,
+    write_tables,
+)
 
 # Customer 1 has three months with craftsman and product 1; customer 2 has one, with number 2.
 HISTORY = [
@@ -117,6 +139,25 @@ def test_a_customer_removed_by_a_repair_leaves_report_and_quarantine(refresh):
     assert set(bag(report.log(), "id", "report_rows")) == {(1, 4), (2, 3)}
 
 
+@pytest.mark.parametrize(
+    ("kind", "statement"),
+    [(CustomerReport, CUSTOMER_REPORT), (CraftsmanReport, CRAFTSMAN_REPORT)],
+    ids=["customer", "craftsman"],
+)
+def test_refreshes_follow_random_changes_of_values(spark, tmp_path, location, kind, statement):
+    chance = random.Random(11)
+    rows = awkward_tables(seed=3)
+    for day in range(1, 5):
+        folder = write_tables(tmp_path / f"day-{day}", rows)
+        report = kind.open(spark, location).refresh(Star.read(spark, folder))
+        assert_matches_sql(report.rows(), connect(folder), statement)
+        assert report.store.state["report_rows"] == report.rows().count()
+        for entity in chance.sample(ENTITIES, 2):
+            for row, other in pairwise(chance.sample(rows[entity.table], 3)):
+                row |= {name: value for name, value in other.items() if not name.endswith("_id")}
+                row["load_dttm"] = datetime(2025, 2, day)
+
+
 def test_consumers_learn_what_the_last_run_changed(spark, location, refresh):
     def changes():
         return bag(changes_of_last_run(spark, location), "customer_id", "change")
