@@ -40,19 +40,22 @@ def recommend(orders: DataFrame, today: date, k: int = 10) -> DataFrame:
 
     def candidates(wanted: DataFrame, shelves: DataFrame) -> DataFrame:
         shelves = shelves.toDF("shelf", "item", "sold")
-        totals = shelves.groupBy("shelf").agg(F.sum("sold").alias("shelf_sold"))
-        wanted = lookup_join(wanted.toDF("owner", "shelf", "chance"), totals, ["shelf"])
+        wanted = wanted.toDF("owner", "shelf", "chance", "shelf_sold")
         score = F.col("chance") * F.col("sold") / F.col("shelf_sold")
         found = best_unowned(wanted, shelves, owned, [F.desc("sold"), "item"], k)
         return found.select("owner", "item", score.alias("score"))
 
     def of_craftsmen() -> DataFrame:
-        liked = lookup_join(visits, customers, ["owner"])
-        return candidates(liked.selectExpr("owner", "craftsman_id", "count / orders"), sales)
+        totals = sales.groupBy("craftsman_id").agg(F.sum("sold").alias("sold"))
+        liked = lookup_join(lookup_join(visits, customers, ["owner"]), totals, ["craftsman_id"])
+        wanted = liked.selectExpr("owner", "craftsman_id", "count / orders", "sold")
+        return candidates(wanted, sales)
 
     def of_catalogue() -> DataFrame:
         catalogue = sales.groupBy(F.lit("catalogue"), "item").sum("sold")
-        return candidates(customers.select("owner", F.lit("catalogue"), F.lit(1.0)), catalogue)
+        total = sales.agg(F.sum("sold")).scalar()
+        wanted = customers.select("owner", F.lit("catalogue"), F.lit(1.0), total)
+        return candidates(wanted, catalogue)
 
     either_way = DataFrame.union(*concurrently(orders.sparkSession, of_craftsmen, of_catalogue))
     scored = either_way.groupBy("owner", "item").max("score")
