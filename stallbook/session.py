@@ -36,6 +36,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Materialise = Callable[[DataFrame], DataFrame]
+
 
 def build_session(name: str = "stallbook", settings: Mapping[str, str] = {}) -> SparkSession:
     """A session with the recommended settings. Master and sizing come from ``spark-submit``."""
@@ -48,6 +52,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the tasks of the session run in its own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``.
 
@@ -56,7 +65,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="stallbook-"))
         folder = context.getCheckpointDir()
@@ -75,10 +84,30 @@ def materialise(rows: DataFrame) -> DataFrame:
     They are written as a table, whose true size Spark then knows. A ``checkpoint()`` would inherit
     the size estimate of its plan, which the joins of a loop multiply until planning itself stalls.
     """
-    spark = rows.sparkSession
-    path = scratch_location(spark, "step")
+    return _written(rows, scratch_location(rows.sparkSession, "step"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Materialise]:
+    """A ``materialise`` for the steps of one job, whose tables are removed when the block ends.
+
+    The shuffle files of a step go as soon as its table is written, so the job needs the disk of
+    its largest step, not of all. What is read after the block must come from ``materialise``.
+    """
+    folder = scratch_location(spark, "steps")
+    earlier = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, earlier)
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
