@@ -62,8 +62,8 @@ def link_embeddings(
         counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
         components = unite(store, found.filter(F.col("id") != F.col("root")))
         linked = distinct.join(counts, "id", "left").join(components, "id", "left")
-        n_links = F.zeroifnull("n_links") + F.col("copies") - 1
-        linked = linked.withColumns({"n_links": n_links, "component": F.coalesce("component", "id")})
+        linked = linked.withColumn("n_links", F.zeroifnull("n_links") + F.col("copies") - 1)
+        linked = linked.withColumn("component", F.coalesce("component", "id"))
         linked = store(linked.filter(F.col("n_links") > 0))
         names = linked.groupBy("component").agg(F.min("first").alias("component_id"))
         named = rows.join(lookup_join(linked, names, ["component"]), "embedding", "left")
@@ -124,7 +124,8 @@ def _tiles(store: Materialise, distinct: DataFrame, index: MultiIndex, block: in
     blocks = F.array(F.pmod(F.xxhash64("id"), own), "other")
     tile = F.when(visiting, blocks).otherwise(F.reverse(blocks))
     members = F.collect_list(F.struct("id", "home", "copies", "cells", "embedding"))
-    return routes.groupBy("length", "shard", tile).agg(members.alias("members"))
+    tiles = routes.withColumn("tile", F.struct("length", "shard", tile)).repartition("tile")
+    return tiles.groupBy("tile").agg(members.alias("members"))
 
 
 def _route(batch: pa.RecordBatch, index: MultiIndex, shard_cells: int) -> Columns:

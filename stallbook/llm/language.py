@@ -33,6 +33,8 @@ _TURN_BYTES = 128
 _STRETCH_BYTES = 256
 # Fills the last stretch of a text. UTF-8 never has this byte.
 _FILLER = b"\xff"
+# Within one script, a byte of a letter carries no more than this, whatever the language.
+_SPELLING_BITS = 6.0
 
 
 @dataclass(frozen=True)
@@ -109,7 +111,7 @@ class LanguageModel:
         return {"lang_pred": languages, "score": scores, "bits_per_byte": entropies}
 
     def bits_per_byte(self, texts: Sequence[bytes]) -> np.ndarray:
-        """The cross-entropy of each text, in a row per language. A stretch's end ends a phrase."""
+        """Each text's cross-entropy, in a row per language. A stretch ends in half a phrase."""
         sizes = np.fromiter(map(len, texts), np.int64)
         stretches = -(-sizes // _STRETCH_BYTES)
         filled = b"".join(t.ljust(n * _STRETCH_BYTES, _FILLER) for t, n in zip(texts, stretches))
@@ -117,7 +119,7 @@ class LanguageModel:
         first, fillers = offsets_of(stretches)[:-1], stretches * _STRETCH_BYTES - sizes
         breaks = np.array([np.add.reduceat(a.breaks(steps), first) for a in self.automata])
         phrase_bits = np.log2([[256 + automaton.reference_bytes] for automaton in self.automata])
-        return (breaks - fillers + stretches) * phrase_bits / sizes
+        return (breaks - fillers + stretches / 2) * phrase_bits / sizes
 
 
 def fit_languages(
@@ -181,10 +183,10 @@ def _reference(excerpts: pa.Array) -> bytes:
 
 
 def _confidence(bits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The winner's weight among all languages and plain 8-bit spelling, which stands for none.
+    """The winner's weight among all languages and plain spelling, which stands for none.
 
     The error of an estimated entropy falls with the square root of the text's length.
     """
-    rivals = np.vstack([bits, np.full(len(sizes), 8.0)])
+    rivals = np.vstack([bits, np.full(len(sizes), _SPELLING_BITS)])
     leads = (bits.min(axis=0) - rivals) * np.sqrt(sizes)
     return np.exp2(-np.logaddexp2.reduce(leads, axis=0))
