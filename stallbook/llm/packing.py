@@ -5,6 +5,7 @@ the partitions' totals then gives global offsets, without a sort or a shuffle of
 """
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import accumulate
 from pathlib import Path
@@ -25,39 +26,51 @@ ID_BYTES = 4
 # The ids of this many words are remembered, in about 150 MB for each Python worker.
 _KNOWN_WORDS = 1_000_000
 _LONGEST_KNOWN_WORD = 32
+# Only short words come often enough with a capital or a mark to be remembered in that form too.
+_LONGEST_KNOWN_VARIANT = 7
+_MARKS = b"!#$%&*,.:;?"
 
-# Made-up text that shows whether a tokenizer takes any notice of the white space between words.
-_PROBE = " A  word's\tend,\n\nthen 12 more . \r\né \x0b\x0cof the ?! "
+# Made-up text that shows whether a tokenizer heeds white space, case, or the marks after a word.
+_PROBE = " A  word's\tEnd,\n\nthen 12 MORE?! . \r\né. \x0b\x0cof; the#$%&*: ?! "
 
 
 class Encoder(dict):
     """Token ids as little-endian unsigned 32-bit numbers.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands. Then each word
-    is tokenised only when it first comes, which is several times faster.
+    A tokenizer that drops white space and case, and splits off punctuation, gives a word the same
+    ids wherever and however it stands. Then each word is tokenised only when it first comes, which
+    is several times faster. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = _PROBE.encode()
-        self.by_word = self._tokenise(probe) == b"".join(map(self._tokenise, probe.split()))
+        added, probe = self._tokenizer.get_added_tokens_decoder().values(), _PROBE.encode()
+        only_tags = all(re.fullmatch(r"<\S+>", token.content) for token in added)
+        self.by_word = only_tags and self._from_words(probe) == self._tokenise(probe)
 
     def encode(self, text: bytes) -> bytes:
-        if self.by_word:
-            return b"".join(map(self.__getitem__, text.split()))
-        return self._tokenise(text)
+        return self._from_words(text) if self.by_word else self._tokenise(text)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._tokenise(word)
-        if len(self) < _KNOWN_WORDS and len(word) <= _LONGEST_KNOWN_WORD:
+        plain, longest = word.rstrip(_MARKS).lower(), _LONGEST_KNOWN_WORD
+        if plain != word and plain.decode().isalpha():
+            ids, longest = self[plain] + self[word[len(plain) :]], _LONGEST_KNOWN_VARIANT
+        elif word.isalpha():
+            # The letters a to z need neither normalising nor splitting.
+            ids = _packed([token.id for token in self._tokenizer.model.tokenize(word.decode())])
+        else:
+            ids = self._tokenise(word)
+        if len(word) <= longest and len(self) < _KNOWN_WORDS:
             self[word] = ids
         return ids
 
+    def _from_words(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
+
     def _tokenise(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return pack(f"<{len(ids)}I", *ids)
+        return _packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
 
 def tokenizer_file(name: str) -> str:
@@ -82,7 +95,7 @@ def pack_documents(
     """
     spark = docs.sparkSession
     encoder = spark.sparkContext.broadcast(Encoder(Path(tokenizer_path).read_text("utf-8")))
-    end = pack("<I", end_id)
+    end = _packed([end_id])
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         total = 0
@@ -118,12 +131,16 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_tokens: int = 20
     size = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(sequence_tokens)
     return sequences.select(
         "sequence_id",
-        F.rpad(ids, (size * ID_BYTES).cast("int"), F.lit(pack("<I", pad_id))).alias("ids"),
+        F.rpad(ids, (size * ID_BYTES).cast("int"), F.lit(_packed([pad_id]))).alias("ids"),
         "n_tokens",
         F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("boundaries"),
     )
 
 
+def _packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
+
+
 def _with_global_offsets(tokens: DataFrame) -> DataFrame:
     """Add ``first``, the number of tokens before a document. One total per partition is fetched."""
     totals = dict(tokens.groupBy("part").agg(F.sum("doc_tokens")).collect())
