@@ -35,27 +35,18 @@ def craftsman_network_rank(
 
 
 def loyal_ties(orders: DataFrame, min_days: int = 2) -> DataFrame:
-    """Customers with the craftsmen they keep buying from, and on how many ``days`` they did.
+    """Every customer with every craftsman from whom they bought on at least ``min_days`` days.
 
-    That takes ``min_days`` days, and more than chance explains. By chance, a customer's visits fall
-    on craftsmen in proportion to how many buyers each has, and the luckiest of n craftsmen gets
-    about sqrt(2 ln n) standard deviations more. A wholesale buyer who returns to everybody is thus
-    loyal to hardly anyone, and does not tie the whole marketplace together.
+    A tie's ``weight`` is its share of all the customer's visits, in millionths and rounded up. So a
+    wholesale buyer who returns to everybody weighs no more than any other customer, and does not
+    tie the whole marketplace together.
     """
-    visits = materialise(
-        orders.groupBy("customer_id", "craftsman_id").agg(
-            F.count_distinct("order_created_date").alias("days")
-        )
-    )
-    customers = visits.groupBy("customer_id").agg(
-        F.sum("days").alias("all_days"), F.count("*").alias("craftsmen")
-    )
-    craftsmen = visits.groupBy("craftsman_id").agg(F.count("*").alias("buyers"))
+    days = F.count_distinct("order_created_date").alias("days")
+    visits = materialise(orders.groupBy("customer_id", "craftsman_id").agg(days))
+    customers = visits.groupBy("customer_id").agg(F.sum("days").alias("all_days"))
     ties = lookup_join(visits.filter(F.col("days") >= min_days), customers, ["customer_id"])
-    ties = lookup_join(ties, craftsmen, ["craftsman_id"])
-    by_chance = F.col("all_days") * (F.col("buyers") / visits.agg(F.count("*")).scalar())
-    by_luck = by_chance + F.sqrt(2 * F.log("craftsmen") * by_chance)
-    return ties.filter(F.col("days") > by_luck).select("customer_id", "craftsman_id", "days")
+    weight = F.ceil(1_000_000 * F.col("days") / F.col("all_days")).alias("weight")
+    return ties.select("customer_id", "craftsman_id", weight)
 
 
 def buyer_communities(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
 from stallbook.functions.periods import month_number, period_of_month
+from stallbook.operators.lanes import in_lanes
 from stallbook.session import scratch_location
 from stallbook.sources.store import Store
 from stallbook.sources.tables import Table
@@ -64,15 +65,19 @@ def approx_buyer_reach(spark: SparkSession, folder: str, location: str | None =
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The customers, craftsmen and products with about 1% of the orders or more.
 
-    One pass fills three frequent-item sketches in each task; no key is shuffled.
+    One pass fills three frequent-item sketches in each task, and these are merged in two levels.
+    No key is shuffled.
     """
     most = int(1 / HEAVY_SHARE) + 1
-    sketches = (
-        F.expr(f"approx_top_k({d.id}, {most}, {KEY_COUNTERS})").alias(d.name) for d in DIMENSIONS
+    filled = (f"approx_top_k_accumulate({d.id}, {KEY_COUNTERS}) as {d.name}" for d in DIMENSIONS)
+    merged = (
+        f"approx_top_k_estimate(approx_top_k_combine({d.name}, {KEY_COUNTERS}), {most}) as {d.name}"
+        for d in DIMENSIONS
     )
     return (
-        read_orders(spark, folder)
-        .agg(F.count("*").alias("total_orders"), *sketches)
+        in_lanes(read_orders(spark, folder))
+        .agg(F.count("*").alias("orders"), *map(F.expr, filled))
+        .agg(F.sum("orders").alias("total_orders"), *map(F.expr, merged))
         .unpivot("total_orders", None, "key_kind", "keys")
         .select("key_kind", F.inline("keys").alias("key_id", "estimated_orders"), "total_orders")
         .filter(F.col("estimated_orders") >= HEAVY_SHARE * F.col("total_orders"))

@@ -10,11 +10,8 @@ from pyspark.sql import functions as F
 from stallbook.session import materialise
 from stallbook.warehouse.star import read_orders
 
-# The model learns from how customers behaved in this many quarters before the cut-off.
-TRAINING_QUARTERS = 4
 
-
-def _snapshots(orders: DataFrame, cut_off: date) -> DataFrame:
+def _snapshots(orders: DataFrame, cut_off: date, quarters: int) -> DataFrame:
     """Each customer's history at the cut-off and at earlier quarters, and what they did next."""
     day, start = F.col("order_created_date"), F.col("start")
     earlier = day < start
@@ -23,7 +20,7 @@ def _snapshots(orders: DataFrame, cut_off: date) -> DataFrame:
         orders.filter(day.isNotNull())
         .groupBy("customer_id", day)
         .count()
-        .withColumn("quarters_back", F.explode(F.lit(list(range(TRAINING_QUARTERS + 1)))))
+        .withColumn("quarters_back", F.explode(F.lit(list(range(quarters + 1)))))
         .withColumn("start", F.add_months(F.lit(cut_off), -3 * F.col("quarters_back")))
         .groupBy("customer_id", "quarters_back")
         .agg(
@@ -63,13 +60,14 @@ def _fit(training: DataFrame) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def score_repurchase(orders: DataFrame, cut_off: date) -> DataFrame:
+def score_repurchase(orders: DataFrame, cut_off: date, training_quarters: int = 4) -> DataFrame:
     """A logistic regression's ``probability`` of an order in the quarter from ``cut_off``.
 
-    Features and training labels all end before the cut-off. ``ordered_again`` shows what really
-    happened after it, as far as ``orders`` tell, so that the model can be judged.
+    It learns from what every customer did in the ``training_quarters`` before the cut-off, given
+    their whole history until then. ``ordered_again`` shows what really happened after the cut-off,
+    as far as ``orders`` tell, so that the model can be judged.
     """
-    snapshots = materialise(_snapshots(orders, cut_off))
+    snapshots = materialise(_snapshots(orders, cut_off, training_quarters))
     probability = _fit(snapshots.filter(F.col("quarters_back") > 0)).alias("probability")
     current = snapshots.filter(F.col("quarters_back") == 0)
     shown = ("customer_id", "count_order", "recency_days", "ordered_again")
@@ -77,7 +75,7 @@ def score_repurchase(orders: DataFrame, cut_off: date) -> DataFrame:
 
 
 def repurchase_scores(
-    spark: SparkSession, folder: str, cut_off: date = date(2024, 10, 1)
+    spark: SparkSession, folder: str, cut_off: date = date(2024, 10, 1), training_quarters: int = 4
 ) -> DataFrame:
     """Who is likely to order again, so that the loyalty programme can reach those who are not."""
-    return score_repurchase(read_orders(spark, folder), cut_off)
+    return score_repurchase(read_orders(spark, folder), cut_off, training_quarters)

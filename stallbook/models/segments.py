@@ -3,19 +3,18 @@
 from collections.abc import Callable
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stallbook.analytics.interests import category_shares
 from stallbook.operators.joins import lookup_join
+from stallbook.operators.ordered import total_before
 from stallbook.session import materialise
 from stallbook.warehouse.entities import PRODUCT
 from stallbook.warehouse.star import read_orders
 
-# Categories beyond the most bought ones share a single dimension while the centres are fitted.
-FITTED_CATEGORIES = 64
-
 
 def _sum_over(entries: str, term: Callable[[Column, Column], Column]) -> Column:
     """The sum of ``term(key, value)`` over a map."""
@@ -26,14 +25,18 @@ def _sum_over(entries: str, term: Callable[[Column, Column], Column]) -> Column:
 def segment_customers(orders: DataFrame, k: int = 8, seed: int = 1) -> DataFrame:
     """k-means over profiles of category shares, with each customer's distance from their segment.
 
-    ``squared_distance`` is taken over all categories, to the plain mean of the segment's profiles.
+    Every category is a dimension, however many there are, and a profile holds only those that the
+    customer bought. ``squared_distance`` is taken to the plain mean of the segment's profiles.
     """
-    profile = F.map_from_entries(F.collect_list(F.struct("product_type", "customer_share")))
+    shares = materialise(category_shares(orders))
+    categories = shares.select("product_type").distinct().withColumn("all", F.lit(0))
+    categories = total_before(categories, ["all"], ["product_type"], F.lit(1), "dimension")
+    entries = F.sort_array(F.collect_list(F.struct("dimension", "customer_share")))
     profiles = materialise(
-        category_shares(orders)
+        shares.join(categories, "product_type")
         .groupBy("customer_id")
-        .agg(F.sum("count_order").alias("count_order"), profile.alias("profile"))
-    )
+        .agg(F.sum("count_order").alias("count_order"), entries.alias("entries"))
+    ).withColumn("profile", F.map_from_entries("entries"))
     segmented = _assign_segments(profiles, k, seed)
     sizes = segmented.groupBy("segment").count()
     mean = F.struct("key", F.col("shares") / F.col("count"))
@@ -57,16 +60,21 @@ def segment_customers(orders: DataFrame, k: int = 8, seed: int = 1) -> DataFrame
     )
 
 
+def _sparse_vector(entries: str, size: int) -> Column:
+    """Spark has no function that builds a sparse vector, but it reads one from its stored form."""
+    indices, values = F.map_keys(entries).alias("indices"), F.map_values(entries).alias("values")
+    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices, values)
+    text = F.to_json(F.struct(stored.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+
+
 def _assign_segments(profiles: DataFrame, k: int, seed: int) -> DataFrame:
-    buyers = profiles.select(F.explode("profile")).groupBy("key").count()
-    common = buyers.orderBy(F.desc("count"), "key").limit(FITTED_CATEGORIES).collect()
-    shares = [F.zeroifnull(F.col("profile")[row["key"]]) for row in common]
-    point = F.array(*shares, F.lit(1.0) - sum(shares))
-    least, greatest = profiles.agg(F.min(point), F.max(point)).first()
+    last = F.max(F.array_max(F.map_keys("profile")))
+    least, greatest, last = profiles.agg(F.min("entries"), F.max("entries"), last).first()
     if least == greatest:
         # k-means needs two different points.
         return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(point))
+    points = profiles.withColumn("features", _sparse_vector("profile", last + 1))
     model = KMeans(k=k, seed=seed, predictionCol="segment").fit(points)
     return materialise(model.transform(points).drop("features"))
 

@@ -6,25 +6,54 @@ from pyspark.sql import functions as F
 from stallbook.operators.joins import lookup_join
 from stallbook.session import materialise
 
+# A smaller rise of the modularity is rounding error.
+_LEAST_RISE = 1e-9
 
-def bipartite_communities(edges: DataFrame, merges: int = 2) -> tuple[DataFrame, DataFrame]:
+
+def bipartite_communities(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``community`` of each left and of each right ``node``, given (left, right, weight) rows.
 
     Every right node starts alone. The two sides take turns to join the community to which they
     are tied most in excess of chance; a side has no edges within itself, so all its nodes can move
-    at once. Since single moves leave many tiny communities, these are ``merges`` times joined to
-    their closest neighbours. Whole-numbered weights make the result repeat exactly.
+    at once. Since single moves leave many tiny communities, these are joined to their closest
+    neighbours in between, for as long as the modularity rises. Whole-numbered weights make the
+    result repeat exactly.
     """
     edges = materialise(edges.toDF("left", "right", "weight"))
     total = float(edges.agg(F.sum("weight")).first()[0] or 1)
     right = _degrees(edges, "right").withColumn("community", F.col("node"))
     left = _choose(edges, "left", "right", right, total)
-    for done in range(merges + 1):
-        right = _choose(edges, "right", "left", left, total)
-        if done < merges:
-            right = _merge_neighbours(edges, left, right, total)
-        left = _choose(edges, "left", "right", right, total)
-    return left.drop("degree"), right.drop("degree")
+    reached = _modularity(edges, left, right, total)
+    while True:
+        moved = _choose(edges, "right", "left", left, total)
+        next_right = _merge_neighbours(edges, left, moved, total)
+        next_left = _choose(edges, "left", "right", next_right, total)
+        modularity = _modularity(edges, next_left, next_right, total)
+        if modularity < reached + _LEAST_RISE:
+            return left.drop("degree"), right.drop("degree")
+        left, right, reached = next_left, next_right, modularity
+
+
+def _modularity(edges: DataFrame, left: DataFrame, right: DataFrame, total: float) -> float:
+    """The share of the weight that lies within communities, less what chance would put there."""
+    inside = _between(edges, left, right).filter(F.col("a") == F.col("b")).select("weight")
+    by_chance = _masses(left, right, total).select(-F.col("left") * F.col("right"))
+    return (inside.union(by_chance).agg(F.sum("weight")).first()[0] or 0) / total
+
+
+def _between(edges: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each edge with the communities ``a`` and ``b`` of its ends."""
+    with_left = edges.join(left.select("node", "community").toDF("left", "a"), "left")
+    return with_left.join(right.select("node", "community").toDF("right", "b"), "right")
+
+
+def _masses(left: DataFrame, right: DataFrame, total: float) -> DataFrame:
+    """Each community's share of the weight on the ``left``, and its weight on the ``right``."""
+    sides = left.withColumn("on_left", F.lit(True)).union(right.withColumn("on_left", F.lit(False)))
+    return sides.groupBy("community").agg(
+        (F.sum(F.when(F.col("on_left"), F.col("degree")).otherwise(0)) / total).alias("left"),
+        F.sum(F.when(F.col("on_left"), 0).otherwise(F.col("degree"))).alias("right"),
+    )
 
 
 def _degrees(edges: DataFrame, side: str) -> DataFrame:
@@ -55,14 +84,9 @@ def _merge_neighbours(
     edges: DataFrame, left: DataFrame, right: DataFrame, total: float
 ) -> DataFrame:
     """Relabel ``right``: communities that choose each other unite, and the unchosen join theirs."""
-    sides = left.withColumn("on_left", F.lit(True)).union(right.withColumn("on_left", F.lit(False)))
-    mass = sides.groupBy("community").agg(
-        F.sum(F.when(F.col("on_left"), F.col("degree")).otherwise(0)) / total,
-        F.sum(F.when(F.col("on_left"), 0).otherwise(F.col("degree"))),
-    )
+    mass = _masses(left, right, total)
     between = (
-        edges.join(left.select("node", "community").toDF("left", "a"), "left")
-        .join(right.select("node", "community").toDF("right", "b"), "right")
+        _between(edges, left, right)
         .filter(F.col("a") != F.col("b"))
         .selectExpr("stack(2, a, b, b, a) as (a, b)", "weight")
         .groupBy("a", "b")

@@ -4,13 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup_join
-from stallbook.operators.ordered import top_k
+from stallbook.operators.ordered import top_k, total_before
 from stallbook.session import materialise, shuffle_partitions
 
-# The largest baskets above this size are never taken apart into pairs.
+# Baskets above this size, however many, are never taken apart into pairs of items.
 GIANT_BASKET = 500
-# They are counted with one bit each, of a non-negative 64-bit mask.
-MASK_BITS = 63
 # Other baskets are cut into blocks of about this many items, and tasks share the pairs of blocks.
 BLOCK_SIZE = 200
 
@@ -23,35 +21,36 @@ def top_related(
     ``contents`` has the columns ``basket`` and ``item``. The result also has ``common``,
     ``jaccard`` and ``rank``; ties go to the smaller item.
 
-    A wholesale basket with half the catalogue would yield more pairs than all others together.
-    Such baskets become bits of a mask on each item instead. What a pair has in common is then its
-    count in the ordinary baskets plus the bits that the two masks share. Pairs that meet in giant
-    baskets alone are found from the masks. No basket is left out and no count is estimated.
+    A wholesale basket with half the catalogue would yield more pairs than all others together. So
+    each item lists its ``giants`` instead. What a pair has in common is then its count in ordinary
+    baskets plus the overlap of the two lists. Pairs that meet in giant baskets alone are found from
+    the lists, where they could still beat an item's k-th best. No count is estimated.
     """
     contents = materialise(contents.select("basket", "item").distinct())
     sizes = contents.groupBy("basket").count().filter(F.col("count") > giant_basket)
-    largest = sizes.orderBy(F.desc("count"), "basket").limit(MASK_BITS).collect()
-    giants = [row["basket"] for row in reversed(largest)]
-
-    bit = F.lit(0).cast("bigint")
-    for position, basket in enumerate(giants):
-        bit = F.when(F.col("basket") == basket, 1 << position).otherwise(bit)
+    by_size = [F.desc("count"), "basket"]
+    giants = total_before(sizes.withColumn("all", F.lit(0)), ["all"], by_size, F.lit(1), "giant")
+    contents = contents.join(giants.select("basket", "giant"), "basket", "left")
     items = materialise(
         contents.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("mask"))
+        .agg(F.count("*").alias("baskets"), F.sort_array(F.collect_list("giant")).alias("giants"))
         .filter(F.col("baskets") >= min_common)
     )
 
     def best(pairs: DataFrame) -> DataFrame:
         return top_k(pairs, ["item"], [F.desc("common"), "related"], k, "rank")
 
-    ordinary = contents.filter(~F.col("basket").isin(giants)).join(items, "item", "left_semi")
-    pairs = _measure(_ordinary_pairs(ordinary, min_common - len(giants)), items, min_common)
+    ordinary = contents.filter(F.col("giant").isNull()).join(items, "item")
+    pairs = _measure(_ordinary_pairs(ordinary, min_common), items, min_common)
     both_ways = "stack(2, item, related, related, item) as (item, related)"
     found = best(pairs.selectExpr(both_ways, "common", "jaccard"))
-    if len(giants) < min_common:
+    eligible = items.filter(F.size("giants") >= min_common)
+    if eligible.isEmpty():
         return found
-    further = _giant_only_pairs(items, len(giants), min_common, k).withColumn("count", F.lit(0))
+    found = materialise(found)
+    bars = found.filter(F.col("rank") == k).select("item", F.col("common").alias("bar"))
+    eligible = eligible.join(bars, "item", "left").fillna({"bar": min_common})
+    further = _giant_only_pairs(eligible, min_common, k).withColumn("count", F.lit(0))
     # A pair that also has ordinary baskets is understated here. If it belongs on a list at all,
     # it has already been found with its true figures, which are the greater.
     both = found.drop("rank").unionByName(_measure(further, items, min_common))
@@ -61,58 +60,62 @@ def top_related(
 
 def _measure(pairs: DataFrame, items: DataFrame, min_common: int) -> DataFrame:
     """Add the shared giant baskets to each pair's ``count``, and keep the pairs with enough."""
-    common = F.col("count") + F.bit_count(F.col("mask").bitwiseAND(F.col("related_mask")))
+    common = F.col("count") + F.size(F.array_intersect("giants", "related_giants"))
     either = F.col("baskets") + F.col("related_baskets") - common
     return (
         pairs.join(items, "item")
-        .join(items.toDF("related", "related_baskets", "related_mask"), "related")
+        .join(items.toDF("related", "related_baskets", "related_giants"), "related")
         .filter(common >= min_common)
         .select("item", "related", common.alias("common"), (common / either).alias("jaccard"))
     )
 
 
-def _ordinary_pairs(contents: DataFrame, at_least: int) -> DataFrame:
-    """In how many baskets an item meets a greater one."""
-    blocks = _blocks(contents, F.col("item"))
-    one, other = F.col("member"), F.col("other")
+def _ordinary_pairs(contents: DataFrame, min_common: int) -> DataFrame:
+    """In how many baskets an item meets a greater one, if giant ones could make that enough.
+
+    Each item carries its giants folded into 64 bits. Two items share at most as many as their masks
+    do, plus the few that the folding hid. That rules out most pairs before any list is fetched.
+    """
+    mask = F.expr("aggregate(giants, 0L, (bits, giant) -> bits | shiftleft(1L, int(giant % 64)))")
+    hidden = F.size("giants") - F.bit_count(mask)
+    blocks = _blocks(contents, F.struct("item", mask.alias("mask"), hidden.alias("hidden")))
+    one, other = F.col("member.item"), F.col("other.item")
+    shown = F.bit_count(F.col("member.mask").bitwiseAND(F.col("other.mask")))
+    in_giants = F.max(shown + F.least("member.hidden", "other.hidden")).alias("in_giants")
     return (
         _meet(blocks, blocks, F.col("block") <= F.col("other_block"))
         .filter((F.col("block") < F.col("other_block")) | (one < other))
         .groupBy(F.least(one, other).alias("item"), F.greatest(one, other).alias("related"))
-        .count()
-        .filter(F.col("count") >= at_least)
+        .agg(F.count("*").alias("count"), in_giants)
+        .filter(F.col("count") + F.col("in_giants") >= min_common)
     )
 
 
-def _giant_only_pairs(items: DataFrame, giants: int, min_common: int, k: int) -> DataFrame:
-    """The pairs that could make an item's list on the strength of giant baskets alone.
+def _giant_only_pairs(items: DataFrame, min_common: int, k: int) -> DataFrame:
+    """The pairs that could make an item's list, by reaching its ``bar`` in giant baskets alone.
 
-    Items with one mask are alike in that, so masks are compared, and of each only the k + 1
-    smallest items can matter (one may be the item itself). Masks that share ``min_common`` bits
-    share one below their highest ``min_common`` - 1, so the very largest baskets bring no masks
-    together at all.
+    Items with the same giants are alike in that, so lists are compared, and of each only the k + 1
+    smallest items can matter (one may be the item itself). Lists that share n baskets share one
+    beyond their n - 1 largest. So the higher its bar, the fewer and smaller the baskets in which an
+    item looks for others.
     """
-    mask, bit = F.col("mask"), F.col("basket")
-    eligible = items.filter(F.bit_count(mask) >= min_common)
-
-    def by_low_bits(rows: DataFrame, member: Column) -> DataFrame:
-        bits = F.array(*(F.lit(1 << position).cast("bigint") for position in range(giants)))
-        from_here_up = F.bit_count(mask.bitwiseAND(-bit))
-        listed = rows.withColumn("basket", F.explode(bits))
-        listed = listed.filter((mask.bitwiseAND(bit) != 0) & (from_here_up >= min_common))
-        return _blocks(listed, member)
-
-    masks = by_low_bits(eligible.select("mask").distinct(), mask)
-    smallest = top_k(eligible, ["mask"], ["item"], k + 1, "rank")
-    shared = F.col("member").bitwiseAND(F.col("other.mask"))
+
+    def by_smaller_baskets(rows: DataFrame, needed: Column, member: Column) -> DataFrame:
+        smaller = F.slice("giants", needed.cast("int"), F.size("giants"))
+        return _blocks(rows.withColumn("basket", F.explode(smaller)), member)
+
+    search = ["giants", "bar"]
+    seekers = by_smaller_baskets(items.select(*search).distinct(), F.col("bar"), F.struct(*search))
+    smallest = top_k(items, ["giants"], ["item"], k + 1, "rank")
+    offers = by_smaller_baskets(smallest, F.lit(min_common), F.struct("item", "giants"))
+    shared = F.array_intersect("member.giants", "other.giants")
     overlaps = (
-        _meet(masks, by_low_bits(smallest, F.struct("item", "mask")), F.lit(True))
-        .filter((shared.bitwiseAND(-shared) == bit) & (F.bit_count(shared) >= min_common))
-        .select("member", "other.item", F.bit_count(shared))
-        .toDF("mask", "related", "overlap")
+        _meet(seekers, offers, F.lit(True))
+        .filter((F.size(shared) >= F.col("member.bar")) & (F.array_max(shared) == F.col("basket")))
+        .select("member.*", F.col("other.item").alias("related"), F.size(shared).alias("overlap"))
     )
-    best = top_k(overlaps, ["mask"], [F.desc("overlap"), "related"], k + 1, "rank")
-    pairs = lookup_join(eligible, best, ["mask"]).select("item", "related")
+    best = top_k(overlaps, search, [F.desc("overlap"), "related"], k + 1, "rank")
+    pairs = lookup_join(items, best, search).select("item", "related")
     return pairs.filter(F.col("item") != F.col("related"))
 
 
