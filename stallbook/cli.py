@@ -12,17 +12,23 @@ from pyspark.sql import functions as F
 
 from stallbook.catalog import create_views
 from stallbook.operators.merge import OnMatch
-from stallbook.plans.scheduled import load_and_refresh
+from stallbook.plans.daily import run_daily_cycle
+from stallbook.plans.scheduled import Reports, load_and_refresh
 from stallbook.reports.customer import CustomerReport
 from stallbook.reports.incremental import IncrementalReport
 from stallbook.reports.sales import CraftsmanReport, refresh_marketplace_report
-from stallbook.session import build_session
+from stallbook.session import build_session, release_scratch
+from stallbook.sources.deliveries import DAILY_FEEDS
 from stallbook.sources.feeds import FEEDS
 from stallbook.sources.store import Store
 from stallbook.streaming.intake import start_external_intake, start_two_table_intake
 from stallbook.streaming.runner import Pace
 from stallbook.streaming.totals import start_daily_sales, start_order_tracking
-from stallbook.streaming.warehouse import start_customer_report, start_warehouse_load
+from stallbook.streaming.warehouse import (
+    start_customer_report,
+    start_sources_to_report,
+    start_warehouse_load,
+)
 from stallbook.warehouse.load import Warehouse, load_sources
 from stallbook.warehouse.repair import merge_duplicate_customers
 from stallbook.warehouse.star import Star
@@ -39,8 +45,8 @@ STREAMS = {
 
 
 def adopt(spark: SparkSession, data: str, warehouse: str) -> None:
-    """Start a warehouse from existing star tables."""
-    Warehouse.adopt(spark, warehouse, data)
+    """Start a warehouse from a copy of existing star tables."""
+    Warehouse.adopt(spark, warehouse, data).compact()
 
 
 def load(
@@ -75,11 +81,34 @@ def run(
     sources: str,
     warehouse: str,
     report: str,
+    craftsman_report: str | None,
+    marketplace_report: str | None,
     run_time: datetime,
     on_match: OnMatch,
 ) -> None:
-    """Load the sources, then refresh the customer report."""
-    _show_last_run(load_and_refresh(spark, sources, warehouse, report, run_time, on_match))
+    """Load the sources, then refresh the reports."""
+    reports = Reports(report, craftsman_report, marketplace_report)
+    _show_last_run(load_and_refresh(spark, sources, warehouse, reports, run_time, on_match))
+
+
+def daily(spark: SparkSession, sources: str, warehouse: str, reports: str) -> None:
+    """Load each outstanding daily delivery, and refresh all three reports after it."""
+    for day in run_daily_cycle(Warehouse.open(spark, warehouse), sources, Reports.below(reports)):
+        print(f"{day} loaded and reported")
+
+
+def intake(
+    spark: SparkSession,
+    sources: str,
+    warehouse: str,
+    report: str,
+    daily_tables: bool,
+    every: str | None,
+) -> None:
+    """Load orders as they arrive, and refresh the customer report after each batch."""
+    feeds = DAILY_FEEDS if daily_tables else FEEDS
+    running = start_sources_to_report(spark, sources, warehouse, report, Pace(every), feeds)
+    running.awaitTermination()
 
 
 def stream(spark: SparkSession, job: str, sources: str, location: str, every: str | None) -> None:
@@ -148,7 +177,21 @@ def keyword_arguments(function: Callable, settings: Sequence[str]) -> dict[str,
     return arguments
 
 
-COMMANDS = (adopt, load, refresh, marketplace, run, stream, repair, compact, unused, query, sql)
+COMMANDS = (
+    adopt,
+    load,
+    refresh,
+    marketplace,
+    run,
+    daily,
+    intake,
+    stream,
+    repair,
+    compact,
+    unused,
+    query,
+    sql,
+)
 
 # A command takes one option for each of its parameters. Those without a default are required.
 OPTIONS = {
@@ -156,9 +199,13 @@ OPTIONS = {
     "sources": {"help": "folder of the source tables"},
     "warehouse": {"help": "location of the warehouse"},
     "report": {"help": "location of the report"},
+    "craftsman_report": {"default": None, "help": "location of the craftsman report, if any"},
+    "marketplace_report": {"default": None, "help": "location of the marketplace report, if any"},
+    "reports": {"help": "folder below which the three reports lie"},
+    "daily_tables": {"action": "store_true", "default": False, "help": "read the _daily tables"},
     "location": {"help": "location of the stored result"},
     "run_time": {"type": moment, "default": "now", "help": "stamp of written rows (default: now)"},
-    "on_match": {"type": OnMatch, "choices": list(OnMatch), "default": OnMatch.RESTAMP},
+    "on_match": {"type": OnMatch, "choices": list(OnMatch), "default": OnMatch.CHANGES_ONLY},
     "feeds": {"nargs": "+", "choices": [f.name for f in FEEDS], "default": [f.name for f in FEEDS]},
     "by": {"choices": list(REPORTS), "default": "customer"},
     "as_of": {"type": moment, "default": None, "help": "leave out rows stamped later"},
@@ -196,4 +243,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
-    command(build_session(f"stallbook {command.__name__}", settings), **options)
+    spark = build_session(f"stallbook {command.__name__}", settings)
+    try:
+        command(spark, **options)
+    finally:
+        release_scratch(spark)

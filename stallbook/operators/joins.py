@@ -1,6 +1,6 @@
 """Joins of many rows to few, for keys that may be very unevenly used."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # A million rows of a few numbers each take some tens of megabytes on every executor.
 BROADCAST_ROWS = 1_000_000
 
+# So many ids still make a condition that is quick to plan and to hold against file statistics.
+LISTED_IDS = 1_000
+
 DIGEST = "_digest"
 
 
@@ -30,13 +33,30 @@ def lookup_join(
     return with_digest(rows, key).join(with_digest(lookup, key), [DIGEST, *key], how).drop(DIGEST)
 
 
+def are_few(counted: int) -> bool:
+    """Whether so many fixed-width rows may be broadcast."""
+    return counted <= BROADCAST_ROWS
+
+
 def broadcast_if_few(rows: DataFrame, counted: int) -> DataFrame:
     """Broadcast fixed-width ``rows`` of which there are at most ``counted``, if that is few.
 
     Spark takes a filtered table to be as large as the whole, and would begin to shuffle the other
     side of the join before it learns better. Beyond the bound the choice is left to Spark.
     """
-    return F.broadcast(rows) if counted <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if are_few(counted) else rows
+
+
+def having_id(ids: DataFrame, column: str, counted: int) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows whose whole-numbered ``column`` is among the ``counted`` ``ids``.
+
+    A few ids are listed in a condition, which reaches the scan and lets it skip files.
+    """
+    ids = ids.select(column)
+    if counted > LISTED_IDS:
+        return lambda rows: rows.join(broadcast_if_few(ids, counted), column, "left_semi")
+    listed = ", ".join(f"{value:d}L" for (value,) in ids.dropna().collect())
+    return lambda rows: rows.filter(f"{column} in ({listed or 'null'})")
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, key: Sequence[str], counted: int) -> DataFrame:
@@ -45,7 +65,7 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: Sequence[str], counted: int)
     Only the digests of the wanted keys are broadcast, eight bytes each however long the keys are.
     Every row with a wanted key passes. If those are too many to broadcast, so does every other.
     """
-    if counted > BROADCAST_ROWS:
+    if not are_few(counted):
         return rows
     digests = with_digest(wanted, key).select(DIGEST)
     return rows.join(F.broadcast(digests), F.xxhash64(*key) == F.col(DIGEST), "left_semi")

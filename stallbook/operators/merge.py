@@ -19,7 +19,7 @@ class OnMatch(StrEnum):
 
     # It takes the incoming values and a new stamp, even if nothing differs.
     RESTAMP = "restamp"
-    # It takes the incoming values, and a new stamp only if one of them differs.
+    # If one of the incoming values differs, it takes them and a new stamp; else it is left alone.
     CHANGES_ONLY = "changes-only"
     # As above, but only if the incoming row outranks it. The order of loads then does not matter.
     ADVANCE_ONLY = "advance-only"
@@ -49,32 +49,35 @@ def merge(
     on_match: OnMatch,
     run_time: datetime,
     last_id: int,
-    whole: bool = True,
 ) -> DataFrame:
     """Merge the best ``incoming`` row of each complete key into ``stored``.
 
     Every stored row with that key is updated and keeps its id; a key without one is inserted once,
-    with an id above ``last_id``. Returns the ``whole`` table, or else only the rows that have to
-    be written, with the flags ``inserted``, ``matched`` and ``changed``.
+    with an id above ``last_id``. Returns the ``inserted`` and the ``matched`` rows, and flags those
+    whose values ``changed`` and those that are ``altered`` in any way, and so have to be written.
     """
     key = list(rule.key)
     carried = (*rule.values, *rule.notes)
     winners = incoming.filter(is_complete(key)).groupBy(*key).agg(F.max(rule.rank()).alias("best"))
     best = F.col("best")
 
-    matched = best.isNotNull()
     replaces = best > rule.rank() if on_match is OnMatch.ADVANCE_ONLY else best != rule.rank()
     differs = any_of(~best[name].eqNullSafe(F.col(name)) for name in rule.values)
-    paired = lookup_join(stored, winners, key, "left" if whole else "inner").withColumns(
+    altered = {
+        OnMatch.RESTAMP: replaces | (F.col("load_dttm") != stamp(run_time)),
+        OnMatch.CHANGES_ONLY: differs,
+        OnMatch.ADVANCE_ONLY: replaces,
+    }
+    updated = lookup_join(stored, winners, key).withColumns(
         {
             "inserted": F.lit(False),
-            "matched": matched,
-            "replaced": matched & replaces,
-            "changed": matched & replaces & differs,
+            "matched": F.lit(True),
+            "replaced": replaces,
+            "changed": replaces & differs,
+            "altered": altered[on_match],
         }
     )
     restamped = F.col("matched" if on_match is OnMatch.RESTAMP else "changed")
-    updated = paired if whole else paired.filter(restamped | F.col("replaced"))
     updated = updated.withColumns(
         {name: F.when(F.col("replaced"), best[name]).otherwise(F.col(name)) for name in carried}
         | {"load_dttm": F.when(restamped, stamp(run_time)).otherwise(F.col("load_dttm"))}
@@ -82,13 +85,13 @@ def merge(
 
     # An outer join, because Spark would move an anti join below the choice of winners, to where a
     # hot key still has all its rows. This way both branches also share one shuffle of the winners.
-    known = with_digest(stored if whole else paired, key).groupBy(DIGEST, *key).count()
+    known = with_digest(stored, key).groupBy(DIGEST, *key).count()
     newcomers = with_digest(winners, key).join(known, [DIGEST, *key], "left")
     newcomers = issue_ids(newcomers.filter(F.col("count").isNull()), key, rule.id, last_id)
     inserted = newcomers.withColumns(
         {name: best[name] for name in carried}
-        | {"load_dttm": stamp(run_time)}
+        | {"load_dttm": stamp(run_time), "altered": F.lit(True)}
         | {"inserted": F.lit(True), "matched": F.lit(False), "changed": F.lit(False)}
     )
-    columns = [*stored.columns, "inserted", "matched", "changed"]
+    columns = [*stored.columns, "inserted", "matched", "changed", "altered"]
     return updated.select(*columns).unionByName(inserted.select(*columns))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stallbook.defaults import LAST_REFRESH, RUN_TIME
 from stallbook.functions.periods import stamp
+from stallbook.operators.merge import OnMatch
 from stallbook.reports.customer import CustomerReport
 from stallbook.session import scratch_location
 from stallbook.sources.feeds import read_staged
@@ -23,7 +24,7 @@ def warehouse_load_restart(
 ) -> DataFrame:
     """Stop a load between dimensions and facts, finish it, repeat it; count each table's rows."""
     location = location or scratch_location(spark, "warehouse")
-    before = Warehouse.adopt(spark, location, folder)
+    before = Warehouse.adopt(spark, location, folder, reported=False)
     counts = []
 
     def take_stock(stage: str) -> None:
@@ -39,10 +40,11 @@ def warehouse_load_restart(
             for entity, rows in Warehouse.open(spark, location).star().tables.items()
         )
 
-    Warehouse.open(spark, location).start_load(read_staged(spark, folder), RUN_TIME)
+    staged = read_staged(spark, folder)
+    Warehouse.open(spark, location).start_load(staged, RUN_TIME, OnMatch.RESTAMP)
     Warehouse.open(spark, location).finish_load()
     take_stock("after_restart")
-    load_sources(spark, folder, location, RUN_TIME)
+    load_sources(spark, folder, location, RUN_TIME, OnMatch.RESTAMP)
     take_stock("after_repeat")
     return reduce(DataFrame.unionByName, counts)
 

@@ -5,18 +5,74 @@ from itertools import pairwise
 from stallbook.reports.sql import (
     CUSTOMER_REPORT,
     EARLIER_CUSTOMER_REPORT,
+    craftsman_report,
     customer_report,
+    marketplace_report,
     run_counts,
 )
-from stallbook.warehouse.sql import MERGED_CUSTOMERS, RUN_TIME, TABLES, after_load, flat_orders
+from stallbook.sources.sql import DELIVERED_ORDERS
+from stallbook.warehouse.sql import (
+    MERGED_CUSTOMERS,
+    RUN_TIME,
+    TABLES,
+    after_deliveries,
+    after_load,
+    flat_orders,
+)
 
 # Without the columns that hold ids which the load issues.
-REPORT_AFTER_LOAD = after_load(f"""
+_LOADED_REPORT = f"""
 select if(customer_id in (select customer_id from d_customer), customer_id, null)
         as prior_customer_id,
     * exclude (customer_id, top_craftsman_id_customer)
 from ({customer_report(flat_orders("new_"))})
-""")
+"""
+
+REPORT_AFTER_LOAD = after_load(_LOADED_REPORT)
+REPORT_AFTER_DELIVERIES = after_load(_LOADED_REPORT, DELIVERED_ORDERS)
+
+
+def daily_report_changes(deliveries: int) -> str:
+    """What each of the first ``deliveries`` changes in the reports, all rebuilt after every one."""
+    reports = {
+        "customer": (customer_report, "customer_id"),
+        "craftsman": (craftsman_report, "craftsman_id"),
+        "marketplace": (marketplace_report, "0"),
+    }
+    versions = " union all ".join(
+        f"""
+        select {day} as version, '{name}' as report_name, report_period, {owner} as owner,
+            count_order, count_order_done, platform_money, to_json(r) as content
+        from (
+            select columns(lambda name: name <> 'top_craftsman_id_customer')
+            from ({report(flat_orders(f"day{day}_"))})
+        ) r
+        """
+        for day in range(deliveries + 1)
+        for name, (report, owner) in reports.items()
+    )
+    return after_deliveries(
+        f"""
+        select arrival_date, report_name, report_period,
+            count(*) filter (old is null) as rows_inserted,
+            count(*) filter (old <> new.content) as rows_changed,
+            count(*) filter (new is null) as rows_removed,
+            count(new) as report_rows,
+            coalesce(sum(new.count_order), 0)::bigint as count_order,
+            coalesce(sum(new.count_order_done), 0)::bigint as count_order_done,
+            coalesce(sum(new.platform_money), 0)::decimal(25, 2) as platform_money
+        from (
+            select arrival_date, report_name, report_period, owner,
+                any_value(content) filter (version < day) as old,
+                any_value(v) filter (version = day) as new
+            from ({versions}) v join days on version in (day - 1, day)
+            group by all
+        )
+        group by all
+        """,
+        deliveries,
+    )
+
 
 REPORT_AFTER_REPAIR = f"""
 with merged as ({MERGED_CUSTOMERS}),

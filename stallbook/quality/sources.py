@@ -1,14 +1,17 @@
 """Getting to know tables before loading them: their columns, their values and their joins."""
 
 from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
 from stallbook.operators.joins import lookup_join
+from stallbook.operators.lanes import in_lanes
 from stallbook.session import concurrently
 from stallbook.sources.feeds import EXTERNAL, FEEDS, Feed, Lookup, read_feeds
+from stallbook.sources.footers import stored_columns
 from stallbook.sources.reader import table_path
 from stallbook.sources.tables import Table
 from stallbook.warehouse.entities import ENTITIES, ORDER
@@ -26,23 +29,24 @@ SKETCH_PRECISION = 14
 
 
 def schema_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored and declared columns of the warehouse and the acquired site. Reads footers only."""
+    """Stored and declared columns of the warehouse and the acquired site, from every file's footer.
+
+    Where the files of a table disagree, a column shows its fault: a wrong type, or else its lack.
+    """
     tables = [*(entity.table for entity in ENTITIES), *EXTERNAL.tables]
-    readers = (partial(spark.read.parquet, table_path(folder, table)) for table in tables)
+    readers = (partial(stored_columns, spark, table, table_path(folder, table)) for table in tables)
     listed = []
-    for table, rows in zip(tables, concurrently(spark, *readers)):
-        listed += [
-            (table.name, name, SQL_TYPE_NAMES.get(kind, "other"), table.columns.get(name) == kind)
-            for name, kind in rows.dtypes
-        ]
-        missing = (name for name in table.columns if name not in rows.columns)
-        listed += [(table.name, name, None, False) for name in missing]
+    for table, columns in zip(tables, concurrently(spark, *readers)):
+        worst_last = sorted(columns, key=lambda c: (c not in table.columns.items(), c[1] or ""))
+        for name, kind in dict(worst_last).items():
+            shown = kind and SQL_TYPE_NAMES.get(kind, "other")
+            listed.append((table.name, name, shown, table.columns.get(name) == kind))
     schema = "table_name string, column_name string, data_type string, as_declared boolean"
     return spark.createDataFrame(listed, schema)
 
 
 def profile_columns(rows: DataFrame, table: Table) -> DataFrame:
-    """Nulls, blanks, longest text and estimated distinct values of each column, in one pass."""
+    """Nulls, blanks, longest text and a sketch of the values of each column, for each lane."""
 
     def profile(name: str, kind: str) -> str:
         blanks = f"count_if(trim({name}) = '')" if kind == "string" else "null"
@@ -55,18 +59,24 @@ def profile_columns(rows: DataFrame, table: Table) -> DataFrame:
             count(*) - count({name}) as null_count,
             cast({blanks} as bigint) as blank_count,
             cast({longest} as int) as max_length,
-            hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_PRECISION})) as distinct_values
+            hll_sketch_agg({hashed}, {SKETCH_PRECISION}) as sketch
         )"""
 
-    profiles = ", ".join(profile(name, kind) for name, kind in table.columns.items())
-    summary = rows.selectExpr(f"array({profiles}) as profiles")
-    return summary.select(F.lit(table.name).alias("table_name"), F.inline("profiles"))
+    profiles = F.expr(f"array({', '.join(starmap(profile, table.columns.items()))}) as profiles")
+    # An empty table has no lanes. The profile of no rows still lists its columns.
+    lanes = in_lanes(rows).agg(profiles).select("profiles").union(rows.limit(0).agg(profiles))
+    return lanes.select(F.lit(table.name).alias("table_name"), F.inline("profiles"))
 
 
 def source_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """The profile of every column of the eight source tables."""
+    """The profile of every column of the eight source tables, in one pass over each."""
     profiles = (profile_columns(rows, table) for table, rows in read_feeds(spark, folder).items())
-    return reduce(DataFrame.unionByName, profiles)
+    columns = reduce(DataFrame.unionByName, profiles).groupBy("table_name", "column_name")
+    return columns.agg(
+        *(F.sum(name).alias(name) for name in ("row_count", "null_count", "blank_count")),
+        F.max("max_length").alias("max_length"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_values"),
+    )
 
 
 def audit_lookup(orders: DataFrame, found: DataFrame, lookup: Lookup) -> DataFrame:

@@ -3,14 +3,15 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.defaults import LAST_REFRESH
+from stallbook.functions.keys import any_of
 from stallbook.functions.periods import stamp
-from stallbook.operators.joins import broadcast_if_few
+from stallbook.operators.joins import are_few
 from stallbook.sources.tables import CUSTOMER_COLUMNS
 from stallbook.warehouse.entities import DIMENSIONS, ENTITIES, ORDER, Entity
 from stallbook.warehouse.star import STAMP_NAMES, Star
@@ -28,23 +29,6 @@ def all_at(moment: datetime) -> Watermarks:
     return dict.fromkeys(ENTITIES, moment)
 
 
-def latest_stamps(star: Star, since: Watermarks) -> Watermarks:
-    """The watermarks after reading all of ``star``. A table without newer rows keeps its own."""
-    return {**since, **{e: latest for e, (_, latest) in _newer_rows(star, since).items() if latest}}
-
-
-def _newer_rows(star: Star, since: Watermarks) -> dict[Entity, tuple[int, datetime | None]]:
-    """The number and the latest stamp of the rows after each of the given watermarks."""
-    summaries = (
-        star[entity]
-        .filter(F.col("load_dttm") > stamp(moment))
-        .agg(F.lit(entity.name).alias("entity"), F.count("*"), F.max("load_dttm"))
-        for entity, moment in since.items()
-    )
-    found = {name: (n, latest) for name, n, latest in reduce(DataFrame.union, summaries).collect()}
-    return {entity: found[entity.name] for entity in since}
-
-
 @dataclass(frozen=True)
 class Delta:
     """The orders whose fact, or any of whose dimension rows, is stamped after its watermark."""
@@ -56,29 +40,47 @@ class Delta:
         """Whether a row of :meth:`orders` is there on account of ``entity``."""
         return F.col(STAMP_NAMES[entity]) > stamp(self.since[entity])
 
+    def is_empty(self) -> bool:
+        """Whether no table has a row after its watermark."""
+        return not any(count for count, _ in self._newer.values())
+
+    def next_watermarks(self) -> Watermarks:
+        """The watermarks after reading the whole star. A table without newer rows keeps its own."""
+        return {entity: latest or self.since[entity] for entity, (_, latest) in self._newer.items()}
+
     def orders(self) -> DataFrame:
         """Each changed order once, flattened; orders that lack a dimension row are left out.
 
-        An OR over the four stamps of the joined star could not be pushed below the joins, and all
-        facts would be shuffled three times to find a few. Instead the facts are first sieved
-        through the ids of the changed dimension rows, which are counted and usually few enough
-        to broadcast. If no dimension has changed, the sieve is a filter on the fact scan.
+        An OR over the four stamps cannot be pushed below the joins. So while the changed dimension
+        rows are few, their ids are broadcast, and only the facts that they touch are joined; if
+        there are none, that is a filter on the fact scan. Otherwise every fact is joined once with
+        each dimension, which brings its stamp along.
         """
-        counted = _newer_rows(self.star, {d: self.since[d] for d in DIMENSIONS})
+        changed = {d: self._newer[d][0] for d in DIMENSIONS if self._newer[d][0]}
+        if not all(map(are_few, changed.values())):
+            return self.star.flatten().filter(any_of(map(self.is_newer, ENTITIES)))
         facts = self.star[ORDER]
         touched = F.col("load_dttm") > stamp(self.since[ORDER])
-        for dimension, (count, _) in counted.items():
-            if count:
-                flag = f"{dimension.name}_changed"
-                ids = (
-                    self.star[dimension]
-                    .filter(F.col("load_dttm") > stamp(self.since[dimension]))
-                    .select(dimension.id, F.lit(True).alias(flag))
-                )
-                facts = facts.join(broadcast_if_few(ids, count), dimension.id, "left")
-                touched |= F.col(flag).isNotNull()
+        for dimension in changed:
+            flag = f"{dimension.name}_changed"
+            ids = self._newer_rows(dimension).select(dimension.id, F.lit(True).alias(flag))
+            facts = facts.join(F.broadcast(ids), dimension.id, "left")
+            touched |= F.col(flag).isNotNull()
         return self.star.with_orders(facts.filter(touched).select(*ORDER.table.columns)).flatten()
 
+    def _newer_rows(self, entity: Entity) -> DataFrame:
+        return self.star[entity].filter(F.col("load_dttm") > stamp(self.since[entity]))
+
+    @cached_property
+    def _newer(self) -> dict[Entity, tuple[int, datetime | None]]:
+        """The number and the latest stamp of each table's rows after its watermark."""
+        summaries = (
+            self._newer_rows(entity).agg(F.lit(entity.name), F.count("*"), F.max("load_dttm"))
+            for entity in ENTITIES
+        )
+        found = {row[0]: row[1:] for row in reduce(DataFrame.union, summaries).collect()}
+        return {entity: found[entity.name] for entity in ENTITIES}
+
 
 def report_delta_rows(
     spark: SparkSession, folder: str, watermark: datetime = LAST_REFRESH

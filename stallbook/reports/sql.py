@@ -215,22 +215,32 @@ _SALES = """
     median(diff_order_date)::double as median_days
 """
 
-CRAFTSMAN_REPORT = f"""
-with orders as (select * from ({FLAT_ORDERS}) where report_period is not null)
-select craftsman_id, report_period, craftsman_name,
-    count(*) as count_order, count(distinct customer_id) as count_customer, {_SALES},
-    commonest_product_type as top_product_category,
-    count(*) filter (order_status = 'done') as count_order_done,
-    count(*) filter (order_status <> 'done') as count_order_not_done
-from orders
-left join ({_commonest("product_type", "craftsman_id, report_period")})
-    using (craftsman_id, report_period)
-group by all
-"""
 
-MARKETPLACE_REPORT = f"""
-select report_period, count(*) as count_order, count(distinct customer_id) as count_customer,
-    count(distinct craftsman_id) as count_craftsman, {_SALES}, {_STATUS_COUNTS}
-from ({FLAT_ORDERS})
-group by report_period
-"""
+def craftsman_report(orders: str) -> str:
+    """The craftsman report over some flat ``orders``."""
+    return f"""
+    with orders as (select * from ({orders}) where report_period is not null)
+    select craftsman_id, report_period, craftsman_name,
+        count(*) as count_order, count(distinct customer_id) as count_customer, {_SALES},
+        commonest_product_type as top_product_category,
+        count(*) filter (order_status = 'done') as count_order_done,
+        count(*) filter (order_status <> 'done') as count_order_not_done
+    from orders
+    left join ({_commonest("product_type", "craftsman_id, report_period")})
+        using (craftsman_id, report_period)
+    group by all
+    """
+
+
+def marketplace_report(orders: str) -> str:
+    """The marketplace report over some flat ``orders``."""
+    return f"""
+    select report_period, count(*) as count_order, count(distinct customer_id) as count_customer,
+        count(distinct craftsman_id) as count_craftsman, {_SALES}, {_STATUS_COUNTS}
+    from ({orders})
+    group by report_period
+    """
+
+
+CRAFTSMAN_REPORT = craftsman_report(FLAT_ORDERS)
+MARKETPLACE_REPORT = marketplace_report(FLAT_ORDERS)

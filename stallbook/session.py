@@ -40,6 +40,8 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Materialise = Callable[[DataFrame], DataFrame]
 
+_materialised: list[str] = []
+
 
 def build_session(name: str = "stallbook", settings: Mapping[str, str] = {}) -> SparkSession:
     """A session with the recommended settings. Master and sizing come from ``spark-submit``."""
@@ -84,7 +86,9 @@ def materialise(rows: DataFrame) -> DataFrame:
     They are written as a table, whose true size Spark then knows. A ``checkpoint()`` would inherit
     the size estimate of its plan, which the joins of a loop multiply until planning itself stalls.
     """
-    return _written(rows, scratch_location(rows.sparkSession, "step"))
+    path = scratch_location(rows.sparkSession, "step")
+    _materialised.append(path)
+    return _written(rows, path)
 
 
 @contextmanager
@@ -101,8 +105,18 @@ def scratch_tables(spark: SparkSession) -> Iterator[Materialise]:
         yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, earlier)
-        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+        _remove(spark, folder)
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the tables that ``materialise`` has written, once nothing will read them again."""
+    while _materialised:
+        _remove(spark, _materialised.pop())
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
@@ -122,6 +136,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs together and return their results in the given order."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

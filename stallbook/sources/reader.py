@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.session import concurrently
+from stallbook.sources.footers import stored_columns
 from stallbook.sources.tables import Table
 
 
 class SchemaMismatch(ValueError):
-    """A stored table lacks a declared column or holds it in another type."""
+    """A file of a table lacks a declared column or holds it in another type."""
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -17,23 +18,26 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder.rstrip('/')}/{table.name}.parquet"
 
 
-def check_schema(stored: DataFrame, table: Table) -> None:
-    """Refuse missing and mistyped columns, naming them all. Further columns are allowed."""
-    types = dict(stored.dtypes)
+def check_schema(spark: SparkSession, table: Table, *paths: str) -> None:
+    """Refuse columns that any file lacks or mistypes, naming them all. Further ones are allowed."""
+    stored = sorted(stored_columns(spark, table, *paths), key=str)
     faults = [
-        f"{name} is {types.get(name, 'missing')}, declared {kind}"
+        f"{name} is {found or 'missing'}, declared {kind}"
         for name, kind in table.columns.items()
-        if types.get(name) != kind
+        for column, found in stored
+        if column == name and found != kind
     ]
     if faults:
-        raise SchemaMismatch(f"{table.name}: {'; '.join(faults)}")
+        raise SchemaMismatch(f"In a file of {table.name}, {'; '.join(faults)}")
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The declared columns of a table, after checking that it has them."""
-    stored = spark.read.parquet(table_path(folder, table))
-    check_schema(stored, table)
-    return stored.selectExpr(*table.columns)
+    """The declared columns of a table, after checking that every one of its files has them."""
+    path = table_path(folder, table)
+    # Listed first, so that a file which arrives meanwhile is at worst checked without being read.
+    rows = spark.read.schema(table.ddl).parquet(path)
+    check_schema(spark, table, path)
+    return rows.selectExpr(*table.columns)
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:

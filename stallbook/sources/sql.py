@@ -31,5 +31,14 @@ union all select *, 4 from ({EXTERNAL_ORDERS})
 """
 
 STAGED_ORDERS = f"select distinct * exclude (source_no) from ({ORDERS_BY_SOURCE})"
+DELIVERED_ORDERS = f"""
+select arrival_date, {STAGING_LAYOUT} from src1_wide_daily
+union select arrival_date, {STAGING_LAYOUT}
+from src2_orders_customers_daily join src2_masters_products using (product_id, craftsman_id)
+union select arrival_date, {STAGING_LAYOUT} from src3_orders_daily
+join src3_craftsmen using (craftsman_id) join src3_customers using (customer_id)
+union select arrival_date, {STAGING_LAYOUT}
+from ext_products_orders_daily left join ext_customers using (customer_id)
+"""
 STAGED_TWO_TABLE_ORDERS = f"select distinct * from ({TWO_TABLE_ORDERS})"
 STAGED_EXTERNAL_ORDERS = f"select distinct * from ({EXTERNAL_ORDERS})"

@@ -28,8 +28,10 @@ RowFilter = Callable[[DataFrame], DataFrame]
 
 
 def stored_month(table: Table) -> Column:
-    """The partition in which a row of ``table`` is stored, such as 202402."""
-    return F.year(table.month_of) * 100 + F.month(table.month_of)
+    """The partition in which a row of ``table`` is stored, such as 202402; 0 if it has no date."""
+    if not table.month_of:
+        return F.lit(0)
+    return F.zeroifnull(F.year(table.month_of) * 100 + F.month(table.month_of))
 
 
 class ConcurrentPublish(RuntimeError):
@@ -37,12 +39,17 @@ class ConcurrentPublish(RuntimeError):
 
 
 class Part(NamedTuple):
-    """A folder of rows, and the folder of the keys that it replaces in earlier parts."""
+    """A folder of rows, and the folder of the keys that it replaces in earlier parts.
+
+    Where it is known, it replaces rows only in certain ``months``, and ids only ``up_to`` a number.
+    """
 
     path: str
     rows: int
     replaces: str
     borrowed: bool = False
+    months: list[int] | None = None
+    up_to: int | None = None
 
 
 class Store:
@@ -53,6 +60,7 @@ class Store:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self.location = self._files.makeQualified(self._path(location)).toString()
+        self.log_folder = f"{self.location}/log"
         self.version = self._latest_version() if version is None else version
         entry = self._read_entry() if self.version else {"tables": {}, "state": {}}
         self.state: dict[str, Any] = entry["state"]
@@ -89,13 +97,13 @@ class Store:
         """The state that each version was published with, under the version's number as ``id``."""
         entries = self.spark.read.schema(f"id bigint, state struct<{state_schema}>")
         return (
-            entries.json(f"{self.location}/log")
+            entries.json(self.log_folder)
             .filter(F.col("id") <= self.version)
             .select("id", "state.*")
         )
 
     def borrow(self, table: Table, path: str, rows: int) -> None:
-        """Let Parquet files that lie elsewhere stand for ``table`` until it is replaced."""
+        """Let Parquet files that lie elsewhere stand for ``table`` until it is rewritten."""
         found = self._path(path)
         files = found.getFileSystem(self.spark._jsc.hadoopConfiguration())
         path = files.makeQualified(found).toString()
@@ -129,6 +137,22 @@ class Store:
         self._parts.setdefault(table.name, []).append(part)
         return measured
 
+    def merge(
+        self, table: Table, rows: DataFrame, last_id: int, altered: Column, **measures: Column
+    ) -> dict[str, Any]:
+        """:meth:`add` the ``altered`` ones of ``rows``, of which ids above ``last_id`` are new.
+
+        A new id replaces nothing, so readers look for replaced rows only in the months where an
+        older one was altered. The ``measures`` are taken over all of ``rows``.
+        """
+        self._merge_small_parts(table)
+        replaces = altered & (F.col(*table.key) <= last_id)
+        months = F.collect_set(F.when(replaces, stored_month(table)))
+        part, measured = self._write(table, rows, measures | {"months": months}, altered)
+        part = part._replace(months=sorted(measured["months"]), up_to=last_id)
+        self._parts.setdefault(table.name, []).append(part)
+        return measured
+
     def compact(self, table: Table) -> None:
         """Rewrite ``table`` as one part, which is read by a plain scan."""
         if len(self._parts.get(table.name, [])) > 1 or self.borrows(table):
@@ -138,7 +162,7 @@ class Store:
         """Make everything written so far, and ``state``, the next version, in one rename."""
         tables = {name: [part._asdict() for part in parts] for name, parts in self._parts.items()}
         entry = {"id": self.version + 1, "tables": tables, "state": self.state}
-        draft = self._path(f"{self.location}/log/_draft-{uuid.uuid4().hex}")
+        draft = self._path(f"{self.log_folder}/_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(entry).encode())
@@ -164,10 +188,10 @@ class Store:
         return [path for path in folders if path.removeprefix(f"{self.location}/") not in used]
 
     def _entry_path(self, version: int):
-        return self._path(f"{self.location}/log/{version:010d}.json")
+        return self._path(f"{self.log_folder}/{version:010d}.json")
 
     def _latest_version(self) -> int:
-        entries = self._files.globStatus(self._path(f"{self.location}/log/*.json"))
+        entries = self._files.globStatus(self._path(f"{self.log_folder}/*.json"))
         if not entries:
             return 0
         return int(entries[len(entries) - 1].getPath().getName().removesuffix(".json"))
@@ -180,7 +204,7 @@ class Store:
             stream.close()
 
     def _write(
-        self, table: Table, rows: DataFrame, measures: dict[str, Column]
+        self, table: Table, rows: DataFrame, measures: dict[str, Column], only: Column | None = None
     ) -> tuple[Part, dict[str, Any]]:
         path = f"{table.name}/{uuid.uuid4().hex}"
         if table.month_of:
@@ -189,9 +213,10 @@ class Store:
             rows = rows.hint("rebalance", MONTH_COLUMN)
         # Measured in the writing stage, where a task that is run again is not counted again.
         observation = Observation()
-        measures = {"rows": F.count("*"), **measures}
+        only = F.lit(True) if only is None else only
+        measures = {"rows": F.count_if(only), **measures}
         rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-        rows = table.conform(rows)
+        rows = table.conform(rows.filter(only))
         writer = rows.write
         if table.month_of:
             rows = rows.withColumn(MONTH_COLUMN, stored_month(table))
@@ -200,19 +225,25 @@ class Store:
         measured = observation.get
         return Part(path, measured["rows"], path), measured
 
-    def _scan(self, table: Table, path: str, months: list[int] | None = None) -> DataFrame:
-        schema = f"{table.ddl}, {MONTH_COLUMN} int" if table.month_of else table.ddl
+    def _scan(self, table: Table, path: str, borrowed: bool, months: list[int] | None) -> DataFrame:
+        """A folder's rows with their month, by which all but borrowed files are partitioned."""
+        partitioned = table.month_of and not borrowed
+        schema = f"{table.ddl}, {MONTH_COLUMN} int" if partitioned else table.ddl
         rows = self.spark.read.schema(schema).parquet(self._path(self.location, path).toString())
-        if months is not None and table.month_of:
-            # Borrowed files are not partitioned, and show a null month.
-            rows = rows.filter(F.col(MONTH_COLUMN).isin(months) | F.col(MONTH_COLUMN).isNull())
-        return rows.drop(MONTH_COLUMN)
+        if not table.month_of:
+            return rows
+        if borrowed:
+            rows = rows.withColumn(MONTH_COLUMN, stored_month(table))
+        return rows if months is None else rows.filter(F.col(MONTH_COLUMN).isin(months))
 
     def _replaced_keys(
         self, table: Table, parts: list[Part], months: list[int] | None = None
     ) -> DataFrame:
-        keys = (self._scan(table, part.replaces, months).select(*table.key) for part in parts)
-        return reduce(DataFrame.unionByName, keys)
+        def of_part(part: Part) -> DataFrame:
+            keys = self._scan(table, part.replaces, part.borrowed, months).select(*table.key)
+            return keys if part.up_to is None else keys.filter(F.col(*table.key) <= part.up_to)
+
+        return reduce(DataFrame.unionByName, map(of_part, parts))
 
     def _combine(
         self,
@@ -226,17 +257,29 @@ class Store:
         for position, part in enumerate(parts, start=1):
             if not part.rows:
                 continue
-            rows = self._scan(table, part.path, months)
+            rows = self._scan(table, part.path, part.borrowed, months)
             if only:
                 rows = only(rows)
-            if table.key and parts[position:]:
-                replaced = self._replaced_keys(table, parts[position:], months)
-                equal = eq if set(table.key) <= set(table.required) else F.equal_null
-                same_key = [equal(rows[name], replaced[name]) for name in table.key]
-                rows = rows.join(replaced, same_key, "left_anti")
-            current.append(rows)
+            if table.key and (later := [p for p in parts[position:] if p.months != []]):
+                rows = self._without_replaced(table, rows, later, months)
+            current.append(rows.drop(MONTH_COLUMN))
         return reduce(DataFrame.unionByName, current) if current else table.empty(self.spark)
 
+    def _without_replaced(
+        self, table: Table, rows: DataFrame, later: list[Part], months: list[int] | None
+    ) -> DataFrame:
+        """Only the months in which ``later`` parts replace something take part in the join."""
+        replaced = self._replaced_keys(table, later, months)
+        equal = eq if set(table.key) <= set(table.required) else F.equal_null
+        same_key = [equal(rows[name], replaced[name]) for name in table.key]
+        if not table.month_of or (touched := _touched_months(later)) is None:
+            return rows.join(replaced, same_key, "left_anti")
+        is_touched = F.zeroifnull(MONTH_COLUMN).isin(touched)
+        remaining = rows.filter(is_touched).join(replaced, same_key, "left_anti")
+        if months is not None and set(months) <= set(touched):
+            return remaining
+        return remaining.unionByName(rows.filter(~is_touched))
+
     def _merge_small_parts(self, table: Table) -> None:
         """Join the latest parts once they have grown to half the size of the part before them.
 
@@ -254,4 +297,11 @@ class Store:
             keys = Table(f"{table.name}_keys", {name: table.columns[name] for name in table.key})
             replaced, _ = self._write(keys, self._replaced_keys(table, parts[kept:]).distinct(), {})
             merged = merged._replace(replaces=replaced.path)
+        merged = merged._replace(months=_touched_months(parts[kept:]), up_to=parts[kept].up_to)
         self._parts[table.name] = [*parts[:kept], merged]
+
+
+def _touched_months(parts: list[Part]) -> list[int] | None:
+    if any(part.months is None for part in parts):
+        return None
+    return sorted({month for part in parts for month in part.months})

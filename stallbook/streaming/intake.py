@@ -8,34 +8,17 @@ matched against them by ordinary joins, whose hot keys Spark splits.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.functions.keys import is_complete
 from stallbook.operators.joins import sieve
-from stallbook.session import cached, concurrently, scratch_location
+from stallbook.session import concurrently, scratch_location
 from stallbook.sources.feeds import EXTERNAL, STAGED_ORDERS, TWO_TABLE
 from stallbook.sources.reader import read_table
 from stallbook.sources.store import Store
 from stallbook.sources.tables import EXT_CUSTOMERS, EXT_ORDERS, SRC2_OFFERS, SRC2_ORDERS, Table
-from stallbook.streaming.runner import Pace, rows_of, start_stream, stream_table, stream_tables
-
-FINGERPRINT = "fingerprint"
-
-
-def _add_unseen(store: Store, table: Table, rows: DataFrame) -> int:
-    """Append those of ``rows`` that ``table`` lacks, each once, and return their number.
-
-    Every row is stored with its SHA-256 digest, so later batches read one column, not its texts.
-    """
-    stored = Table(table.name, table.columns | {FINGERPRINT: "binary"})
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
-    rows = rows.select(*table.columns).distinct().withColumn(FINGERPRINT, digest)
-    if not store.holds(stored):
-        return store.add(stored, rows)["rows"]
-    with cached(rows):
-        seen = sieve(store.read(stored).select(FINGERPRINT), rows, [FINGERPRINT], rows.count())
-        return store.add(stored, rows.join(seen, FINGERPRINT, "left_anti"))["rows"]
+from stallbook.sources.unseen import add_unseen
+from stallbook.streaming.runner import Inbox, Pace, rows_of
 
 
 def start_external_intake(
@@ -45,10 +28,11 @@ def start_external_intake(
 
     def stage_batch(batch: DataFrame, store: Store) -> None:
         data = {EXT_ORDERS: batch, EXT_CUSTOMERS: read_table(spark, sources, EXT_CUSTOMERS)}
-        _add_unseen(store, STAGED_ORDERS, EXTERNAL.normalise(data, keep_repeats=False))
+        add_unseen(store, STAGED_ORDERS, EXTERNAL.normalise(data, keep_repeats=False))
         store.publish()
 
-    return start_stream(stream_table(spark, sources, EXT_ORDERS, pace), location, pace, stage_batch)
+    inbox = Inbox(spark, sources, [EXT_ORDERS], pace)
+    return inbox.start(inbox.arrivals(), location, stage_batch)
 
 
 def start_two_table_intake(
@@ -65,8 +49,8 @@ def start_two_table_intake(
         earlier_orders = store.read(SRC2_ORDERS)
         order_count, offer_count = concurrently(
             spark,
-            partial(_add_unseen, store, SRC2_ORDERS, rows_of(batch, SRC2_ORDERS)),
-            partial(_add_unseen, store, SRC2_OFFERS, rows_of(batch, SRC2_OFFERS)),
+            partial(add_unseen, store, SRC2_ORDERS, rows_of(batch, SRC2_ORDERS)),
+            partial(add_unseen, store, SRC2_OFFERS, rows_of(batch, SRC2_OFFERS)),
         )
         new_orders, new_offers = map(store.read_last_write, (SRC2_ORDERS, SRC2_OFFERS))
         all_offers = sieve(store.read(SRC2_OFFERS), new_orders, key, order_count)
@@ -76,8 +60,8 @@ def start_two_table_intake(
         store.add(STAGED_ORDERS, of_new_orders.unionByName(of_new_offers))
         store.publish()
 
-    arrivals = stream_tables(spark, sources, TWO_TABLE.tables, pace).filter(is_complete(key))
-    return start_stream(arrivals, location, pace, stage_batch)
+    inbox = Inbox(spark, sources, TWO_TABLE.tables, pace)
+    return inbox.start(inbox.arrivals().filter(is_complete(key)), location, stage_batch)
 
 
 def stream_external_intake(

@@ -10,7 +10,7 @@ from stallbook.session import scratch_location
 from stallbook.sources.reader import read_table
 from stallbook.sources.store import Store
 from stallbook.sources.tables import D_PRODUCT, F_ORDER, SRC1_WIDE, Table
-from stallbook.streaming.runner import Pace, add_to, start_stream, stream_table
+from stallbook.streaming.runner import Inbox, Pace, add_to
 
 STATUSES_SEEN = Table(
     "statuses_seen",
@@ -43,8 +43,9 @@ def start_order_tracking(
     The state is a count and a date per order and status. It has a fixed width and is combined
     before the shuffle, however often an order is sent. A batch writes only the entries it touched.
     """
+    inbox = Inbox(spark, sources, [SRC1_WIDE], pace)
     seen = (
-        stream_table(spark, sources, SRC1_WIDE, pace)
+        inbox.arrivals()
         .filter(F.col("order_id").isNotNull())
         .groupBy(*STATUSES_SEEN.key)
         .agg(
@@ -52,7 +53,7 @@ def start_order_tracking(
             F.count("*").alias("rows_seen"),
         )
     )
-    return start_stream(seen, location, pace, add_to(STATUSES_SEEN), output_mode="update")
+    return inbox.start(seen, location, add_to(STATUSES_SEEN), output_mode="update")
 
 
 def order_statuses(spark: SparkSession, location: str) -> DataFrame:
@@ -95,7 +96,8 @@ def start_daily_sales(
         store.replace(DAILY_SALES, totals)
         store.publish()
 
-    return start_stream(stream_table(spark, folder, F_ORDER, pace), location, pace, add_batch)
+    inbox = Inbox(spark, folder, [F_ORDER], pace)
+    return inbox.start(inbox.arrivals(), location, add_batch)
 
 
 def stream_order_status(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:

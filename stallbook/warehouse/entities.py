@@ -15,6 +15,9 @@ from stallbook.sources.tables import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER
 
 # The date of the order from which a dimension row has its values.
 VALUES_DATE = "values_date"
+# Set on a row that has its values from a load. Those of an adopted row yield to any that arrive.
+RECEIVED = "received"
+_NOTE_TYPES = {VALUES_DATE: "date", RECEIVED: "boolean"}
 
 
 @dataclass(frozen=True)
@@ -30,7 +33,7 @@ class Entity(MergeRule):
         """The table as the warehouse keeps it: with its notes, and replaceable row by row."""
         return Table(
             self.table.name,
-            self.table.columns | dict.fromkeys(self.notes, "date"),
+            self.table.columns | {name: _NOTE_TYPES[name] for name in self.notes},
             required=(*(name for name in self.table.columns if name.endswith("_id")), "load_dttm"),
             key=(self.id,),
             month_of=self.month_of,
@@ -45,8 +48,8 @@ def _dimension(name: str, table: Table, key: tuple[str, ...], values: tuple[str,
         id=f"{name}_id",
         key=key,
         values=values,
-        notes=(VALUES_DATE,),
-        rank=lambda: F.struct(VALUES_DATE, *values),
+        notes=(RECEIVED, VALUES_DATE),
+        rank=lambda: F.struct(RECEIVED, VALUES_DATE, *values),
     )
 
 
@@ -74,8 +77,8 @@ ORDER = Entity(
     id="order_id",
     key=("product_id", "craftsman_id", "customer_id", "order_created_date"),
     values=("order_completion_date", "order_status"),
-    notes=(),
-    rank=order_state,
+    notes=(RECEIVED,),
+    rank=lambda: F.struct(RECEIVED, order_state(), "order_completion_date", "order_status"),
     month_of="order_created_date",
 )
 

@@ -1,10 +1,10 @@
 """The stored warehouse and its load: stage, merge the dimensions, look up ids, merge the facts."""
 
-import logging
+import sys
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from functools import partial, reduce
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +16,12 @@ from stallbook.session import concurrently
 from stallbook.sources.feeds import FEEDS, STAGED_ORDERS, Feed, read_staged
 from stallbook.sources.reader import table_path
 from stallbook.sources.store import Store, stored_month
+from stallbook.sources.unseen import add_unseen
 from stallbook.warehouse.entities import (
     DIMENSIONS,
     ENTITIES,
     ORDER,
+    RECEIVED,
     STAGED_ORDER_KEY,
     VALUES_DATE,
     Entity,
@@ -44,11 +46,8 @@ LOAD_COUNTS = (
 )
 
 
-class Extent(NamedTuple):
-    """How many rows are staged, and in which months their orders were created."""
-
-    rows: int
-    months: list[int]
+class Backdated(ValueError):
+    """Rows would be written under a stamp that reports may already have read past."""
 
 
 class Warehouse:
@@ -65,6 +64,9 @@ class Warehouse:
 
     def __init__(self, store: Store):
         self.spark = store.spark
+        self._continue_from(store)
+
+    def _continue_from(self, store: Store) -> None:
         self.store = store
         self.state = store.state
         self.state.setdefault("rows", {entity.name: 0 for entity in ENTITIES})
@@ -77,12 +79,18 @@ class Warehouse:
 
     @classmethod
     def adopt(
-        cls, spark: SparkSession, location: str, folder: str, entities: Sequence[Entity] = ENTITIES
+        cls,
+        spark: SparkSession,
+        location: str,
+        folder: str,
+        entities: Sequence[Entity] = ENTITIES,
+        reported: bool = True,
     ) -> "Warehouse":
         """Start a warehouse from the star tables in ``folder``, which is only ever read.
 
-        Nothing is copied: the first load writes the merged tables to ``location``. New ids will
-        lie above the ids that facts point to as well, so that no orphan fact gains a stranger.
+        Nothing is copied, so the folder is needed until :meth:`compact`. New ids will lie above the
+        ids that facts point to as well, so that no orphan fact gains a stranger. Unless the star is
+        ``reported`` on before the first load, its stamps set no bound to that load's run time.
         """
         warehouse = cls.open(spark, location)
         if warehouse.store.version:
@@ -106,7 +114,7 @@ class Warehouse:
             warehouse.state["last_id"][entity.name] = max(
                 row[entity.id] or 0 for row in found.values()
             )
-        if stamps := [row["stamp"] for row in found.values() if row["stamp"]]:
+        if reported and (stamps := [row["stamp"] for row in found.values() if row["stamp"]]):
             warehouse.record_stamp(max(stamps))
         warehouse.store.publish()
         return warehouse
@@ -121,6 +129,15 @@ class Warehouse:
         """No row is stamped later than this."""
         return datetime.fromisoformat(self.state.get("latest_stamp", datetime.min.isoformat()))
 
+    @property
+    def latest_delivery(self) -> date:
+        """The day of the latest daily delivery that was loaded."""
+        return date.fromisoformat(self.state.get("latest_delivery", date.min.isoformat()))
+
+    def next_stamp(self, wanted: datetime) -> datetime:
+        """``wanted``, or the first moment after it that every report will still pick up."""
+        return max(wanted, self.latest_stamp + timedelta(microseconds=1))
+
     def record_stamp(self, moment: datetime) -> None:
         """Note that rows are being stamped with ``moment``."""
         self.state["latest_stamp"] = max(moment, self.latest_stamp).isoformat()
@@ -137,8 +154,12 @@ class Warehouse:
         """The tables as the latest finished load left them."""
         return Star.from_store(self.store, entities)
 
+    def last_written(self, entity: Entity) -> DataFrame:
+        """The rows that the latest load wrote to one table."""
+        return self.store.read_last_write(entity.stored).drop(*entity.notes)
+
     def quarantine(self) -> DataFrame:
-        """The staged rows that were kept out of the facts, each with all of its reasons."""
+        """Every staged row that any load kept out of the facts, once, with all of its reasons."""
         return self.store.read(REFUSED_ORDERS)
 
     def load_log(self) -> DataFrame:
@@ -146,65 +167,67 @@ class Warehouse:
         counts = ", ".join(f"{name} bigint" for name in LOAD_COUNTS)
         log = self.store.log(
             "load struct<version bigint, run_time timestamp_ntz, staged_rows bigint, "
-            f"tables array<struct<table_name string, {counts}>>>"
+            f"arrival_date date, tables array<struct<table_name string, {counts}>>>"
         )
         return (
             log.filter(F.col("id") == F.col("load.version"))
             .select("load.*")
-            .select("version", "run_time", "staged_rows", F.inline("tables"))
+            .select("version", "run_time", "arrival_date", "staged_rows", F.inline("tables"))
         )
 
     def load(
-        self, staged: DataFrame, run_time: datetime, on_match: OnMatch = OnMatch.RESTAMP
+        self,
+        staged: DataFrame,
+        run_time: datetime,
+        on_match: OnMatch = OnMatch.CHANGES_ONLY,
+        delivery: date | None = None,
     ) -> "Warehouse":
-        """Merge ``staged`` rows into all four tables."""
-        return self.start_load(staged, run_time, on_match).finish_load()
+        """Merge ``staged`` rows into all four tables. The day of a ``delivery`` goes to the log."""
+        return self.start_load(staged, run_time, on_match, delivery).finish_load()
 
     def start_load(
-        self, staged: DataFrame, run_time: datetime, on_match: OnMatch = OnMatch.RESTAMP
+        self,
+        staged: DataFrame,
+        run_time: datetime,
+        on_match: OnMatch = OnMatch.CHANGES_ONLY,
+        delivery: date | None = None,
     ) -> "Warehouse":
         """The first half of a load: publish the staged rows, the quarantine and the dimensions.
 
-        An earlier load that was stopped is finished first.
+        An earlier load that was stopped is finished first. A load at or before the latest stamp may
+        only be a repeat. It is tried to its end and restamps nothing; if it would insert or change
+        a row, it raises :class:`Backdated` and publishes nothing.
         """
         self.finish_load()
-        keys = {d.name: d.key for d in DIMENSIONS} | {ORDER.name: STAGED_ORDER_KEY}
-        # Written, not cached: five jobs read their own few columns of it, and so does a restart.
-        measured = self.store.replace(
-            STAGED_ORDERS,
-            staged.withColumns(
-                {f"no_{name}": ~is_complete(key) for name, key in keys.items()}
-                | {"month": stored_month(ORDER.stored)}
-            ),
-            months=F.collect_set("month"),
-            **{name: F.count_if(f"no_{name}") for name in keys},
-        )
+        backdated = run_time <= self.latest_stamp
+        if backdated and on_match is OnMatch.RESTAMP:
+            on_match = OnMatch.CHANGES_ONLY
         self.state[SETTLED_VERSION] = self.store.version
-        self.state["load"] = {
-            "run_time": run_time.isoformat(),
-            "on_match": on_match,
-            "staged_rows": measured["rows"],
-            "months": sorted(measured["months"]),
-            "rejected": {name: measured[name] for name in keys},
-        }
-        staged = self.store.read(STAGED_ORDERS)
-        # Other loads see the sources whole, and with them all that is wrong there now.
-        set_aside = self.store.add if on_match is OnMatch.ADVANCE_ONLY else self.store.replace
-        _, *self.state["load"]["tables"] = concurrently(
-            self.spark,
-            partial(set_aside, REFUSED_ORDERS, refused_orders(staged)),
-            *(partial(self._load_table, dimension, staged) for dimension in DIMENSIONS),
-        )
+        load = self.state["load"] = {"run_time": run_time.isoformat(), "on_match": on_match}
+        if delivery:
+            load["arrival_date"] = self.state["latest_delivery"] = delivery.isoformat()
+        try:
+            load |= self._stage(staged)
+            staged = self.store.read(STAGED_ORDERS)
+            _, *load["tables"] = concurrently(
+                self.spark,
+                partial(add_unseen, self.store, REFUSED_ORDERS, refused_orders(staged)),
+                *(partial(self._load_table, dimension, staged) for dimension in DIMENSIONS),
+            )
+            if backdated:
+                self._load_facts()
+                if any(table["rows_inserted"] or table["rows_changed"] for table in load["tables"]):
+                    raise Backdated(f"New data needs a run time after {self.latest_stamp}.")
+        except Exception:
+            self._continue_from(Store(self.spark, self.store.location, self.store.version))
+            raise
         self.store.publish()
         return self
 
     def finish_load(self) -> "Warehouse":
         """The second half of a load: merge and publish the facts. Does nothing if none is open."""
         if self.unfinished:
-            load = self.state["load"]
-            load["tables"].append(self._load_table(ORDER, self.store.read(STAGED_ORDERS)))
-            load["version"] = self.store.version + 1
-            del self.state[SETTLED_VERSION]
+            self._load_facts()
             self.store.publish()
         return self
 
@@ -213,70 +236,76 @@ class Warehouse:
         entity: Entity,
         incoming: DataFrame,
         run_time: datetime,
-        on_match: OnMatch = OnMatch.RESTAMP,
-        extent: Extent | None = None,
+        on_match: OnMatch,
+        counted: int = sys.maxsize,
     ) -> dict[str, int]:
         """Merge staged rows into a dimension, or candidates into the facts, without publishing.
 
-        The table is rewritten whole. Given the ``extent`` of the staged rows, only stored rows that
-        they may match are joined instead, and only rows that are inserted or altered are written.
+        Of the facts only the candidates' months are read. If ``incoming`` was ``counted`` and is
+        small, only stored rows that it may match are joined. Only altered rows are written.
         """
-        whole = extent is None
-        if entity is not ORDER:
+        months = None
+        if entity is ORDER:
+            # Looked up once, since every stored part is sieved through them before they are merged.
+            in_months = F.collect_set(stored_month(ORDER.stored))
+            measured = self.store.replace(CANDIDATE_FACTS, incoming, months=in_months)
+            counted, months = measured["rows"], sorted(measured["months"])
+            incoming = self.store.read(CANDIDATE_FACTS)
+        else:
             incoming = incoming.withColumnRenamed("order_created_date", VALUES_DATE)
+        last_id = self.last_id(entity)
         merged = merge(
-            self._stored_rows(entity, incoming, extent),
-            incoming,
+            self._rows_to_match(entity, incoming, counted, months),
+            incoming.withColumn(RECEIVED, F.lit(True)),
             entity,
             on_match=on_match,
             run_time=run_time,
-            last_id=self.last_id(entity),
-            whole=whole,
+            last_id=last_id,
         )
         flags = {f"rows_{flag}": F.count_if(flag) for flag in ("inserted", "matched", "changed")}
-        write = self.store.replace if whole else self.store.add
-        measured = write(entity.stored, merged, last_id=F.max(entity.id), **flags)
+        highest = F.greatest(F.max(entity.id), F.lit(last_id))
+        measured = self.store.merge(
+            entity.stored, merged, last_id, F.col("altered"), highest=highest, **flags
+        )
 
         before = self.state["rows"][entity.name]
-        counts = {name: measured[name] for name in flags} | {"rows_before": before}
-        counts["rows_after"] = measured["rows"] if whole else before + counts["rows_inserted"]
-        self.state["rows"][entity.name] = counts["rows_after"]
-        if counts["rows_inserted"]:
-            self.state["last_id"][entity.name] = measured["last_id"]
+        after = self.state["rows"][entity.name] = before + measured["rows_inserted"]
+        self.state["last_id"][entity.name] = measured["highest"]
         self.record_stamp(run_time)
-        return counts
+        return {"rows_before": before, "rows_after": after} | {n: measured[n] for n in flags}
 
     def compact(self) -> None:
-        """Fold what small loads have added into one part per table, for the fastest reading."""
+        """Rewrite each table as one part of its own, which is the fastest to read."""
         concurrently(self.spark, *(partial(self.store.compact, e.stored) for e in ENTITIES))
         self.store.publish()
 
-    def _stored_rows(self, entity: Entity, incoming: DataFrame, extent: Extent | None) -> DataFrame:
-        if extent is None:
-            return self.store.read(entity.stored)
-        may_match = partial(sieve, wanted=incoming, key=entity.key, counted=extent.rows)
-        return self.store.read(entity.stored, extent.months, may_match)
-
-    def _candidates(self, staged: DataFrame, extent: Extent | None) -> DataFrame:
-        dimensions = Star({d: self._stored_rows(d, staged, extent) for d in DIMENSIONS})
-        candidates = candidate_facts(look_up(staged, dimensions))
-        if extent is None:
-            return candidates
-        # Looked up once, since every stored part is sieved through them before they are merged.
-        self.store.replace(CANDIDATE_FACTS, candidates)
-        return self.store.read(CANDIDATE_FACTS)
-
-    def _load_table(self, entity: Entity, staged: DataFrame) -> dict[str, Any]:
-        """One table's share of the open load. Only a load that restamps much of it rewrites it."""
+    def _stage(self, staged: DataFrame) -> dict[str, Any]:
+        """Written, not cached: five jobs read their own few columns, and so does a restart."""
+        keys = {d.name: d.key for d in DIMENSIONS} | {ORDER.name: STAGED_ORDER_KEY}
+        flagged = staged.withColumns({f"no_{name}": ~is_complete(k) for name, k in keys.items()})
+        rejected = {name: F.count_if(f"no_{name}") for name in keys}
+        measured = self.store.replace(STAGED_ORDERS, flagged, **rejected)
+        return {"staged_rows": measured["rows"], "rejected": {n: measured[n] for n in keys}}
+
+    def _rows_to_match(
+        self, entity: Entity, incoming: DataFrame, counted: int, months: list[int] | None = None
+    ) -> DataFrame:
+        may_match = partial(sieve, wanted=incoming, key=entity.key, counted=counted)
+        return self.store.read(entity.stored, months, may_match)
+
+    def _load_facts(self) -> None:
+        load, staged = self.state["load"], self.store.read(STAGED_ORDERS)
+        dimensions = {d: self._rows_to_match(d, staged, load["staged_rows"]) for d in DIMENSIONS}
+        candidates = candidate_facts(look_up(staged, Star(dimensions)))
+        load["tables"].append(self._load_table(ORDER, candidates))
+        load["version"] = self.store.version + 1
+        del self.state[SETTLED_VERSION]
+
+    def _load_table(self, entity: Entity, incoming: DataFrame) -> dict[str, Any]:
+        """One table's share of the open load."""
         load = self.state["load"]
         run_time, on_match = datetime.fromisoformat(load["run_time"]), OnMatch(load["on_match"])
-        extent = Extent(load["staged_rows"], load["months"])
-        facts = self.state["rows"][ORDER.name]
-        restamps_much = on_match is OnMatch.RESTAMP and 2 * extent.rows >= facts
-        whole = restamps_much or not facts or self.store.borrows(entity.stored)
-        within = None if whole else extent
-        incoming = self._candidates(staged, within) if entity is ORDER else staged
-        counts = self.upsert(entity, incoming, run_time, on_match, within)
+        counts = self.upsert(entity, incoming, run_time, on_match, load["staged_rows"])
         rejected = load["rejected"][entity.name]
         return {"table_name": entity.table.name, "rows_rejected": rejected, **counts}
 
@@ -286,20 +315,13 @@ def load_sources(
     sources: str,
     location: str,
     run_time: datetime,
-    on_match: OnMatch = OnMatch.RESTAMP,
+    on_match: OnMatch = OnMatch.CHANGES_ONLY,
     feeds: Sequence[Feed] = FEEDS,
 ) -> Warehouse:
     """Load the source tables in the folder ``sources`` into the warehouse at ``location``.
 
     Nothing is ever deleted, and repeating a load changes nothing. Reports pick up what is stamped
-    after their watermark, so new data needs a ``run_time`` later than that of earlier loads.
+    after their watermark, so new data is refused unless ``run_time`` is later than all stamps.
     """
-    warehouse = Warehouse.open(spark, location)
-    backdated = run_time <= warehouse.latest_stamp
-    warehouse.load(read_staged(spark, sources, feeds), run_time, on_match)
-    loaded = warehouse.state["load"]["tables"]
-    if backdated and any(table["rows_inserted"] or table["rows_changed"] for table in loaded):
-        logging.getLogger(__name__).warning(
-            "%s already had rows stamped %s or later; rebuild its reports.", location, run_time
-        )
-    return warehouse
+    staged = read_staged(spark, sources, feeds)
+    return Warehouse.open(spark, location).load(staged, run_time, on_match)

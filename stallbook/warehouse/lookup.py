@@ -57,10 +57,20 @@ def candidate_facts(looked_up: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_orders(looked_up: DataFrame) -> DataFrame:
-    """The rows that :func:`candidate_facts` leaves out, with the dimensions that they miss."""
-    reasons = {f"unknown_{d.name}": F.col(found).isNull() for d, found in _FOUND.items()}
-    return _flagged(looked_up, reasons)
+def unmatched_orders(staged: DataFrame, star: Star) -> DataFrame:
+    """The staged rows that :func:`candidate_facts` leaves out, with the dimensions that they miss.
+
+    Only key columns are compared with the dimensions. Whole rows meet just the unknown keys.
+    """
+    reasons = {}
+    rows = staged
+    for dimension in DIMENSIONS:
+        key, reason = list(dimension.key), f"unknown_{dimension.name}"
+        unknown = staged.select(*key).distinct().join(star[dimension], key, "left")
+        unknown = unknown.filter(F.col(dimension.id).isNull()).select(*key, F.lit(1).alias(reason))
+        rows = lookup_join(rows, unknown, key, "left")
+        reasons[reason] = F.col(reason).isNotNull() | ~is_complete(key)
+    return _flagged(rows, reasons)
 
 
 def _flagged(rows: DataFrame, reasons: dict[str, Column]) -> DataFrame:

@@ -14,10 +14,18 @@ from pyspark.sql import functions as F
 from stallbook.defaults import RUN_TIME
 from stallbook.functions.periods import stamp
 from stallbook.operators.merge import OnMatch
-from stallbook.session import concurrently, materialise, scratch_location
-from stallbook.sources.feeds import EXTERNAL, FEEDS, combine_feeds, read_feeds, read_staged
+from stallbook.session import concurrently, scratch_location
+from stallbook.sources.feeds import (
+    EXTERNAL,
+    FEEDS,
+    STAGED_ORDERS,
+    combine_feeds,
+    read_feeds,
+    read_staged,
+)
 from stallbook.sources.store import Store
 from stallbook.sources.tables import STAGING_COLUMNS, Table
+from stallbook.sources.unseen import add_unseen
 from stallbook.warehouse.entities import (
     CRAFTSMAN,
     CUSTOMER,
@@ -75,15 +83,15 @@ def changed_values(before: Star, after: Star, run_time: datetime) -> DataFrame:
 def adopted(
     spark: SparkSession, folder: str, location: str | None, entities: Sequence[Entity] = ENTITIES
 ) -> Warehouse:
-    """A new warehouse that starts from the star in ``folder``."""
+    """A new warehouse, on which there is no report yet, from the star in ``folder``."""
     location = location or scratch_location(spark, "warehouse")
-    return Warehouse.adopt(spark, location, folder, entities)
+    return Warehouse.adopt(spark, location, folder, entities, reported=False)
 
 
 def warehouse_load(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Load all four sources into the given warehouse, and describe every resulting fact."""
     before = adopted(spark, folder, location)
-    after = load_sources(spark, folder, before.store.location, RUN_TIME)
+    after = load_sources(spark, folder, before.store.location, RUN_TIME, OnMatch.RESTAMP)
     orders = described_orders(after.star())
     return orders.select(before.known_id(ORDER).alias("prior_order_id"), "*")
 
@@ -127,7 +135,7 @@ def external_source_onboarding(
 ) -> DataFrame:
     """Load the acquired site alone into the given warehouse, and count the effect on each table."""
     location = adopted(spark, folder, location).store.location
-    warehouse = load_sources(spark, folder, location, RUN_TIME, feeds=[EXTERNAL])
+    warehouse = load_sources(spark, folder, location, RUN_TIME, OnMatch.RESTAMP, [EXTERNAL])
     return warehouse.load_log().select("table_name", *LOAD_COUNTS)
 
 
@@ -141,8 +149,8 @@ def _upsert(
     prior_id = warehouse.known_id(entity).alias("prior_id")
     concurrently(
         warehouse.spark,
-        partial(warehouse.upsert, entity, incoming, RUN_TIME),
-        *(partial(warehouse.store.replace, t, rows.distinct()) for t, rows in quarantines.items()),
+        partial(warehouse.upsert, entity, incoming, RUN_TIME, OnMatch.RESTAMP),
+        *(partial(add_unseen, warehouse.store, table, rows) for table, rows in quarantines.items()),
     )
     warehouse.store.publish()
     return warehouse.star([entity])[entity].select(prior_id, "*")
@@ -175,19 +183,24 @@ def upsert_order(spark: SparkSession, folder: str, location: str | None = None)
     """The facts after merging those staged orders that the dimensions, as given, already know."""
     orders = combine_feeds(read_feeds(spark, folder))
     warehouse = adopted(spark, folder, location)
-    found = materialise(look_up(orders, warehouse.star(DIMENSIONS)))
-    quarantines = {REFUSED_ORDERS: refused_orders(found), UNMATCHED_ORDERS: unmatched_orders(found)}
-    facts = _upsert(warehouse, ORDER, candidate_facts(found), quarantines)
+    dimensions = warehouse.star(DIMENSIONS)
+    quarantines = {
+        REFUSED_ORDERS: refused_orders(orders),
+        UNMATCHED_ORDERS: unmatched_orders(orders, dimensions),
+    }
+    facts = _upsert(warehouse, ORDER, candidate_facts(look_up(orders, dimensions)), quarantines)
     return facts.withColumnRenamed("prior_id", "prior_order_id")
 
 
 def fact_candidates(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Staged orders under the ids of the given dimensions; those not found go to a quarantine."""
-    found = materialise(look_up(read_staged(spark, folder), Star.read(spark, folder, DIMENSIONS)))
+    dimensions = Star.read(spark, folder, DIMENSIONS)
     store = Store(spark, location or scratch_location(spark, "staging"))
-    store.replace(UNMATCHED_ORDERS, unmatched_orders(found))
+    store.replace(STAGED_ORDERS, read_staged(spark, folder))
+    staged = store.read(STAGED_ORDERS)
+    store.replace(UNMATCHED_ORDERS, unmatched_orders(staged, dimensions))
     store.publish()
-    return candidate_facts(found)
+    return candidate_facts(look_up(staged, dimensions))
 
 
 def staged_rows_quarantine(

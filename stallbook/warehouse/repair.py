@@ -13,7 +13,7 @@ from stallbook.operators.joins import lookup_join
 from stallbook.session import concurrently
 from stallbook.sources.tables import Table
 from stallbook.warehouse.entities import CUSTOMER, ORDER
-from stallbook.warehouse.load import Warehouse
+from stallbook.warehouse.load import Backdated, Warehouse
 from stallbook.warehouse.queries import adopted
 
 MERGED_CUSTOMERS = Table("merged_customers", {"removed_id": "bigint", "kept_id": "bigint"})
@@ -37,28 +37,25 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
 def merge_duplicate_customers(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Remove duplicate customers and hand their orders to the row that stays, in one version.
 
-    Moved orders are stamped with ``run_time``, so the next refresh recomputes the customer who
-    stays and drops those who left. Returns each ``removed_id`` with its ``kept_id``.
+    Moved orders are stamped with ``run_time``, which must follow all stamps. So the next refresh
+    recomputes the customer who stays and drops those who left. Returns each ``removed_id`` with its
+    ``kept_id``.
     """
     store = warehouse.finish_load().store
     customers = store.read(CUSTOMER.stored)
     removed = store.replace(MERGED_CUSTOMERS, duplicate_customers(customers))["rows"]
     merged = store.read(MERGED_CUSTOMERS)
     if removed:
+        if run_time <= warehouse.latest_stamp:
+            raise Backdated(f"A repair needs a run time after {warehouse.latest_stamp}.")
         is_removed = F.col(CUSTOMER.id) == F.col("removed_id")
-        whole = store.borrows(ORDER.stored)
-        orders = store.read(ORDER.stored).join(merged, is_removed, "left" if whole else "inner")
-        orders = orders.withColumns(
-            {
-                CUSTOMER.id: F.coalesce("kept_id", CUSTOMER.id),
-                "load_dttm": F.when(is_removed, stamp(run_time)).otherwise(F.col("load_dttm")),
-            }
-        )
+        orders = store.read(ORDER.stored).join(merged, is_removed)
+        orders = orders.withColumns({CUSTOMER.id: F.col("kept_id"), "load_dttm": stamp(run_time)})
         staying = customers.join(merged, is_removed, "left_anti")
         concurrently(
             warehouse.spark,
             partial(store.replace, CUSTOMER.stored, staying),
-            partial(store.replace if whole else store.add, ORDER.stored, orders),
+            partial(store.merge, ORDER.stored, orders, warehouse.last_id(ORDER), F.lit(True)),
         )
         warehouse.state["rows"][CUSTOMER.name] -= removed
         warehouse.record_stamp(run_time)

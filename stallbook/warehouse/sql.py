@@ -3,7 +3,7 @@
 Which new id goes to which row is the load's own affair, so results leave new ids out.
 """
 
-from stallbook.sources.sql import STAGED_EXTERNAL_ORDERS, STAGED_ORDERS
+from stallbook.sources.sql import DELIVERED_ORDERS, STAGED_EXTERNAL_ORDERS, STAGED_ORDERS
 
 KEYS = {
     "craftsman": "craftsman_name, craftsman_email",
@@ -41,7 +41,7 @@ def filled(key: str) -> str:
     return "(" + " and ".join(f"{name} is not null" for name in key.split(", ")) + ")"
 
 
-def _merged(entity: str, stored: str, incoming: str) -> str:
+def _merged(entity: str, stored: str, incoming: str, last_id: int = 1 << 62) -> str:
     key, values = KEYS[entity], VALUES[entity]
     latest_first = ", ".join(f"{name} desc nulls last" for name in ["order_created_date", *values])
     taken = ", ".join(f"if(w.hit, w.{name}, s.{name}) as {name}" for name in [*values, "load_dttm"])
@@ -59,12 +59,12 @@ def _merged(entity: str, stored: str, incoming: str) -> str:
         w.hit and ({" or ".join(f"w.{v} is distinct from s.{v}" for v in values)}) as changed
     from {stored} s left join winners w using ({key})
     union all by name
-    select (1::bigint << 62) + row_number() over (order by {key}) as {entity}_id, * exclude (hit)
+    select {last_id} + row_number() over (order by {key}) as {entity}_id, * exclude (hit)
     from winners anti join {stored} s using ({key})
     """
 
 
-def _candidates(prefix: str) -> str:
+def _candidates(prefix: str, staged: str = "staged") -> str:
     joins = "\n".join(
         f"""join (select {KEYS[e]}, min({e}_id) as {e}_found from {prefix}{TABLES[e]} group by all)
             using ({KEYS[e]})"""
@@ -73,7 +73,7 @@ def _candidates(prefix: str) -> str:
     return f"""
     select product_found as product_id, craftsman_found as craftsman_id,
         customer_found as customer_id, order_created_date, order_completion_date, order_status
-    from staged {joins}
+    from {staged} {joins}
     """
 
 
@@ -87,6 +87,47 @@ def after_load(query: str, staged: str = STAGED_ORDERS, start_empty: bool = Fals
     return f"with {', '.join(steps)} select * from ({query})"
 
 
+def after_deliveries(query: str, deliveries: int) -> str:
+    """``query`` over the tables ``day0_f_order``, ``day1_f_order`` and so on, and their ``days``.
+
+    SQL has no loop, so the statement is written out for at most a given number of ``deliveries``.
+    """
+    steps = [
+        f"delivered as materialized ({DELIVERED_ORDERS})",
+        "days as (select arrival_date, rank() over (order by arrival_date) as day"
+        " from delivered group by arrival_date)",
+        *(f"day0_{table} as (from {table})" for table in TABLES.values()),
+    ]
+    for day in range(1, deliveries + 1):
+        staged = f"(from delivered join days using (arrival_date) where day = {day})"
+        for entity, table in TABLES.items():
+            columns = ", ".join([f"{entity}_id", KEYS[entity], *VALUES[entity], "load_dttm"])
+            incoming = f"({_candidates(f'day{day}_', staged)})" if entity == "order" else staged
+            merged = _merged(entity, f"day{day - 1}_{table}", incoming, (1 << 62) + (day << 40))
+            steps.append(f"merged{day}_{table} as materialized ({merged})")
+            steps.append(f"day{day}_{table} as (select {columns} from merged{day}_{table})")
+    return f"with {', '.join(steps)} select * from ({query})"
+
+
+def rows_written_daily(deliveries: int) -> str:
+    """The rows that each of the first ``deliveries`` inserts or changes, without their new ids."""
+
+    def written(day: int, entity: str, table: str) -> str:
+        dimensions = [e for e in TABLES if e != "order"] if entity == "order" else []
+        joins = " ".join(f"join day{day}_{TABLES[e]} using ({e}_id)" for e in dimensions)
+        values = [name for e in (entity, *dimensions) for name in VALUES[e]]
+        return f"""
+        select (select arrival_date from days where day = {day}) as arrival_date,
+            '{table}' as table_name, if(prior_id is null, 'inserted', 'changed') as action,
+            if({entity}_id < {1 << 62}, {entity}_id, null) as prior_id,
+            {ORDER_KEY if dimensions else KEYS[entity]}, {", ".join(values)}
+        from (from merged{day}_{table} where prior_id is null or changed) {joins}
+        """
+
+    parts = (written(day + 1, *names) for day in range(deliveries) for names in TABLES.items())
+    return after_deliveries(" union all by name ".join(parts), deliveries)
+
+
 def _upserted(entity: str, incoming: str = "staged") -> str:
     return f"""
     with staged as ({STAGED_ORDERS})

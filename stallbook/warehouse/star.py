@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.periods import completion_days, month_number, report_period, stamp
 from stallbook.sources.reader import read_tables
-from stallbook.sources.store import Store
+from stallbook.sources.store import RowFilter, Store
 from stallbook.sources.tables import CUSTOMER_COLUMNS
 from stallbook.warehouse.entities import (
     CRAFTSMAN,
@@ -50,11 +50,17 @@ class Star:
     def read(
         cls, spark: SparkSession, folder: str, entities: Sequence[Entity] = ENTITIES
     ) -> "Star":
-        """The star, or some of its tables, from a stored warehouse or a folder of tables."""
+        """The star, or some of its tables, from a stored warehouse or a folder of tables.
+
+        A location that holds something else is refused: read as empty, it would empty a report.
+        """
         store = Store(spark, folder)
-        if store.version:
-            return cls.from_store(store, entities)
-        return cls.from_files(spark, folder, entities)
+        if not store.version:
+            return cls.from_files(spark, folder, entities)
+        store = settled(store)
+        if missing := [entity.table.name for entity in entities if not store.holds(entity.stored)]:
+            raise FileNotFoundError(f"{folder} holds no {', '.join(missing)}")
+        return cls.from_store(store, entities)
 
     @classmethod
     def from_files(cls, spark: SparkSession, folder: str, entities: Sequence[Entity]) -> "Star":
@@ -86,11 +92,9 @@ class Star:
         """The same dimensions around other facts."""
         return Star({**self.tables, ORDER: orders})
 
-    def narrowed_to(self, dimension: Entity, members: DataFrame) -> "Star":
-        """Only the rows of ``dimension`` whose id is in ``members``, and only their orders."""
-        ids = members.select(dimension.id)
-        narrowed = {e: self[e].join(ids, dimension.id, "left_semi") for e in (dimension, ORDER)}
-        return Star({**self.tables, **narrowed})
+    def narrowed_to(self, dimension: Entity, narrow: RowFilter) -> "Star":
+        """Only the rows of ``dimension`` whose id passes ``narrow``, and only their orders."""
+        return Star({**self.tables, **{e: narrow(self[e]) for e in (dimension, ORDER)}})
 
     def stamped(self, entity: Entity) -> DataFrame:
         """One table with its ``load_dttm`` under the name from :data:`STAMP_NAMES`."""

@@ -10,7 +10,7 @@ from stallbook.sources.feeds import STAGED_ORDERS
 from stallbook.sources.tables import Table
 from stallbook.warehouse.entities import CRAFTSMAN, CUSTOMER, ORDER, PRODUCT
 from stallbook.warehouse.star import Star
-from tests.support import SOURCE_TABLES, arrow_table
+from tests.support import DAILY_TABLES, SOURCE_TABLES, arrow_table
 
 DAY_1, DAY_2, DAY_3 = (datetime(2024, 6, day) for day in (1, 2, 3))
 
@@ -111,10 +111,11 @@ LATE_DAYS += [date(2025, 1, 1)]
 STAMPS = [datetime(2023, 5, 1, 2, 30)] * 12
 STAMPS += [datetime(2024, 10, 1), datetime(2024, 10, 20), datetime(2024, 11, 30, 23, 59)]
 STAMPS += [datetime(2024, 12, 25), datetime(2024, 12, 25, microsecond=1), datetime(2025, 1, 1, 2)]
+ARRIVAL_DAYS = [date(2025, 1, 1), date(2025, 1, 3)]
 
 
 def awkward_tables(seed: int) -> dict[Table, list[dict]]:
-    """All twelve tables, drawn from so few values that nulls, ties, repeats and orphans abound."""
+    """All tables, drawn from so few values that nulls, ties, repeats and orphans abound."""
     chance = random.Random(seed)
     pick = chance.choice
 
@@ -170,7 +171,12 @@ def awkward_tables(seed: int) -> dict[Table, list[dict]]:
         ]
         for table in SOURCE_TABLES
     }
-    return sources | {
+    warehouse = {
         table: [row | {"load_dttm": pick(STAMPS)} for row in rows]
         for table, rows in warehouse.items()
     }
+    deliveries = {
+        table: [disturbed(pick(orders[:120])) | {"arrival_date": day} for day in ARRIVAL_DAYS * 40]
+        for table in DAILY_TABLES
+    }
+    return sources | warehouse | deliveries

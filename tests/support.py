@@ -4,6 +4,7 @@ import math
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
+from functools import wraps
 from pathlib import Path
 
 import duckdb
@@ -12,12 +13,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from stallbook.sources.deliveries import DAILY_FEEDS
 from stallbook.sources.feeds import FEEDS
 from stallbook.sources.tables import Table
 from stallbook.warehouse.entities import ENTITIES
+from tests.result_columns import RESULT_COLUMNS
 
 SOURCE_TABLES = [table for feed in FEEDS for table in feed.tables]
-ALL_TABLES = [*SOURCE_TABLES, *(entity.table for entity in ENTITIES)]
+DAILY_TABLES = [feed.orders for feed in DAILY_FEEDS]
+ALL_TABLES = [*SOURCE_TABLES, *DAILY_TABLES, *(entity.table for entity in ENTITIES)]
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -42,7 +46,7 @@ def deliver(folder: Path | str, table: Table, rows: Iterable[Mapping]) -> Path:
 
 
 def write_tables(folder: Path, rows: Mapping[Table, Iterable[Mapping]]) -> str:
-    """A folder with all twelve tables; those not given are empty."""
+    """A folder with all tables; those not given are empty."""
     for table in ALL_TABLES:
         deliver(folder, table, rows.get(table, []))
     return str(folder)
@@ -68,10 +72,23 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) for row in rows.select(*columns or "*").collect())
 
 
+def pinned(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """``query``, failing unless its result has the names, order and types that readers rely on."""
+
+    @wraps(query)
+    def checked(*arguments, **options) -> DataFrame:
+        result = query(*arguments, **options)
+        assert ", ".join(map(" ".join, result.dtypes)) == RESULT_COLUMNS[query.__name__]
+        return result
+
+    return checked
+
+
 def stated_results(cases: Mapping[Callable, str]):
-    """Run a test once for each query and the SQL statement of its result."""
+    """Run a test once for each :func:`pinned` query and the SQL statement of its result."""
     names = [query.__name__ for query in cases]
-    return pytest.mark.parametrize(("query", "statement"), list(cases.items()), ids=names)
+    checked = [(pinned(query), statement) for query, statement in cases.items()]
+    return pytest.mark.parametrize(("query", "statement"), checked, ids=names)
 
 
 def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:

@@ -1,11 +1,14 @@
 """Reading, normalising and staging the four sources."""
 
+from pathlib import Path
+
 import pytest
 
 from stallbook.sources import feeds, sql, tables
 from stallbook.sources.reader import SchemaMismatch, read_table
 from stallbook.sources.tables import Table
-from tests.rows import customer, sent
+from stallbook.warehouse.load import load_sources
+from tests.rows import DAY_1, customer, sent
 from tests.support import assert_matches_sql, bag, deliver, stated_results, write_tables
 
 
@@ -32,6 +35,38 @@ def test_missing_and_mistyped_columns_are_refused_together(spark, tmp_path):
         read_table(spark, str(tmp_path), tables.EXT_CUSTOMERS)
 
 
+@pytest.mark.parametrize("name", ["!first [1] 100%.parquet", "~last.parquet"])
+@pytest.mark.parametrize(
+    ("column", "kind", "rows"),
+    [
+        ("customer_address", None, 1),
+        ("customer_birthday", None, 1),
+        ("product_price", None, 1),
+        ("order_status", None, 0),
+        ("product_price", "string", 1),
+    ],
+)
+def test_one_drifted_file_stops_a_load_before_it_writes(
+    spark, tmp_path, location, name, column, kind, rows
+):
+    sources = write_tables(tmp_path / "my sources", {tables.SRC1_WIDE: [sent(1)]})
+    layout = {c: t for c, t in (tables.STAGING_COLUMNS | {column: kind}).items() if t}
+    drifted = deliver(sources, Table("src1_wide", layout), [sent(2) | {column: None}] * rows)
+    drifted.rename(drifted.with_name(name))
+    with pytest.raises(SchemaMismatch, match=f"wide, {column} is {kind or 'missing'}, [^;]*$"):
+        load_sources(spark, sources, location, DAY_1)
+    assert not Path(location).exists()
+
+
+def test_a_file_without_stamps_is_refused_but_one_with_null_values_is_not(spark, tmp_path):
+    deliver(tmp_path, tables.D_CUSTOMER, [customer(1)])
+    deliver(tmp_path, tables.D_CUSTOMER, [{}])
+    assert read_table(spark, str(tmp_path), tables.D_CUSTOMER).count() == 2
+    deliver(tmp_path, Table("d_customer", tables.CUSTOMER_COLUMNS), [customer(2)])
+    with pytest.raises(SchemaMismatch, match="load_dttm is missing"):
+        read_table(spark, str(tmp_path), tables.D_CUSTOMER)
+
+
 def test_column_order_and_further_columns_do_not_matter(spark, tmp_path):
     columns = {"note": "string"} | dict(reversed(tables.CUSTOMER_COLUMNS.items()))
     deliver(tmp_path, Table("ext_customers", columns), [customer(4)])

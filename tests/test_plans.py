@@ -8,16 +8,20 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from stallbook.analytics.sketches import approx_heavy_keys
 from stallbook.operators import joins
-from stallbook.operators.joins import lookup_join, sieve
+from stallbook.operators.joins import having_id, lookup_join, sieve
 from stallbook.operators.merge import OnMatch, merge
 from stallbook.operators.ordered import top_k
+from stallbook.quality.sources import source_column_profile
+from stallbook.reports.customer import CustomerReport
 from stallbook.reports.customer_months import report_rows
-from stallbook.reports.delta import Delta, all_at
+from stallbook.reports.delta import NEVER_READ, Delta, all_at
 from stallbook.sources import tables
 from stallbook.sources.feeds import read_staged
+from stallbook.sources.store import Store
 from stallbook.streaming.intake import stream_two_table_source
-from stallbook.warehouse.entities import ORDER
+from stallbook.warehouse.entities import ORDER, RECEIVED
 from stallbook.warehouse.load import Warehouse
 from stallbook.warehouse.star import Star
 from tests.rows import DAY_1, DAY_2, DAY_3, craftsman, customer, fact, product, sent, staged
@@ -90,6 +94,7 @@ def test_a_lookup_in_a_grouped_table_splits_the_hot_key(skewed_facts):
 
 
 def test_a_merge_splits_a_natural_key_that_a_third_of_both_sides_share(skewed_facts):
+    skewed_facts = skewed_facts.withColumn(RECEIVED, F.lit(True))
     incoming = skewed_facts.withColumn("order_status", F.lit("done"))
     merged = merge(
         skewed_facts, incoming, ORDER, on_match=OnMatch.RESTAMP, run_time=DAY_1, last_id=60_000
@@ -132,6 +137,32 @@ def test_changed_ids_are_broadcast_only_while_they_are_few(star, monkeypatch):
     assert orders.count() == 1
 
 
+def test_many_changes_cost_one_shuffle_of_the_facts_for_each_dimension(star, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    plan = plan_of(Delta(star, all_at(NEVER_READ)).orders())
+    assert (plan.count("Join"), plan.count("Exchange")) == (3, 3 + 3)
+
+
+def test_a_refresh_without_changes_does_not_read_the_report(spark, star, location, monkeypatch):
+    CustomerReport.open(spark, location).refresh(star)
+    monkeypatch.delattr(Store, "read")
+    assert CustomerReport.open(spark, location).refresh(star).rows_kept() == 1
+
+
+def test_a_few_ids_reach_the_scan_and_more_are_joined(spark, star, monkeypatch):
+    ids = spark.range(3).toDF("customer_id")
+    listed = having_id(ids, "customer_id", 3)(star[ORDER])
+    assert re.search(r"PushedFilters: \[In\(customer_id", plan_of(listed))
+    monkeypatch.setattr(joins, "LISTED_IDS", 2)
+    assert having_id(ids, "customer_id", 3)(star[ORDER]).count() == listed.count() == 1
+
+
+def test_sketches_are_merged_in_lanes_before_they_meet(spark, small_sample):
+    for query, tables_read in ((approx_heavy_keys, 1), (source_column_profile, 8)):
+        plan = plan_of(query(spark, small_sample))
+        assert plan.count("Exchange hashpartitioning(_lane") == tables_read
+
+
 def test_a_sieve_needs_no_shuffle_and_lets_everything_through_beyond_its_bound(skewed_facts):
     wanted = skewed_facts.filter("order_id in (1, 2)")
     sieved = sieve(skewed_facts, wanted, ORDER.key, counted=2)
@@ -147,6 +178,20 @@ def test_stored_facts_are_read_by_month(spark, location):
     assert february.count() == 1
 
 
+def test_readers_join_only_the_months_in_which_a_load_replaced_facts(spark, location):
+    rows = [sent(month, created=date(2024, month, 1)) for month in range(1, 13)]
+    warehouse = Warehouse.open(spark, location).load(staged(spark, *rows), DAY_1)
+    files = set(warehouse.star()[ORDER].inputFiles())
+    assert "Join" not in plan_of(warehouse.load(staged(spark, sent(13)), DAY_2).star()[ORDER])
+
+    orders = warehouse.load(staged(spark, rows[2] | {"order_status": "done"}), DAY_3).star()[ORDER]
+    shuffled_scan = r"Exchange.*\n(?:.*\n)*?.*PartitionFilters: (.*), ReadSchema"
+    joined = re.findall(shuffled_scan, plan_of(orders))
+    assert all("= 202403" in scan or "LessThanOrEqual(order_id" in scan for scan in joined)
+    assert joined and "NOT" not in "".join(joined)
+    assert files < set(orders.inputFiles()) and orders.count() == 13
+
+
 def test_top_k_is_cut_before_the_shuffle(skewed_facts):
     plan = plan_of(top_k(skewed_facts, ["customer_id"], ["order_id"], 10, "rank"))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

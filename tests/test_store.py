@@ -6,12 +6,13 @@ from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from stallbook.session import checkpoint_folder
+from stallbook.session import checkpoint_folder, materialise, release_scratch, scratch_tables
 from stallbook.sources.store import ConcurrentPublish, Store
 from stallbook.sources.tables import Table
 from tests.rows import frame
@@ -120,6 +121,18 @@ def test_a_copy_without_the_unused_folders_is_complete(spark, location, tmp_path
     assert bag(Store(spark, str(tmp_path / "copy")).read(STOCK)) == {(1, 2): 1, (2, 3): 1}
 
 
+def test_scratch_tables_go_with_their_block_and_results_when_released(spark):
+    def exists(rows) -> bool:
+        return Path(urlsplit(rows.inputFiles()[0]).path).exists()
+
+    with scratch_tables(spark) as store:
+        step = store(spark.range(3))
+        result = materialise(step)
+    assert not exists(step) and result.count() == 3
+    release_scratch(spark)
+    assert not exists(result)
+
+
 def cluster_session(settings: dict):
     context = Mock(master="yarn", getCheckpointDir=Mock(return_value=None))
     return SimpleNamespace(conf=settings, sparkContext=context)

@@ -18,7 +18,7 @@ from stallbook.streaming import intake, sql, totals, warehouse
 from stallbook.streaming.runner import Pace
 from stallbook.warehouse.load import Warehouse
 from stallbook.warehouse.sql import INITIALLY_LOADED_ORDERS
-from tests.rows import craftsman, customer, fact, product, sent
+from tests.rows import DAY_2, craftsman, customer, fact, product, sent
 from tests.support import (
     ALL_TABLES,
     assert_matches_sql,
@@ -50,7 +50,7 @@ def test_result_survives_shuffled_deliveries_and_crashes(
     spark, awkward, tmp_path, location, monkeypatch, query, statement
 ):
     streamed = [tables.F_ORDER, *(feed.orders for feed in FEEDS)]
-    if query is intake.stream_two_table_source:
+    if query.__wrapped__ is intake.stream_two_table_source:
         streamed.append(tables.SRC2_OFFERS)
     rows = {table: stored_rows(awkward, table) for table in ALL_TABLES}
     inbox = write_tables(tmp_path / "inbox", {t: rows[t] for t in rows if t not in streamed})
@@ -82,6 +82,7 @@ def test_issued_ids_outlast_later_batches_and_refused_rows_add_up(spark, tmp_pat
     inbox = write_tables(tmp_path, {tables.SRC1_WIDE: [sent(1), sent(2, created=None)]})
     (first,) = warehouse.stream_warehouse_load(spark, inbox, location).collect()
     deliver(inbox, tables.SRC1_WIDE, [sent(1, status="done", days=2), sent(3, product_name=None)])
+    deliver(inbox, tables.SRC1_WIDE, [sent(2, created=None)])
     (second,) = warehouse.stream_warehouse_load(spark, inbox, location).collect()
 
     assert (second.order_id, second.order_status) == (first.order_id, "done")
@@ -129,6 +130,46 @@ def test_a_later_fact_frees_its_month_from_quarantine(spark, tmp_path, location)
     assert bag(report.recomputed_owners()) == {(1,): 1}
 
 
+def test_a_fact_that_comes_again_counts_once_in_its_latest_state(spark, tmp_path, location):
+    rows = {
+        tables.D_CRAFTSMAN: [craftsman()],
+        tables.D_CUSTOMER: [customer(1), customer(2)],
+        tables.D_PRODUCT: [product()],
+        tables.F_ORDER: [fact(1), fact(2, customer_id=2), fact(3, status="done", load_dttm=DAY_2)],
+    }
+    inbox = write_tables(tmp_path, rows)
+    warehouse.stream_customer_report(spark, inbox, location)
+    finished = fact(1, status="done", load_dttm=DAY_2)
+    moved, stale = fact(2, load_dttm=DAY_2), fact(3)
+    deliver(inbox, tables.F_ORDER, [finished, finished, moved, stale])
+    result = warehouse.stream_customer_report(spark, inbox, location)
+    assert bag(result, "customer_id", "count_order", "count_order_done") == {(1, 3, 2): 1}
+
+
+def test_the_report_stream_follows_a_stored_warehouse(spark, tmp_path, location):
+    inbox, report = write_tables(tmp_path / "inbox", {}), str(tmp_path / "report")
+    for status in ("created", "done"):
+        deliver(inbox, tables.SRC1_WIDE, [sent(1, status=status)])
+        warehouse.stream_warehouse_load(spark, inbox, location)
+        result = warehouse.stream_customer_report(spark, location, report)
+        assert bag(result, "count_order", f"count_order_{status}") == {(1, 1): 1}
+
+
+def test_a_running_stream_stops_at_a_file_that_lacks_a_column(spark, tmp_path, location):
+    inbox = write_tables(tmp_path / "inbox", {tables.EXT_ORDERS: [sent(1)]})
+    layout = {name: t for name, t in tables.EXT_ORDERS.columns.items() if name != "order_status"}
+    drifted = deliver(tmp_path, tables.Table(tables.EXT_ORDERS.name, layout), [sent(2)])
+    stream = intake.start_external_intake(spark, inbox, location, Pace("1 second"))
+    try:
+        stream.processAllAvailable()
+        drifted.rename(Path(inbox, drifted.relative_to(tmp_path)))
+        with pytest.raises(StreamingQueryException, match="order_status is missing"):
+            stream.awaitTermination(60)
+    finally:
+        stream.stop()
+    assert Store(spark, location).version == 1
+
+
 def test_a_running_stream_waits_for_its_first_file(spark, tmp_path, location):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -7,15 +7,16 @@ import pytest
 from stallbook.defaults import RUN_TIME
 from stallbook.operators.merge import OnMatch
 from stallbook.sources import tables
+from stallbook.sources.feeds import EXTERNAL
 from stallbook.sources.sql import STAGED_ORDERS
 from stallbook.sources.store import Store
 from stallbook.warehouse import queries, sql
 from stallbook.warehouse.entities import CRAFTSMAN, CUSTOMER, ENTITIES, ORDER, PRODUCT
 from stallbook.warehouse.history import customer_address_history
-from stallbook.warehouse.load import Warehouse, load_sources
+from stallbook.warehouse.load import LOAD_COUNTS, Backdated, Warehouse, load_sources
 from stallbook.warehouse.lookup import UNMATCHED_ORDERS
 from stallbook.warehouse.repair import duplicate_customer_repair, merge_duplicate_customers
-from stallbook.warehouse.star import order_star
+from stallbook.warehouse.star import Star, order_star
 from tests.rows import DAY_1, DAY_2, DAY_3, customer, fact, sent, staged
 from tests.support import (
     assert_matches_sql,
@@ -23,13 +24,15 @@ from tests.support import (
     bag,
     connect,
     deliver,
+    pinned,
     stated_results,
     write_tables,
 )
 
 
 def contents(warehouse: Warehouse) -> dict:
-    return {entity.name: bag(rows) for entity, rows in warehouse.star().tables.items()}
+    star = {entity.name: bag(rows) for entity, rows in warehouse.star().tables.items()}
+    return star | {"quarantine": bag(warehouse.quarantine())}
 
 
 def assert_ids_are_kept_and_issued_above(rows, prior_column: str, column: str) -> None:
@@ -74,7 +77,7 @@ def test_merge_gives_the_stated_rows_ids_and_quarantine(
 
 
 def test_every_staged_row_is_a_candidate_or_in_quarantine(spark, folder, duck, location):
-    candidates = queries.fact_candidates(spark, folder, location)
+    candidates = pinned(queries.fact_candidates)(spark, folder, location)
     assert_matches_sql(candidates, duck, sql.FACT_CANDIDATES)
     unmatched = Store(spark, location).read(UNMATCHED_ORDERS)
     assert candidates.count() + unmatched.count() == len(duck.sql(STAGED_ORDERS).fetchall())
@@ -82,7 +85,11 @@ def test_every_staged_row_is_a_candidate_or_in_quarantine(spark, folder, duck, l
 
 @pytest.mark.parametrize(
     ("on_match", "again_at"),
-    [(OnMatch.RESTAMP, RUN_TIME), (OnMatch.CHANGES_ONLY, RUN_TIME.replace(year=2026))],
+    [
+        (OnMatch.RESTAMP, RUN_TIME),
+        (OnMatch.CHANGES_ONLY, RUN_TIME.replace(year=2026)),
+        (OnMatch.ADVANCE_ONLY, RUN_TIME.replace(year=2026)),
+    ],
 )
 def test_a_repeated_load_changes_nothing(spark, awkward, location, on_match, again_at):
     Warehouse.adopt(spark, location, awkward)
@@ -90,13 +97,28 @@ def test_a_repeated_load_changes_nothing(spark, awkward, location, on_match, aga
     assert contents(load_sources(spark, awkward, location, again_at, on_match)) == first
 
 
-def test_new_rows_under_an_old_stamp_raise_a_warning(spark, tmp_path, location, caplog):
-    sources = write_tables(tmp_path / "sources", {tables.SRC1_WIDE: [sent(1)]})
+def test_the_quarantine_outlasts_a_load_of_another_feed(spark, tmp_path, location):
+    rows = {tables.SRC1_WIDE: [sent(1, created=None)], tables.EXT_ORDERS: [sent(2)]}
+    sources = write_tables(tmp_path / "sources", rows)
     load_sources(spark, sources, location, DAY_1)
-    assert "rebuild its reports" not in caplog.text
-    deliver(sources, tables.SRC1_WIDE, [sent(2, product_id=2)])
-    load_sources(spark, sources, location, DAY_1)
-    assert "rebuild its reports" in caplog.text
+    warehouse = load_sources(spark, sources, location, DAY_2, feeds=[EXTERNAL])
+    assert bag(warehouse.quarantine(), "order_id") == {(1,): 1, (2,): 1}
+
+
+def test_only_a_repeat_may_be_loaded_under_an_old_stamp(spark, location):
+    warehouse = Warehouse.open(spark, location).load(staged(spark, sent(1)), DAY_2)
+    before, version = contents(warehouse), warehouse.store.version
+    for row, run_time in [(sent(2, customer_id=2), DAY_2), (sent(1, status="done"), DAY_1)]:
+        with pytest.raises(Backdated):
+            warehouse.load(staged(spark, row), run_time)
+    assert Store(spark, location).version == version
+    assert contents(warehouse.load(staged(spark, sent(1)), DAY_1, OnMatch.RESTAMP)) == before
+
+
+def test_a_location_without_a_star_is_not_read_as_an_empty_one(spark, location):
+    Store(spark, location).publish()
+    with pytest.raises(FileNotFoundError, match="holds no d_craftsman"):
+        Star.read(spark, location)
 
 
 def test_the_latest_address_and_the_furthest_status_win(spark, location):
@@ -128,6 +150,8 @@ def test_what_becomes_of_a_matched_row(spark, location, on_match, set_back, unch
     orders = warehouse.load(staged(spark, sent(1), unchanged), DAY_2, on_match).star()[ORDER]
     assert set(bag(orders, "order_status", "load_dttm")) == {set_back, ("delivery", unchanged_at)}
     assert bag(orders, "order_id", *ORDER.key) == ids
+    logged = warehouse.load_log().filter("table_name = 'f_order' and rows_before > 0")
+    assert bag(logged, *LOAD_COUNTS) == {(2, 0, 2, int(set_back[1] == DAY_2), 0, 2): 1}
 
 
 def test_an_order_without_customer_still_loads_its_craftsman_and_product(spark, location):
@@ -201,6 +225,8 @@ def test_repair_moves_orders_to_the_smallest_id_once(spark, tmp_path, location,
     warehouse = Warehouse.adopt(spark, location, write_tables(tmp_path, rows))
     if copied:
         warehouse.compact()
+    with pytest.raises(Backdated):
+        merge_duplicate_customers(Warehouse.open(spark, location), DAY_1)
     assert bag(merge_duplicate_customers(warehouse, DAY_2)) == {(5, 2): 1}
     assert merge_duplicate_customers(warehouse, DAY_3).isEmpty()
 
