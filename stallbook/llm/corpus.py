@@ -51,14 +51,23 @@ def word_hashes(lowered: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """At most ``most`` rows, chosen by a hash of ``key``, so that partitioning plays no part.
+def ample_share(most: int, rows: int) -> float:
+    """A share of ``rows`` that is all but sure to hold ``most``, and holds about twice as many.
 
-    Tasks hand on about twice that many between them, however many tasks there are.
+    A sample is chosen from that share, so what tasks hand on does not grow with their number.
     """
-    draw = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(_DRAWS))
-    share = (2 * most + 100) / max(rows.count(), 1)
-    return rows.filter(draw < share * _DRAWS).orderBy(draw).limit(most)
+    return (2 * most + 100) / max(rows, 1)
+
+
+def is_drawn(draw: Column, share: Column | float) -> Column:
+    """Whether the hash ``draw`` falls into a random ``share`` of all hashes."""
+    return F.pmod(draw, F.lit(_DRAWS)) < share * _DRAWS
+
+
+def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """At most ``most`` rows, chosen by a hash of ``key``, so that partitioning plays no part."""
+    draw = F.xxhash64(key, F.lit("sample"))
+    return rows.filter(is_drawn(draw, ample_share(most, rows.count()))).orderBy(draw).limit(most)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:

@@ -12,10 +12,11 @@ from itertools import chain, zip_longest
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.batches import Columns, map_slices, with_text_columns
+from stallbook.llm.corpus import ample_share, is_drawn
 from stallbook.llm.text import letter_words, offsets_of
 from stallbook.operators.ordered import top_k
 
@@ -132,6 +133,7 @@ def fit_languages(
     """
     usable = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     draw = F.xxhash64("doc_id", "text")
+    usable = usable.filter(is_drawn(draw, _shares(usable, sample_documents)[F.col("lang")]))
     start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1))) + 1
     excerpt = F.substring("text", start.cast("int"), _EXCERPT_CHARACTERS).alias("text")
     excerpts = usable.select("lang", draw.alias("draw"), excerpt)
@@ -143,10 +145,7 @@ def fit_languages(
         made = [_reference(texts.values)[:reference_bytes] for texts in batch["texts"]]
         return {"lang": batch["lang"], "reference": made}
 
-    found = map_slices(excerpts, references, "lang string, reference binary")
-    found = found.orderBy("lang").limit(MOST_LANGUAGES + 1).collect()
-    if len(found) > MOST_LANGUAGES:
-        raise ValueError(f"There are more than {MOST_LANGUAGES} values of lang.")
+    found = sorted(map_slices(excerpts, references, "lang string, reference binary").collect())
     automata = [SuffixAutomaton.of(row.reference) for row in found]
     return LanguageModel([row.lang for row in found], automata)
 
@@ -167,6 +166,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_text_columns(docs, lambda texts: shared.value.predict(texts), layout)
 
 
+def _shares(docs: DataFrame, most: int) -> Column:
+    """A map from each language to the share of its documents from which ``most`` are chosen."""
+    counts = docs.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()
+    if len(counts) > MOST_LANGUAGES:
+        raise ValueError(f"There are more than {MOST_LANGUAGES} values of lang.")
+    entries = (F.lit(value) for lang, n in counts for value in (lang, ample_share(most, n)))
+    return F.create_map(*entries).cast("map<string, double>")
+
+
 def _spelled(texts: pa.Array) -> list[bytes]:
     """The words of each text, with one space between and around them."""
     words = letter_words(texts)
