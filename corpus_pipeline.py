@@ -5,6 +5,8 @@ corpus. All but the last return the columns that they were given, whatever their
 takes an empty table, null ids and repeated rows; its operator says what becomes of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from stallbook.llm.lines import deduplicate_lines
 from stallbook.llm.near_duplicates import drop_near_duplicates
 from stallbook.llm.packing import pack_documents, tokenizer_file
 from stallbook.llm.queries import END_ID, TOKENIZER
-from stallbook.session import scratch_tables
+from stallbook.session import build_session, release_scratch, scratch_tables
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -86,6 +88,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return last(spark, docs, sf_dir)
 
 
+def main() -> None:
+    """Pack the corpus in one folder into another."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    folders = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    try:
+        run(spark, folders.corpus).write.parquet(folders.output)
+    finally:
+        release_scratch(spark)
+
+
 def _with_row(docs: DataFrame) -> DataFrame:
     """What operators read, and the whole ``row`` out of the way of the columns that they add."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
