@@ -24,17 +24,19 @@ def unite(
     Links are dealt out in ranges, which keep a small tree together and split a huge one. An id that
     stands in the forests of several tasks links their roots, and those links are the next level's
     input. Roots are drawn at random, so each level keeps only a fraction even of one long chain.
+    The last level is the one whose links fit into a single task.
     """
     fewest = 1 if level else links.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(links.count() / links_per_task), fewest)
-    dealt = links.select("id", "root").repartitionByRange(tasks, "root", "id")
+    links = links.select("id", "root")
+    dealt = links.repartitionByRange(tasks, "root", "id") if tasks > 1 else links.coalesce(1)
     forests = store(map_partitions(dealt, partial(_forest, seed=level), "id long, root long"))
+    if tasks == 1:
+        return forests.toDF("id", "component")
 
     chosen = forests.groupBy("id").agg(F.min("root").alias("chosen"))
     bridges = forests.join(chosen, "id").filter(F.col("root") != F.col("chosen"))
     bridges = store(bridges.select("root", "chosen").distinct().toDF("id", "root"))
-    if bridges.isEmpty():
-        return chosen.toDF("id", "component")
     united = unite(store, bridges, links_per_task, level + 1).toDF("chosen", "component")
     return chosen.join(united, "chosen", "left").select(
         "id", F.coalesce("component", "chosen").alias("component")
