@@ -113,8 +113,11 @@ def _without_removed(docs: DataFrame) -> DataFrame:
 
 
 def _normalised(lines: pa.Array) -> pa.Array:
-    words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(lines)))
-    return pc.binary_join(words, pa.scalar(" ", lines.type))
+    """Only the few lines with irregular white space are taken apart."""
+    lines = pc.utf8_trim_whitespace(pc.utf8_lower(lines))
+    irregular = pc.match_substring_regex(lines, r"  |[^ \PZ]|\p{Cc}")
+    words = pc.utf8_split_whitespace(lines.filter(irregular))
+    return pc.replace_with_mask(lines, irregular, pc.binary_join(words, pa.scalar(" ", lines.type)))
 
 
 def _sketch(batch: pa.RecordBatch, width: int, keys: list[str]) -> Columns:

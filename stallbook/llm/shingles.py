@@ -13,7 +13,7 @@ from stallbook.llm.text import Ragged, code_points, offsets_of, owners, scramble
 # An odd multiplier without pattern: 2**64 divided by the golden ratio.
 _STIR = 0x9E3779B97F4A7C15
 
-# So many hashes stay in the processor's cache while all permutations pass over them.
+# So many hashes stay in the processor's cache while one operation after another passes over them.
 _CACHED_HASHES = 1 << 16
 
 
@@ -32,7 +32,7 @@ def word_shingles(texts: pa.Array, width: int) -> Ragged:
 def character_shingles(lines: pa.Array, width: int) -> Ragged:
     """Every ``width`` consecutive characters. A shorter line makes one shingle."""
     points = code_points(pc.utf8_rpad(lines, width, "\n"))
-    return _windows(points.values.astype(np.uint64), points.lengths, width, gap=1)
+    return _windows(points.values, points.lengths, width, gap=1)
 
 
 def minhashes(shingles: Ragged, permutations: int) -> np.ndarray:
@@ -77,11 +77,18 @@ class JaccardTest:
 def _windows(symbols: np.ndarray, lengths: np.ndarray, width: int, gap: int) -> Ragged:
     """Hash the windows that lie within a row, whose last ``gap`` symbols only separate it."""
     count = max(len(symbols) - width + 1, 0)
-    hashes = symbols[:count].copy()
-    for shift in range(1, width):
-        hashes *= _STIR
-        hashes += symbols[shift : shift + count]
+    hashes = np.empty(count, np.uint64)
+    for start in range(0, count, _CACHED_HASHES):
+        part = symbols[start : start + _CACHED_HASHES + width - 1].astype(np.uint64)
+        span = 1
+        while span < width:
+            # Two windows, which overlap in the last step, make up one of up to twice the span.
+            shift = min(span, width - span)
+            joined = part[:-shift] * pow(_STIR, span, 2**64)
+            joined += part[shift:]
+            part, span = joined, span + shift
+        hashes[start : start + _CACHED_HASHES] = scramble(part)
     inside = np.maximum(lengths - gap - width + 1, 0)
     stretches = np.column_stack([inside, lengths - inside]).ravel()
     wanted = np.repeat(np.tile([True, False], len(lengths)), stretches)
-    return Ragged(scramble(hashes[wanted[:count]]), offsets_of(inside))
+    return Ragged(hashes[wanted[:count]], offsets_of(inside))
