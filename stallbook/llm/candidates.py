@@ -6,7 +6,7 @@ meet in a cell. A text is sent once to each of its few cells. There a task tests
 has not yet connected, and returns a spanning forest. No cell is cut short, whatever its size.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -15,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.batches import Columns, map_slices
+from stallbook.llm.batches import Columns, map_partitions, map_slices
+from stallbook.llm.shingles import JaccardTest
+from stallbook.llm.text import owners
 from stallbook.operators.joins import lookup_join
 from stallbook.session import Materialise, shuffle_partitions
 
@@ -26,8 +28,12 @@ _SMALLEST_BLOCK_BYTES = 256 << 10
 # Short texts count as this long, which bounds the rows of a block as well as its bytes.
 _LEAST_TEXT_BYTES = 1024
 
-# Made from some texts; given the number of one and those of others, it returns the similar others.
-Similarity = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
+# In a cell of more blocks, thinning costs less than sending every block to every other.
+FEW_BLOCKS = 8
+# About so many texts of a cell show which shingles are common in it.
+_PANEL_TEXTS = 16
+
+Similarity = Callable[[pa.Array], JaccardTest]
 
 
 def verified_links(
@@ -45,6 +51,8 @@ def verified_links(
     A cell that outgrows a block is verified in two passes. In the first, each block gets one common
     pivot, and all that proves connected to it is the cell's core. That settles a huge group of near
     copies in linear time. In the second, the blocks of the loose rest meet all blocks of the cell.
+    Before that, a large cell sheds the texts that provably have no partner outside their own tree.
+    That settles, in linear time too, a huge group that shares only a passage or a template.
     """
     homes, seats = _cells(store, entries)
     weight = F.greatest(F.octet_length("text"), F.lit(_LEAST_TEXT_BYTES))
@@ -55,13 +63,17 @@ def verified_links(
     def blocks(where: Column) -> Column:
         return F.ceil(F.sum(F.when(where, F.col("weight")).otherwise(0)) / block_bytes)
 
-    pivot = F.min_by("id", F.xxhash64("id")).alias("pivot")
-    cells = store(seats.groupBy("cell").agg(blocks(F.lit(True)).alias("blocks"), pivot))
-    forests = store(_connect(_pivot_tiles(seats, cells), similarity))
-    crowded = cells.filter(F.col("blocks") > 1)
-    if not crowded.isEmpty():
-        seats = seats.join(crowded, "cell").join(forests, ["cell", "id"], "left")
+    sizes = F.count("*").alias("size"), blocks(F.lit(True)).alias("blocks")
+    cells = store(seats.groupBy("cell").agg(*sizes, F.min_by("id", _draw()).alias("pivot")))
+    first_tiles = _blocks_with(seats.join(cells, "cell"), F.col("id") == F.col("pivot"))
+    forests = store(_connect(first_tiles.withColumn("root", F.col("id")), similarity))
+    most_blocks = cells.agg(F.max("blocks")).first()[0] or 0
+    if most_blocks > 1:
+        seats = seats.join(cells.filter(F.col("blocks") > 1), "cell")
+        seats = seats.join(forests, ["cell", "id"], "left")
         seats = store(seats.withColumn("root", F.coalesce("root", "id")))
+        if most_blocks > FEW_BLOCKS:
+            seats = store(_thinned(store, seats, similarity))
         forests = forests.union(store(_connect(_remaining_tiles(seats, blocks), similarity)))
     return forests.select("id", "root")
 
@@ -84,16 +96,54 @@ def _cells(store: Materialise, entries: DataFrame) -> tuple[DataFrame, DataFrame
     return homes, homes.toDF("id", "cell").union(visits.select("id", "cell").distinct())
 
 
+def _draw() -> Column:
+    return F.xxhash64("id").alias("draw")
+
+
 def _one_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("id", "cell"), F.col(blocks))
 
 
-def _pivot_tiles(seats: DataFrame, cells: DataFrame) -> DataFrame:
+def _blocks_with(seats: DataFrame, is_common: Column) -> DataFrame:
+    """A ``tile`` for each block of a cell. The ``common`` seats are in all of them."""
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    tiles = F.when(F.col("id") == F.col("pivot"), everywhere).otherwise(F.array(_one_of("blocks")))
-    return seats.join(cells, "cell").select(
-        "cell", "id", F.col("id").alias("root"), "text", F.explode(tiles).alias("tile")
-    )
+    tiles = F.when(is_common, everywhere).otherwise(F.array(_one_of("blocks")))
+    return seats.select("*", is_common.alias("common"), F.explode(tiles).alias("tile"))
+
+
+def _gathered(tiles: DataFrame, *fields: str) -> DataFrame:
+    """The ``members`` of each tile, with the pivot first if it is among them."""
+    members = F.sort_array(F.collect_list(F.struct(_draw(), *fields))).alias("members")
+    # Without this, Spark would be content with the rows' partitioning by cell from the last join.
+    return tiles.repartition("cell", "tile").groupBy("cell", "tile").agg(members).drop("tile")
+
+
+def _thinned(store: Materialise, seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """Of each large cell, only the texts whose prefix meets that of a text in another tree."""
+    is_large = F.col("blocks") > FEW_BLOCKS
+    tiles = _blocks_with(seats.filter(is_large), _one_of("size") < _PANEL_TEXTS)
+    gathered = _gathered(tiles, "id", "root", "common", "text")
+    layout = "cell long, id long, root long, key long, short boolean"
+    prefixes = store(map_partitions(gathered, partial(_prefixes, similarity=similarity), layout))
+    is_bridge = (F.min("root") != F.max("root")) & F.bool_or("short")
+    bridges = prefixes.groupBy("cell", "key").agg(is_bridge.alias("bridge")).filter("bridge")
+    staying = lookup_join(prefixes, bridges, ["cell", "key"]).select("cell", "id")
+    return seats.join(staying, ["cell", "id"], "left_semi").unionByName(seats.filter(~is_large))
+
+
+def _prefixes(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[Columns]:
+    for cell, tile in (row for batch in batches for row in zip(batch["cell"], batch["members"])):
+        members = tile.values
+        panel = np.flatnonzero(members.field("common"))
+        found = list(similarity(members.field("text")).prefixes(panel))
+        rows = owners([len(keys) for keys, _ in found])
+        yield {
+            "cell": pa.repeat(cell, len(rows)),
+            "id": members.field("id").take(rows),
+            "root": members.field("root").take(rows),
+            "key": np.concatenate([keys for keys, _ in found]),
+            "short": np.concatenate([np.arange(len(keys)) < short for keys, short in found]),
+        }
 
 
 def _remaining_tiles(seats: DataFrame, blocks: Callable[[Column], Column]) -> DataFrame:
@@ -109,10 +159,8 @@ def _remaining_tiles(seats: DataFrame, blocks: Callable[[Column], Column]) -> Da
 
 
 def _connect(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The forest of each tile. Its members are ordered so that the pivot is a root."""
-    members = F.sort_array(F.collect_list(F.struct(F.xxhash64("id").alias("draw"), "root", "text")))
-    gathered = tiles.groupBy("cell", "tile").agg(members.alias("members"))
-    gathered = gathered.filter(F.size("members") > 1).select("cell", "members")
+    """The forest of each tile, in which the pivot is a root."""
+    gathered = _gathered(tiles, "root", "text").filter(F.size("members") > 1)
     forests = partial(_tile_forests, similarity=similarity)
     return map_slices(gathered, forests, "cell long, id long, root long")
 

@@ -11,7 +11,6 @@ they can be while a pair exactly at the threshold is missed less than once in a
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -124,7 +123,7 @@ def _components(docs: DataFrame, width: int, threshold: float, block_bytes: int)
             found = sieve(texts, wanted, ["document"], wanted.count()).dropDuplicates(["document"])
             return found.join(wanted, "document").select("id", "text")
 
-        similarity = partial(_similarity, width=width, threshold=threshold, index=index)
+        similarity = partial(_ScreenedTest, width=width, threshold=threshold, index=index)
         links = verified_links(store, index.entries(sets), texts_of, similarity, block_bytes)
         grouped = sets.join(unite(store, links), "id", "left")
         component = F.coalesce("component", "id").alias("component")
@@ -156,14 +155,14 @@ def _sketch(batch: pa.RecordBatch, width: int) -> Columns:
     }
 
 
-def _similarity(
-    texts: pa.Array, width: int, threshold: float, index: HammingIndex
-) -> Callable[[int, np.ndarray], np.ndarray]:
-    shingles = word_shingles(texts, width)
-    signed, confirmed = signatures(shingles), JaccardTest(shingles, threshold)
+class _ScreenedTest(JaccardTest):
+    """Compares the whole sets of those texts whose signatures are close enough."""
 
-    def similar(one: int, others: np.ndarray) -> np.ndarray:
-        distances = (signed[others] != signed[one]).sum(axis=1, dtype=np.uint8)
-        return confirmed(one, others[distances <= index.farthest])
+    def __init__(self, texts: pa.Array, width: int, threshold: float, index: HammingIndex) -> None:
+        shingles = word_shingles(texts, width)
+        super().__init__(shingles, threshold)
+        self._signatures, self._farthest = signatures(shingles), index.farthest
 
-    return similar
+    def __call__(self, one: int, others: np.ndarray) -> np.ndarray:
+        distances = (self._signatures[others] != self._signatures[one]).sum(axis=1, dtype=np.uint8)
+        return super().__call__(one, others[distances <= self._farthest])

@@ -1,5 +1,6 @@
 """Shingles as 64-bit hashes, their MinHash signatures, and exact Jaccard tests between them."""
 
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import chain
 
@@ -59,7 +60,8 @@ class JaccardTest:
         self._sizes = np.bincount(entries >> 32, minlength=len(shingles))
         sets = Ragged(entries & 0xFFFFFFFF, offsets_of(self._sizes))
         self._sets = [sets[row] for row in range(len(sets))]
-        self._marked = np.zeros(len(numbered.dictionary), bool)
+        self._hashes = numbered.dictionary.to_numpy().view(np.int64)
+        self._marked = np.zeros(len(self._hashes), bool)
         self._part, self._whole = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
 
     def __call__(self, one: int, others: np.ndarray) -> np.ndarray:
@@ -73,6 +75,22 @@ class JaccardTest:
         shared = np.add.reduceat(found, sizes.cumsum() - sizes, dtype=np.int64)
         return others[self._whole * shared >= self._part * (self._sizes[one] + sizes - shared)]
 
+    def prefixes(self, panel: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+        """The first shingles of each text, and how many of them make its short prefix.
+
+        However shingles are ordered, the prefix of a set meets the short prefix of any similar set
+        that is no larger (Xiao et al., 2008). Here those that two of the ``panel`` have come last.
+        """
+        holders = np.zeros(len(self._hashes), np.int64)
+        for row in panel:
+            holders[self._sets[row]] += 1
+        slack = self._whole - self._part
+        for shingles, size in zip(self._sets, self._sizes):
+            hashes = self._hashes[shingles]
+            ordered = hashes[np.lexsort([hashes, holders[shingles] > 1])]
+            short = size * slack // (self._whole + self._part) + 1
+            yield ordered[: size * slack // self._whole + 1], short
+
 
 def _windows(symbols: np.ndarray, lengths: np.ndarray, width: int, gap: int) -> Ragged:
     """Hash the windows that lie within a row, whose last ``gap`` symbols only separate it."""
