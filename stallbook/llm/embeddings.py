@@ -3,10 +3,14 @@
 A vector lives in its nearest cell and visits the next nearest. A pair is looked for only from the
 side whose cell has the smaller number, so it is met at most once and can be counted where it is
 met. Tasks return counts and spanning forests, never pairs.
+
+A huge group of near copies is a *crowd*, so tight that its vectors are known to be linked with each
+other. They are counted without being compared, and meet only the vectors outside their crowd.
 """
 
 import math
-from functools import partial
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stallbook.llm.batches import Columns, map_partitions, map_slices
 from stallbook.llm.corpus import bounded_sample
-from stallbook.llm.multi_index import MultiIndex, unit_rows
+from stallbook.llm.multi_index import MultiIndex, crowd_centres, crowd_of, unit_rows
 from stallbook.llm.text import owners
 from stallbook.llm.union_find import local_roots, unite
 from stallbook.operators.joins import lookup_join
@@ -25,13 +29,17 @@ from stallbook.session import Materialise, materialise, scratch_tables
 # The grid is sized for this many vectors in a cell, and a centroid needs that many of the sample.
 CELL_VECTORS, SAMPLES_PER_CENTROID = 16, 8
 
+_LEAST_SAMPLED_CROWD = 16
+_COSINES_AT_ONCE = 1 << 20
+_SHARD = ["length", "shard"]
+
 
 def link_embeddings(
     vectors: DataFrame,
     threshold: float = 0.9,
     recall: float = 0.98,
     sample_vectors: int = 20_000,
-    block_vectors: int = 1_024,
+    block_vectors: int = 4_096,
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row of ``vectors``.
 
@@ -56,8 +64,11 @@ def link_embeddings(
         distinct = rows.filter(_usable(F.col("embedding"))).groupBy("embedding")
         distinct = distinct.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
         distinct = store(distinct.withColumn("id", F.monotonically_increasing_id()))
-        index = _fit_index(distinct, threshold, recall, sample_vectors)
-        found = store(_verify(_tiles(store, distinct, index, block_vectors), threshold))
+        route = _fit_routing(distinct, threshold, recall, sample_vectors, block_vectors)
+        layout = "id long, home long, crowd long, length int, shard long, cells array<long>"
+        routes = store(map_slices(distinct.select("id", "embedding"), route, layout))
+        verified = _verify(_tiles(store, routes, distinct, block_vectors), threshold)
+        found = store(verified.union(_within_crowds(routes, distinct)))
 
         counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
         components = unite(store, found.filter(F.col("id") != F.col("root")))
@@ -90,61 +101,80 @@ def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
     return unit_rows(sized.cast(pa.float64()).fill_null(0).to_numpy().reshape(-1, dimension))
 
 
-def _fit_index(distinct: DataFrame, threshold: float, recall: float, most: int) -> MultiIndex:
+def _fit_routing(
+    distinct: DataFrame, threshold: float, recall: float, most: int, block: int
+) -> "_Routing":
     sample = bounded_sample(distinct.select("embedding"), "embedding", most).toArrow()
     if not len(sample):
-        return MultiIndex((np.zeros((1, 1)), np.zeros((1, 1))))
-    vectors = sample["embedding"].combine_chunks()
-    dimension = pc.mode(vectors.value_lengths())[0]["mode"].as_py()
-    size = min(math.isqrt(distinct.count() // CELL_VECTORS), len(sample) // SAMPLES_PER_CENTROID)
-    return MultiIndex.fit(_matrix(vectors, dimension), max(size, 1), threshold, recall)
+        return _Routing(MultiIndex((np.zeros((1, 1)),) * 2), np.zeros((0, 2)), threshold, 1)
+    vectors, total = sample["embedding"].combine_chunks(), distinct.count()
+    sample = _matrix(vectors, pc.mode(vectors.value_lengths())[0]["mode"].as_py())
+    size = min(math.isqrt(total // CELL_VECTORS), len(sample) // SAMPLES_PER_CENTROID)
+    index = MultiIndex.fit(sample, max(size, 1), threshold, recall)
+    crowded = max(block * len(sample) // (8 * total), _LEAST_SAMPLED_CROWD)
+    shard_cells = max(index.cells * block // (2 * total), 1)
+    return _Routing(index, crowd_centres(sample, threshold, crowded), threshold, shard_cells)
 
 
-def _tiles(store: Materialise, distinct: DataFrame, index: MultiIndex, block: int) -> DataFrame:
-    """The ``members`` of each tile: a block of a shard's residents, and one of its visitors.
+@dataclass(frozen=True)
+class _Routing:
+    """Sends a vector once to each shard, a run of cells, with all ``cells`` that it visits there.
 
-    A shard is a run of cells. A vector is sent once to a shard, with all ``cells`` that it visits
-    there; a resident has none.
+    It is sent once more, without cells, to the shard where it is a resident.
     """
-    shard_cells = max(index.cells * block // (2 * max(distinct.count(), 1)), 1)
-    route = partial(_route, index=index, shard_cells=shard_cells)
-    layout = "id long, home long, length int, shard long, cells array<long>"
-    routes = store(map_slices(distinct.select("id", "embedding"), route, layout))
-
-    visiting = F.size("cells") > 0
-    shards = routes.groupBy("length", "shard").agg(
-        F.ceil(F.count_if(~visiting) / block).alias("resident_blocks"),
-        F.ceil(F.count_if(visiting) / block).alias("visitor_blocks"),
-    )
-    shards = shards.filter(F.col("resident_blocks") > 0)
-    routes = lookup_join(routes, shards, ["length", "shard"]).join(distinct, "id")
-    own = F.when(visiting, F.col("visitor_blocks")).otherwise(F.col("resident_blocks"))
-    met = F.col("resident_blocks") + F.col("visitor_blocks") - own
-    routes = routes.select("*", F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
-    blocks = F.array(F.pmod(F.xxhash64("id"), own), "other")
-    tile = F.when(visiting, blocks).otherwise(F.reverse(blocks))
+
+    index: MultiIndex
+    centres: np.ndarray
+    threshold: float
+    shard_cells: int
+
+    def __call__(self, batch: pa.RecordBatch) -> Columns:
+        vectors = _matrix(batch["embedding"], self.index.dimension)
+        lengths = batch["embedding"].value_lengths().to_numpy()
+        crowds = crowd_of(vectors, self.centres, self.threshold)
+        nearest = self.index.nearest_cells(vectors)
+        homes, nearest = nearest[:, 0], np.sort(nearest, axis=1)
+        visitors, places = np.nonzero(nearest >= homes[:, None])
+        cells = nearest[visitors, places]
+        trips = visitors * self.index.cells + cells // self.shard_cells
+        firsts = np.flatnonzero(np.diff(trips, prepend=-1))
+        rows = np.concatenate([visitors[firsts], np.arange(len(batch))])
+        offsets = np.concatenate([firsts, np.full(len(batch) + 1, len(cells))])
+        return {
+            "id": batch["id"].take(rows),
+            "home": homes[rows],
+            "crowd": np.where(lengths == self.index.dimension, crowds, -1)[rows],
+            "length": lengths[rows],
+            "shard": np.concatenate([cells[firsts], homes]) // self.shard_cells,
+            "cells": pa.ListArray.from_arrays(offsets, cells),
+        }
+
+
+def _within_crowds(routes: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The links of each vector of a crowd with all the others, and the crowd's root."""
+    members = routes.filter((F.col("crowd") >= 0) & (F.size("cells") == 0)).join(distinct, "id")
+    crowds = members.groupBy("crowd").agg(F.min("id").alias("root"), F.sum("copies").alias("all"))
+    return lookup_join(members, crowds, ["crowd"]).selectExpr("id", "root", "all - copies")
+
+
+def _tiles(store: Materialise, routes: DataFrame, distinct: DataFrame, block: int) -> DataFrame:
+    """The ``members`` of each tile: a block of a shard's residents, and one of its visitors."""
+    routes, party = routes.withColumn("visits", F.size("cells") > 0), [*_SHARD, "visits", "crowd"]
+    parties = store(routes.groupBy(*party).agg(F.ceil(F.count("*") / block).alias("blocks")))
+    others = parties.toDF(*_SHARD, "other_visits", "other_crowd", "other_blocks")
+    meetings = routes.join(parties, party).join(others, _SHARD)
+    meetings = meetings.filter("visits != other_visits and (crowd < 0 or crowd != other_crowd)")
+    other_block = F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)).alias("other_block")
+    meetings = meetings.join(distinct, "id").select("*", other_block)
+
+    own = F.array("crowd", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    blocks = F.array(own, F.array("other_crowd", "other_block"))
+    tile = F.struct(*_SHARD, F.when(F.col("visits"), blocks).otherwise(F.reverse(blocks)))
     members = F.collect_list(F.struct("id", "home", "copies", "cells", "embedding"))
-    tiles = routes.withColumn("tile", F.struct("length", "shard", tile)).repartition("tile")
+    tiles = meetings.withColumn("tile", tile).repartition("tile")
     return tiles.groupBy("tile").agg(members.alias("members"))
 
 
-def _route(batch: pa.RecordBatch, index: MultiIndex, shard_cells: int) -> Columns:
-    nearest = index.nearest_cells(_matrix(batch["embedding"], index.dimension))
-    homes, nearest = nearest[:, 0], np.sort(nearest, axis=1)
-    visitors, places = np.nonzero(nearest >= homes[:, None])
-    cells = nearest[visitors, places]
-    firsts = np.flatnonzero(np.diff(visitors * index.cells + cells // shard_cells, prepend=-1))
-    rows = np.concatenate([visitors[firsts], np.arange(len(batch))])
-    offsets = np.concatenate([firsts, np.full(len(batch) + 1, len(cells))])
-    return {
-        "id": batch["id"].take(rows),
-        "home": homes[rows],
-        "length": batch["embedding"].value_lengths().take(rows),
-        "shard": np.concatenate([cells[firsts], homes]) // shard_cells,
-        "cells": pa.ListArray.from_arrays(offsets, cells),
-    }
-
-
 def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
     """For each vector with links in a tile, their number and its root in the tile's forest."""
     return map_partitions(
@@ -155,24 +185,33 @@ def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
 
 
 def _link_tile(members: pa.StructArray, threshold: float) -> Columns:
-    ids, homes, copies = (members.field(name).to_numpy() for name in ("id", "home", "copies"))
+    ids, copies = members.field("id").to_numpy(), members.field("copies").to_numpy()
+    n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for one, other in _linked_pairs(members, threshold):
+        np.add.at(n_links, one, copies[other])
+        np.add.at(n_links, other, copies[one])
+        roots = local_roots(len(ids), roots[one], roots[other])[roots]
+    found = n_links > 0
+    return {"id": ids[found], "root": ids[roots[found]], "n_links": n_links[found]}
+
+
+def _linked_pairs(members: pa.StructArray, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """The visitors and residents of each cell that are linked, a bounded number at a time."""
+    ids, homes = members.field("id").to_numpy(), members.field("home").to_numpy()
     vectors = _matrix(members.field("embedding"), len(members.field("embedding")[0]))
     visits = members.field("cells").value_lengths().to_numpy()
     residents = _by_cell(homes[visits == 0], np.flatnonzero(visits == 0))
     visitors = _by_cell(members.field("cells").flatten().to_numpy(), owners(visits))
-
-    pairs = [np.empty((2, 0), np.int64)]
     for cell in residents.keys() & visitors.keys():
-        guests, hosts = visitors[cell], residents[cell]
-        linked = vectors[guests] @ vectors[hosts].T >= threshold
-        linked &= (homes[guests, None] != cell) | (ids[guests, None] < ids[hosts])
-        guest, host = linked.nonzero()
-        pairs.append([guests[guest], hosts[host]])
-    one, other = np.hstack(pairs)
-
-    n_links = np.bincount(one, copies[other], len(ids)) + np.bincount(other, copies[one], len(ids))
-    roots, found = local_roots(len(ids), one, other), n_links > 0
-    return {"id": ids[found], "root": ids[roots[found]], "n_links": n_links[found].astype(np.int64)}
+        hosts = residents[cell]
+        step = _COSINES_AT_ONCE // len(hosts) + 1
+        for start in range(0, len(visitors[cell]), step):
+            guests = visitors[cell][start : start + step]
+            guest, host = (vectors[guests] @ vectors[hosts].T >= threshold).nonzero()
+            one, other = guests[guest], hosts[host]
+            once = (homes[one] != cell) | (ids[one] < ids[other])
+            if once.any():
+                yield one[once], other[once]
 
 
 def _by_cell(cells: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:

@@ -89,6 +89,31 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
 
 
+def crowd_centres(sample: np.ndarray, threshold: float, least: int) -> np.ndarray:
+    """The centres of the crowds that hold at least ``least`` vectors of the sample."""
+    centres, rest = [], sample
+    while len(rest) >= least:
+        # Of so many vectors, some are all but sure to lie in any crowd of that size.
+        trials = rest[: min(8 * len(rest) // least, _ROWS_AT_ONCE)]
+        near = trials @ rest.T >= threshold
+        centre = unit_rows(rest[near[near.sum(axis=1).argmax()]].sum(axis=0, keepdims=True))
+        inside = crowd_of(rest, centre, threshold) == 0
+        if inside.sum() < least:
+            break
+        centres.append(centre[0])
+        rest = rest[~inside]
+    return np.reshape(centres, (-1, sample.shape[1]))
+
+
+def crowd_of(vectors: np.ndarray, centres: np.ndarray, threshold: float) -> np.ndarray:
+    """The number of a centre within half the threshold's angle of each vector, or -1.
+
+    By the triangle inequality, all vectors of one such crowd are linked with each other.
+    """
+    half_angle = np.full((len(vectors), 1), np.sqrt((1 + threshold) / 2) + 1e-9)
+    return np.hstack([half_angle, vectors @ centres.T]).argmax(axis=1) - 1
+
+
 def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Squared distances, less each point's squared length, which changes no order."""
     return (centroids**2).sum(axis=1) - 2 * points @ centroids.T

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from stallbook.llm import embeddings
 from stallbook.llm.embeddings import link_embeddings
 from stallbook.llm.multi_index import MultiIndex, unit_rows
 from tests.llm.support import smallest_reachable, table, with_clashes
@@ -40,17 +41,19 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it(spark):
     near, far = at_cosine(base[:1000], 0.9001, random), at_cosine(base[1000:2000], 0.8999, random)
     vectors = np.vstack([base, near, far]) * random.uniform(0.1, 10, (5000, 1))
     rows = table(spark, enumerate(vectors.tolist()), VECTORS)
-    found = np.array([row.n_links for row in sorted(link_embeddings(rows, 0.9, 0.98, 1000).collect())])
+    linked = link_embeddings(rows, sample_vectors=1000, block_vectors=1000)
+    found = np.array([row.n_links for row in sorted(linked.collect())])
 
     exact = brute_force(vectors).sum(axis=1)
     assert (found <= exact).all()
     assert found.sum() >= 0.95 * exact.sum() > 0
 
 
-def test_a_crowd_of_a_third_of_the_vectors_is_counted_exactly_in_blocks(spark):
+def test_tight_and_loose_crowds_are_counted_exactly_in_blocks(spark):
     random = np.random.default_rng(3)
     base = unit_rows(random.normal(size=(400, 12)))
-    crowd = at_cosine(np.repeat(base[:1], 200, axis=0), 0.95, random)
+    centres = np.repeat([base[0], at_cosine(base[:1], 0.9, random)[0]], 50, axis=0)
+    crowd = np.vstack([at_cosine(centres, cosine, random) for cosine in (0.99, 0.975, 0.95)])
     vectors = random.permutation(np.vstack([base, crowd, crowd[:20], base[:5]]))
     rows = table(spark, enumerate(vectors.tolist()), VECTORS)
     found = link_embeddings(rows, recall=1.0, block_vectors=16)
@@ -60,6 +63,13 @@ def test_a_crowd_of_a_third_of_the_vectors_is_counted_exactly_in_blocks(spark):
     assert sorted(bag(found)) == [(n, linked[n].sum(), first[n], first[n] == n) for n in first]
 
 
+def test_the_vectors_of_a_tight_crowd_are_linked_without_being_compared(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "_link_tile", None)
+    crowd = at_cosine(np.full((3000, 16), 0.25), 0.99, np.random.default_rng(4))
+    found = link_embeddings(table(spark, enumerate(crowd.tolist()), VECTORS))
+    assert bag(found, "n_links", "component_id") == {(2999, 0): 3000}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     rows = [*enumerate(unusable), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e298])]
