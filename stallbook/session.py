@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by compressed bytes, and the rows of one key compress five times better.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Orders are not sorted for a join whose other side is measured to fit in memory, partition by
     # partition.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",

@@ -1,10 +1,11 @@
 """From the natural keys of staged orders to warehouse ids, and the orders that do not get there."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import any_of, is_complete
 from stallbook.operators.joins import lookup_join
+from stallbook.session import materialise
 from stallbook.sources.tables import STAGING_COLUMNS, Table
 from stallbook.warehouse.entities import CRAFTSMAN, CUSTOMER, DIMENSIONS, ORDER, PRODUCT
 from stallbook.warehouse.star import Star
@@ -28,11 +29,14 @@ CANDIDATE_FACTS = Table(
 
 # Staged rows bear their source's ids, so the warehouse's need other names.
 _FOUND = {dimension: f"found_{dimension.id}" for dimension in DIMENSIONS}
+_KEY_HASH = ("keys_high", "keys_low")
 
 
 def refused_orders(staged: DataFrame) -> DataFrame:
     """The staged rows with a null in a key, each with all of its reasons."""
-    return _flagged(staged, {reason: ~is_complete(key) for reason, key in NULL_KEY_REASONS.items()})
+    reasons = {reason: ~is_complete(key) for reason, key in NULL_KEY_REASONS.items()}
+    refused = staged.filter(any_of(reasons.values())).withColumns(reasons)
+    return refused.select(*REFUSED_ORDERS.columns)
 
 
 def look_up(staged: DataFrame, star: Star) -> DataFrame:
@@ -57,22 +61,18 @@ def candidate_facts(looked_up: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_orders(staged: DataFrame, star: Star) -> DataFrame:
-    """The staged rows that :func:`candidate_facts` leaves out, with the dimensions that they miss.
+def match_orders(staged: DataFrame, star: Star) -> tuple[DataFrame, DataFrame]:
+    """The :func:`candidate_facts`, and the other staged rows with the dimensions that they miss.
 
-    Only key columns are compared with the dimensions. Whole rows meet just the unknown keys.
+    The lookup carries and stores only ids, dates, status and 128 bits of the keys' hash. By that
+    hash, the rows that missed get their other columns back.
     """
-    reasons = {}
-    rows = staged
-    for dimension in DIMENSIONS:
-        key, reason = list(dimension.key), f"unknown_{dimension.name}"
-        unknown = staged.select(*key).distinct().join(star[dimension], key, "left")
-        unknown = unknown.filter(F.col(dimension.id).isNull()).select(*key, F.lit(1).alias(reason))
-        rows = lookup_join(rows, unknown, key, "left")
-        reasons[reason] = F.col(reason).isNotNull() | ~is_complete(key)
-    return _flagged(rows, reasons)
-
-
-def _flagged(rows: DataFrame, reasons: dict[str, Column]) -> DataFrame:
-    flags = [condition.alias(reason) for reason, condition in reasons.items()]
-    return rows.filter(any_of(reasons.values())).select(*STAGING_COLUMNS, *flags)
+    keys = [name for dimension in DIMENSIONS for name in dimension.key]
+    halves = {half: F.xxhash64(F.lit(half), *keys, *map(F.isnull, keys)) for half in _KEY_HASH}
+    hashed = staged.withColumns(halves)
+    narrow = [*_KEY_HASH, *_FOUND.values(), "order_created_date", *ORDER.values]
+    found = materialise(look_up(hashed, star).select(*narrow))
+    reasons = {f"unknown_{d.name}": F.isnull(column) for d, column in _FOUND.items()}
+    missed = found.filter(any_of(reasons.values())).withColumns(reasons)
+    unmatched = lookup_join(hashed, missed.select(*_KEY_HASH, *reasons).distinct(), _KEY_HASH)
+    return candidate_facts(found), unmatched.select(*UNMATCHED_ORDERS.columns)

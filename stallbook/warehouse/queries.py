@@ -15,14 +15,7 @@ from stallbook.defaults import RUN_TIME
 from stallbook.functions.periods import stamp
 from stallbook.operators.merge import OnMatch
 from stallbook.session import concurrently, scratch_location
-from stallbook.sources.feeds import (
-    EXTERNAL,
-    FEEDS,
-    STAGED_ORDERS,
-    combine_feeds,
-    read_feeds,
-    read_staged,
-)
+from stallbook.sources.feeds import EXTERNAL, FEEDS, combine_feeds, read_feeds, read_staged
 from stallbook.sources.store import Store
 from stallbook.sources.tables import STAGING_COLUMNS, Table
 from stallbook.sources.unseen import add_unseen
@@ -39,10 +32,8 @@ from stallbook.warehouse.load import LOAD_COUNTS, Warehouse, load_sources
 from stallbook.warehouse.lookup import (
     REFUSED_ORDERS,
     UNMATCHED_ORDERS,
-    candidate_facts,
-    look_up,
+    match_orders,
     refused_orders,
-    unmatched_orders,
 )
 from stallbook.warehouse.star import STAMP_NAMES, Star
 
@@ -183,24 +174,20 @@ def upsert_order(spark: SparkSession, folder: str, location: str | None = None)
     """The facts after merging those staged orders that the dimensions, as given, already know."""
     orders = combine_feeds(read_feeds(spark, folder))
     warehouse = adopted(spark, folder, location)
-    dimensions = warehouse.star(DIMENSIONS)
-    quarantines = {
-        REFUSED_ORDERS: refused_orders(orders),
-        UNMATCHED_ORDERS: unmatched_orders(orders, dimensions),
-    }
-    facts = _upsert(warehouse, ORDER, candidate_facts(look_up(orders, dimensions)), quarantines)
+    candidates, unmatched = match_orders(orders, warehouse.star(DIMENSIONS))
+    quarantines = {REFUSED_ORDERS: refused_orders(orders), UNMATCHED_ORDERS: unmatched}
+    facts = _upsert(warehouse, ORDER, candidates, quarantines)
     return facts.withColumnRenamed("prior_id", "prior_order_id")
 
 
 def fact_candidates(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Staged orders under the ids of the given dimensions; those not found go to a quarantine."""
     dimensions = Star.read(spark, folder, DIMENSIONS)
+    candidates, unmatched = match_orders(read_staged(spark, folder), dimensions)
     store = Store(spark, location or scratch_location(spark, "staging"))
-    store.replace(STAGED_ORDERS, read_staged(spark, folder))
-    staged = store.read(STAGED_ORDERS)
-    store.replace(UNMATCHED_ORDERS, unmatched_orders(staged, dimensions))
+    store.replace(UNMATCHED_ORDERS, unmatched)
     store.publish()
-    return candidate_facts(look_up(staged, dimensions))
+    return candidates
 
 
 def staged_rows_quarantine(
