@@ -6,6 +6,7 @@ Tompa, 1999). In a clean text of n words, segments that score s or more come abo
 (Karlin and Altschul, 1990), which gives each passage a p-value that allows for the text's length.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -25,9 +26,9 @@ from stallbook.session import scratch_tables
 # A word is known by itself and by its beginnings of these lengths, which its other forms share.
 STEM_LETTERS = (4, 5, 6, 7)
 # The weight of the Dirichlet prior for each term, shared between the classes as their words are.
-PRIOR_COUNT = 5.0
-# A term has its own score if its log-odds are this far from 0, in all and in standard errors.
-LEAST_LOG_ODDS, LEAST_ERRORS = 1.5, 3.0
+PRIOR_COUNT = 1.0
+# A term has its own score if its log-odds are this far from 0, and chance cannot explain that.
+LEAST_LOG_ODDS = 2.0
 # All other words share one score. It is at most this, so that segments of clean text die out.
 HIGHEST_DRIFT = -0.02
 # K is fitted to the clean segments that score at least this.
@@ -109,7 +110,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``sample_documents`` rows of ``labels`` (``doc_id``, 0 or 1 in ``label``).
 
-    Near copies count once, and a term once per document, so that repetition makes no word toxic.
+    Near copies count once, and a word once per document, so that repetition makes no word toxic.
     The model holds the ``most_terms`` most telling terms. Labels with a null are ignored, and of
     several for one id a 1 wins. Unless there are both kinds, no passage is ever found.
     """
@@ -179,19 +180,22 @@ def _originals(sample: DataFrame) -> DataFrame:
 
 
 def _count_terms(batch: pa.RecordBatch) -> Columns:
+    """In how many documents of each class a word stands. A stem counts for each of its words."""
     words = letter_words(batch["text"])
     numbered = words.flat.dictionary_encode()
+    uses = np.sort(owners(np.diff(words.offsets)) << 32 | numbered.indices.to_numpy())
+    uses = uses[np.diff(uses, prepend=-1) != 0]
+    is_toxic = batch["label"].to_numpy(zero_copy_only=False)[uses >> 32]
+
     terms = _terms(numbered.dictionary).dictionary_encode()
     of_word = terms.indices.to_numpy().reshape(len(STEM_LETTERS) + 1, len(numbered.dictionary))
-    uses = owners(np.diff(words.offsets)) << 32 | of_word[:, numbered.indices.to_numpy()]
-    uses = np.sort(uses, axis=None)
-    uses = uses[np.diff(uses, prepend=-1) != 0]
-    toxic = batch["label"].to_numpy(zero_copy_only=False)[uses >> 32]
-    used, size = uses & 0xFFFFFFFF, len(terms.dictionary)
+    used = of_word[:, uses & 0xFFFFFFFF]
+    # The longer stems of a short word are that word again.
+    counted = np.vstack([np.ones(len(uses), bool), used[1:] != used[0]])
     return {
         "term": terms.dictionary,
-        "toxic": np.bincount(used[toxic], minlength=size),
-        "clean": np.bincount(used[~toxic], minlength=size),
+        "toxic": np.bincount(used[counted & is_toxic], minlength=len(terms.dictionary)),
+        "clean": np.bincount(used[counted & ~is_toxic], minlength=len(terms.dictionary)),
     }
 
 
@@ -200,13 +204,16 @@ def _lexicon(counts: DataFrame, most_terms: int, significance: float) -> Toxicit
     if not all(totals):
         return ToxicityModel(pa.array([], pa.string()), np.zeros((3, 0)), -1.0, significance)
     toxic_prior, clean_prior = (PRIOR_COUNT * total / sum(totals) for total in totals)
+    # Among n terms without any leaning, the best log-likelihood ratio is about log n.
+    by_chance = math.log(counts.count())
 
     def log_odds(toxic: Column, clean: Column) -> Column:
-        toxic = F.greatest(toxic, F.lit(0)) + toxic_prior
-        clean = F.greatest(clean, F.lit(0)) + clean_prior
-        odds = F.log(toxic / toxic_prior) - F.log(clean / clean_prior)
-        least = F.greatest(LEAST_ERRORS * F.sqrt(1 / toxic + 1 / clean), F.lit(LEAST_LOG_ODDS))
-        return F.when(F.abs(odds) >= least, odds).otherwise(0.0)
+        toxic, clean = F.greatest(toxic, F.lit(0)), F.greatest(clean, F.lit(0))
+        odds = F.log1p(toxic / toxic_prior) - F.log1p(clean / clean_prior)
+        apart = _fit_of(toxic, toxic_prior) + _fit_of(clean, clean_prior)
+        likelihood = apart - _fit_of(toxic + clean, PRIOR_COUNT)
+        is_telling = (F.abs(odds) >= LEAST_LOG_ODDS) & (likelihood >= by_chance)
+        return F.when(is_telling, odds).otherwise(0.0)
 
     toxic, clean = F.col("toxic"), F.col("clean")
     variants = log_odds(toxic, clean), log_odds(toxic, clean - 1), log_odds(toxic - 1, clean)
@@ -225,6 +232,11 @@ def _lexicon(counts: DataFrame, most_terms: int, significance: float) -> Toxicit
     )
 
 
+def _fit_of(count: Column, exposure: float) -> Column:
+    """The log-likelihood of a count at its own rate, but for terms that cancel in a ratio."""
+    return count * F.log(F.greatest(count, F.lit(1)) / exposure)
+
+
 def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     """Fit K to the clean documents, and then a logistic curve to the evidence of all."""
 

@@ -21,7 +21,8 @@ ABUSE = ["zzyzxa", "zzyzxel", "zzyzxing"]
 def best_segments(scores: list[int], start: int, end: int) -> list[tuple]:
     """Take the best and shortest segment, and do the same to its left and its right."""
     spans = combinations(range(start, end + 1), 2)
-    score, _, first, after = max(((sum(scores[a:b]), a - b, a, b) for a, b in spans), default=[0] * 4)
+    ranked = ((sum(scores[a:b]), a - b, a, b) for a, b in spans)
+    score, _, first, after = max(ranked, default=(0, 0, 0, 0))
     if score <= 0:
         return []
     found = (first, after - 1, score)
@@ -64,6 +65,15 @@ def test_held_out_documents_are_told_apart(spark, large_sample):
     assert counts[0, 1] <= 0.01 * counts[0, 0]
 
 
+def test_a_few_hundred_labels_are_enough(spark, large_sample):
+    docs = spark.read.parquet(f"{large_sample}/documents.parquet")
+    labels = spark.read.parquet(f"{large_sample}/labels.parquet").selectExpr("*", "toxic as label")
+    model = fit_toxicity(docs, labels.filter("doc_id % 2 = 0"), sample_documents=400)
+    scored = score_toxicity(docs.join(labels.filter("doc_id % 2 = 1"), "doc_id"), model)
+    counts = bag(scored.selectExpr("label", "rint(score)"))
+    assert counts[1, 1] >= 0.8 * (counts[1, 1] + counts[1, 0] + counts[0, 1])
+
+
 def test_every_passage_is_located_even_at_the_end_of_a_long_text(spark, model):
     chance = random.Random(2)
     early, late = "ZZYZXA, zzyzxel zzyzxa", "zzyzxing abc zzyzxing zzyzxel"
