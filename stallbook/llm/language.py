@@ -1,8 +1,8 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-Each language has a suffix automaton of a reference text. A document is cut into phrases, each the
-longest match in the reference and the byte that breaks it. Naming a phrase takes the logarithm of
-the reference's length in bits, so phrases per byte estimate the cross-entropy with the language.
+Each language has a suffix automaton of a specimen of its text. A document is cut into phrases, each the
+longest match in the specimen and the byte that breaks it. Naming a phrase takes the logarithm of
+the specimen's length in bits, so phrases per byte estimate the cross-entropy with the language.
 """
 
 from collections.abc import Sequence
@@ -23,7 +23,7 @@ from stallbook.operators.ordered import top_k
 UNDETERMINED = "und"
 
 # An automaton has fewer than two states per byte, so up to this length a state fits 16 bits.
-REFERENCE_BYTES = 32_768
+SPECIMEN_BYTES = 32_768
 MOST_LANGUAGES = 256
 
 _LETTER = r"\p{L}"
@@ -40,18 +40,18 @@ _SPELLING_BITS = 6.0
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
-    """Accepts the substrings of a reference. A missing transition leads back to state 0."""
+    """Accepts the substrings of a specimen. A missing transition leads back to state 0."""
 
     columns: np.ndarray
     transitions: np.ndarray
-    reference_bytes: int
+    specimen_bytes: int
 
     @classmethod
-    def of(cls, reference: bytes) -> "SuffixAutomaton":
+    def of(cls, specimen: bytes) -> "SuffixAutomaton":
         """Built a byte at a time, in linear time (Blumer et al., 1985)."""
         moves: list[dict[int, int]] = [{}]
         links, lengths, last = [-1], [0], 0
-        for byte in reference:
+        for byte in specimen:
             state, last = last, len(moves)
             moves.append({})
             links.append(0)
@@ -79,7 +79,7 @@ class SuffixAutomaton:
         sources = np.repeat(np.arange(len(moves)), [len(leaving) for leaving in moves])
         targets = list(chain.from_iterable(leaving.values() for leaving in moves))
         table[sources, columns[list(chain.from_iterable(moves))]] = targets
-        return cls(columns, table, len(reference))
+        return cls(columns, table, len(specimen))
 
     def breaks(self, steps: np.ndarray) -> np.ndarray:
         """How often a longest match ends in each column of bytes."""
@@ -119,16 +119,16 @@ class LanguageModel:
         steps = np.frombuffer(filled, np.uint8).reshape(-1, _STRETCH_BYTES).T.copy()
         first, fillers = offsets_of(stretches)[:-1], stretches * _STRETCH_BYTES - sizes
         breaks = np.array([np.add.reduceat(a.breaks(steps), first) for a in self.automata])
-        phrase_bits = np.log2([[256 + automaton.reference_bytes] for automaton in self.automata])
+        phrase_bits = np.log2([[256 + automaton.specimen_bytes] for automaton in self.automata])
         return (breaks - fillers + stretches / 2) * phrase_bits / sizes
 
 
 def fit_languages(
-    docs: DataFrame, sample_documents: int = 256, reference_bytes: int = REFERENCE_BYTES
+    docs: DataFrame, sample_documents: int = 256, specimen_bytes: int = SPECIMEN_BYTES
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``sample_documents`` rows of each language.
 
-    Their excerpts take turns until a reference has ``reference_bytes``. Rows with a null language
+    Their excerpts take turns until a specimen has ``specimen_bytes``. Rows with a null language
     or without a letter teach nothing; if there are no others, the model knows no language.
     """
     usable = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
@@ -141,12 +141,12 @@ def fit_languages(
     in_turn = F.sort_array(F.collect_list(F.struct("turn", "text")))["text"]
     excerpts = excerpts.groupBy("lang").agg(F.array_distinct(in_turn).alias("texts"))
 
-    def references(batch: pa.RecordBatch) -> Columns:
-        made = [_reference(texts.values)[:reference_bytes] for texts in batch["texts"]]
-        return {"lang": batch["lang"], "reference": made}
+    def specimens(batch: pa.RecordBatch) -> Columns:
+        made = [_specimen(texts.values)[:specimen_bytes] for texts in batch["texts"]]
+        return {"lang": batch["lang"], "specimen": made}
 
-    found = sorted(map_slices(excerpts, references, "lang string, reference binary").collect())
-    automata = [SuffixAutomaton.of(row.reference) for row in found]
+    found = sorted(map_slices(excerpts, specimens, "lang string, specimen binary").collect())
+    automata = [SuffixAutomaton.of(row.specimen) for row in found]
     return LanguageModel([row.lang for row in found], automata)
 
 
@@ -182,7 +182,7 @@ def _spelled(texts: pa.Array) -> list[bytes]:
     return [b" %b " % text for text in joined.cast(pa.binary()).to_pylist()]
 
 
-def _reference(excerpts: pa.Array) -> bytes:
+def _specimen(excerpts: pa.Array) -> bytes:
     turns = [
         [text[start : start + _TURN_BYTES] for start in range(0, len(text), _TURN_BYTES)]
         for text in _spelled(excerpts)

@@ -67,9 +67,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out, "score", _predicted(0.5), "passages")
 
 
-def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+def packed_pieces(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
-    pieces = pack_documents(_documents(spark, folder), tokenizer_file(TOKENIZER), END_ID)
+    docs = _documents(spark, folder)
+    pieces = pack_documents(docs, tokenizer or tokenizer_file(TOKENIZER), END_ID)
     digest = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
 

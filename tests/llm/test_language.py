@@ -27,14 +27,14 @@ def labelled(spark):
 
 
 @given(st.text("abc", max_size=60), st.text("abcd", min_size=1, max_size=60))
-def test_the_automaton_breaks_phrases_where_a_plain_search_does(reference, text):
+def test_the_automaton_breaks_phrases_where_a_plain_search_does(specimen, text):
     phrase, breaks = "", 0
     for character in text:
         phrase += character
-        if phrase not in reference:
+        if phrase not in specimen:
             phrase, breaks = "", breaks + 1
     steps = np.frombuffer(text.encode(), np.uint8)[:, None]
-    assert SuffixAutomaton.of(reference.encode()).breaks(steps).tolist() == [breaks]
+    assert SuffixAutomaton.of(specimen.encode()).breaks(steps).tolist() == [breaks]
 
 
 def test_held_out_documents_are_recognised(spark, large_sample):
@@ -46,7 +46,7 @@ def test_held_out_documents_are_recognised(spark, large_sample):
 
 def test_odd_rows_and_clashing_columns(spark):
     chance = random.Random(2)
-    mostly_bb = f"{prose(chance, 20_000, ALPHABETS['aa'])} {prose(chance, 200_000, ALPHABETS['bb'])}"
+    mostly_bb = prose(chance, 20_000, ALPHABETS["aa"]) + prose(chance, 200_000, ALPHABETS["bb"])
     short, foreign = prose(chance, 6, ALPHABETS["cc"]).upper(), prose(chance, 50, "αβγδ")
     rows = [(1, None), (2, ""), (3, "12, 34 \u0301"), (4, mostly_bb), (None, short), (None, short)]
     docs = with_clashes(table(spark, [*rows, (5, foreign)]), "score turn draw lang")
@@ -54,8 +54,9 @@ def test_odd_rows_and_clashing_columns(spark):
     found = identify_languages(docs, model)
 
     assert model.languages == ["aa", "bb", "cc"]
-    assert bag(found.filter("doc_id <=> 5").selectExpr("score < 0.01", "lang")) == {(True, "mine"): 1}
-    assert bag(found.filter("not doc_id <=> 5").selectExpr("doc_id", "lang_pred", "rint(score)")) == {
+    unknown, known = found.filter("doc_id <=> 5").first(), found.filter("not doc_id <=> 5")
+    assert unknown.score < 0.01 and unknown.lang == "mine"
+    assert bag(known.selectExpr("doc_id", "lang_pred", "rint(score)")) == {
         **{(n, "und", 0): 1 for n in (1, 2, 3)},
         (4, "bb", 1): 1,
         (None, "cc", 1): 2,
