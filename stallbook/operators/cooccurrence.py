@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup_join
-from stallbook.operators.ordered import top_k, total_before
+from stallbook.operators.ordered import top_k
 from stallbook.session import materialise, shuffle_partitions
 
 # Baskets above this size, however many, are never taken apart into pairs of items.
@@ -22,15 +22,15 @@ def top_related(
     ``jaccard`` and ``rank``; ties go to the smaller item.
 
     A wholesale basket with half the catalogue would yield more pairs than all others together. So
-    each item lists its ``giants`` instead. What a pair has in common is then its count in ordinary
-    baskets plus the overlap of the two lists. Pairs that meet in giant baskets alone are found from
-    the lists, where they could still beat an item's k-th best. No count is estimated.
+    each item lists its ``giants`` instead, largest first. What a pair has in common is its count in
+    ordinary baskets plus the overlap of the two lists. Pairs that meet in giant baskets alone are
+    found from the lists, where they could still beat an item's k-th best. No count is estimated.
     """
     contents = materialise(contents.select("basket", "item").distinct())
     sizes = contents.groupBy("basket").count().filter(F.col("count") > giant_basket)
-    by_size = [F.desc("count"), "basket"]
-    giants = total_before(sizes.withColumn("all", F.lit(0)), ["all"], by_size, F.lit(1), "giant")
-    contents = contents.join(giants.select("basket", "giant"), "basket", "left")
+    by_size = sizes.orderBy(F.desc("count"), "basket")
+    giants = materialise(by_size.select("basket", F.monotonically_increasing_id().alias("giant")))
+    contents = contents.join(giants, "basket", "left")
     items = materialise(
         contents.groupBy("item")
         .agg(F.count("*").alias("baskets"), F.sort_array(F.collect_list("giant")).alias("giants"))
