@@ -27,7 +27,7 @@ from stallbook.llm.shingles import JaccardTest, minhashes, word_shingles
 from stallbook.llm.text import Ragged, scramble
 from stallbook.llm.union_find import unite
 from stallbook.operators.joins import lookup_join, sieve
-from stallbook.session import materialise, scratch_tables
+from stallbook.session import materialise, scratch_tables, shuffle_partitions
 
 PLACES = 128
 MISSED = 1e-6
@@ -67,7 +67,9 @@ class HammingIndex:
     def entries(self, signatures: DataFrame) -> DataFrame:
         """The ``id`` of each ``signature`` with a ``key`` for each allowed error of each chunk."""
         places = F.sequence(F.lit(0), F.lit(self.chunks * self.chunk_places - 1))
-        errors = signatures.select("id", "signature", F.explode(places).alias("place"))
+        # A fixed number of partitions: these rows are small, but what they expand to is not.
+        spread = signatures.repartition(shuffle_partitions(signatures.sparkSession), "id")
+        errors = spread.select("id", "signature", F.explode(places).alias("place"))
         place = F.col("place")
         within = place % self.chunk_places
         before = F.substring("signature", place - within + 1, within)
