@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from stallbook.llm.batches import Columns, map_partitions, map_slices
 from stallbook.llm.shingles import JaccardTest
-from stallbook.llm.text import owners
 from stallbook.operators.joins import lookup_join
 from stallbook.session import Materialise, shuffle_partitions
 
@@ -30,7 +29,7 @@ _LEAST_TEXT_BYTES = 1024
 
 # In a cell of more blocks, thinning costs less than sending every block to every other.
 FEW_BLOCKS = 8
-# About so many texts of a cell show which shingles are common in it.
+# About so many texts of a cell show which shingles are too common in it to be worth counting.
 _PANEL_TEXTS = 16
 
 Similarity = Callable[[pa.Array], JaccardTest]
@@ -51,7 +50,7 @@ def verified_links(
     A cell that outgrows a block is verified in two passes. In the first, each block gets one common
     pivot, and all that proves connected to it is the cell's core. That settles a huge group of near
     copies in linear time. In the second, the blocks of the loose rest meet all blocks of the cell.
-    Before that, a large cell sheds the texts that provably have no partner outside their own tree.
+    Before that, a large cell sheds the texts with too many shingles of their own to have a partner.
     That settles, in linear time too, a huge group that shares only a passage or a template.
     """
     homes, seats = _cells(store, entries)
@@ -71,9 +70,9 @@ def verified_links(
     if most_blocks > 1:
         seats = seats.join(cells.filter(F.col("blocks") > 1), "cell")
         seats = seats.join(forests, ["cell", "id"], "left")
-        seats = store(seats.withColumn("root", F.coalesce("root", "id")))
+        seats = store(seats.withColumns({"root": F.coalesce("root", "id"), "plain": F.lit(True)}))
         if most_blocks > FEW_BLOCKS:
-            seats = store(_thinned(store, seats, similarity))
+            seats = store(_thinned(seats, similarity))
         forests = forests.union(store(_connect(_remaining_tiles(seats, blocks), similarity)))
     return forests.select("id", "root")
 
@@ -118,43 +117,60 @@ def _gathered(tiles: DataFrame, *fields: str) -> DataFrame:
     return tiles.repartition("cell", "tile").groupBy("cell", "tile").agg(members).drop("tile")
 
 
-def _thinned(store: Materialise, seats: DataFrame, similarity: Similarity) -> DataFrame:
-    """Of each large cell, only the texts whose prefix meets that of a text in another tree."""
-    is_large = F.col("blocks") > FEW_BLOCKS
-    tiles = _blocks_with(seats.filter(is_large), _one_of("size") < _PANEL_TEXTS)
-    gathered = _gathered(tiles, "id", "root", "common", "text")
-    layout = "cell long, id long, root long, key long, short boolean"
-    prefixes = store(map_partitions(gathered, partial(_prefixes, similarity=similarity), layout))
-    is_bridge = (F.min("root") != F.max("root")) & F.bool_or("short")
-    bridges = prefixes.groupBy("cell", "key").agg(is_bridge.alias("bridge")).filter("bridge")
-    staying = lookup_join(prefixes, bridges, ["cell", "key"]).select("cell", "id")
-    return seats.join(staying, ["cell", "id"], "left_semi").unionByName(seats.filter(~is_large))
-
-
-def _prefixes(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[Columns]:
-    for cell, tile in (row for batch in batches for row in zip(batch["cell"], batch["members"])):
-        members = tile.values
-        panel = np.flatnonzero(members.field("common"))
-        found = list(similarity(members.field("text")).prefixes(panel))
-        rows = owners([len(keys) for keys, _ in found])
+def _thinned(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """Count the shingles that only one text of a large cell has, and that any partner thus lacks.
+
+    A text with more of them than it can spare goes. Only a ``plain`` text, with about half as many
+    at most, can be the smaller one of a similar pair.
+    """
+    large = seats.filter(F.col("blocks") > FEW_BLOCKS)
+    tiles = _gathered(_blocks_with(large, _one_of("size") < _PANEL_TEXTS), "id", "common", "text")
+    layout = "cell long, shingle long, id long, spare long, plain_spare long"
+    shingles = map_partitions(tiles, partial(_uncommon_shingles, similarity=similarity), layout)
+    holder = ["id", "spare", "plain_spare"]
+    held = shingles.groupBy("cell", "shingle").agg(
+        *(F.min(name).alias(name) for name in holder), F.max("id").alias("last")
+    )
+    own = held.filter(F.col("id") == F.col("last")).groupBy("cell", *holder).count()
+    counted = seats.join(own, ["cell", "id"], "left").fillna(0, ["count", "spare", "plain_spare"])
+    return counted.filter("count <= spare").withColumn("plain", F.expr("count <= plain_spare"))
+
+
+def _uncommon_shingles(
+    parts: Iterator[pa.RecordBatch], similarity: Similarity
+) -> Iterator[Columns]:
+    for cell, members in (row for part in parts for row in zip(part["cell"], part["members"])):
+        test = similarity(members.values.field("text"))
+        rows, shingles = test.uncommon_shingles(np.asarray(members.values.field("common")))
+        spare, plain_spare = test.spare_shingles()
         yield {
             "cell": pa.repeat(cell, len(rows)),
-            "id": members.field("id").take(rows),
-            "root": members.field("root").take(rows),
-            "key": np.concatenate([keys for keys, _ in found]),
-            "short": np.concatenate([np.arange(len(keys)) < short for keys, short in found]),
+            "shingle": shingles,
+            "id": members.values.field("id").take(rows),
+            "spare": spare[rows],
+            "plain_spare": plain_spare[rows],
         }
 
 
 def _remaining_tiles(seats: DataFrame, blocks: Callable[[Column], Column]) -> DataFrame:
-    """Loose blocks are numbered first. A tile is two blocks, of which at least one is loose."""
-    is_loose = F.col("root") != F.col("pivot")
-    counts = blocks(is_loose).alias("loose"), blocks(~is_loose).alias("core")
-    unsettled = seats.groupBy("cell").agg(*counts).filter(F.col("loose") > 0)
-    seats = lookup_join(seats, unsettled, ["cell"])
-    own = F.when(is_loose, _one_of("loose")).otherwise(F.col("loose") + _one_of("core"))
-    met = F.col("loose") + F.when(is_loose, F.col("core")).otherwise(0)
-    seats = seats.select("*", F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
+    """Tiles of two blocks, of which at least one is active. Active blocks are numbered first.
+
+    A link that is still missing has a loose end and a plain end. So the active texts may be either
+    the loose or the plain ones, and are whichever are fewer.
+    """
+    is_loose, is_plain = F.col("root") != F.col("pivot"), F.col("plain")
+
+    def plan(active: Column, by_loose: bool) -> Column:
+        counts = blocks(active).alias("active"), blocks(~active).alias("passive")
+        return F.struct(*counts, F.lit(by_loose).alias("by_loose"))
+
+    fewer = F.least(plan(is_loose, True), plan(is_plain, False)).alias("plan")
+    plans = seats.groupBy("cell").agg(fewer).select("cell", "plan.*").filter(F.col("active") > 0)
+    is_active = F.when(F.col("by_loose"), is_loose).otherwise(is_plain)
+    own = F.when(is_active, _one_of("active")).otherwise(F.col("active") + _one_of("passive"))
+    met = F.col("active") + F.when(is_active, F.col("passive")).otherwise(0)
+    other = F.explode(F.sequence(F.lit(0), met - 1)).alias("other")
+    seats = lookup_join(seats, plans, ["cell"]).select("*", other)
     return seats.withColumn("tile", F.struct(F.least(own, "other"), F.greatest(own, "other")))
 
 

@@ -5,6 +5,7 @@ Lines that agree in a band are compared on their whole sets, and union-find gath
 """
 
 import math
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -23,26 +24,47 @@ from stallbook.llm.union_find import unite
 from stallbook.operators.joins import sieve
 from stallbook.session import Materialise, materialise, scratch_tables
 
-BAND_MINIMA = 4
-
 _DIGEST = ["digest_high", "digest_low"]
 
 
+@dataclass(frozen=True)
+class LineMatch:
+    """Lines match if their shingles of ``characters`` have a Jaccard similarity of ``threshold``.
+
+    A pair exactly at the threshold is found with the probability ``recall``, closer pairs more
+    surely, and equal lines always. More ``band_minima`` take more bands, and give fewer candidates
+    that only chance brings together.
+    """
+
+    characters: int = 8
+    threshold: float = 0.8
+    recall: float = 0.995
+    band_minima: int = 4
+
+    def __post_init__(self) -> None:
+        if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
+            raise ValueError("The threshold must be in (0, 1] and the recall in (0, 1).")
+
+    @property
+    def bands(self) -> list[str]:
+        """A column name for each of just enough bands."""
+        missed = 1 - self.threshold**self.band_minima
+        count = math.ceil(math.log(1 - self.recall, missed)) if missed else 1
+        return [f"band_{band}" for band in range(count)]
+
+    def test(self, lines: pa.Array) -> JaccardTest:
+        return JaccardTest(character_shingles(_normalised(lines), self.characters), self.threshold)
+
+
 def deduplicate_lines(
-    docs: DataFrame,
-    shingle_characters: int = 8,
-    threshold: float = 0.8,
-    recall: float = 0.995,
-    block_bytes: int = BLOCK_BYTES,
+    docs: DataFrame, match: LineMatch = LineMatch(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Take repeated lines out of ``text``; add ``n_lines``, ``n_removed`` and ``removed_lines``.
 
-    Lines end at line feeds, and are compared in lower case with white space squeezed. Two are
-    linked if the Jaccard similarity of their character shingles is at least ``threshold``. There
-    are enough bands to find a pair exactly at the threshold with the probability ``recall``; closer
-    pairs are found more surely, and equal lines always. Of the lines that links connect, within a
-    document or across documents, the first of the document with the smallest id stays.
-    ``removed_lines`` numbers the others from 0, and ``n_lines`` counts the lines before removal.
+    Lines end at line feeds, and are compared in lower case with white space squeezed. Of the lines
+    that matches connect, within a document or across documents, the first of the document with the
+    smallest id stays. ``removed_lines`` numbers the others from 0, and ``n_lines`` counts the lines
+    before removal.
 
     Blank lines always stay. A null text stays null and has no lines; a text that loses all its
     lines becomes empty. Lines and texts of any length count whole. A null id ranks last; rows that
@@ -50,10 +72,9 @@ def deduplicate_lines(
     same result. An empty table gives an empty one. Other columns stay, unless they have the name of
     an added one.
     """
-    bands = band_count(threshold, recall)
     texts = docs.select(identity(), "text")
     with scratch_tables(docs.sparkSession) as store:
-        repeats = _repeated_lines(store, texts, shingle_characters, threshold, bands, block_bytes)
+        repeats = _repeated_lines(store, texts, match, block_bytes)
         first = repeats.groupBy("component").agg(F.min(F.struct("document", "line")).alias("first"))
         removed = repeats.join(first.select("first.*"), ["document", "line"], "left_anti")
         numbers = F.sort_array(F.collect_set("line")).alias("removed_lines")
@@ -61,24 +82,15 @@ def deduplicate_lines(
     return _without_removed(attach(docs, removed))
 
 
-def band_count(threshold: float, recall: float) -> int:
-    """How many bands find a pair of similarity ``threshold`` with the probability ``recall``."""
-    if not (0 < threshold <= 1 and 0 < recall < 1):
-        raise ValueError("The threshold must be in (0, 1] and the recall in (0, 1).")
-    missed = 1 - threshold**BAND_MINIMA
-    return math.ceil(math.log(1 - recall, missed)) if missed else 1
-
-
 def _repeated_lines(
-    store: Materialise, texts: DataFrame, width: int, threshold: float, bands: int, block_bytes: int
+    store: Materialise, texts: DataFrame, match: LineMatch, block_bytes: int
 ) -> DataFrame:
     """The ``document``, ``line`` and ``component`` of each line that is like another."""
-    keys = [f"band_{band}" for band in range(bands)]
-    hashes = ", ".join(f"{name} long" for name in [*_DIGEST, *keys])
+    hashes = ", ".join(f"{name} long" for name in [*_DIGEST, *match.bands])
     layout = f"document {texts.dtypes[0][1]}, line int, {hashes}"
-    lines = map_slices(texts, partial(_sketch, width=width, keys=keys), layout)
+    lines = map_slices(texts, partial(_sketch, match=match), layout)
     lines = store(lines.withColumn("id", F.monotonically_increasing_id()))
-    shared = [F.min(name).alias(name) for name in ["id", *keys]]
+    shared = [F.min(name).alias(name) for name in ["id", *match.bands]]
     distinct = store(lines.groupBy(*_DIGEST).agg(F.count("*").alias("copies"), *shared))
 
     def texts_of(ids: DataFrame) -> DataFrame:
@@ -89,9 +101,8 @@ def _repeated_lines(
         found = found.select("lines", F.inline("wanted"))
         return found.select("id", F.get("lines", "line").alias("text"))
 
-    entries = distinct.select("id", F.explode(F.array(*keys)).alias("key"))
-    similarity = partial(_similarity, width=width, threshold=threshold)
-    links = verified_links(store, entries, texts_of, similarity, block_bytes)
+    entries = distinct.select("id", F.explode(F.array(*match.bands)).alias("key"))
+    links = verified_links(store, entries, texts_of, match.test, block_bytes)
     grouped = distinct.join(unite(store, links), "id", "left")
     grouped = grouped.filter((F.col("copies") > 1) | F.col("component").isNotNull())
     grouped = grouped.select(*_DIGEST, F.coalesce("component", "id").alias("component"))
@@ -120,7 +131,7 @@ def _normalised(lines: pa.Array) -> pa.Array:
     return pc.replace_with_mask(lines, irregular, pc.binary_join(words, pa.scalar(" ", lines.type)))
 
 
-def _sketch(batch: pa.RecordBatch, width: int, keys: list[str]) -> Columns:
+def _sketch(batch: pa.RecordBatch, match: LineMatch) -> Columns:
     split = pc.split_pattern(batch["text"].fill_null(""), "\n")
     counts = split.value_lengths().to_numpy()
     lines = _normalised(split.flatten())
@@ -128,17 +139,13 @@ def _sketch(batch: pa.RecordBatch, width: int, keys: list[str]) -> Columns:
     lines, rows = lines.take(filled), owners(counts)[filled]
 
     digests = b"".join(map(xxh3_128_digest, lines.cast(pa.binary()).to_pylist()))
-    minima = minhashes(character_shingles(lines, width), len(keys) * BAND_MINIMA)
-    bands = scramble(np.arange(len(keys), dtype=np.uint64))
-    for part in np.split(minima, BAND_MINIMA, axis=1):
+    bands = scramble(np.arange(len(match.bands), dtype=np.uint64))
+    minima = minhashes(character_shingles(lines, match.characters), len(bands) * match.band_minima)
+    for part in np.split(minima, match.band_minima, axis=1):
         bands = scramble(bands + part)
     return {
         "document": batch["document"].take(rows),
         "line": filled - offsets_of(counts)[rows],
         **dict(zip(_DIGEST, np.frombuffer(digests, np.int64).reshape(-1, 2).T)),
-        **dict(zip(keys, bands.view(np.int64).T)),
+        **dict(zip(match.bands, bands.view(np.int64).T)),
     }
-
-
-def _similarity(lines: pa.Array, width: int, threshold: float) -> JaccardTest:
-    return JaccardTest(character_shingles(_normalised(lines), width), threshold)

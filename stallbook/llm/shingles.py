@@ -1,6 +1,5 @@
 """Shingles as 64-bit hashes, their MinHash signatures, and exact Jaccard tests between them."""
 
-from collections.abc import Iterator
 from fractions import Fraction
 from itertools import chain
 
@@ -75,21 +74,16 @@ class JaccardTest:
         shared = np.add.reduceat(found, sizes.cumsum() - sizes, dtype=np.int64)
         return others[self._whole * shared >= self._part * (self._sizes[one] + sizes - shared)]
 
-    def prefixes(self, panel: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-        """The first shingles of each text, and how many of them make its short prefix.
-
-        However shingles are ordered, the prefix of a set meets the short prefix of any similar set
-        that is no larger (Xiao et al., 2008). Here those that two of the ``panel`` have come last.
-        """
-        holders = np.zeros(len(self._hashes), np.int64)
-        for row in panel:
-            holders[self._sets[row]] += 1
-        slack = self._whole - self._part
-        for shingles, size in zip(self._sets, self._sizes):
-            hashes = self._hashes[shingles]
-            ordered = hashes[np.lexsort([hashes, holders[shingles] > 1])]
-            short = size * slack // (self._whole + self._part) + 1
-            yield ordered[: size * slack // self._whole + 1], short
+    def spare_shingles(self) -> tuple[np.ndarray, np.ndarray]:
+        """How many shingles of each set a similar set may lack, and one that is no smaller."""
+        slack = self._sizes * (self._whole - self._part)
+        return slack // self._whole, slack // (self._whole + self._part)
+
+    def uncommon_shingles(self, panel: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the hash of every shingle but those that two rows of the ``panel`` share."""
+        rows, shingles = owners(self._sizes), np.concatenate(self._sets)
+        uncommon = np.bincount(shingles[panel[rows]], minlength=len(self._hashes))[shingles] < 2
+        return rows[uncommon], self._hashes[shingles[uncommon]]
 
 
 def _windows(symbols: np.ndarray, lengths: np.ndarray, width: int, gap: int) -> Ragged:

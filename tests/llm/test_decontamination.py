@@ -32,11 +32,13 @@ def test_overlaps_are_those_of_a_plain_search(spark, monkeypatch, broadcast_rows
         around = [words(chance, chance.choice([0, 9])) for _ in range(2)]
         texts.append(" ".join(around[0] + part[chance.randint(0, 8) :] + around[1]))
 
-    marked = mark_contamination(table(spark, enumerate(texts)), table(spark, enumerate(items), ITEMS))
-    rows = marked.collect()
+    benchmark = table(spark, enumerate(items), ITEMS)
+    rows = mark_contamination(table(spark, enumerate(texts)), benchmark).collect()
     for row in rows:
-        leaked = [n for n, item in enumerate(items) if overlaps_anywhere(row.text.split(), item.split())]
-        assert ([found.item_id for found in row.overlaps], row.contaminated) == (leaked, bool(leaked))
+        text = row.text.split()
+        leaked = [n for n, item in enumerate(items) if overlaps_anywhere(text, item.split())]
+        assert [found.item_id for found in row.overlaps] == leaked
+        assert row.contaminated == bool(leaked)
     assert 30 < sum(row.contaminated for row in rows) < 120
 
 

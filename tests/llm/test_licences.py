@@ -4,8 +4,6 @@ import random
 import textwrap
 from itertools import pairwise
 
-import pytest
-
 from stallbook.llm.licence_templates import RESERVED, standard_templates
 from stallbook.llm.licences import scan_licences
 from tests.llm.support import edited, prose, table, with_clashes, words
@@ -25,18 +23,18 @@ def test_size_bounds_lose_no_match(spark):
     templates = {f"L{size}": " ".join(longest[:size]) for size in (5, 13, 31)}
     texts = [" ".join(longest[:size]) for size in range(1, 62)]
     texts += [edited(chance, templates["L31"], edits) for edits in range(8)]
-    found = scan_licences(table(spark, enumerate(texts)), table(spark, templates.items(), TEMPLATES))
+    docs = table(spark, enumerate(texts))
 
-    rows = found.collect()
+    rows = scan_licences(docs, table(spark, templates.items(), TEMPLATES)).collect()
     for row in rows:
         best, _, name = max((dice(row.text, text), len(text), n) for n, text in templates.items())
-        assert (row.licence, row.dice) == ((name, pytest.approx(best)) if best >= 0.8 else (None, None))
+        assert (row.licence, row.dice) == ((name, best) if best >= 0.8 else (None, None))
     assert len(rows) == len(texts) and sum(row.dice == 0.8 for row in rows) >= 4
 
 
 def test_every_standard_wording_shows_its_own_licence_in_a_comment(spark):
     def commented(text: str) -> str:
-        paragraphs = (textwrap.fill(part, 50, break_on_hyphens=False) for part in text.split("\n\n"))
+        paragraphs = (textwrap.fill(part, 50) for part in text.split("\n\n"))
         return textwrap.indent("\n\n".join(paragraphs), " * ", lambda line: True)
 
     rows = [(n, commented(text), name) for n, (name, text) in enumerate(standard_templates())]
@@ -50,8 +48,8 @@ def test_odd_rows_and_clashing_columns(spark):
     wrapped = f"{long}\n\n# Licensed under the Apache\n# License, Version 2.0\n\nThe end"
     rows = [(1, None), (2, ""), (3, "The MIT has a driving license."), (None, both), (None, both)]
     docs = with_clashes(table(spark, [*rows, (4, wrapped)]), "dice segment size units document")
-    found = scan_licences(docs)
-    assert bag(found.selectExpr("doc_id", "licence", "dice", "array_join(licences, ' ')", "size")) == {
+    found = scan_licences(docs).selectExpr("*", "array_join(licences, ' ') as all")
+    assert bag(found, "doc_id", "licence", "dice", "all", "size") == {
         **{(n, None, None, "", "mine"): 1 for n in (1, 2, 3)},
         (None, "MIT", 1.0, f"{RESERVED} MIT", "mine"): 2,
         (4, "Apache-2.0", 1.0, "Apache-2.0", "mine"): 1,
@@ -67,4 +65,5 @@ def test_ties_and_odd_templates(spark):
 
 def test_empty_tables(spark):
     assert scan_licences(table(spark, [])).collect() == []
-    assert scan_licences(table(spark, [(1, "a b")]), table(spark, [], TEMPLATES)).first().licences == []
+    found = scan_licences(table(spark, [(1, "a b")]), table(spark, [], TEMPLATES))
+    assert found.first().licences == []

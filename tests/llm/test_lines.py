@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from stallbook.llm.lines import BAND_MINIMA, band_count, deduplicate_lines
+from stallbook.llm.lines import LineMatch, deduplicate_lines
 from tests.llm.support import (
     all_links,
     edited,
@@ -36,7 +36,7 @@ def test_the_first_line_of_each_component_stays(spark):
     first = smallest_reachable(range(len(lines)), links)
     starts = range(0, len(lines), 10)
     docs = table(spark, [(start, "\n".join(lines[start : start + 10])) for start in starts])
-    rows = deduplicate_lines(docs, recall=0.999_999, block_bytes=16 * 1024).collect()
+    rows = deduplicate_lines(docs, LineMatch(recall=0.999_999), block_bytes=16 * 1024).collect()
 
     assert len(rows) == len(starts)
     for row in rows:
@@ -57,7 +57,7 @@ def test_the_default_bands_find_pairs_at_the_threshold(spark):
 
 @pytest.mark.parametrize(("threshold", "recall"), [(0.8, 0.995), (0.6, 0.9), (0.95, 0.9999)])
 def test_there_are_just_enough_bands(threshold, recall):
-    bands, missed = band_count(threshold, recall), 1 - threshold**BAND_MINIMA
+    bands, missed = len(LineMatch(8, threshold, recall, band_minima=5).bands), 1 - threshold**5
     assert missed**bands <= 1 - recall < missed ** (bands - 1)
 
 

@@ -55,12 +55,12 @@ def test_the_jaccard_test_is_exact(lines, threshold):
 
 
 @given(st.lists(st.text("abcdefgh", min_size=1), min_size=2), st.sampled_from([0.5, 0.6, 0.8]))
-def test_similar_sets_meet_in_their_prefixes(lines, threshold):
+def test_a_similar_set_lacks_no_more_than_the_spare_shingles(lines, threshold):
     test = JaccardTest(character_shingles(pa.array(lines), 1), threshold)
-    prefixes = zip(map(set, lines), test.prefixes(np.arange(0, len(lines), 2)))
-    for (one, (keys, _)), (other, (other_keys, short)) in permutations(prefixes, 2):
-        if len(one) >= len(other) and jaccard(one, other) >= threshold:
-            assert set(keys) & set(other_keys[:short])
+    sets = zip(map(set, lines), *test.spare_shingles())
+    for (one, spare, plain_spare), (other, _, _) in permutations(sets, 2):
+        if jaccard(one, other) >= threshold:
+            assert len(one - other) <= (plain_spare if len(one) <= len(other) else spare)
 
 
 def test_minima_agree_as_often_as_the_sets_overlap_even_in_long_texts():

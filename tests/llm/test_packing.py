@@ -42,7 +42,8 @@ def test_remembered_words_give_the_ids_of_the_whole_text(tokenizer, encoder, tex
 def test_odd_rows_come_back_whole_from_gapless_sequences(spark, name):
     chance = random.Random(1)
     rows = [(n, prose(chance, chance.randint(1, 60))) for n in range(50)]
-    rows += [(50, None), (51, ""), (None, "no  id"), *[(52, "twice")] * 2, (53, prose(chance, 30_000))]
+    rows += [(50, None), (51, ""), (None, "no  id"), *[(52, "twice")] * 2]
+    rows.append((53, prose(chance, 30_000)))
     docs = with_clashes(table(spark, rows), "ids part first offset").repartition(5)
     pieces = pack_documents(docs, tokenizer_file(name), END_ID, sequence_tokens=64).collect()
 

@@ -62,7 +62,8 @@ def test_held_out_documents_are_told_apart(spark, large_sample):
 
 def test_attention_finds_junk_at_the_end_of_a_longer_text_than_any_learned(spark, model):
     clean = prose(random.Random(2), 2_000)
-    good, bad = sorted(score_quality(table(spark, [(1, clean), (2, clean + JUNK)]), model).collect())
+    docs = table(spark, [(1, clean), (2, clean + JUNK)])
+    good, bad = sorted(score_quality(docs, model).collect())
     assert bad.score < 0.3 and good.score > 0.7
     assert sum(bad.attention) == pytest.approx(1) and sum(bad.attention[-3:]) > 0.5
 
@@ -70,7 +71,8 @@ def test_attention_finds_junk_at_the_end_of_a_longer_text_than_any_learned(spark
 def test_odd_rows_and_clashing_columns(spark, model):
     long = prose(random.Random(3), 200_000)
     rows = [(1, None), (2, ""), (None, JUNK), (None, JUNK), (3, long)]
-    found = score_quality(with_clashes(table(spark, rows), "score attention label"), model).collect()
+    docs = with_clashes(table(spark, rows), "score attention label")
+    found = score_quality(docs, model).collect()
     assert [row.doc_id for row in found] == [1, 2, None, None, 3]
     assert all(0 <= row.score <= 1 and row.label == "mine" for row in found)
     assert found[0].score == pytest.approx(found[1].score)
