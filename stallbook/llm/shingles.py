@@ -61,10 +61,15 @@ class JaccardTest:
         self._sets = [sets[row] for row in range(len(sets))]
         self._hashes = numbered.dictionary.to_numpy().view(np.int64)
         self._marked = np.zeros(len(self._hashes), bool)
+        is_shared = np.bincount(sets.values)[sets.values] > 1
+        self._sharable = np.bincount(entries[is_shared] >> 32, minlength=len(shingles))
         self._part, self._whole = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
 
     def __call__(self, one: int, others: np.ndarray) -> np.ndarray:
         """Those of the rows ``others`` that are like the row ``one``. No set may be empty."""
+        if len(others) > 1:
+            at_most = np.minimum(self._sharable[one], self._sharable[others])
+            others = self._reaching(one, others, at_most)
         if not len(others):
             return others
         sizes = self._sizes[others]
@@ -72,7 +77,11 @@ class JaccardTest:
         found = self._marked[np.concatenate([self._sets[other] for other in others.tolist()])]
         self._marked[self._sets[one]] = False
         shared = np.add.reduceat(found, sizes.cumsum() - sizes, dtype=np.int64)
-        return others[self._whole * shared >= self._part * (self._sizes[one] + sizes - shared)]
+        return self._reaching(one, others, shared)
+
+    def _reaching(self, one: int, others: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        united = self._sizes[one] + self._sizes[others] - shared
+        return others[self._whole * shared >= self._part * united]
 
     def spare_shingles(self) -> tuple[np.ndarray, np.ndarray]:
         """How many shingles of each set a similar set may lack, and one that is no smaller."""
