@@ -69,6 +69,7 @@ class JaccardTest:
         """Those of the rows ``others`` that are like the row ``one``. No set may be empty."""
         if len(others) > 1:
             at_most = np.minimum(self._sharable[one], self._sharable[others])
+            at_most[others == one] = self._sizes[one]
             others = self._reaching(one, others, at_most)
         if not len(others):
             return others
