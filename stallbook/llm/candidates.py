@@ -49,9 +49,9 @@ def verified_links(
 
     A cell that outgrows a block is verified in two passes. In the first, each block gets one common
     pivot, and all that proves connected to it is the cell's core. That settles a huge group of near
-    copies in linear time. In the second, the blocks of the loose rest meet all blocks of the cell.
-    Before that, a large cell sheds the texts with too many shingles of their own to have a partner.
-    That settles, in linear time too, a huge group that shares only a passage or a template.
+    copies in linear time. A large cell then sheds, also in linear time, the texts with too many
+    shingles of their own to have a partner, such as those that only share a passage. In the second
+    pass, the blocks of the loose rest meet all remaining blocks of the cell.
     """
     homes, seats = _cells(store, entries)
     weight = F.greatest(F.octet_length("text"), F.lit(_LEAST_TEXT_BYTES))

@@ -1,8 +1,8 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-Each language has a suffix automaton of a specimen of its text. A document is cut into phrases, each the
-longest match in the specimen and the byte that breaks it. Naming a phrase takes the logarithm of
-the specimen's length in bits, so phrases per byte estimate the cross-entropy with the language.
+Each language has a suffix automaton of a specimen of its text. A document is cut into phrases, each
+the longest match in the specimen and the byte that breaks it. Naming a phrase takes the logarithm
+of the specimen's length in bits, so phrases per byte estimate the cross-entropy with the language.
 """
 
 from collections.abc import Sequence

@@ -96,8 +96,8 @@ def _repeated_lines(
     def texts_of(ids: DataFrame) -> DataFrame:
         places = F.collect_list(F.struct("id", "line")).alias("wanted")
         wanted = store(lines.join(ids, "id").groupBy("document").agg(places))
-        found = sieve(texts, wanted, ["document"], wanted.count()).join(wanted, "document")
-        found = found.select(F.split("text", "\n").alias("lines"), "wanted")
+        found = sieve(texts, wanted, ["document"], wanted.count()).dropDuplicates(["document"])
+        found = found.join(wanted, "document").withColumn("lines", F.split("text", "\n"))
         found = found.select("lines", F.inline("wanted"))
         return found.select("id", F.get("lines", "line").alias("text"))
 
