@@ -23,7 +23,6 @@ from tests.support import (
     assert_unique,
     bag,
     connect,
-    deliver,
     pinned,
     stated_results,
     write_tables,
