@@ -70,15 +70,13 @@ def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     """
     most = int(1 / HEAVY_SHARE) + 1
     filled = (f"approx_top_k_accumulate({d.id}, {KEY_COUNTERS}) as {d.name}" for d in DIMENSIONS)
-    merged = (
-        f"approx_top_k_estimate(approx_top_k_combine({d.name}, {KEY_COUNTERS}), {most}) as {d.name}"
-        for d in DIMENSIONS
-    )
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {KEY_COUNTERS}), {most}) as keys"
     return (
         in_lanes(read_orders(spark, folder))
         .agg(F.count("*").alias("orders"), *map(F.expr, filled))
-        .agg(F.sum("orders").alias("total_orders"), *map(F.expr, merged))
-        .unpivot("total_orders", None, "key_kind", "keys")
+        .unpivot("orders", [dimension.name for dimension in DIMENSIONS], "key_kind", "sketch")
+        .groupBy("key_kind")
+        .agg(F.sum("orders").alias("total_orders"), F.expr(merged))
         .select("key_kind", F.inline("keys").alias("key_id", "estimated_orders"), "total_orders")
         .filter(F.col("estimated_orders") >= HEAVY_SHARE * F.col("total_orders"))
     )
