@@ -15,6 +15,8 @@ from stallbook.session import is_local
 
 # Working arrays take up to fifty times the bytes of the texts that they are made from.
 SLICE_BYTES = 1 << 20
+# A batch is held several times outside the heap, in the JVM and in Python. The default is 64 MB.
+BATCH_BYTES = 4 << 20
 
 Columns = Mapping[str, Any]
 
@@ -38,6 +40,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(part for batch in batches for part in slices(batch)):
             yield pa.RecordBatch.from_pydict(columns, layout)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -64,7 +67,11 @@ def with_text_columns(
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    """Let the workers of a local session find this library; a cluster is sent it with the job."""
+    """Make the session's Arrow batches small, and let its local workers find this library.
+
+    A cluster is sent the library with the job.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     if is_local(spark):
         environment = spark.sparkContext.environment
         paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), Path(__file__).parents[2]]
