@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.batches import Columns, map_partitions, map_slices
+from stallbook.llm.shared_keys import shared_entries
 from stallbook.llm.shingles import JaccardTest
 from stallbook.operators.joins import lookup_join
 from stallbook.session import Materialise, shuffle_partitions
@@ -44,8 +45,9 @@ def verified_links(
 ) -> DataFrame:
     """Links (``id``, ``root``) that connect every two similar items that share a bucket.
 
-    ``entries`` has the ``id`` of an item with the ``key`` of each of its buckets. ``texts_of`` adds
-    the ``text`` to a table of ids. Only items with a chain of similar ones between them are linked.
+    ``entries`` has the ``id`` of an item with the ``key`` of each of its buckets, in the fixed
+    order that ``shared_entries`` needs. ``texts_of`` adds the ``text`` to a table of ids. Only
+    items with a chain of similar ones between them are linked.
 
     A cell that outgrows a block is verified in two passes. In the first, each block gets one common
     pivot, and all that proves connected to it is the cell's core. That settles a huge group of near
@@ -83,10 +85,10 @@ def _cells(store: Materialise, entries: DataFrame) -> tuple[DataFrame, DataFrame
     An item follows the smallest id in its buckets, and is at home with the one which that follows.
     It also visits the smaller homes of the items in its buckets, so each two of a bucket meet.
     """
-    buckets = entries.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
-    buckets = store(buckets.filter(F.col("size") > 1).drop("size"))
-    members = store(entries.join(buckets.hint("shuffle_hash"), "key"))
-    led = members.groupBy("id").agg(F.min("leader").alias("leader"))
+    members = store(shared_entries(entries))
+    buckets = members.groupBy("key").agg(F.min("id").alias("leader"))
+    led = lookup_join(members, buckets, ["key"]).groupBy("id").agg(F.min("leader").alias("leader"))
+    led = store(led)
     homes = store(lookup_join(led, led.toDF("leader", "home"), ["leader"]).select("id", "home"))
 
     placed = members.join(homes, "id")

@@ -69,7 +69,8 @@ class HammingIndex:
         places = F.sequence(F.lit(0), F.lit(self.chunks * self.chunk_places - 1))
         # A fixed number of partitions: these rows are small, but what they expand to is not.
         spread = signatures.repartition(shuffle_partitions(signatures.sparkSession), "id")
-        errors = spread.select("id", "signature", F.explode(places).alias("place"))
+        ordered = spread.sortWithinPartitions("id")
+        errors = ordered.select("id", "signature", F.explode(places).alias("place"))
         place = F.col("place")
         within = place % self.chunk_places
         before = F.substring("signature", place - within + 1, within)
