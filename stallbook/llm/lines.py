@@ -21,7 +21,7 @@ from stallbook.llm.corpus import attach, identity, unused_name
 from stallbook.llm.shingles import JaccardTest, character_shingles, minhashes
 from stallbook.llm.text import offsets_of, owners, scramble
 from stallbook.llm.union_find import unite
-from stallbook.operators.joins import sieve
+from stallbook.operators.joins import broadcast_if_few
 from stallbook.session import Materialise, materialise, scratch_tables
 
 _DIGEST = ["digest_high", "digest_low"]
@@ -96,10 +96,10 @@ def _repeated_lines(
     def texts_of(ids: DataFrame) -> DataFrame:
         places = F.collect_list(F.struct("id", "line")).alias("wanted")
         wanted = store(lines.join(ids, "id").groupBy("document").agg(places))
-        found = sieve(texts, wanted, ["document"], wanted.count()).dropDuplicates(["document"])
-        found = found.join(wanted, "document").withColumn("lines", F.split("text", "\n"))
-        found = found.select("lines", F.inline("wanted"))
-        return found.select("id", F.get("lines", "line").alias("text"))
+        # The lists of all documents together have one place for each id.
+        found = texts.join(broadcast_if_few(wanted, ids.count()), "document")
+        found = found.withColumn("lines", F.split("text", "\n")).select("lines", F.inline("wanted"))
+        return found.select("id", F.get("lines", "line").alias("text")).distinct()
 
     entries = distinct.select("id", F.explode(F.array(*match.bands)).alias("key"))
     links = verified_links(store, entries, texts_of, match.test, block_bytes)
