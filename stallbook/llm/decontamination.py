@@ -2,18 +2,19 @@
 
 A mask picks some words out of a short span and ignores the others, so its hash survives their
 substitution. Equal hashes align an item with a document, and the alignment is then verified word by
-word. Everything is done by Spark's own functions.
+word. A seed that many items share, as in a stock instruction, aligns only those of them that also
+have a rare word beside it in common with the document. Everything is done by Spark's own functions.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.llm.corpus import attach, identity, unused_name, word_hashes
-from stallbook.operators.joins import broadcast_if_few, sieve
+from stallbook.operators.joins import broadcast_if_few, lookup_join, sieve
 from stallbook.session import materialise, scratch_tables
 
 
@@ -26,11 +27,13 @@ class SeedFamily:
     """An overlap is ``matches`` equal words among ``window`` aligned ones.
 
     The ``masks``, in which 0 ignores a word, must hit every overlap wherever its substitutions are.
+    A seed with more than ``few_places`` in the benchmark is crowded, which changes no result.
     """
 
     masks: Sequence[str] = ("11010111", "1110010011", "1110100011")
     window: int = 15
     matches: int = 12
+    few_places: int = 8
 
     def __post_init__(self) -> None:
         placed = [
@@ -42,6 +45,11 @@ class SeedFamily:
             if not any(seed.isdisjoint(changed) for seed in placed):
                 raise ValueError(f"No mask survives substitutions at the words {changed}.")
 
+    @property
+    def reach(self) -> int:
+        """How many words before a seed a window that holds it may begin."""
+        return self.window - min(map(len, self.masks))
+
 
 def mark_contamination(
     docs: DataFrame, benchmark: DataFrame, seeds: SeedFamily = SeedFamily()
@@ -82,19 +90,16 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily) -> Data
     with scratch_tables(docs.sparkSession) as store:
         items = benchmark.select("item_id", words).distinct()
         items = store(items.withColumn("item", F.monotonically_increasing_id()))
-        tested = _seeds(items, family).filter("fits")
-        tested = tested.select(
-            "seed", "item", F.col("place").alias("item_place"), F.size("words").alias("item_words")
-        )
-        hits = _seeds(texts.select("document", words), family).join(
-            broadcast_if_few(tested, tested.count()), "seed"
-        )
-        shift = (F.col("place") - F.col("item_place")).alias("shift")
-        alignments = F.collect_set(F.struct("item", "item_words", shift)).alias("alignments")
-        hits = store(hits.groupBy("document").agg(alignments))
+        known = _seeds(items, family).filter("fits").groupBy("seed")
+        known = store(known.agg((F.count("*") > family.few_places).alias("crowded")))
+        known = broadcast_if_few(known, known.count())
+        index = store(_index(items.join(_hits(items, "item", known, family), "item"), family))
+        hits = store(_hits(texts.select("document", words), "document", known, family))
 
         suspects = sieve(texts, hits, ["document"], hits.count()).dropDuplicates(["document"])
-        suspects = suspects.join(hits, "document").select("document", words, "alignments")
+        suspects = store(suspects.join(hits, "document"))
+        alignments = _alignments(suspects.select("document", words, "hits"), index, family)
+        suspects = suspects.join(alignments, "document").select("document", words, "alignments")
         return materialise(_verified(_aligned_words(suspects).join(items, "item"), family))
 
 
@@ -113,6 +118,53 @@ def _seeds(rows: DataFrame, family: SeedFamily) -> DataFrame:
     return rows.withColumn("fits", place + F.get(spans, "mask") <= F.size("words"))
 
 
+def _hits(rows: DataFrame, owner: str, known: DataFrame, family: SeedFamily) -> DataFrame:
+    """The ``hits`` of ``known`` seeds in each ``owner``: at most one for each mask and word."""
+    listed = F.collect_set(F.struct("place", "seed", "crowded")).alias("hits")
+    return _seeds(rows, family).join(known, "seed").groupBy(owner).agg(listed)
+
+
+def _keys(rows: DataFrame, owner: str, family: SeedFamily) -> DataFrame:
+    """A ``key`` for each hit. A crowded one has one for each word near it, which stands ``at``."""
+    near = F.when(F.col("crowded"), F.lit(list(range(-family.reach, family.window))))
+    hits = rows.select(owner, "words", F.inline("hits"))
+    hits = hits.select("*", F.explode_outer(near).alias("offset"))
+    at, size = F.col("place") + F.col("offset"), F.size("words")
+    key = F.xxhash64("seed", "offset", F.get("words", at)).alias("key")
+    hits = hits.filter(at.isNull() | at.between(0, size - 1))
+    return hits.select(owner, "place", "seed", key, at.alias("at"), size.alias("size"))
+
+
+def _index(items: DataFrame, family: SeedFamily) -> DataFrame:
+    """The ``item``, ``item_place`` and ``item_words`` that each ``key`` stands for.
+
+    If an overlap may lack three words of its window, it has one of any four. So a crowded seed
+    needs only the keys of the four words in each window that the fewest items have beside it.
+    """
+    keys, place, size = _keys(items, "item", family), F.col("place"), F.col("size")
+    crowded = keys.filter(F.col("at").isNotNull())
+    crowded = lookup_join(crowded, crowded.groupBy("key").count(), ["key"])
+    earliest = F.greatest(place - family.reach, F.lit(0))
+    latest = F.least(place, F.greatest(size - family.window, F.lit(0)))
+    windows = crowded.select("*", F.explode(F.sequence(earliest, latest)).alias("start"))
+    windows = windows.filter((F.col("at") - F.col("start")).between(0, family.window - 1))
+    by_rarity = Window.partitionBy("item", "place", "seed", "start").orderBy("count", "at")
+    spare = F.least(size, F.lit(family.window)) - F.least(size, F.lit(family.matches))
+    ranked = windows.withColumn("rank", F.row_number().over(by_rarity))
+
+    entry = "key", "item", place.alias("item_place"), size.alias("item_words")
+    rarest = ranked.filter(F.col("rank") <= spare + 1).select(*entry).distinct()
+    return keys.filter(F.col("at").isNull()).select(*entry).union(rarest)
+
+
+def _alignments(suspects: DataFrame, index: DataFrame, family: SeedFamily) -> DataFrame:
+    """The ``alignments`` of each ``document``: each item that shares a key, and its ``shift``."""
+    met = _keys(suspects, "document", family).join(broadcast_if_few(index, index.count()), "key")
+    shift = (F.col("place") - F.col("item_place")).alias("shift")
+    listed = F.collect_set(F.struct("item", "item_words", shift)).alias("alignments")
+    return met.groupBy("document").agg(listed)
+
+
 def _aligned_words(suspects: DataFrame) -> DataFrame:
     """For each alignment, the document's words ``around`` the hits, from its word ``origin`` on."""
     aligned = suspects.select("document", "words", F.inline("alignments"))

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from stallbook.llm import decontamination
 from stallbook.llm.decontamination import SeedFamily, drop_contaminated, mark_contamination
 from stallbook.operators import joins
 from tests.llm.support import edited, prose, table, with_clashes, words
@@ -12,6 +13,10 @@ from tests.support import bag
 
 ITEMS = "item_id long, text string"
 
+with_and_without_crowds = pytest.mark.parametrize(
+    "seeds", [SeedFamily(), SeedFamily(few_places=0)], ids=["plain", "crowded"]
+)
+
 
 def overlaps_anywhere(document: list[str], item: list[str]) -> bool:
     for shift in range(-len(item), len(document)):
@@ -42,20 +47,50 @@ def test_overlaps_are_those_of_a_plain_search(spark, monkeypatch, broadcast_rows
     assert 30 < sum(row.contaminated for row in rows) < 120
 
 
-def test_any_three_of_fifteen_words_may_be_substituted_but_not_four(spark):
+@with_and_without_crowds
+def test_any_three_of_fifteen_words_may_be_substituted_but_not_four(spark, seeds):
     item = words(random.Random(5), 15)
     changes = [*combinations(range(15), 3), *combinations(range(15), 4)]
     rows = [(len(c), " ".join("x" if n in c else w for n, w in enumerate(item))) for c in changes]
-    marked = mark_contamination(table(spark, rows), table(spark, [(1, " ".join(item))], ITEMS))
+    benchmark = table(spark, [(1, " ".join(item))], ITEMS)
+    marked = mark_contamination(table(spark, rows), benchmark, seeds)
     assert bag(marked, "doc_id", "contaminated") == {(3, True): 455, (4, False): 1365}
 
 
+def test_a_stock_phrase_does_not_pair_all_its_items_with_all_its_documents(spark, monkeypatch):
+    chance = random.Random(8)
+    phrase = words(chance, 11)
+
+    def with_phrase() -> str:
+        before, after = words(chance, chance.choice([0, 2, 9])), words(chance, chance.randint(1, 9))
+        return " ".join(before + phrase + after)
+
+    items = [with_phrase() for _ in range(60)]
+    texts = [edited(chance, item, chance.randint(0, 5)) for item in items]
+    texts += [with_phrase() for _ in range(60)]
+    verify, compared = decontamination._verified, []
+
+    def counting(aligned, family):
+        compared.append(aligned.count())
+        return verify(aligned, family)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    benchmark = table(spark, enumerate(items), ITEMS)
+    rows = mark_contamination(table(spark, enumerate(texts)), benchmark).collect()
+    for row in rows:
+        text = row.text.split()
+        leaked = [n for n, item in enumerate(items) if overlaps_anywhere(text, item.split())]
+        assert [found.item_id for found in row.overlaps] == leaked
+    assert 30 < sum(row.contaminated for row in rows) <= sum(compared) <= len(items)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="No mask survives"):
         SeedFamily(masks=["111111"])
 
 
-def test_odd_rows_and_clashing_columns(spark):
+@with_and_without_crowds
+def test_odd_rows_and_clashing_columns(spark, seeds):
     chance = random.Random(6)
     item, short, tiny = prose(chance, 20), prose(chance, 9), prose(chance, 7)
     items = [(1, item), (1, item), (None, short), (3, tiny), (4, None), (5, "")]
@@ -65,14 +100,14 @@ def test_odd_rows_and_clashing_columns(spark):
     docs = with_clashes(table(spark, rows), "words item_id seed own overlaps")
     benchmark = with_clashes(table(spark, items, ITEMS), "words item document")
 
-    marked = mark_contamination(docs, benchmark)
+    marked = mark_contamination(docs, benchmark, seeds)
     assert bag(marked.filter("contaminated").selectExpr("doc_id", "inline(overlaps)")) == {
         (None, 1, 9, None, 9, 9): 1,
         (5, 0, 19, 1, 20, 20): 2,
         (6, 200_000, 200_019, 1, 20, 20): 1,
     }
     assert bag(marked, "words", "item_id", "seed", "own") == {("mine",) * 4: len(rows)}
-    kept = drop_contaminated(docs, benchmark)
+    kept = drop_contaminated(docs, benchmark, seeds)
     assert (kept.columns, bag(kept, "doc_id")) == (docs.columns, {(n,): 1 for n in range(1, 6)})
 
 
