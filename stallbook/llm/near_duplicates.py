@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -26,7 +26,7 @@ from stallbook.llm.corpus import attach, identity, unused_name
 from stallbook.llm.shingles import JaccardTest, minhashes, word_shingles
 from stallbook.llm.text import Ragged, scramble
 from stallbook.llm.union_find import unite
-from stallbook.operators.joins import lookup_join, sieve
+from stallbook.operators.joins import broadcast_if_few, lookup_join, sieve
 from stallbook.session import materialise, scratch_tables, shuffle_partitions
 
 PLACES = 128
@@ -92,17 +92,28 @@ def mark_near_duplicates(
     ranked by a hash of their texts; repeated rows get the same result. An empty table gives an
     empty one. Other columns stay, unless they have the name of an added one.
     """
-    return attach(docs, _components(docs, shingle_words, threshold, block_bytes))
+    return attach(docs, _components(docs, shingle_words, threshold, block_bytes).drop("n_rows"))
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The rows that ``mark_near_duplicates`` keeps, unchanged, and only one of repeated rows."""
+    """The rows that ``mark_near_duplicates`` keeps, unchanged, and only one of repeated rows.
+
+    Only rows that do repeat are aggregated. The others just pass a join with the keys that go.
+    """
     own = unused_name(docs, "own")
-    kept = _components(docs, shingle_words, threshold, block_bytes).filter("kept")
-    once = docs.withColumn(own, identity()).dropDuplicates([own])
-    return once.join(kept.select(F.col("document").alias(own)), own, "left_semi").drop(own)
+    keyed = docs.withColumn(own, identity())
+    found = _components(docs, shingle_words, threshold, block_bytes)
+
+    def keys(condition: Column) -> DataFrame:
+        chosen = found.filter(condition).select(F.col("document").alias(own))
+        return broadcast_if_few(chosen, chosen.count())
+
+    kept, repeats = F.col("kept"), F.col("n_rows") > 1
+    single = keyed.join(keys(~kept | repeats), own, "left_anti")
+    repeated = keyed.join(keys(kept & repeats), own, "left_semi").dropDuplicates([own])
+    return single.union(repeated).drop(own)
 
 
 def signatures(shingles: Ragged) -> np.ndarray:
@@ -135,10 +146,12 @@ def _components(docs: DataFrame, width: int, threshold: float, block_bytes: int)
         keepers = lookup_join(grouped, keepers, ["component"]).select("digest", "keeper")
 
         keeper = F.coalesce("keeper", "document")
-        found = sketches.drop("signature").distinct().join(keepers, "digest", "left")
+        found = sketches.groupBy("document", "n_shingles", "digest")
+        found = found.agg(F.count("*").alias("n_rows")).join(keepers, "digest", "left")
         return materialise(
             found.select(
                 "document",
+                "n_rows",
                 "n_shingles",
                 keeper["doc_id"].alias("component_id"),
                 (keeper == F.col("document")).alias("kept"),
