@@ -23,8 +23,8 @@ from stallbook.session import materialise
 
 ID_BYTES = 4
 
-# The ids of this many words are remembered, in about 150 MB for each Python worker.
-_KNOWN_WORDS = 1_000_000
+# The ids of this many words are remembered, in about 70 MB for each Python worker.
+_KNOWN_WORDS = 500_000
 _LONGEST_KNOWN_WORD = 32
 # Only short words come often enough with a capital or a mark to be remembered in that form too.
 _LONGEST_KNOWN_VARIANT = 7
