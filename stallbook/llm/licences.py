@@ -1,18 +1,24 @@
 """Finding licences in documents by the Dice coefficient of word bigrams, with Spark's functions.
 
-A licence may be a whole file, a header paragraph, a line or one sentence, so each of these segments
-is compared with the templates. Dice(A, B) >= t needs |A| between t / (2 - t) and (2 - t) / t times
-|B|, so a segment is counted only against the templates within those size bounds.
+A text is cut into *pieces* at every end of a line or sentence. A licence may be any run of
+consecutive pieces, from one sentence to the whole file. Dice(A, B) >= t needs A to hold t / (2 - t)
+of B and to be at most (2 - t) / t times as large. A run is also no worse without a first or last
+piece that adds no bigram of the template. Only the runs that these bounds leave are counted.
 """
 
 import json
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallbook.llm.corpus import attach, identity, word_hashes
 from stallbook.llm.licence_templates import standard_templates
 from stallbook.operators.joins import broadcast_if_few
+from stallbook.session import Materialise, materialise, scratch_tables
+
+# A match that has more than this share in a better one is another reading of the same passage.
+_MOST_OVERLAP = 0.2
 
 
 def scan_licences(
@@ -21,8 +27,9 @@ def scan_licences(
     """Add the best ``licence`` with its ``dice``, and the sorted list of all ``licences`` found.
 
     ``templates`` has a ``licence`` and a ``text``, and by default holds ``standard_templates``.
-    Case, punctuation, line wrapping and the spelling of "licence" play no part. A segment shows the
-    template that is most like it, if their coefficient reaches ``threshold``. Ties go to the larger
+    Case, punctuation, line wrapping and the spelling of "licence" play no part. A run of lines or
+    sentences matches a template if their coefficient reaches ``threshold``. A passage shows its
+    best match only, so that a licence is not taken for its relatives as well. Ties go to the larger
     template, and then to the first licence in the alphabet.
 
     Without a finding, as for a null or empty text, ``licence`` and ``dice`` are null and the list
@@ -33,26 +40,21 @@ def scan_licences(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be in (0, 1].")
     templates = template_table(docs.sparkSession) if templates is None else templates
-    index = _template_index(templates, threshold)
-    segments = _segments(docs).select(
-        "document", "segment", F.size("bigrams").alias("size"), F.explode("bigrams").alias("bigram")
-    )
-    candidates = segments.join(broadcast_if_few(index, index.count()), "bigram").filter(
-        F.col("size").between(F.col("smallest"), F.col("largest"))
-    )
-    dice = 2 * F.count_distinct("bigram") / (F.col("size") + F.col("template_size"))
-    compared = candidates.groupBy(
-        "document", "segment", "size", "licence", "template", "template_size"
-    ).agg(dice.alias("dice"))
-
-    rank = F.struct(-F.col("dice"), -F.col("template_size"), "licence", "dice")
-    shown = compared.filter(F.col("dice") >= threshold).groupBy("document", "segment")
-    shown = shown.agg(F.min(rank).alias("best"))
-    findings = shown.groupBy("document").agg(
-        F.min("best")["licence"].alias("licence"),
-        F.min("best")["dice"].alias("dice"),
-        F.sort_array(F.collect_set("best.licence")).alias("licences"),
-    )
+    with scratch_tables(docs.sparkSession) as store:
+        known = store(_known_templates(templates, threshold))
+        index = known.select("template", "needed", F.explode("wording").alias("bigram"))
+        entries = index.count()
+        index, known = broadcast_if_few(index, entries), broadcast_if_few(known, entries)
+
+        texts = store(_promising_texts(store, docs.select(identity(), "text"), index))
+        searches = _starts(texts, index).join(known, "template")
+        shown = _best_readings(_matches(texts, searches, threshold))
+        findings = shown.groupBy("document").agg(
+            F.min("best")["licence"].alias("licence"),
+            F.min("best")["dice"].alias("dice"),
+            F.sort_array(F.collect_set("best.licence")).alias("licences"),
+        )
+        findings = materialise(findings)
     return attach(docs, findings).withColumn("licences", F.coalesce("licences", F.array()))
 
 
@@ -68,54 +70,145 @@ def _normalised() -> Column:
 
 
 def _bigrams(words: Column) -> Column:
+    """The bigram at each place, which is the number of its first word."""
     later = F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.transform(later, lambda word, n: F.xxhash64(F.get(words, n), word)))
+    return F.transform(later, lambda word, n: F.xxhash64(F.get(words, n), word))
 
 
-def _template_index(templates: DataFrame, threshold: float) -> DataFrame:
-    """Each ``bigram`` of each template, with the sizes of the segments that could match it."""
-    known = templates.select("licence", "text").dropna()
-    known = known.select(
-        "licence", F.xxhash64("text").alias("template"), word_hashes(_normalised()).alias("words")
-    )
-    known = known.withColumn("bigrams", _bigrams(F.col("words")))
-    size, ratio = F.size("bigrams"), threshold / (2 - threshold)
+def _known_templates(templates: DataFrame, threshold: float) -> DataFrame:
+    """Each template's ``wording``, how much of it is ``needed``, and the ``largest`` match."""
+    known = templates.select("licence", "text").dropna().distinct()
+    known = known.withColumn("words", word_hashes(_normalised()))
+    known = known.withColumn("wording", F.array_distinct(_bigrams(F.col("words"))))
+    # The ratio is lowered a little, so that rounding cannot shut out a match at the threshold.
+    size, ratio = F.size("wording"), threshold / (2 - threshold) * (1 - 1e-9)
     return known.select(
+        F.xxhash64("licence", "text").alias("template"),
         "licence",
+        "wording",
+        F.ceil(size * ratio).alias("needed"),
+        F.floor(size / ratio).alias("largest"),
+    )
+
+
+def _promising_texts(store: Materialise, texts: DataFrame, index: DataFrame) -> DataFrame:
+    """Once each, the documents that hold enough bigrams of some ``templates`` to match them."""
+    words = texts.select("document", word_hashes(_normalised()).alias("words"))
+    bigram = F.explode(F.array_distinct(_bigrams(F.col("words")))).alias("bigram")
+    hits = words.select("document", bigram).join(index, "bigram")
+    pairs = hits.groupBy("document", "template", "needed").count()
+    pairs = store(pairs.filter(F.col("count") >= F.col("needed")))
+    wanted = pairs.groupBy("document").agg(F.collect_list("template").alias("templates"))
+    found = texts.join(broadcast_if_few(wanted, pairs.count()), "document")
+    return found.dropDuplicates(["document"])
+
+
+def _parsed(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``bigrams`` and the words of its piece ``before`` and ``after`` each."""
+
+    def per_word(count: Callable[[Column, Column], Column]) -> Column:
+        return F.flatten(
+            F.transform("pieces", lambda piece: F.transform(piece, lambda _, n: count(piece, n)))
+        )
+
+    pieces = F.transform(F.split(_normalised(), r"[.!?]\s|\n"), word_hashes)
+    split = texts.withColumn("pieces", pieces).withColumn("words", F.flatten("pieces"))
+    arrays = {
+        "bigrams": _bigrams(F.col("words")),
+        "before": per_word(lambda piece, n: n),
+        "after": per_word(lambda piece, n: F.size(piece) - 1 - n),
+    }
+    return split.withColumns(arrays).drop("text", "pieces", "words")
+
+
+def _starts(texts: DataFrame, index: DataFrame) -> DataFrame:
+    """For each document and template, the ``start`` of every piece with one of its bigrams.
+
+    By the place ``reach`` all of these have come again, and a run that long does as well without
+    the piece. So a text that repeats itself is not searched to its end from every line.
+    """
+    each = F.posexplode(F.arrays_zip("bigrams", "before")).alias("place", "at")
+    places = _parsed(texts).select("document", "templates", each)
+    hits = places.withColumn("bigram", F.col("at.bigrams")).join(index, "bigram")
+    same_bigram = Window.partitionBy("document", "template", "bigram").orderBy("place")
+    hits = hits.filter(F.array_contains("templates", F.col("template"))).select(
+        "document",
         "template",
-        size.alias("template_size"),
-        F.floor(size * ratio).alias("smallest"),
-        F.ceil(size / ratio).alias("largest"),
-        F.explode("bigrams").alias("bigram"),
+        (F.col("place") - F.col("at.before")).alias("start"),
+        F.lead("place", default=2**31 - 1).over(same_bigram).alias("again"),
     )
+    starts = hits.groupBy("document", "template", "start").agg(F.max("again").alias("reach"))
+    listed = F.collect_list(F.struct("start", "reach")).alias("starts")
+    return starts.groupBy("document", "template").agg(listed)
+
+
+def _matches(texts: DataFrame, searches: DataFrame, threshold: float) -> DataFrame:
+    """Each ``match`` of a run with a template, in a form that sorts the better ones first."""
+    search = F.struct("licence", "wording", "needed", "largest", "starts")
+    searches = searches.groupBy("document").agg(F.collect_list(search).alias("searches"))
+    parsed = _parsed(texts.join(searches.hint("merge"), "document"))
+    parsed = parsed.select("document", "bigrams", "after", F.inline("searches"))
+
+    def matching(first: Column) -> Column:
+        runs = _runs(first["start"], F.least(first["reach"], F.size("bigrams")))
+        return F.filter(runs, lambda run: run["dice"] >= threshold)
+
+    found = F.inline(F.flatten(F.transform("starts", matching)))
+    found = parsed.select("document", "licence", F.size("wording").alias("size"), found)
+    match = F.struct(-F.col("dice"), -F.col("size"), "licence", "dice", "start", "end")
+    return found.select("document", match.alias("match"))
+
+
+def _runs(start: Column, reach: Column) -> Column:
+    """The runs from ``start`` whose last piece adds a template's bigram, with their ``dice``."""
+
+    def up_to(end: Column) -> Column:
+        # Within a lambda, ``slice`` would copy the whole document each time.
+        return F.transform(F.sequence(start, end - 1), lambda place: F.get("bigrams", place))
+
+    def ends(window: Column) -> Column:
+        fitting = F.filter(F.array_distinct(window), lambda _, n: n < F.col("largest"))
+        shared = F.array_intersect(fitting, "wording")
+        words = F.transform(shared, lambda hit: start + F.array_position(window, hit).cast("int"))
+        words = F.filter(F.sort_array(words), lambda _, n: n + 1 >= F.col("needed"))
+        return F.array_distinct(F.transform(words, lambda word: word + F.get("after", word)))
+
+    def dice(run: Column) -> Column:
+        return 2 * F.size(F.array_intersect(run, "wording")) / (F.size(run) + F.size("wording"))
 
+    def scored(end: Column) -> Column:
+        score = _once(F.array_distinct(up_to(end)), dice)
+        return F.struct(start.alias("start"), end.alias("end"), score.alias("dice"))
 
-def _segments(docs: DataFrame) -> DataFrame:
-    """The ``bigrams`` of each numbered ``segment``. A text is split into words only once."""
+    def wide_enough(near: Column) -> Column:
+        is_full = F.size(F.array_distinct(near)) >= F.col("largest")
+        return F.when(is_full | (start + F.size(near) == reach), near).otherwise(up_to(reach))
 
-    def sentences(line: Column) -> Column:
-        return F.transform(F.split(line, r"[.!?]\s"), word_hashes)
+    window = _once(up_to(F.least(reach, start + 2 * F.col("largest")).cast("int")), wide_enough)
+    return F.transform(_once(window, ends), scored)
 
-    def lines(paragraph: Column) -> Column:
-        return F.transform(F.split(paragraph, "\n"), sentences)
 
-    paragraphs = F.transform(F.split(_normalised(), r"\n[^\p{L}\p{N}\n]*\n"), lines)
-    nested = docs.select(identity(), F.array(paragraphs).alias("units"))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, for which Spark would otherwise compute ``value`` anew at each mention."""
+    return F.transform(F.array(value), use)[0]
 
-    units, levels = F.col("units"), []
-    for depth in (3, 2, 1):
-        levels.append(_joined(units, depth))
-        units = F.flatten(units)
-    bigrams = F.transform(F.concat(*levels, units), _bigrams)
-    return nested.select("document", F.posexplode(bigrams).alias("segment", "bigrams"))
 
+def _best_readings(matches: DataFrame) -> DataFrame:
+    """Take the matches of each passage ``best`` first, but none that lies much in one taken."""
+    in_order = Window.partitionBy("document").orderBy("match.start", "match")
+    covered = F.max("match.end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    matches = matches.withColumn("apart", F.col("match.start") >= covered)
+    matches = matches.withColumn("passage", F.count_if("apart").over(in_order))
+    ranked = F.sort_array(F.collect_list("match")).alias("ranked")
+    passages = matches.groupBy("document", "passage").agg(ranked)
 
-def _joined(units: Column, depth: int) -> Column:
-    """The words of each unit that has several parts. Any other is the same segment as its part."""
+    def take(taken: Column, match: Column) -> Column:
+        def covers(better: Column) -> Column:
+            end = F.least(match["end"], better["end"])
+            overlap = end - F.greatest(match["start"], better["start"])
+            return overlap > _MOST_OVERLAP * (match["end"] - match["start"])
 
-    def words(unit: Column) -> Column:
-        for _ in range(depth):
-            unit = F.flatten(unit)
-        return unit
+        return F.when(F.exists(taken, covers), taken).otherwise(F.concat(F.array(match), taken))
 
-    return F.transform(F.filter(units, lambda unit: F.size(unit) > 1), words)
+    best = F.explode(F.aggregate("ranked", F.slice("ranked", 1, 1), take))
+    return passages.select("document", best.alias("best"))

@@ -2,7 +2,7 @@
 
 import random
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 from stallbook.llm.licence_templates import RESERVED, standard_templates
 from stallbook.llm.licences import scan_licences
@@ -42,6 +42,53 @@ def test_every_standard_wording_shows_its_own_licence_in_a_comment(spark):
     assert bag(found.selectExpr("licence = wanted", "dice")) == {(True, 1.0): len(rows)}
 
 
+def wording(licence: str) -> str:
+    return next(text for name, text in standard_templates() if name == licence)
+
+
+def test_wrapped_wordings_inside_long_documents_show_their_own_licence_only(spark):
+    chance = random.Random(5)
+    above, below = (textwrap.fill(prose(chance, 400), 70) for _ in range(2))
+    rows = []
+    for name, text in standard_templates():
+        header = textwrap.indent(text, "# ", lambda line: True)
+        flowing = textwrap.fill(f"{above}. {text}. {below}", 40)
+        rows += [(None, f"{above}\n{header}\n{below}", name), (None, flowing, name)]
+    found = scan_licences(table(spark, rows, "doc_id long, text string, wanted string"))
+    assert bag(found.selectExpr("licences = array(wanted)", "dice")) == {(True, 1.0): len(rows)}
+
+
+def test_the_best_of_all_runs_of_lines_is_found(spark):
+    chance = random.Random(6)
+    templates = {name: " ".join(chance.choices("abcd", k=9)) for name in "ABC"}
+    texts = [
+        [" ".join(chance.choices("abcde"[: 3 + n % 3], k=chance.randint(0, 4))) for _ in range(25)]
+        for n in range(300)
+    ]
+    docs = table(spark, enumerate(map("\n".join, texts)))
+    rows = scan_licences(docs, table(spark, templates.items(), TEMPLATES)).collect()
+    for row in rows:
+        runs = [" ".join(texts[row.doc_id][a:b]) for a, b in combinations(range(26), 2)]
+        best = max(dice(run, text) for run in runs for text in templates.values())
+        assert row.dice == (best if best >= 0.8 else None)
+    assert 30 < sum(row.dice is None for row in rows) < 270
+
+
+def test_neighbouring_licences_and_repeated_lines(spark):
+    # These documents are made up for the test, and so are the changes to the licences.
+    two, three = wording("BSD-2-Clause"), wording("BSD-3-Clause")
+    renamed = two.replace("THE COPYRIGHT HOLDERS", "ANN")
+    cases = [
+        (f"{three}\n{three}", ["BSD-3-Clause"]),
+        (f"{renamed}\n{three}\n{wording('MIT')}", ["BSD-2-Clause", "BSD-3-Clause", "MIT"]),
+        (two.replace("2. ", "All rights reserved. "), ["BSD-2-Clause", RESERVED]),
+        (two.replace("\n\n", "\nfiller" * 1000 + "\n"), ["BSD-2-Clause"]),
+        ("All rights reserved.\n" * 30_000, [RESERVED]),
+    ]
+    found = scan_licences(table(spark, enumerate(text for text, _ in cases))).drop("text")
+    assert [row.licences for row in sorted(found.collect())] == [names for _, names in cases]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = prose(random.Random(4), 200_000)
     both = "Made up by Ann. RELEASED under the MIT licence! More words.\nAll rights reserved."
