@@ -128,15 +128,15 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``sample_documents`` rows of each language.
 
-    Their excerpts take turns until a specimen has ``specimen_bytes``. Rows with a null language
-    or without a letter teach nothing; if there are no others, the model knows no language.
+    Each gives an excerpt of at most 4,096 characters, from a place that a hash chooses in its whole
+    text. The excerpts take turns of 128 bytes until a specimen has ``specimen_bytes``, so with the
+    defaults a document of a full sample has about one turn. Rows with a null language or without a
+    letter teach nothing; if there are no others, the model knows no language.
     """
     usable = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     draw = F.xxhash64("doc_id", "text")
     usable = usable.filter(is_drawn(draw, _shares(usable, sample_documents)[F.col("lang")]))
-    start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1))) + 1
-    excerpt = F.substring("text", start.cast("int"), _EXCERPT_CHARACTERS).alias("text")
-    excerpts = usable.select("lang", draw.alias("draw"), excerpt)
+    excerpts = usable.select("lang", draw.alias("draw"), _excerpt().alias("text"))
     excerpts = top_k(excerpts, ["lang"], ["draw"], sample_documents, "turn")
     in_turn = F.sort_array(F.collect_list(F.struct("turn", "text")))["text"]
     excerpts = excerpts.groupBy("lang").agg(F.array_distinct(in_turn).alias("texts"))
@@ -175,6 +175,18 @@ def _shares(docs: DataFrame, most: int) -> Column:
     return F.create_map(*entries).cast("map<string, double>")
 
 
+def _excerpt() -> Column:
+    """A stretch that may start anywhere in ``text``, and goes on at its beginning after its end.
+
+    Equal texts give equal excerpts. A text that fits one turn is left as it is.
+    """
+    anywhere = F.pmod(F.xxhash64("text", F.lit("excerpt")), F.length("text")).cast("int")
+    skipped = F.when(F.octet_length("text") > _TURN_BYTES, anywhere).otherwise(0)
+    onward = F.substring("text", skipped + 1, _EXCERPT_CHARACTERS)
+    beginning = F.left("text", F.least(skipped, _EXCERPT_CHARACTERS - F.length(onward)))
+    return F.concat_ws(" ", onward, beginning)
+
+
 def _spelled(texts: pa.Array) -> list[bytes]:
     """The words of each text, with one space between and around them."""
     words = letter_words(texts)

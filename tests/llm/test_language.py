@@ -44,6 +44,19 @@ def test_held_out_documents_are_recognised(spark, large_sample):
     assert counts[True,] >= 0.995 * counts.total() > 2000
 
 
+def test_a_language_is_learned_from_the_bodies_behind_varying_headers(spark):
+    chance = random.Random(3)
+    # The pages are made up for the test: each opens with a menu in the other language.
+    pages = [
+        (f"{prose(chance, 30, ALPHABETS[menu])}\n{prose(chance, 400, ALPHABETS[lang])}", lang)
+        for lang, menu in [("aa", "bb"), ("bb", "aa")] * 300
+    ]
+    model = fit_languages(table(spark, [(n, *page) for n, page in enumerate(pages)], LABELLED))
+    bodies = [(None, prose(chance, 50, ALPHABETS[lang]), lang) for lang in ["aa", "bb"] * 20]
+    judged = identify_languages(table(spark, bodies, LABELLED), model)
+    assert bag(judged, "lang", "lang_pred") == {("aa", "aa"): 20, ("bb", "bb"): 20}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     chance = random.Random(2)
     mostly_bb = prose(chance, 20_000, ALPHABETS["aa"]) + prose(chance, 200_000, ALPHABETS["bb"])
