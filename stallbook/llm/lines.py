@@ -34,9 +34,12 @@ class LineMatch:
     A pair exactly at the threshold is found with the probability ``recall``, closer pairs more
     surely, and equal lines always. More ``band_minima`` take more bands, and give fewer candidates
     that only chance brings together.
+
+    A changed character alters as many shingles as they are wide. With the defaults, lines that
+    differ in one inner character match from a length of 49, if their shingles are all different.
     """
 
-    characters: int = 8
+    characters: int = 5
     threshold: float = 0.8
     recall: float = 0.995
     band_minima: int = 4

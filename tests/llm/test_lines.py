@@ -17,12 +17,13 @@ from tests.llm.support import (
 from tests.support import bag
 
 
-def shingle_set(line: str) -> set:
+def shingle_set(line: str, width: int) -> set:
     line = " ".join(line.lower().split())
-    return {line[n : n + 8] for n in range(max(len(line) - 7, bool(line)))}
+    return {line[n : n + width] for n in range(max(len(line) - width + 1, bool(line)))}
 
 
-def test_the_first_line_of_each_component_stays(spark):
+@pytest.mark.parametrize("width", [5, 8])
+def test_the_first_line_of_each_component_stays(spark, width):
     chance = random.Random(8)
     notice = prose(chance, 30)
     lines = [edited(chance, notice, chance.randint(0, 3)) for _ in range(160)]
@@ -32,11 +33,13 @@ def test_the_first_line_of_each_component_stays(spark):
     lines += ["", "  ", "Menu", " MENU\r", "top  of\xa0page", "Top of page"] * 5
     chance.shuffle(lines)
 
-    links = all_links(list(map(shingle_set, lines)), lambda a, b: jaccard(a, b) >= 0.8)
+    sets = [shingle_set(line, width) for line in lines]
+    links = all_links(sets, lambda a, b: jaccard(a, b) >= 0.8)
     first = smallest_reachable(range(len(lines)), links)
     starts = range(0, len(lines), 10)
     docs = table(spark, [(start, "\n".join(lines[start : start + 10])) for start in starts])
-    rows = deduplicate_lines(docs, LineMatch(recall=0.999_999), block_bytes=16 * 1024).collect()
+    match = LineMatch(width, recall=0.999_999)
+    rows = deduplicate_lines(docs, match, block_bytes=16 * 1024).collect()
 
     assert len(rows) == len(starts)
     for row in rows:
@@ -46,15 +49,24 @@ def test_the_first_line_of_each_component_stays(spark):
         assert (row.n_lines, row.n_removed) == (10, len(row.removed_lines))
 
 
-def test_the_default_bands_find_pairs_at_the_threshold(spark):
+@pytest.mark.parametrize("width", [5, 8])
+def test_the_default_bands_find_pairs_at_the_threshold(spark, width):
     chance = random.Random(9)
-    # A line of 107 characters has 100 shingles, and its first 87 have 80 of them.
-    lines = ["".join(chance.choices("abcdefghijklmnop", k=107)) for _ in range(1000)]
-    docs = table(spark, [(n, f"{line}\n{line[: 87 - n % 2]}") for n, line in enumerate(lines)])
-    removed = bag(deduplicate_lines(docs).selectExpr("doc_id % 2 = 0", "n_removed"))
+    # Each line has 100 shingles, and without its last 20 characters 80 of them.
+    lines = ["".join(chance.choices("abcdefghijklmnop", k=99 + width)) for _ in range(1000)]
+    docs = table(spark, [(n, f"{line}\n{line[: -20 - n % 2]}") for n, line in enumerate(lines)])
+    found = deduplicate_lines(docs, LineMatch(width))
+    removed = bag(found.selectExpr("doc_id % 2 = 0", "n_removed"))
     assert removed[True, 1] >= 493 and removed[False, 0] == 500
 
 
+def test_a_short_notice_with_another_year_is_a_repeat(spark):
+    # The notice is made up for the test.
+    notice = "Copyright {} Example Corporation. All rights reserved."
+    docs = table(spark, [(year, notice.format(year)) for year in (2023, 2024)])
+    assert bag(deduplicate_lines(docs), "doc_id", "n_removed") == {(2023, 0): 1, (2024, 1): 1}
+
+
 @pytest.mark.parametrize(("threshold", "recall"), [(0.8, 0.995), (0.6, 0.9), (0.95, 0.9999)])
 def test_there_are_just_enough_bands(threshold, recall):
     bands, missed = len(LineMatch(8, threshold, recall, band_minima=5).bands), 1 - threshold**5
