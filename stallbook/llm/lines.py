@@ -1,7 +1,8 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Each distinct line gets a MinHash signature of its character shingles, which is cut into bands.
-Lines that agree in a band are compared on their whole sets, and union-find gathers similar ones.
+Lines that agree in a band, and in enough of their other minima, are compared on their whole sets.
+Union-find gathers similar ones.
 """
 
 import math
@@ -18,6 +19,7 @@ from xxhash import xxh3_128_digest
 from stallbook.llm.batches import Columns, map_slices
 from stallbook.llm.candidates import BLOCK_BYTES, verified_links
 from stallbook.llm.corpus import attach, identity, unused_name
+from stallbook.llm.screening import MISS, PLACES, SIGNATURE, screened_entries, signatures
 from stallbook.llm.shingles import JaccardTest, character_shingles, minhashes
 from stallbook.llm.text import offsets_of, owners, scramble
 from stallbook.llm.union_find import unite
@@ -55,6 +57,11 @@ class LineMatch:
         count = math.ceil(math.log(1 - self.recall, missed)) if missed else 1
         return [f"band_{band}" for band in range(count)]
 
+    @property
+    def spare_recall(self) -> float:
+        """By how much a whole number of bands exceeds the ``recall``."""
+        return 1 - self.recall - (1 - self.threshold**self.band_minima) ** len(self.bands)
+
     def test(self, lines: pa.Array) -> JaccardTest:
         return JaccardTest(character_shingles(_normalised(lines), self.characters), self.threshold)
 
@@ -89,11 +96,11 @@ def _repeated_lines(
     store: Materialise, texts: DataFrame, match: LineMatch, block_bytes: int
 ) -> DataFrame:
     """The ``document``, ``line`` and ``component`` of each line that is like another."""
-    hashes = ", ".join(f"{name} long" for name in [*_DIGEST, *match.bands])
+    hashes = ", ".join(f"{name} long" for name in [*_DIGEST, *match.bands, *SIGNATURE])
     layout = f"document {texts.dtypes[0][1]}, line int, {hashes}"
     lines = map_slices(texts, partial(_sketch, match=match), layout)
     lines = store(lines.withColumn("id", F.monotonically_increasing_id()))
-    shared = [F.min(name).alias(name) for name in ["id", *match.bands]]
+    shared = [F.min(name).alias(name) for name in ["id", *match.bands, *SIGNATURE]]
     distinct = store(lines.groupBy(*_DIGEST).agg(F.count("*").alias("copies"), *shared))
 
     def texts_of(ids: DataFrame) -> DataFrame:
@@ -105,6 +112,8 @@ def _repeated_lines(
         return found.select("id", F.get("lines", "line").alias("text")).distinct()
 
     entries = distinct.select("id", F.explode(F.array(*match.bands)).alias("key"))
+    miss = min(MISS, match.spare_recall)
+    entries = screened_entries(store, entries, distinct, match.threshold, miss)
     links = verified_links(store, entries, texts_of, match.test, block_bytes)
     grouped = distinct.join(unite(store, links), "id", "left")
     grouped = grouped.filter((F.col("copies") > 1) | F.col("component").isNotNull())
@@ -143,12 +152,14 @@ def _sketch(batch: pa.RecordBatch, match: LineMatch) -> Columns:
 
     digests = b"".join(map(xxh3_128_digest, lines.cast(pa.binary()).to_pylist()))
     bands = scramble(np.arange(len(match.bands), dtype=np.uint64))
-    minima = minhashes(character_shingles(lines, match.characters), len(bands) * match.band_minima)
-    for part in np.split(minima, match.band_minima, axis=1):
+    banded = len(bands) * match.band_minima
+    minima = minhashes(character_shingles(lines, match.characters), max(banded, PLACES))
+    for part in np.split(minima[:, :banded], match.band_minima, axis=1):
         bands = scramble(bands + part)
     return {
         "document": batch["document"].take(rows),
         "line": filled - offsets_of(counts)[rows],
         **dict(zip(_DIGEST, np.frombuffer(digests, np.int64).reshape(-1, 2).T)),
         **dict(zip(match.bands, bands.view(np.int64).T)),
+        **signatures(minima),
     }

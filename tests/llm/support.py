@@ -50,3 +50,9 @@ def smallest_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dic
 
 def all_links(items: Sequence, linked: Callable) -> list[tuple[int, int]]:
     return [(a, b) for a, b in combinations(range(len(items)), 2) if linked(items[a], items[b])]
+
+
+def lines_of_common_words(chance: random.Random, count: int) -> list[str]:
+    """Unrelated lines of so few made-up words that any two share some of their shingles."""
+    common = ["".join(chance.choices("abcdefghijklmnop", k=9)) for _ in range(80)]
+    return [" ".join(chance.sample(common, 20)) for _ in range(count)]

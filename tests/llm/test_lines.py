@@ -4,11 +4,13 @@ import random
 
 import pytest
 
+from stallbook.llm import candidates
 from stallbook.llm.lines import LineMatch, deduplicate_lines
 from tests.llm.support import (
     all_links,
     edited,
     jaccard,
+    lines_of_common_words,
     prose,
     smallest_reachable,
     table,
@@ -67,6 +69,21 @@ def test_a_short_notice_with_another_year_is_a_repeat(spark):
     assert bag(deduplicate_lines(docs), "doc_id", "n_removed") == {(2023, 0): 1, (2024, 1): 1}
 
 
+def test_lines_that_only_share_common_words_are_not_sent_to_verification(spark, monkeypatch):
+    tile_forests, verified = candidates._tile_forests, spark.sparkContext.accumulator(0)
+
+    def counted(tiles, similarity):
+        verified.add(len(tiles["members"].flatten()))
+        return tile_forests(tiles, similarity)
+
+    monkeypatch.setattr(candidates, "_tile_forests", counted)
+    lines = lines_of_common_words(random.Random(4), 3000)
+    docs = table(spark, list(enumerate([*lines, *(f"{line}!" for line in lines[:20])])))
+    repeats = deduplicate_lines(docs).filter("n_removed > 0")
+    assert bag(repeats, "doc_id") == {(n,): 1 for n in range(3000, 3020)}
+    assert verified.value < 100
+
+
 @pytest.mark.parametrize(("threshold", "recall"), [(0.8, 0.995), (0.6, 0.9), (0.95, 0.9999)])
 def test_there_are_just_enough_bands(threshold, recall):
     bands, missed = len(LineMatch(8, threshold, recall, band_minima=5).bands), 1 - threshold**5
