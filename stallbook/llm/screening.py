@@ -10,7 +10,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.batches import Columns, map_slices
@@ -86,7 +86,7 @@ def _with_agreement(signed: DataFrame, crowded: DataFrame, count: int) -> DataFr
     pivot = F.min_by(F.struct(*SIGNATURE), F.xxhash64("id", "key")).alias("pivot")
     members = members.join(broadcast_if_few(members.groupBy("key").agg(pivot), count), "key")
     planes = (F.col(name).bitwiseXOR(F.col("pivot")[name]) for name in SIGNATURE)
-    agreement = 1 - F.avg(F.bit_count(reduce(Column.bitwiseOR, planes))) / PLACES
+    agreement = 1 - F.avg(F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), planes))) / PLACES
     return members.groupBy("key", "blocks").agg(agreement.alias("agreement"))
 
 

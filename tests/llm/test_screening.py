@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from stallbook.llm import screening
 from stallbook.llm.screening import (
     MISS,
     PLACES,
@@ -40,6 +41,16 @@ def test_near_items_of_a_bucket_meet_whatever_its_size_and_strangers_do_not(spar
     assert pairs_that_meet(spark, minima, keys, block_entries) == expected
 
 
+def test_a_crowded_bucket_of_near_copies_is_handed_on_without_pairing_blocks(spark, monkeypatch):
+    def refuse(tiles, radius):
+        raise AssertionError("Near copies were compared block by block.")
+
+    monkeypatch.setattr(screening, "_near_groups", refuse)
+    minima = np.random.default_rng(3).integers(2**32, size=(100, PLACES), dtype=np.uint32)
+    minima[:, 6:] = minima[0, 6:]
+    assert pairs_that_meet(spark, minima, [-1] * 100, 10) == set(combinations(range(100), 2))
+
+
 def test_the_allowed_differences_follow_threshold_and_miss():
     differences = np.random.default_rng(2).binomial(PLACES, 0.2 * 15 / 16, 1_000_000)
     radius = most_differences(0.8, 0.001)
