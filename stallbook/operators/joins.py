@@ -1,8 +1,9 @@
 """Joins of many rows to few, for keys that may be very unevenly used."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A million rows of a few numbers each take some tens of megabytes on every executor.
@@ -11,6 +12,9 @@ BROADCAST_ROWS = 1_000_000
 # So many ids still make a condition that is quick to plan and to hold against file statistics.
 LISTED_IDS = 1_000
 
+# A Bloom filter of so many 64-bit words errs on about one key in a hundred at two million digests.
+FILTER_WORDS = 1 << 19
+
 DIGEST = "_digest"
 
 
@@ -69,3 +73,22 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: Sequence[str], counted: int)
         return rows
     digests = with_digest(wanted, key).select(DIGEST)
     return rows.join(F.broadcast(digests), F.xxhash64(*key) == F.col(DIGEST), "left_semi")
+
+
+def flag_possible(rows: DataFrame, key: Sequence[str], digests: DataFrame, flag: str) -> DataFrame:
+    """Add a ``flag`` that is true wherever the digest of ``key`` is among ``digests``.
+
+    ``rows`` are not shuffled: they meet a broadcast Bloom filter of bounded size. It flags some
+    other rows too, the more the fuller it is, so the flagged ones need an exact step afterwards.
+    """
+
+    def place(digest: Column) -> tuple[Column, Column]:
+        turns = (F.shiftrightunsigned(digest, shift).cast("int") % 64 for shift in (46, 52, 58))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), turn) for turn in turns)
+        return F.pmod(digest, F.lit(FILTER_WORDS)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    word, bits = place(F.col(DIGEST))
+    words = digests.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = place(F.xxhash64(*key))
+    met = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    return met.select(*rows.columns, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits).alias(flag))

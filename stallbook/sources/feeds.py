@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.operators.joins import DIGEST, flag_possible, with_digest
 from stallbook.session import scratch_location
 from stallbook.sources import tables
 from stallbook.sources.reader import read_tables
@@ -49,8 +50,11 @@ class Feed:
         afterwards should ask for that, so that copies on both sides never multiply.
         """
         rows = data[self.orders]
+        used = {*STAGING_COLUMNS, *(name for lookup in self.lookups for name in lookup.key)}
         for lookup in self.lookups:
-            found = data[lookup.table] if keep_repeats else data[lookup.table].distinct()
+            found = data[lookup.table]
+            if not keep_repeats:
+                found = found.select(*(name for name in found.columns if name in used)).distinct()
             rows = rows.join(found, list(lookup.key), "left" if lookup.optional else "inner")
         return rows.selectExpr(*STAGING_COLUMNS)
 
@@ -97,9 +101,29 @@ def stage(orders: DataFrame) -> DataFrame:
     return orders.selectExpr(*STAGING_COLUMNS).distinct()
 
 
+def stage_feeds(data: Mapping[Table, DataFrame], feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """What :func:`stage` gives for ``feeds``, comparing whole rows only where they may repeat.
+
+    Equal staged rows come from order rows that agree in the columns which all order tables have.
+    So a digest of those columns is counted first, and an order whose digest stands alone is only
+    completed from its lookups.
+    """
+    orders = [feed.orders for feed in feeds]
+    common = [name for name in STAGING_COLUMNS if all(name in table.columns for table in orders)]
+    digests = (with_digest(data[table], common).select(DIGEST) for table in orders)
+    repeated = reduce(DataFrame.union, digests).groupBy(DIGEST).count().filter(F.col("count") > 1)
+    flagged = {table: flag_possible(data[table], common, repeated, "repeats") for table in orders}
+
+    def combined(condition: str) -> DataFrame:
+        chosen = {table: rows.filter(condition) for table, rows in flagged.items()}
+        return combine_feeds({**data, **chosen}, feeds).selectExpr(*STAGING_COLUMNS)
+
+    return combined("not repeats").unionByName(stage(combined("repeats")))
+
+
 def read_staged(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The staged rows of the source tables in ``folder``."""
-    return stage(combine_feeds(read_feeds(spark, folder, feeds), feeds))
+    return stage_feeds(read_feeds(spark, folder, feeds), feeds)
 
 
 def normalise_wide_source(spark: SparkSession, folder: str) -> DataFrame:

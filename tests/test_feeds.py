@@ -9,7 +9,7 @@ from stallbook.sources.reader import SchemaMismatch, read_table
 from stallbook.sources.tables import Table
 from stallbook.warehouse.load import load_sources
 from tests.rows import DAY_1, customer, sent
-from tests.support import assert_matches_sql, bag, deliver, stated_results, write_tables
+from tests.support import assert_matches_sql, bag, connect, deliver, stated_results, write_tables
 
 
 @stated_results(
@@ -79,6 +79,24 @@ def test_an_order_sent_by_several_sources_is_staged_once(spark, tmp_path):
     assert feeds.staged_sources(spark, write_tables(tmp_path, everywhere)).count() == 1
 
 
+def test_only_orders_that_may_repeat_are_compared_whole(spark, tmp_path, monkeypatch):
+    stage, compared = feeds.stage, []
+    monkeypatch.setattr(feeds, "stage", lambda rows: compared.append(rows) or stage(rows))
+    wide = [*map(sent, range(200)), sent(7), sent(8, customer_address="elsewhere")]
+    rows = {tables.SRC1_WIDE: [*wide, {}, {}], tables.EXT_ORDERS: [sent(9), sent(300)]}
+    folder = write_tables(tmp_path, rows | {tables.EXT_CUSTOMERS: [sent(9), sent(9)]})
+    assert_matches_sql(feeds.read_staged(spark, folder), connect(folder), sql.STAGED_ORDERS)
+    assert bag(*compared, "order_id") == {(7,): 2, (8,): 2, (9,): 2, (None,): 2}
+
+
+def test_lookup_rows_that_differ_only_outside_the_staging_layout_count_once(spark, tmp_path):
+    customers = Table("noted_customers", tables.CUSTOMER_COLUMNS | {"note": "string"})
+    feed = feeds.Feed("noted", tables.EXT_ORDERS, (feeds.Lookup(customers, ("customer_id",)),))
+    deliver(tmp_path, tables.EXT_ORDERS, [sent(1)])
+    deliver(tmp_path, customers, [sent(1) | {"note": note} for note in "ab"])
+    assert feeds.read_staged(spark, str(tmp_path), [feed]).count() == 1
+
+
 def test_only_the_acquired_site_keeps_orders_without_their_lookup_row(spark, tmp_path):
     orders = {tables.SRC2_ORDERS: [sent(2)], tables.SRC3_ORDERS: [sent(3)]}
     folder = write_tables(tmp_path, orders | {tables.EXT_ORDERS: [sent(4, customer_id=9)]})
