@@ -221,7 +221,7 @@ class Store:
         if table.month_of:
             rows = rows.withColumn(MONTH_COLUMN, stored_month(table))
             writer = rows.write.partitionBy(MONTH_COLUMN)
-        writer.parquet(f"{self.location}/{path}")
+        writer.parquet(f"{self.location}/{path}", compression="zstd")
         measured = observation.get
         return Part(path, measured["rows"], path), measured
 

@@ -146,3 +146,9 @@ def test_scratch_data_goes_to_the_folder_that_the_cluster_names():
 def test_a_cluster_is_never_given_a_local_scratch_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_folder(cluster_session({}))
+
+
+def test_tables_are_compressed_with_zstd(spark, location):
+    store = Store(spark, location)
+    store.replace(STOCK, stock(spark, {1: 5}))
+    assert {Path(name).suffixes[-2] for name in store.read(STOCK).inputFiles()} == {".zstd"}
