@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
-from stallbook.operators.joins import sieve
+from stallbook.operators.joins import are_few, sieve
 from stallbook.operators.merge import OnMatch, merge
 from stallbook.session import concurrently
 from stallbook.sources.feeds import FEEDS, STAGED_ORDERS, Feed, read_staged
@@ -30,6 +30,7 @@ from stallbook.warehouse.lookup import (
     CANDIDATE_FACTS,
     REFUSED_ORDERS,
     candidate_facts,
+    ids_by_digest,
     look_up,
     refused_orders,
 )
@@ -250,7 +251,10 @@ class Warehouse:
             in_months = F.collect_set(stored_month(ORDER.stored))
             measured = self.store.replace(CANDIDATE_FACTS, incoming, months=in_months)
             counted, months = measured["rows"], sorted(measured["months"])
+            # Spark would infer this filter for one of the merge's two joins only, and they would
+            # then not share their shuffle of the candidates.
             incoming = self.store.read(CANDIDATE_FACTS)
+            incoming = incoming.filter(stored_month(ORDER.stored).isin(months))
         else:
             incoming = incoming.withColumnRenamed("order_created_date", VALUES_DATE)
         last_id = self.last_id(entity)
@@ -296,7 +300,10 @@ class Warehouse:
     def _load_facts(self) -> None:
         load, staged = self.state["load"], self.store.read(STAGED_ORDERS)
         dimensions = {d: self._rows_to_match(d, staged, load["staged_rows"]) for d in DIMENSIONS}
-        candidates = candidate_facts(look_up(staged, Star(dimensions)))
+        star = Star(dimensions)
+        # By now the dimensions have every complete staged key. Few rows do not repay the digests.
+        digests = {} if are_few(load["staged_rows"]) else ids_by_digest(self.store, star)
+        candidates = candidate_facts(look_up(staged, star, digests))
         load["tables"].append(self._load_table(ORDER, candidates))
         load["version"] = self.store.version + 1
         del self.state[SETTLED_VERSION]

@@ -1,13 +1,17 @@
 """From the natural keys of staged orders to warehouse ids, and the orders that do not get there."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import any_of, is_complete
 from stallbook.operators.joins import lookup_join
-from stallbook.session import materialise
+from stallbook.session import concurrently, materialise
+from stallbook.sources.store import Store
 from stallbook.sources.tables import STAGING_COLUMNS, Table
-from stallbook.warehouse.entities import CRAFTSMAN, CUSTOMER, DIMENSIONS, ORDER, PRODUCT
+from stallbook.warehouse.entities import CRAFTSMAN, CUSTOMER, DIMENSIONS, ORDER, PRODUCT, Entity
 from stallbook.warehouse.star import Star
 
 # Why a staged row can never become a fact: a null in one of these columns.
@@ -29,6 +33,7 @@ CANDIDATE_FACTS = Table(
 
 # Staged rows bear their source's ids, so the warehouse's need other names.
 _FOUND = {dimension: f"found_{dimension.id}" for dimension in DIMENSIONS}
+_DIGESTS = {dimension: f"{dimension.name}_digest" for dimension in DIMENSIONS}
 _KEY_HASH = ("keys_high", "keys_low")
 
 
@@ -39,17 +44,49 @@ def refused_orders(staged: DataFrame) -> DataFrame:
     return refused.select(*REFUSED_ORDERS.columns)
 
 
-def look_up(staged: DataFrame, star: Star) -> DataFrame:
+def ids_by_digest(store: Store, star: Star) -> dict[Entity, DataFrame]:
+    """The id under each key's digest, of the dimensions in which no two keys share a digest.
+
+    For a key that is known to be in such a dimension, its digest finds exactly what its texts do.
+    """
+
+    def of_dimension(dimension: Entity) -> DataFrame | None:
+        digest, found = _DIGESTS[dimension], _FOUND[dimension]
+        table = Table(f"{dimension.name}_digests", {digest: "bigint", found: "bigint"})
+        keys = _first_ids(star, dimension).filter(is_complete(dimension.key))
+        ids = keys.groupBy(_digest(dimension).alias(digest)).agg(
+            F.min(found).alias(found), F.count("*").alias("keys")
+        )
+        measured = store.replace(table, ids, shared=F.count_if(F.col("keys") > 1))
+        return None if measured["shared"] else store.read(table)
+
+    written = concurrently(store.spark, *(partial(of_dimension, d) for d in DIMENSIONS))
+    return {dimension: ids for dimension, ids in zip(DIMENSIONS, written) if ids is not None}
+
+
+def look_up(staged: DataFrame, star: Star, digests: Mapping[Entity, DataFrame] = {}) -> DataFrame:
     """Each staged row with the id found for it in each dimension, or null.
 
-    Where several dimension rows share a key, the smallest id counts: no order is multiplied.
+    Where several dimension rows share a key, the smallest id counts: no order is multiplied. With
+    ``digests``, the :func:`ids_by_digest` of a star that has every complete staged key, the orders
+    take eight bytes through the joins in place of a key's texts.
     """
-    # Products go first, so that their long descriptions take part in one join only.
+    staged = staged.select("*", *(_digest(d).alias(_DIGESTS[d]) for d in digests))
+    # Products go first, so that their long descriptions take part in one join at most.
     for dimension in (PRODUCT, CRAFTSMAN, CUSTOMER):
-        first_id = F.min(dimension.id).alias(_FOUND[dimension])
-        ids = star[dimension].groupBy(*dimension.key).agg(first_id)
-        staged = lookup_join(staged, ids, dimension.key, "left")
-    return staged
+        if dimension in digests:
+            staged = staged.join(digests[dimension], _DIGESTS[dimension], "left")
+        else:
+            staged = lookup_join(staged, _first_ids(star, dimension), dimension.key, "left")
+    return staged.drop(*_DIGESTS.values())
+
+
+def _first_ids(star: Star, dimension: Entity) -> DataFrame:
+    return star[dimension].groupBy(*dimension.key).agg(F.min(dimension.id).alias(_FOUND[dimension]))
+
+
+def _digest(dimension: Entity) -> Column:
+    return F.when(is_complete(dimension.key), F.xxhash64(*dimension.key))
 
 
 def candidate_facts(looked_up: DataFrame) -> DataFrame:
