@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import any_of, is_complete
-from stallbook.operators.joins import lookup_join
+from stallbook.operators.joins import DIGEST, flag_possible, lookup_join
 from stallbook.session import concurrently, materialise
 from stallbook.sources.store import Store
 from stallbook.sources.tables import STAGING_COLUMNS, Table
@@ -98,18 +98,29 @@ def candidate_facts(looked_up: DataFrame) -> DataFrame:
     )
 
 
-def match_orders(staged: DataFrame, star: Star) -> tuple[DataFrame, DataFrame]:
+def match_orders(store: Store, staged: DataFrame, star: Star) -> tuple[DataFrame, DataFrame]:
     """The :func:`candidate_facts`, and the other staged rows with the dimensions that they miss.
 
-    The lookup carries and stores only ids, dates, status and 128 bits of the keys' hash. By that
-    hash, the rows that missed get their other columns back.
+    ``staged`` is read several times, a few columns at a time, so it should be a stored table. The
+    lookup carries only digests, ids, dates and status. Rows that may miss take 128 bits of their
+    keys' hash along, by which those that did get their other columns back.
     """
+    add = partial(DataFrame.unionByName, allowMissingColumns=True)
+    all_keys = Star({d: add(star[d], staged.select(*d.key)) for d in DIMENSIONS})
+    digests = ids_by_digest(store, all_keys)
     keys = [name for dimension in DIMENSIONS for name in dimension.key]
+    may_miss = ~is_complete(keys) | F.lit(len(digests) < len(DIMENSIONS))
+    for dimension, ids in digests.items():
+        unknown = ids.filter(F.isnull(_FOUND[dimension])).select(_DIGESTS[dimension]).toDF(DIGEST)
+        staged = flag_possible(staged, dimension.key, unknown, f"may_miss_{dimension.name}")
+        may_miss |= F.col(f"may_miss_{dimension.name}")
+
     halves = {half: F.xxhash64(F.lit(half), *keys, *map(F.isnull, keys)) for half in _KEY_HASH}
-    hashed = staged.withColumns(halves)
+    hashed = staged.withColumns({half: F.when(may_miss, value) for half, value in halves.items()})
     narrow = [*_KEY_HASH, *_FOUND.values(), "order_created_date", *ORDER.values]
-    found = materialise(look_up(hashed, star).select(*narrow))
+    found = materialise(look_up(hashed, star, digests).select(*narrow))
     reasons = {f"unknown_{d.name}": F.isnull(column) for d, column in _FOUND.items()}
     missed = found.filter(any_of(reasons.values())).withColumns(reasons)
-    unmatched = lookup_join(hashed, missed.select(*_KEY_HASH, *reasons).distinct(), _KEY_HASH)
+    doubtful = staged.filter(may_miss).withColumns(halves)
+    unmatched = lookup_join(doubtful, missed.select(*_KEY_HASH, *reasons).distinct(), _KEY_HASH)
     return candidate_facts(found), unmatched.select(*UNMATCHED_ORDERS.columns)

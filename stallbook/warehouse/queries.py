@@ -15,7 +15,14 @@ from stallbook.defaults import RUN_TIME
 from stallbook.functions.periods import stamp
 from stallbook.operators.merge import OnMatch
 from stallbook.session import concurrently, scratch_location
-from stallbook.sources.feeds import EXTERNAL, FEEDS, combine_feeds, read_feeds, read_staged
+from stallbook.sources.feeds import (
+    EXTERNAL,
+    FEEDS,
+    STAGED_ORDERS,
+    combine_feeds,
+    read_feeds,
+    read_staged,
+)
 from stallbook.sources.store import Store
 from stallbook.sources.tables import STAGING_COLUMNS, Table
 from stallbook.sources.unseen import add_unseen
@@ -170,11 +177,18 @@ def upsert_customer(spark: SparkSession, folder: str, location: str | None = Non
     return _upsert_dimension(spark, folder, location, CUSTOMER)
 
 
+def _stored(store: Store, staged: DataFrame) -> DataFrame:
+    """Written once, so that the steps which follow do not each join the sources again."""
+    store.replace(STAGED_ORDERS, staged)
+    return store.read(STAGED_ORDERS)
+
+
 def upsert_order(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The facts after merging those staged orders that the dimensions, as given, already know."""
-    orders = combine_feeds(read_feeds(spark, folder))
+    staged = read_staged(spark, folder)
     warehouse = adopted(spark, folder, location)
-    candidates, unmatched = match_orders(orders, warehouse.star(DIMENSIONS))
+    orders = _stored(warehouse.store, staged)
+    candidates, unmatched = match_orders(warehouse.store, orders, warehouse.star(DIMENSIONS))
     quarantines = {REFUSED_ORDERS: refused_orders(orders), UNMATCHED_ORDERS: unmatched}
     facts = _upsert(warehouse, ORDER, candidates, quarantines)
     return facts.withColumnRenamed("prior_id", "prior_order_id")
@@ -183,8 +197,9 @@ def upsert_order(spark: SparkSession, folder: str, location: str | None = None)
 def fact_candidates(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Staged orders under the ids of the given dimensions; those not found go to a quarantine."""
     dimensions = Star.read(spark, folder, DIMENSIONS)
-    candidates, unmatched = match_orders(read_staged(spark, folder), dimensions)
     store = Store(spark, location or scratch_location(spark, "staging"))
+    orders = _stored(store, read_staged(spark, folder))
+    candidates, unmatched = match_orders(store, orders, dimensions)
     store.replace(UNMATCHED_ORDERS, unmatched)
     store.publish()
     return candidates
