@@ -34,6 +34,14 @@ def bipartite_communities(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         left, right, reached = next_left, next_right, modularity
 
 
+def _unsent(rows: DataFrame) -> DataFrame:
+    """Keep a join with ``rows`` on the executors.
+
+    Each pass makes over a dozen joins. Broadcasts would pull the nodes through the driver in each.
+    """
+    return rows.hint("merge")
+
+
 def _modularity(edges: DataFrame, left: DataFrame, right: DataFrame, total: float) -> float:
     """The share of the weight that lies within communities, less what chance would put there."""
     inside = _between(edges, left, right).filter(F.col("a") == F.col("b")).select("weight")
@@ -43,8 +51,8 @@ def _modularity(edges: DataFrame, left: DataFrame, right: DataFrame, total: floa
 
 def _between(edges: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """Each edge with the communities ``a`` and ``b`` of its ends."""
-    with_left = edges.join(left.select("node", "community").toDF("left", "a"), "left")
-    return with_left.join(right.select("node", "community").toDF("right", "b"), "right")
+    with_left = edges.join(_unsent(left.select("node", "community").toDF("left", "a")), "left")
+    return with_left.join(_unsent(right.select("node", "community").toDF("right", "b")), "right")
 
 
 def _masses(left: DataFrame, right: DataFrame, total: float) -> DataFrame:
@@ -71,11 +79,12 @@ def _choose(
     """Move every node of one side to its best community, given those of the other side."""
     mass = others.groupBy("community").agg((F.sum("degree") / total).alias("mass"))
     ties = (
-        edges.join(others.withColumnRenamed("node", other_side), other_side)
+        edges.join(_unsent(others.withColumnRenamed("node", other_side)), other_side)
         .groupBy(F.col(side).alias("node"), "community")
         .agg(F.sum("weight").alias("weight"))
     )
-    ties = lookup_join(lookup_join(ties, mass, ["community"]), _degrees(edges, side), ["node"])
+    ties = lookup_join(ties, _unsent(mass), ["community"])
+    ties = lookup_join(ties, _unsent(_degrees(edges, side)), ["node"])
     best = _best("community", F.col("weight") - F.col("degree") * F.col("mass"))
     return materialise(ties.groupBy("node", "degree").agg(best.alias("community")))
 
@@ -93,7 +102,8 @@ def _merge_neighbours(
         .agg(F.sum("weight").alias("weight"))
     )
     for end in ("a", "b"):
-        between = lookup_join(between, mass.toDF(end, f"{end}_left", f"{end}_right"), [end])
+        of_end = mass.toDF(end, f"{end}_left", f"{end}_right")
+        between = lookup_join(between, _unsent(of_end), [end])
     gain = F.expr("weight - (a_left * b_right + b_left * a_right)")
     choices = materialise(between.filter(gain > 0).groupBy("a").agg(_best("b", gain).alias("b")))
 
@@ -102,13 +112,13 @@ def _merge_neighbours(
     # Follow three choices from a. If b and c choose each other, the lesser of them names the union.
     target = F.when(b == d, F.least(b, c)).otherwise(b)
     moves = (
-        choices.join(choices.toDF("b", "c"), "b")
-        .join(choices.toDF("c", "d"), "c")
-        .join(chosen, "a", "left")
+        choices.join(_unsent(choices.toDF("b", "c")), "b")
+        .join(_unsent(choices.toDF("c", "d")), "c")
+        .join(_unsent(chosen), "a", "left")
         .filter((a == c) | F.col("is_chosen").isNull())
         .select(a.alias("community"), target.alias("target"))
     )
-    moved = lookup_join(right, moves, ["community"], "left")
+    moved = lookup_join(right, _unsent(moves), ["community"], "left")
     return materialise(
         moved.select("node", "degree", F.coalesce("target", "community").alias("community"))
     )
