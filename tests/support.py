@@ -1,6 +1,10 @@
 """Building small tables, and comparing Spark results with DuckDB's."""
 
+import contextlib
+import io
 import math
+import re
+import threading
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
@@ -30,6 +34,9 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+# Plans are printed, and all threads share one standard output.
+_PRINTING = threading.Lock()
+
 
 def arrow_table(table: Table, rows: Iterable[Mapping]) -> pa.Table:
     """``rows`` in the layout of ``table``: missing columns are null, and others are ignored."""
@@ -72,6 +79,13 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) for row in rows.select(*columns or "*").collect())
 
 
+def shuffles(rows: DataFrame) -> list[str]:
+    """The columns that each shuffle in the plan of ``rows`` carries."""
+    with _PRINTING, contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return re.findall(r"\) Exchange\nInput(.*)", text.getvalue())
+
+
 def pinned(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """``query``, failing unless its result has the names, order and types that readers rely on."""
 
