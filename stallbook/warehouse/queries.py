@@ -46,9 +46,19 @@ from stallbook.warehouse.star import STAMP_NAMES, Star
 
 
 def described_orders(star: Star) -> DataFrame:
-    """Every fact with the values of its dimension rows in place of their ids; null if missing."""
+    """Every fact with the values of its dimension rows in place of their ids; null if missing.
+
+    Each pair of product and craftsman is described once, however often it was ordered. So the only
+    texts that are shuffled along with the facts are the customer's, and only once.
+    """
+    pair = [PRODUCT.id, CRAFTSMAN.id]
+    offers = star.with_orders(star[ORDER].select(*pair).distinct())
+    offers = offers.orders_with(CRAFTSMAN, PRODUCT, how="left")
+    offers = offers.withColumnsRenamed({name: f"offer_{name}" for name in pair})
+    same_offer = [F.equal_null(name, f"offer_{name}") for name in pair]
+    orders = star.orders_with(CUSTOMER, how="left").join(offers, same_offer, "left")
     ids = {dimension.id for dimension in DIMENSIONS}
-    return star.flatten("left").select(
+    return orders.select(
         *(name for name in STAGING_COLUMNS if name not in ids),
         F.col(STAMP_NAMES[ORDER]).alias("load_dttm"),
     )
