@@ -23,6 +23,14 @@ def with_digest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumn(DIGEST, F.xxhash64(*key))
 
 
+def second_digest(key: Sequence[str]) -> Column:
+    """A hash of ``key`` by another function, which brings its digest to 96 bits.
+
+    Among a hundred million keys, the chance that any two agree in both is below one in 10^13.
+    """
+    return F.hash(*key)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -115,3 +123,19 @@ def flag_possible(rows: DataFrame, key: Sequence[str], digests: DataFrame, flag:
     word, bits = place(F.xxhash64(*key))
     met = rows.join(F.broadcast(words), word == F.col("_word"), "left")
     return met.select(*rows.columns, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits).alias(flag))
+
+
+def thin_out(rows: DataFrame, key: Sequence[str], digests: DataFrame) -> DataFrame:
+    """The rows that :func:`flag_possible` flags: all with one of ``digests``, and some others."""
+    return flag_possible(rows, key, digests, "_possible").filter("_possible").drop("_possible")
+
+
+def possibly_latest(rows: DataFrame, key: Sequence[str], day: str) -> DataFrame:
+    """All rows of each ``key`` that bear its latest ``day``, and some others. Null is earliest.
+
+    Only digests and days are shuffled to find them, however wide the rows are. Keys hold no nulls.
+    """
+    hashed = rows.withColumns({"_first": F.xxhash64(*key), "_second": second_digest(key)})
+    latest = hashed.groupBy("_first", "_second").agg(F.max(day).alias(day))
+    dated = ["_first", day]
+    return thin_out(hashed, dated, with_digest(latest, dated)).select(*rows.columns)

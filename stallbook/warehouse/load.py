@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import is_complete
-from stallbook.operators.joins import are_few, sieve
+from stallbook.operators.joins import are_few, possibly_latest, sieve
 from stallbook.operators.merge import OnMatch, merge
 from stallbook.session import concurrently
 from stallbook.sources.feeds import FEEDS, STAGED_ORDERS, Feed, read_staged
@@ -257,6 +257,10 @@ class Warehouse:
             incoming = incoming.filter(stored_month(ORDER.stored).isin(months))
         else:
             incoming = incoming.withColumnRenamed("order_created_date", VALUES_DATE)
+            # Rows that were not counted are not stored either, and too dear to compute twice.
+            if not are_few(counted) and counted < sys.maxsize:
+                complete = incoming.filter(is_complete(entity.key))
+                incoming = possibly_latest(complete, entity.key, VALUES_DATE)
         last_id = self.last_id(entity)
         merged = merge(
             self._rows_to_match(entity, incoming, counted, months),
