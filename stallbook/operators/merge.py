@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from stallbook.functions.keys import any_of, is_complete
 from stallbook.functions.periods import stamp
 from stallbook.operators.ids import issue_ids
-from stallbook.operators.joins import DIGEST, lookup_join, with_digest
+from stallbook.operators.joins import DIGEST, flag_possible, lookup_join, with_digest
+from stallbook.session import Materialise
 
 
 class OnMatch(StrEnum):
@@ -49,16 +50,22 @@ def merge(
     on_match: OnMatch,
     run_time: datetime,
     last_id: int,
+    keep: Materialise | None = None,
 ) -> DataFrame:
     """Merge the best ``incoming`` row of each complete key into ``stored``.
 
     Every stored row with that key is updated and keeps its id; a key without one is inserted once,
     with an id above ``last_id``. Returns the ``inserted`` and the ``matched`` rows, and flags those
     whose values ``changed`` and those that are ``altered`` in any way, and so have to be written.
+
+    Where both sides are large, a way to ``keep`` the joined rows spares half of the shuffles.
     """
     key = list(rule.key)
     carried = (*rule.values, *rule.notes)
-    winners = incoming.filter(is_complete(key)).groupBy(*key).agg(F.max(rule.rank()).alias("best"))
+    if keep:
+        matched, newcomers = _match_mostly_unique(stored, incoming, rule, keep)
+    else:
+        matched, newcomers = _match(stored, incoming, rule)
     best = F.col("best")
 
     replaces = best > rule.rank() if on_match is OnMatch.ADVANCE_ONLY else best != rule.rank()
@@ -68,7 +75,7 @@ def merge(
         OnMatch.CHANGES_ONLY: differs,
         OnMatch.ADVANCE_ONLY: replaces,
     }
-    updated = lookup_join(stored, winners, key).withColumns(
+    updated = matched.withColumns(
         {
             "inserted": F.lit(False),
             "matched": F.lit(True),
@@ -83,15 +90,47 @@ def merge(
         | {"load_dttm": F.when(restamped, stamp(run_time)).otherwise(F.col("load_dttm"))}
     )
 
-    # An outer join, because Spark would move an anti join below the choice of winners, to where a
-    # hot key still has all its rows. This way both branches also share one shuffle of the winners.
-    known = with_digest(stored, key).groupBy(DIGEST, *key).count()
-    newcomers = with_digest(winners, key).join(known, [DIGEST, *key], "left")
-    newcomers = issue_ids(newcomers.filter(F.col("count").isNull()), key, rule.id, last_id)
-    inserted = newcomers.withColumns(
+    inserted = issue_ids(newcomers, key, rule.id, last_id).withColumns(
         {name: best[name] for name in carried}
         | {"load_dttm": stamp(run_time), "altered": F.lit(True)}
         | {"inserted": F.lit(True), "matched": F.lit(False), "changed": F.lit(False)}
     )
     columns = [*stored.columns, "inserted", "matched", "changed", "altered"]
     return updated.select(*columns).unionByName(inserted.select(*columns))
+
+
+def _winners(incoming: DataFrame, rule: MergeRule) -> DataFrame:
+    by_key = incoming.filter(is_complete(rule.key)).groupBy(*rule.key)
+    return by_key.agg(F.max(rule.rank()).alias("best"))
+
+
+def _match(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> tuple[DataFrame, DataFrame]:
+    """Stored rows with the ``best`` incoming row of their key, and the best of every other key."""
+    key, winners = list(rule.key), _winners(incoming, rule)
+    # An outer join, because Spark would move an anti join below the choice of winners, to where a
+    # hot key still has all its rows. This way both branches also share one shuffle of the winners.
+    known = with_digest(stored, key).groupBy(DIGEST, *key).count()
+    newcomers = with_digest(winners, key).join(known, [DIGEST, *key], "left")
+    newcomers = newcomers.filter(F.col("count").isNull()).select(*key, "best")
+    return lookup_join(stored, winners, key), newcomers
+
+
+def _match_mostly_unique(
+    stored: DataFrame, incoming: DataFrame, rule: MergeRule, keep: Materialise
+) -> tuple[DataFrame, DataFrame]:
+    """What :func:`_match` gives, which is used only for the keys that stored rows may share.
+
+    No other key can be hot, so for those one outer join finds both matches and newcomers.
+    """
+    key = list(rule.key)
+    shared = with_digest(stored, key).groupBy(DIGEST).count().filter(F.col("count") > 1)
+    shared = keep(shared.select(DIGEST))
+    old, new = (flag_possible(rows, key, shared, "_shared") for rows in (stored, incoming))
+    matched, newcomers = _match(old.filter("_shared"), new.filter("_shared"), rule)
+    winners = _winners(new.filter("not _shared"), rule)
+    met = keep(winners.join(old.filter("not _shared"), key, "left"))
+    is_new = F.col("_shared").isNull()
+    return (
+        matched.unionByName(met.filter(~is_new)),
+        newcomers.unionByName(met.filter(is_new).select(*key, "best")),
+    )

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -136,6 +136,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def caching() -> Iterator[Materialise]:
+    """A function that keeps any number of DataFrames :func:`cached` until the block ends."""
+    with ExitStack() as kept:
+        yield lambda rows: kept.enter_context(cached(rows))
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs together and return their results in the given order."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:

@@ -11,14 +11,16 @@ from stallbook.sources.tables import Table
 FINGERPRINT = "fingerprint"
 
 
-def add_unseen(store: Store, table: Table, rows: DataFrame) -> int:
+def add_unseen(store: Store, table: Table, rows: DataFrame, distinct: bool = False) -> int:
     """Append those of ``rows`` that ``table`` lacks, each once, and return their number.
 
     Every row is stored with its SHA-256 digest, so later batches read one column, not its texts.
+    Rows that are known to be ``distinct`` are not shuffled to make them so.
     """
     stored = Table(table.name, table.columns | {FINGERPRINT: "binary"})
     digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
-    rows = rows.select(*table.columns).distinct().withColumn(FINGERPRINT, digest)
+    rows = rows.select(*table.columns)
+    rows = (rows if distinct else rows.distinct()).withColumn(FINGERPRINT, digest)
     if not store.holds(stored):
         return store.add(stored, rows)["rows"]
     with cached(rows):

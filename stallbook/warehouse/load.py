@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.keys import is_complete
 from stallbook.operators.joins import are_few, possibly_latest, sieve
 from stallbook.operators.merge import OnMatch, merge
-from stallbook.session import concurrently
+from stallbook.session import caching, concurrently
 from stallbook.sources.feeds import FEEDS, STAGED_ORDERS, Feed, read_staged
 from stallbook.sources.reader import table_path
 from stallbook.sources.store import Store, stored_month
@@ -262,19 +262,23 @@ class Warehouse:
                 complete = incoming.filter(is_complete(entity.key))
                 incoming = possibly_latest(complete, entity.key, VALUES_DATE)
         last_id = self.last_id(entity)
-        merged = merge(
-            self._rows_to_match(entity, incoming, counted, months),
-            incoming.withColumn(RECEIVED, F.lit(True)),
-            entity,
-            on_match=on_match,
-            run_time=run_time,
-            last_id=last_id,
-        )
         flags = {f"rows_{flag}": F.count_if(flag) for flag in ("inserted", "matched", "changed")}
         highest = F.greatest(F.max(entity.id), F.lit(last_id))
-        measured = self.store.merge(
-            entity.stored, merged, last_id, F.col("altered"), highest=highest, **flags
-        )
+        stored = self._rows_to_match(entity, incoming, counted, months)
+        meets_facts = entity is ORDER and self.state["rows"][entity.name] > 0
+        with caching() as keep:
+            merged = merge(
+                stored,
+                incoming.withColumn(RECEIVED, F.lit(True)),
+                entity,
+                on_match=on_match,
+                run_time=run_time,
+                last_id=last_id,
+                keep=keep if meets_facts and not are_few(counted) else None,
+            )
+            measured = self.store.merge(
+                entity.stored, merged, last_id, F.col("altered"), highest=highest, **flags
+            )
 
         before = self.state["rows"][entity.name]
         after = self.state["rows"][entity.name] = before + measured["rows_inserted"]

@@ -152,13 +152,14 @@ def _upsert(
 ) -> DataFrame:
     """Merge rows into one table, and publish it with the rows that could not be placed.
 
-    Repeats cannot change which row wins, so only the quarantined rows are made distinct.
+    Repeats cannot change which row wins, so only the quarantined rows have to be distinct.
     """
+    set_aside = partial(add_unseen, warehouse.store, distinct=True)
     prior_id = warehouse.known_id(entity).alias("prior_id")
     concurrently(
         warehouse.spark,
         partial(warehouse.upsert, entity, incoming, RUN_TIME, OnMatch.RESTAMP),
-        *(partial(add_unseen, warehouse.store, table, rows) for table, rows in quarantines.items()),
+        *(partial(set_aside, table, rows) for table, rows in quarantines.items()),
     )
     warehouse.store.publish()
     return warehouse.star([entity])[entity].select(prior_id, "*")
@@ -169,7 +170,8 @@ def _upsert_dimension(
 ) -> DataFrame:
     orders = combine_feeds(read_feeds(spark, folder))
     warehouse = adopted(spark, folder, location, [dimension])
-    return _upsert(warehouse, dimension, orders, {REFUSED_ORDERS: refused_orders(orders)})
+    refused = refused_orders(orders).distinct()
+    return _upsert(warehouse, dimension, orders, {REFUSED_ORDERS: refused})
 
 
 def upsert_craftsman(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:

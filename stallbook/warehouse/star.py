@@ -1,7 +1,7 @@
 """The four tables of the star as DataFrames, wherever they were read from."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.periods import completion_days, month_number, report_period, stamp
 from stallbook.operators.joins import id_bitmap, in_bitmap
-from stallbook.session import cached, concurrently
+from stallbook.session import caching, concurrently
 from stallbook.sources.reader import read_tables
 from stallbook.sources.store import RowFilter, Store
 from stallbook.sources.tables import CUSTOMER_COLUMNS
@@ -137,15 +137,15 @@ class Star:
         if self.joined is not None:
             yield self
             return
-        with ExitStack() as kept:
+        with caching() as keep:
             parties = (CUSTOMER, CRAFTSMAN)
-            bitmaps = [kept.enter_context(cached(id_bitmap(self[p], p.id))) for p in parties]
+            bitmaps = [keep(id_bitmap(self[p], p.id)) for p in parties]
             sizes = concurrently(self.spark, *(bitmap.count for bitmap in bitmaps))
             orders = _reported(self[ORDER], PRODUCT.id, "load_dttm")
             for party, bitmap, words in zip(parties, bitmaps, sizes):
                 orders = in_bitmap(orders, party.id, bitmap, words)
             products = self[PRODUCT].select(PRODUCT.id, "product_type", "product_price")
-            joined = kept.enter_context(cached(orders.join(products, PRODUCT.id)))
+            joined = keep(orders.join(products, PRODUCT.id))
             # Filled now, or reports that start together would each compute it.
             joined.count()
             yield Star(self.tables, joined)
