@@ -155,7 +155,8 @@ class Store:
         """:meth:`add` the ``altered`` ones of ``rows``, of which ids above ``last_id`` are new.
 
         A new id replaces nothing, so readers look for replaced rows only if an older one was
-        altered. The ``measures`` are taken over all of ``rows``.
+        altered. The ``measures`` are taken over all of ``rows``, but may find the table's own
+        columns null in those that are not altered.
         """
         self._merge_small_parts(table)
         replaces = altered & (F.col(*table.key) <= last_id)
@@ -222,6 +223,10 @@ class Store:
         if table.month_of:
             # Few files for each month, while a month that is too large for one task is split.
             rows = rows.withColumn(MONTH_COLUMN, stored_month(table))
+            if only is not None:
+                # Rows that are merely counted cross the shuffle without their values.
+                rows, only = rows.withColumn("_wanted", only), F.col("_wanted")
+                rows = rows.withColumns({n: F.when(only, F.col(n)) for n in table.columns})
             rows = rows.hint("rebalance", MONTH_COLUMN)
         # Measured in the writing stage, where a task that is run again is not counted again.
         observation = Observation()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stallbook.defaults import RUN_TIME
 from stallbook.functions.periods import stamp
+from stallbook.operators.joins import thin_out, with_digest
 from stallbook.operators.merge import OnMatch
 from stallbook.session import concurrently, scratch_location
 from stallbook.sources.feeds import (
@@ -77,7 +78,8 @@ def changed_values(before: Star, after: Star, run_time: datetime) -> DataFrame:
             )
             for name in entity.values
         ]
-        pairs = before[entity].alias("old").join(stamped.alias("new"), entity.id)
+        earlier = thin_out(before[entity], [entity.id], with_digest(stamped, [entity.id]))
+        pairs = earlier.alias("old").join(stamped.alias("new"), entity.id)
         return pairs.select(
             F.lit(entity.table.name).alias("table_name"),
             F.col(entity.id).alias("row_id"),
